@@ -27,7 +27,10 @@ def train_classifier(reports: DataFrame, penalty: float = 1e-3, max_iterations:
         HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-4, family="binomial"),
     ]
-    return Pipeline(stages=stages).fit(examples.union(smoothing))
+    model = Pipeline(stages=stages).fit(examples.union(smoothing))
+    # The training summary holds the whole session, which Spark cannot always ship to the scoring tasks.
+    model.stages[-1]._java_obj.setSummary(reports.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def score_reports(model: PipelineModel, reports: DataFrame) -> DataFrame:

@@ -7,12 +7,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aidloom.functions.common import as_column
 from aidloom.operators.sizing import fits_broadcast, shuffle_partitions
 from aidloom.storage.scratch import materialize
 
 # Shared key names, or a mapping from the left table's names to the right table's.
 Keys = Sequence[str] | Mapping[str, str]
 
+# Salts are hashed to partitions, so it takes several per partition's worth of rows to fill them evenly.
+_SALTS_PER_SHARE = 8
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "left", match_nulls: bool = False
@@ -75,17 +79,18 @@ def _salted_join(
     facts: DataFrame, lookup: DataFrame, keys: dict[str, str], how: str, match_nulls: bool
 ) -> DataFrame:
     """A shuffle join in which each key with more than a partition's share of the facts is split up."""
-    slices = shuffle_partitions(facts.sparkSession)
-    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fair_share = facts.agg(F.count("*") / slices).scalar()
-    # Fewer than `slices` keys can each exceed 1/slices of the rows, which bounds this broadcast.
-    hot = F.broadcast(materialize(counts.where(F.col("_rows") > fair_share)))
-    tagged = _join(facts, hot, _key_pairs(list(keys)), "left", True)
-    # The input partition as salt also splits identical rows, and is the same when a lost task is rerun.
-    salt = F.when(F.col("_rows").isNotNull(), F.pmod(F.spark_partition_id(), F.lit(slices)))
-    salted = tagged.withColumn("_salt", F.coalesce(salt, F.lit(0))).drop("_rows")
-    copies = _join(lookup, hot, {right: left for left, right in keys.items()}, "left_semi", True)
-    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.lit(max(slices - 1, 1)))))
+    fair_share = facts.agg(F.count("*") / shuffle_partitions(facts.sparkSession)).scalar()
+    salts = F.ceil(F.try_divide(_SALTS_PER_SHARE * F.col("_rows"), fair_share)).alias("_salts")
+    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).select(*keys, salts)
+    # Fewer keys than there are partitions can each exceed a partition's share, which bounds this broadcast.
+    hot = F.broadcast(materialize(counts.where(F.col("_salts") > _SALTS_PER_SHARE)))
+    # Unlike a random salt, this one is the same when a lost task is rerun. The partition splits identical rows.
+    other_column = [as_column(name) for name in facts.columns if name not in keys][:1]
+    salt = F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *other_column).cast("bigint"), "_salts")
+    salted = _join(facts, hot, _key_pairs(list(keys)), "left", True)
+    salted = salted.withColumn("_salt", F.coalesce(salt, F.lit(0))).drop("_salts")
+    copies = _join(lookup, hot, {right: left for left, right in keys.items()}, "inner", True)
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.col("_salts") - 1))).drop("_salts")
     replicated = lookup.withColumn("_salt", F.lit(0)).unionByName(copies)
     return _join(salted, replicated, keys | {"_salt": "_salt"}, how, match_nulls).drop("_salt")
 

@@ -74,6 +74,8 @@ def assemble_panel(
     zero_filled = {name: F.coalesce(name, F.lit(0)) for name in events if name not in STATE_YEAR}
     panel = panel.withColumns({**zero_filled, "post_1989": F.col("year") >= FIRST_YEAR_AFTER_COLD_WAR})
 
+    if rules.names:
+        panel = panel.withColumn("country", recode("gwcode", rules.names, F.col("country")))
     if demography is not None:
         panel = panel.withColumn("population_log", log("population"))
     if demography is not None and gdp is not None:

@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from aidloom.storage.files import Folder, write_table
 
@@ -55,10 +55,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Materialize a table and evaluate aggregates over it in the same pass."""
-    observation = Observation()
-    observed = df.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed), observation.get
+    """Materialize a table, and evaluate named aggregates over the stored copy."""
+    stored = materialize(df)
+    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -73,6 +74,11 @@ def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, sql: str) -> N
     assert_rows(_tuples(found), _tuples(wanted.select(found.column_names)), tolerance=1e-7)
 
 
+def file_times(folder: Path) -> dict[Path, int]:
+    """Every file under a folder with the time it was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark would start with, as text."""
     return df._jdf.queryExecution().executedPlan().toString()
