@@ -72,5 +72,5 @@ def contentious_by_text(reports: DataFrame, first_test_year: int = FIRST_TEST_YE
     )
     model = train_classifier(activities.where(F.col("subset") == "train"))
     scored = score_reports(model, activities).drop("project_title", "long_description")
-    quality = quality_report(scored.where(F.col("subset") == "test"), "subset")
-    return Result(scored, {"quality": quality}, model=model)
+    held_out = F.col("subset") == "test"
+    return Result(scored, {"quality": lambda stored: quality_report(stored.where(held_out), "subset")}, model=model)

@@ -10,7 +10,8 @@ from aidloom.functions.common import ColumnLike, as_column
 
 BLANKS = " \t\r\n"
 
-_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+# Spark's casts skip the padding themselves, but accept more than this, so they only see text that fits.
+_NUMBER = r"\A[ \t\r\n]*+[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?[ \t\r\n]*+\z"
 
 
 def trim(text: ColumnLike) -> Column:
@@ -57,7 +58,7 @@ def capture(text: ColumnLike, pattern: str, group: int = 1) -> Column:
 
 def to_number(text: ColumnLike) -> Column:
     """Read padded decimal or scientific notation. Anything else, "NaN" and "1d" included, is null."""
-    text = trim(text)
+    text = as_column(text)
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
@@ -66,7 +67,7 @@ def to_integer(text: ColumnLike, dtype: str | DataType = "bigint") -> Column:
 
     Decimal notation never passes through a double, so 64-bit codes keep all their digits.
     """
-    text = trim(text)
+    text = as_column(text)
     scientific = text.contains("e") | text.contains("E")
     whole = F.when(scientific, text.try_cast("double").try_cast(dtype)).otherwise(
         F.substring_index(text, ".", 1).try_cast(dtype)

@@ -15,6 +15,9 @@ _CONSTANTS = {
     "BLANKS": "(' ' || chr(9) || chr(10) || chr(13))",
     "NUMBER": r"'^[ \t\r\n]*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t\r\n]*$'",
 }
+# known(column) is the column with NaN as null. It goes through text because DuckDB trusts Parquet
+# statistics, which leave NaN out, and would optimise a plain test away.
+_KNOWN = re.compile(r"\bknown\((\w+|COLUMNS\('[^']*'\))\)")
 
 
 def sql_files(*more_folders: Path) -> dict[str, Path]:
@@ -28,6 +31,7 @@ def sql_for(name: str, *more_folders: Path) -> str:
 
     def include(wanted: str) -> None:
         text = Template(files[wanted].read_text(encoding="utf-8")).safe_substitute(_CONSTANTS)
+        text = _KNOWN.sub(r"nullif(\1::VARCHAR::DOUBLE, 'NaN')", text)
         for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if used in files and used not in texts:
                 include(used)

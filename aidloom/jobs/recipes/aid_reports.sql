@@ -1 +1 @@
-SELECT * REPLACE (if(isnan(usd_commitment_defl), NULL, usd_commitment_defl) AS usd_commitment_defl) FROM aid_activities
+SELECT * REPLACE (known(usd_commitment_defl) AS usd_commitment_defl) FROM aid_activities

@@ -1,2 +1,2 @@
-SELECT country_id, year, if(isnan(v2x_regime_amb), NULL, v2x_regime_amb) AS v2x_regime_amb, if(isnan(v2x_regime_amb), NULL, v2x_regime_amb) <= 4.5 AS autocracy
+SELECT country_id, year, known(v2x_regime_amb) AS v2x_regime_amb, known(v2x_regime_amb) <= 4.5 AS autocracy
 FROM governance

@@ -1 +1 @@
-SELECT country_id, avg(if(isnan(COLUMNS('^v2')), NULL, COLUMNS('^v2'))) AS "\0" FROM governance GROUP BY 1
+SELECT country_id, avg(known(COLUMNS('^v2'))) AS "\0" FROM governance GROUP BY 1

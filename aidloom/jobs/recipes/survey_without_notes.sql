@@ -1 +1 @@
-SELECT row_no, ccode, country, year, if(isnan(COLUMNS('^q')), NULL, COLUMNS('^q')) AS "\0" FROM law_survey
+SELECT row_no, ccode, country, year, known(COLUMNS('^q')) AS "\0" FROM law_survey

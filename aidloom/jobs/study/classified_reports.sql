@@ -1,6 +1,6 @@
 -- Every aid report with its classes, and whether it counts as a bilateral flow.
 SELECT *, de_donorcode AS donor_iso3, de_recipientcode AS recipient_iso3,
-    if(isnan(usd_commitment_defl), NULL, usd_commitment_defl) * 1000000 AS commitment,
+    known(usd_commitment_defl) * 1000000 AS commitment,
     CASE WHEN sector_code IN (151, 152) THEN 'high' ELSE 'low' END AS contentious,
     CASE
         WHEN sector_code < 100 THEN NULL WHEN sector_code < 200 THEN 'social'

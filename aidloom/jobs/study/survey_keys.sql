@@ -1,4 +1,4 @@
-SELECT row_no, r.ccode, s.country, s.year, if(isnan(COLUMNS('^q')), NULL, COLUMNS('^q')) AS "\0",
+SELECT row_no, r.ccode, s.country, s.year, known(COLUMNS('^q')) AS "\0",
     CASE r.ccode
         WHEN 679 THEN 678 WHEN 818 THEN 816 WHEN 816 THEN 816 WHEN 342 THEN 345
         WHEN 341 THEN 347 WHEN 348 THEN 341 WHEN 315 THEN 316

@@ -26,8 +26,9 @@ class Corrections:
 
     def drop(self, df: DataFrame, rule: str, column: str, period: str | None = None) -> DataFrame:
         """Remove the rows whose ``column`` the rule lists; with ``period``, only within its years."""
-        attached, correction = self._attach(df, rule, column, period)
-        return attached.where(correction.isNull()).drop("_corrections")
+        listed = self.of_rule(rule).select("match_value", F.struct("from_year", "to_year").alias("_years"))
+        in_force = _in_force(F.col("_years"), period) if period else None
+        return join_lookup(df, listed, {column: "match_value"}, "left_anti", where=in_force)
 
     def replace(
         self, df: DataFrame, rule: str, column: str, target: str | None = None, period: str | None = None
@@ -37,16 +38,14 @@ class Corrections:
         The new value is read in the target's type, and a null one blanks the cell.
         """
         target = target or column
-        attached, correction = self._attach(df, rule, column, period)
-        new_value = to_type(F.col("_correction.new_value"), df.schema[target].dataType)
-        patched = F.when(F.col("_correction").isNotNull(), new_value).otherwise(F.col(target))
-        return attached.withColumn("_correction", correction).withColumn(target, patched).select(df.columns)
-
-    def _attach(self, df: DataFrame, rule: str, column: str, period: str | None) -> tuple[DataFrame, Column]:
-        entry = F.struct("correction_id", "from_year", "to_year", "new_value")
-        entries = F.sort_array(F.collect_list(entry)).alias("_corrections")
-        attached = join_lookup(df, self.of_rule(rule).groupBy("match_value").agg(entries), {column: "match_value"})
-        fitting = F.col("_corrections")
-        if period:
-            fitting = F.filter(fitting, lambda fix: within_bounds(period, fix["from_year"], fix["to_year"]))
-        return attached, F.get(fitting, 0)
+        new_value = to_type("new_value", df.schema[target].dataType).alias("new_value")
+        entries = F.sort_array(F.collect_list(F.struct("correction_id", "from_year", "to_year", new_value)))
+        listed = self.of_rule(rule).groupBy("match_value").agg(entries.alias("_fixes"))
+        fix = F.get(F.filter("_fixes", lambda entry: _in_force(entry, period)) if period else "_fixes", 0)
+        attached = join_lookup(df, listed, {column: "match_value"}).withColumn("_fix", fix)
+        patched = F.when(F.col("_fix").isNotNull(), F.col("_fix.new_value")).otherwise(F.col(target))
+        return attached.withColumn(target, patched).drop("_fixes", "_fix")
+
+
+def _in_force(correction: Column, period: str) -> Column:
+    return within_bounds(period, correction["from_year"], correction["to_year"])

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidloom.functions.common import as_column
-from aidloom.operators.sizing import fits_broadcast, shuffle_partitions
+from aidloom.operators.sizing import shuffle_partitions, sized_for_broadcast
 from aidloom.storage.scratch import materialize
 
 # Shared key names, or a mapping from the left table's names to the right table's.
@@ -19,24 +19,30 @@ _SALTS_PER_SHARE = 8
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Keys, how: str = "left", match_nulls: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Keys,
+    how: str = "left",
+    match_nulls: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Attach a lookup table to raw rows, among which one key may be very frequent.
 
     The lookup is broadcast if it is within the session's broadcast threshold, and the facts then never
     move. If Spark's estimate is above the threshold, the lookup is computed and measured. If it really
-    is too large, both sides are shuffled with the frequent keys salted across all partitions.
+    is too large, both sides are shuffled with the frequent keys salted across the partitions.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The lookup's keys are not repeated.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``where`` is a further condition for
+    a match. The lookup's keys are not repeated in the result.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
     keys = _key_pairs(on)
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
-    if fits_broadcast(lookup):
-        return _join(facts, F.broadcast(lookup), keys, how, match_nulls)
-    return _salted_join(facts, lookup, keys, how, match_nulls)
+    lookup, is_small = sized_for_broadcast(lookup)
+    if is_small:
+        return _join(facts, F.broadcast(lookup), keys, how, match_nulls, where)
+    salted, replicated = _salt_hot_keys(facts, lookup, keys)
+    return _join(salted, replicated, keys | {"_salt": "_salt"}, how, match_nulls, where).drop("_salt")
 
 
 def semi_join(df: DataFrame, other: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:
@@ -75,10 +81,8 @@ def asof_join(
     return _join(df, spans, keys, "left", False, valid).drop("_until")
 
 
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: dict[str, str], how: str, match_nulls: bool
-) -> DataFrame:
-    """A shuffle join in which each key with more than a partition's share of the facts is split up."""
+def _salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` that splits each key with more than a partition's share of the facts."""
     fair_share = facts.agg(F.count("*") / shuffle_partitions(facts.sparkSession)).scalar()
     salts = F.ceil(F.try_divide(_SALTS_PER_SHARE * F.col("_rows"), fair_share)).alias("_salts")
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).select(*keys, salts)
@@ -91,17 +95,18 @@ def _salted_join(
     salted = salted.withColumn("_salt", F.coalesce(salt, F.lit(0))).drop("_salts")
     copies = _join(lookup, hot, {right: left for left, right in keys.items()}, "inner", True)
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.col("_salts") - 1))).drop("_salts")
-    replicated = lookup.withColumn("_salt", F.lit(0)).unionByName(copies)
-    return _join(salted, replicated, keys | {"_salt": "_salt"}, how, match_nulls).drop("_salt")
+    return salted, lookup.withColumn("_salt", F.lit(0)).unionByName(copies)
 
 
-def _join(left: DataFrame, right: DataFrame, keys: dict[str, str], how: str, match_nulls: bool, *tests):
+def _join(
+    left: DataFrame, right: DataFrame, keys: dict[str, str], how: str, match_nulls: bool, where: Column | None = None
+) -> DataFrame:
     hidden = {name: f"_right_key_{index}" for index, name in enumerate(keys.values())}
-    matches = [
-        F.col(ours).eqNullSafe(F.col(hidden[theirs])) if match_nulls else F.col(ours) == F.col(hidden[theirs])
-        for ours, theirs in keys.items()
-    ]
-    return left.join(right.withColumnsRenamed(hidden), [*matches, *tests], how).drop(*hidden.values())
+    pairs = [(as_column(ours), F.col(hidden[theirs])) for ours, theirs in keys.items()]
+    tests = [ours.eqNullSafe(theirs) if match_nulls else ours == theirs for ours, theirs in pairs]
+    if where is not None:
+        tests.append(where)
+    return left.join(right.withColumnsRenamed(hidden), tests, how).drop(*hidden.values())
 
 
 def _distinct_keys(other: DataFrame, on: Keys) -> DataFrame:

@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aidloom.storage.scratch import materialize
+
 _BYTE_UNITS = "bkmgtp"
 
 
@@ -14,9 +16,16 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= _byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+def sized_for_broadcast(df: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, and whether it is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    A table that is estimated to be larger is computed, and judged by the size of its stored copy.
+    """
+    limit = _byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    if estimated_bytes(df) <= limit:
+        return df, True
+    stored = materialize(df)
+    return stored, estimated_bytes(stored) <= limit
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

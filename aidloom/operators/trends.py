@@ -14,47 +14,37 @@ from pyspark.sql import functions as F
 from aidloom.functions.common import ColumnLike, as_column
 from aidloom.operators.grouping import summarize
 from aidloom.operators.joins import join_lookup
+from aidloom.operators.series import Series
 
 
-def linear_trend(value: ColumnLike, period: ColumnLike, origin: int) -> Column:
+def linear_trend(value: ColumnLike, period: ColumnLike, origin: int, along: Series | None = None) -> Column:
     """An aggregate: ``n_points``, and the ``level`` at ``origin`` and ``slope`` of the fitted line.
 
-    Null values are no points. Level and slope are null with fewer than two distinct periods.
+    Null values are no points. Level and slope are null with fewer than two distinct periods. With
+    ``along``, it is a window expression that puts each series' trend on all of its rows.
     """
     value, time = _points(value, period, origin)
-    return F.struct(
-        F.count(time).alias("n_points"),
-        F.regr_intercept(value, time).alias("level"),
-        F.regr_slope(value, time).alias("slope"),
-    )
+    count, level, slope = _per_group(along, F.count(time), F.regr_intercept(value, time), F.regr_slope(value, time))
+    return F.struct(count.alias("n_points"), level.alias("level"), slope.alias("slope"))
 
 
-def quadratic_trend(value: ColumnLike, period: ColumnLike, origin: int) -> Column:
-    """An aggregate: ``n_points`` and the parabola ``level + slope * t + curvature * t^2``.
+def quadratic_trend(value: ColumnLike, period: ColumnLike, origin: int, along: Series | None = None) -> Column:
+    """Like ``linear_trend``, for the parabola ``level + slope * t + curvature * t^2``.
 
     ``t`` counts periods from ``origin``; choose one near the data, since raw calendar years and their
     squares are almost collinear. Periods must be distinct within a group, and the coefficients are
     null with fewer than three points.
     """
-    value, time = _points(value, period, origin)
-    square = time * time
+    y, t = _points(value, period, origin)
+    s = t * t
+    count, mean_y, mean_t, mean_s = _per_group(along, F.count(t), F.avg(y), F.avg(t), F.avg(s))
+    tt, ts, ss, ty, sy = _per_group(along, *(F.covar_pop(*pair) for pair in [(t, t), (t, s), (s, s), (t, y), (s, y)]))
     # Take the straight line out of both the squares and the values; what is left gives the curvature.
-    square_slope = F.regr_slope(square, time)
-    curvature = F.when(
-        F.count(time) >= 3,
-        F.try_divide(
-            F.covar_pop(value, square) - square_slope * F.covar_pop(value, time),
-            F.var_pop(square) - square_slope * F.covar_pop(square, time),
-        ),
-    )
-    slope = F.regr_slope(value, time) - curvature * square_slope
-    level = F.regr_avgy(value, time) - slope * F.avg(time) - curvature * F.avg(square)
-    return F.struct(
-        F.count(time).alias("n_points"),
-        level.alias("level"),
-        slope.alias("slope"),
-        curvature.alias("curvature"),
-    )
+    square_slope = F.try_divide(ts, tt)
+    curvature = F.when(count >= 3, F.try_divide(sy - square_slope * ty, ss - square_slope * ts))
+    slope = F.try_divide(ty, tt) - curvature * square_slope
+    level = mean_y - slope * mean_t - curvature * mean_s
+    return F.struct(count.alias("n_points"), level.alias("level"), slope.alias("slope"), curvature.alias("curvature"))
 
 
 def with_prediction(
@@ -88,6 +78,10 @@ def fill_with_group_mean(
 
 
 def _points(value: ColumnLike, period: ColumnLike, origin: int) -> tuple[Column, Column]:
-    """The value, and the time since ``origin`` for those rows that have a value."""
-    value = as_column(value)
-    return value, F.when(value.isNotNull(), as_column(period).cast("double") - origin)
+    """The value and the time since ``origin``, each null unless both are known."""
+    value, time = as_column(value), as_column(period).cast("double") - origin
+    return F.when(time.isNotNull(), value), F.when(value.isNotNull(), time)
+
+
+def _per_group(along: Series | None, *aggregates: Column) -> Sequence[Column]:
+    return [along.overall(aggregate) for aggregate in aggregates] if along else aggregates

@@ -63,8 +63,8 @@ def code_lists(files: DataFrame, lines: DataFrame) -> Result:
     return Result(list_cells(lines), extras)
 
 
-def with_failed_tests(reports: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add ``failed_tests``, the names of the tests that each aid report fails; empty for a sound one."""
+def with_test_results(reports: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add one column per entry of ``TESTS``, true where the aid report fails that test."""
     codes = cells.where(F.col("column_name") == "code")
     failures = {
         "no_year": F.col("year").isNull(),
@@ -76,25 +76,28 @@ def with_failed_tests(reports: DataFrame, cells: DataFrame) -> DataFrame:
         tested = tested.withColumn("_code", F.col(column).cast("string"))
         tested = join_lookup(tested, listed.withColumn(f"_in_{list_name}", F.lit(True)), {"_code": "cell"})
         failures[test] = F.col(column).isNotNull() & F.col(f"_in_{list_name}").isNull()
-    failed = F.array_compact(F.array(*(F.when(fails, test) for test, fails in failures.items())))
-    return tested.select(*reports.columns, failed.alias("failed_tests"))
+    return tested.withColumns(failures).select(*reports.columns, *TESTS)
 
 
 def validate_reports(reports: DataFrame, cells: DataFrame) -> Result:
     """Failures per donor and test, with the reports divided into ``quarantine`` and ``accepted``."""
-    tested = with_failed_tests(reports, cells)
-    failed = F.size("failed_tests") > 0
+    tested = with_test_results(reports, cells)
+    failed = F.greatest(*TESTS)
     counts = tested.groupBy("de_donorcode").agg(
         F.count("*").alias("n_rows"),
-        *(F.count_if(F.array_contains("failed_tests", test)).alias(test) for test in TESTS),
+        *(F.count_if(test).alias(test) for test in TESTS),
         F.count_if(failed).alias("n_failed"),
     )
+    reasons = F.array_compact(F.array(*(F.when(F.col(test), test) for test in TESTS)))
+    parts = {
+        "quarantine": tested.where(failed).withColumn("failed_tests", reasons).drop(*TESTS),
+        "accepted": tested.where(~failed).drop(*TESTS),
+    }
 
     def every_report_accounted_for(stored: Result) -> None:
         divided = stored.extras["quarantine"].select().union(stored.extras["accepted"].select())
         require_count(divided.count(), reports.count(), "quarantined and accepted reports")
 
-    parts = {"quarantine": tested.where(failed), "accepted": tested.where(~failed).drop("failed_tests")}
     return Result(counts, parts, every_report_accounted_for)
 
 

@@ -15,6 +15,7 @@ from aidloom.operators.columns import stack
 from aidloom.operators.dictionary import Dictionary
 from aidloom.operators.grouping import first_per_key
 from aidloom.operators.joins import semi_join
+from aidloom.operators.series import Series
 from aidloom.operators.trends import with_prediction
 from aidloom.plans.indicators import (
     DEMOGRAPHICS,
@@ -26,6 +27,7 @@ from aidloom.plans.indicators import (
 from aidloom.plans.spine import STATE_YEAR, unresolved
 from aidloom.sources.sheets import CellRange, header_problems, read_range
 from aidloom.storage.results import Result
+from aidloom.storage.scratch import materialize
 
 ESTIMATES = CellRange.of("Estimates!A17:AV22000")
 # Column names, and the workbook headers under which they are found.
@@ -59,7 +61,8 @@ def population_estimates(sheet_rows: DataFrame, area: CellRange = ESTIMATES) ->
 def keyed_estimates(estimates: DataFrame, spine: DataFrame, places: Dictionary) -> DataFrame:
     """The dated estimates for the study's states with ``gwcode`` added, which may be null or repeat."""
     studied = semi_join(estimates.dropna(subset=["year"]), spine, {"location_code": "un"}, match_nulls=False)
-    return places.by_code(studied, "location_code", "un", {"gwn": "gwcode"})
+    # Stored, so that the cells are parsed once for the table and its reports.
+    return materialize(places.by_code(studied, "location_code", "un", {"gwn": "gwcode"}))
 
 
 def demography(
@@ -88,9 +91,6 @@ def demography(
 def _with_predictions(indicators: DataFrame, year: int) -> DataFrame:
     series = first_per_key(indicators.select(*STATE_YEAR, "iso2c", *DEMOGRAPHICS), STATE_YEAR, ["iso2c"])
     trends = {"infant_mortality": mortality_trend, "life_expectancy": longevity_trend}
-    levels = (trend(name, year)["level"].alias(name) for name, trend in trends.items())
-    predictions = series.groupBy("gwcode").agg(F.struct(*levels).alias("predicted"))
-    replaced = {
-        name: with_prediction(name, F.col("predicted")[name], "year", year, overwrite=True) for name in trends
-    }
-    return series.join(predictions, "gwcode").withColumns(replaced).select(*STATE_YEAR, *DEMOGRAPHICS)
+    predictions = {name: trend(name, Series(["gwcode"]), year)["level"] for name, trend in trends.items()}
+    replaced = {name: with_prediction(name, level, "year", year, overwrite=True) for name, level in predictions.items()}
+    return series.withColumns(replaced).drop("iso2c")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from aidloom.functions.categories import first_match, is_in, recode
 from aidloom.functions.numeric import ratio
 from aidloom.functions.text import starts_with_any, to_integer, to_number
-from aidloom.operators.checks import repeated_keys, require_count
+from aidloom.operators.checks import require_count
 from aidloom.operators.dictionary import Dictionary
 from aidloom.operators.joins import join_lookup
+from aidloom.operators.reshape import to_long
 from aidloom.operators.series import Series
-from aidloom.plans.spine import STATE_YEAR, unresolved
+from aidloom.plans.spine import STATE_YEAR
 from aidloom.sources.csv_text import count_data_lines, csv_lines, malformed_lines
 from aidloom.sources.downloads import current_files
 from aidloom.storage.results import Result
@@ -66,23 +67,44 @@ def study_items(accounts: DataFrame) -> DataFrame:
 
 
 def real_gdp(accounts: DataFrame, spine: DataFrame, places: Dictionary, price_year: int = PRICE_YEAR) -> Result:
-    """GDP in the prices of one year, and trade as a fraction of GDP, with former states as their heirs."""
-    kept = places.corrections.drop(study_items(accounts), "gdp_drop", "area", period="year")
-    named = places.by_name(places.corrections.replace(kept, "gdp_rename", "area"), "area", {"iso3c": "iso3"})
-    keyed = join_lookup(named, spine.select("iso3", "gwcode").distinct(), ["iso3"], "inner")
-    wide = keyed.groupBy(*STATE_YEAR).agg(*(_first_amount(cell).alias(cell) for cell in CELLS))
-    rows = wide.select(
+    """GDP in the prices of one year, and trade as a fraction of GDP, with former states as their heirs.
+
+    Where several lines fall into one state's cell, the first in file order counts, even without an amount.
+    """
+    kept = places.corrections.drop(_cells_per_file(accounts), "gdp_drop", "area", period="year")
+    renamed = materialize(places.corrections.replace(kept, "gdp_rename", "area"))
+    line_counts = [F.col(f"{cell}_count") for cell in CELLS]
+    areas = renamed.groupBy("area").agg(F.sum(sum(line_counts)).alias("n_rows"))
+    areas = places.resolve_names(areas, "area", {"iso3c": "iso3"})
+    areas = materialize(join_lookup(areas, spine.select("iso3", "gwcode").distinct(), ["iso3"]))
+
+    by_state = join_lookup(renamed, areas.select("area", "gwcode").dropna(), ["area"], "inner").groupBy(*STATE_YEAR)
+    rows = by_state.agg(*(_first_amount(cell).alias(cell) for cell in CELLS)).select(
         *STATE_YEAR,
         ratio(F.col("current_imports") + F.col("current_exports"), "current_gdp").alias("un_trade_pct_gdp"),
         Series(["gwcode"]).in_prices_of("current_gdp", "constant_gdp", price_year).alias("un_gdp"),
     )
+    counts = by_state.agg(*(F.sum(count).alias(cell) for cell, count in zip(CELLS, line_counts)))
     reports = {
-        "unresolved_areas": unresolved(named, "area", target="iso3"),
-        "repeated_cells": repeated_keys(keyed, [*STATE_YEAR, "cell"]),
+        "unresolved_areas": areas.where(F.col("iso3").isNull()).select("area", "n_rows"),
+        "repeated_cells": to_long(counts, STATE_YEAR, CELLS, "cell", "n_rows").where(F.col("n_rows") > 1),
     }
     return Result(rows, reports)
 
 
+def _cells_per_file(accounts: DataFrame) -> DataFrame:
+    """Per file, area and year: each cell's first amount, the line that is on, and its number of lines."""
+    figures = []
+    for cell in CELLS:
+        line = F.when(F.col("cell") == cell, F.col("line_no"))
+        figures += [
+            F.min_by("amount", line).alias(cell),
+            F.min(line).alias(f"{cell}_line"),
+            F.count(line).alias(f"{cell}_count"),
+        ]
+    return study_items(accounts).groupBy("file_path", "area", "year").agg(*figures)
+
+
 def _first_amount(cell: str) -> Column:
-    """The amount, even a null one, on the cell's first line in file order."""
-    return F.min_by("amount", F.when(F.col("cell") == cell, F.struct("file_path", "line_no")))
+    line = F.col(f"{cell}_line")
+    return F.min_by(cell, F.when(line.isNotNull(), F.struct("file_path", line)))

@@ -12,6 +12,7 @@ from aidloom.functions.common import ColumnLike, as_column
 from aidloom.operators.dictionary import Dictionary
 from aidloom.operators.grouping import last_per_key
 from aidloom.operators.joins import semi_join
+from aidloom.operators.series import Series
 from aidloom.operators.trends import linear_trend, quadratic_trend
 from aidloom.plans.spine import unresolved
 from aidloom.storage.results import Result
@@ -79,14 +80,14 @@ def development_indicators(
     }
     rows = keyed.withColumns(described)
     rows = rows.select("iso2c", "country", "gwcode", "year", "region", "income", *DEMOGRAPHICS)
-    return Result(rows, {"unresolved_codes": unresolved(keyed, "iso2c")})
+    return Result(rows, {"unresolved_codes": lambda stored: unresolved(stored, "iso2c")})
 
 
-def mortality_trend(value: ColumnLike, target_year: int = UNPUBLISHED_YEAR) -> Column:
+def mortality_trend(value: ColumnLike, along: Series | None = None, origin: int = UNPUBLISHED_YEAR) -> Column:
     """The trend of infant mortality: a parabola, because its decline flattens out."""
-    return quadratic_trend(value, "year", target_year)
+    return quadratic_trend(value, "year", origin, along)
 
 
-def longevity_trend(value: ColumnLike, target_year: int = UNPUBLISHED_YEAR) -> Column:
+def longevity_trend(value: ColumnLike, along: Series | None = None, origin: int = UNPUBLISHED_YEAR) -> Column:
     """The trend of life expectancy: a line that leaves out the dip of the pandemic years."""
-    return linear_trend(F.when(~is_in("year", PANDEMIC_YEARS), as_column(value)), "year", target_year)
+    return linear_trend(F.when(~is_in("year", PANDEMIC_YEARS), as_column(value)), "year", origin, along)

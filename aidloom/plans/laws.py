@@ -87,7 +87,7 @@ def survey_keys(
     coded = coded.where(F.col("ccode").isNotNull() & ~is_in("ccode", unusable))
     repaired = places.corrections.replace(coded, "survey_code", "country", target="ccode", period="year")
     rows = places.by_code(repaired, "ccode", "cown", {"gwn": "gwcode"}, fixed=translations)
-    return Result(rows, {"unresolved_codes": unresolved(rows, "ccode", "country")})
+    return Result(rows, {"unresolved_codes": lambda stored: unresolved(stored, "ccode", "country")})
 
 
 def first_entries(survey: DataFrame, blank_years: Sequence[int] = ()) -> DataFrame:

@@ -64,7 +64,8 @@ def current_ratings(stored_files: DataFrame, places: Dictionary) -> Result:
     table = rating_rows(current_files(rating_pages(stored_files)))
     rows = clean_ratings(table.rows, places)
     rows = rows.select("file_id", "row_no", "country", "iso3", "score", "rating", "rating_rank")
-    return Result(rows, {**table.extras, "unresolved_names": unresolved(rows, "country", target="iso3")})
+    reports = {**table.extras, "unresolved_names": lambda stored: unresolved(stored, "country", target="iso3")}
+    return Result(rows, reports)
 
 
 def map_features(features: DataFrame, corrections: DataFrame) -> Result:

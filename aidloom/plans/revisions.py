@@ -19,6 +19,14 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return last_per_key(reports, ["activity_id"], ["reported_at"])
 
 
+def newer_than_stored(reports: DataFrame, table: KeyedTable) -> DataFrame:
+    """The latest report on each activity that the table lacks or knows less recently, with its ``stored`` row."""
+    known = table.read(keys_of=reports)
+    known = known.select("activity_id", F.col("reported_at").alias("_known_at"), F.struct("*").alias("stored"))
+    compared = latest_reports(reports).join(known, "activity_id", "left")
+    return compared.where(F.col("_known_at").isNull() | (F.col("reported_at") > F.col("_known_at"))).drop("_known_at")
+
+
 def yearly_inventory(reports: DataFrame) -> DataFrame:
     """Control totals per year, for confirming that a store of aid reports holds what it should."""
     return reports.groupBy("year").agg(
@@ -36,8 +44,8 @@ class LatestReports:
         self._table = KeyedTable(spark, folder, ["activity_id"])
 
     def merge(self, delivery: DataFrame) -> None:
-        """Insert new activities, and replace known ones only by a later report."""
-        self._table.merge(delivery, latest_reports)
+        """Insert new activities, and replace known ones only by a later report. Nothing else is written."""
+        self._table.upsert(newer_than_stored(delivery, self._table.create(delivery.schema)))
 
     def read(self) -> DataFrame:
         """The latest report on each activity."""

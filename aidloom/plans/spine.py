@@ -42,8 +42,7 @@ def exclusion_list(places: Dictionary) -> Result:
     names = places.corrections.of_rule("excluded_name")
     names = names.select("correction_id", F.col("match_value").alias("country_name"))
     rows = places.resolve_names(names, "country_name", {"iso3c": "iso3", "gwn": "gwcode"})
-    rows = rows.drop("correction_id")
-    return Result(rows, {"unresolved_names": rows.where(F.col("gwcode").isNull())})
+    return Result(rows.drop("correction_id"), {"unresolved_names": lambda stored: unresolved(stored, "country_name")})
 
 
 def panel_spine(

@@ -7,11 +7,12 @@ quoting silently. Downloads need the opposite on all three counts.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidloom.functions.text import trim
+from aidloom.functions.text import BLANKS, trim
 from aidloom.operators.sizing import spread
 from aidloom.sources.headers import cell_at, header_positions
 
@@ -59,7 +60,8 @@ def csv_headers(files: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines to set aside, with path, line number and text."""
-    return lines.where(~F.col("well_formed")).select("file_path", "line_no", "line")
+    text = F.regexp_replace("line", r"\r\z", "").alias("line")
+    return lines.where(~F.col("well_formed")).select("file_path", "line_no", text)
 
 
 def count_data_lines(files: DataFrame) -> int:
@@ -70,16 +72,17 @@ def count_data_lines(files: DataFrame) -> int:
 
 def field_value(field: Column) -> Column:
     """A field without its quotes and padding; null if it is empty or ``NA``."""
-    field = trim(field)
-    unquoted = trim(F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')))
-    value = F.when(field.startswith('"'), unquoted).otherwise(field)
-    return F.when(~value.isin(*MISSING_TEXTS), value)
+    padded = trim(field)
+    unescaped = trim(F.replace(padded.substr(F.lit(2), F.length(padded) - 2), F.lit('""'), F.lit('"')))
+    # Without a doubled quote, the only quotes are the outer ones, and they can go with the padding.
+    value = F.when(field.contains('""'), unescaped).otherwise(F.btrim(field, F.lit(BLANKS + '"')))
+    return reduce(F.nullif, map(F.lit, MISSING_TEXTS), value)
 
 
 def _line_blocks(files: DataFrame) -> DataFrame:
     """Cut documents into blocks of lines, so that several tasks can share a long one."""
     split = files.select(
-        "file_path", _header_line().alias("header_line"), F.split("body", "\r?\n").alias("lines")
+        "file_path", _header_line().alias("header_line"), F.split("body", "\n").alias("lines")
     )
     starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))

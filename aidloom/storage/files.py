@@ -6,6 +6,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -74,7 +75,7 @@ def literal_path(path: str) -> str:
 def read_table(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read Parquet folders whose schema is known, which spares a job and works for empty ones."""
     if not paths:
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
     table = spark.read.schema(schema).parquet(*map(literal_path, paths))
     return table if table.columns == schema.names else table.select(schema.names)
 

@@ -25,12 +25,14 @@ MODEL = "model"
 class Result:
     """A table and what goes with it when it is stored.
 
-    ``extras`` are reports, quarantines and side tables by name. ``check`` receives the stored copy
-    of this result and raises if it must not be published. ``model`` is the MLlib model behind the rows.
+    ``extras`` are reports, quarantines and side tables by name. One that follows from the rows alone is
+    given as a function, which is applied to the stored rows so that they are not computed again.
+    ``check`` receives the stored copy of this result and raises if it must not be published.
+    ``model`` is the MLlib model behind the rows.
     """
 
     rows: DataFrame
-    extras: Mapping[str, DataFrame] = field(default_factory=dict)
+    extras: Mapping[str, DataFrame | Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
     check: Callable[[Result], None] | None = None
     partition_by: str | None = None
     model: PipelineModel | None = None
@@ -44,20 +46,26 @@ def store_result(
     versions = Versions(spark, f"{output_folder(spark, out_dir)}/{name}")
     previous = versions.latest()
     subfolder = new_subfolder(previous)
-    tables = {MAIN_TABLE: result.rows, **result.extras}
+    folder = f"{versions.folder}/{subfolder}"
 
-    def write(table: str) -> DataFrame:
-        partition_by = result.partition_by if table == MAIN_TABLE else None
-        return write_table(tables[table], f"{versions.folder}/{subfolder}/{table}", partition_by)
+    def write_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        def write(table: str) -> DataFrame:
+            partition_by = result.partition_by if table == MAIN_TABLE else None
+            return write_table(tables[table], f"{folder}/{table}", partition_by)
 
-    rows, *extras = concurrently(spark, write, tables)
+        return dict(zip(tables, concurrently(spark, write, tables)))
+
+    ready = {table: extra for table, extra in result.extras.items() if isinstance(extra, DataFrame)}
+    stored = write_all({MAIN_TABLE: result.rows, **ready})
+    rows = stored[MAIN_TABLE]
+    stored |= write_all({table: derive(rows) for table, derive in result.extras.items() if table not in ready})
     if result.model:
-        result.model.save(f"{versions.folder}/{subfolder}/{MODEL}")
+        result.model.save(f"{folder}/{MODEL}")
     if result.check:
-        result.check(Result(rows, dict(zip(result.extras, extras))))
-    schemas = {table: df.schema.jsonValue() for table, df in tables.items()}
+        result.check(Result(rows, stored))
+    schemas = {table: df.schema.jsonValue() for table, df in stored.items()}
     versions.publish(previous, subfolder=subfolder, schemas=schemas, fingerprint=fingerprint)
-    logger.info("stored %s in %s/%s", ", ".join(tables), versions.folder, subfolder)
+    logger.info("stored %s in %s", ", ".join(stored), folder)
     return rows
 
 

@@ -11,7 +11,7 @@ from aidloom.functions.aggregates import sum_known
 from aidloom.operators.dictionary import Dictionary
 from aidloom.operators.grouping import summarize
 from aidloom.plans.aid import REVISION, commitment, counts_as_flow, flows
-from aidloom.plans.revisions import latest_reports
+from aidloom.plans.revisions import newer_than_stored
 from aidloom.plans.spine import STATE_YEAR
 from aidloom.storage.files import read_table
 from aidloom.storage.scratch import materialize
@@ -81,10 +81,8 @@ def revised_totals(reports: DataFrame, folder: str) -> StreamJob:
     totals.create(_balances(_bookings(entries, "entry", 1)).schema)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        known = activities.read(keys_of=batch).toDF("activity_id", "known_at", "known_entry")
-        changes = latest_reports(batch).join(known, "activity_id", "left")
-        changes = materialize(changes.where(F.col("known_at").isNull() | (F.col("reported_at") > F.col("known_at"))))
-        bookings = _bookings(changes, "entry", 1).union(_bookings(changes, "known_entry", -1))
+        changes = materialize(newer_than_stored(batch, activities))
+        bookings = _bookings(changes, "entry", 1).union(_bookings(changes, "stored.entry", -1))
         # Totals first: after a stop between the two, the repeated batch finds the same changes again.
         totals.merge(bookings, _balances, batch_id)
         activities.upsert(changes, batch_id)
