@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from aidloom.functions.aggregates import sum_known
 from aidloom.functions.categories import is_in
+from aidloom.operators.columns import stack
 from aidloom.operators.graphs import bipartite_pagerank
 from aidloom.operators.joins import asof_join, join_lookup
 from aidloom.plans.laws import BARRIERS
 from aidloom.plans.panel import analysis_years
 from aidloom.plans.shocks import natural_disasters
 from aidloom.plans.spine import STATE_YEAR
+from aidloom.sources.tables import inline_table
 
 # Aid years relative to a disaster's year.
 YEARS_BEFORE, YEARS_AFTER = (-2, -1), (0, 1)
@@ -84,12 +86,15 @@ def aid_rollup(flows: DataFrame) -> DataFrame:
     totals = flows.groupBy(*levels, "recipient_iso3").agg(
         F.count("*").alias("n_rows"), F.sum("commitment").alias("commitment")
     )
-    rolled = totals.rollup(*levels).agg(
+    # A blank row makes sure of a grand total even when there are no flows.
+    blank = inline_table(flows.sparkSession, [(0,)], "n_rows bigint")
+    rolled = stack(totals, blank).rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("n_rows").alias("n_rows"),
         F.count_distinct("recipient_iso3").alias("n_recipients"),
         sum_known("commitment").alias("commitment"),
     )
+    rolled = rolled.where((F.col("n_rows") > 0) | (F.col("depth") == 0))
     return rolled.select("depth", *levels, "n_rows", "n_recipients", "commitment")
 
 

@@ -57,7 +57,7 @@ def frequent_channels(reports: DataFrame, min_share: float = 0.005) -> DataFrame
     """
     named = reports.select(fold("channel_name").alias("channel")).dropna()
     counts = named.groupBy("channel").agg(F.count("*").alias("n_estimate"))
-    counts = counts.withColumn("n_total", overall(named, F.count("*")))
+    counts = counts.withColumn("n_total", overall(counts, F.sum("n_estimate")))
     return counts.where(F.try_divide("n_estimate", "n_total") >= min_share)
 
 

@@ -83,11 +83,11 @@ def asof_join(
 
 def _salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` that splits each key with more than a partition's share of the facts."""
-    fair_share = facts.agg(F.count("*") / shuffle_partitions(facts.sparkSession)).scalar()
-    salts = F.ceil(F.try_divide(_SALTS_PER_SHARE * F.col("_rows"), fair_share)).alias("_salts")
-    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).select(*keys, salts)
+    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    fair_share = counts.agg(F.sum("_rows") / shuffle_partitions(facts.sparkSession)).scalar()
+    needs = counts.select(*keys, F.ceil(F.try_divide(_SALTS_PER_SHARE * F.col("_rows"), fair_share)).alias("_salts"))
     # Fewer keys than there are partitions can each exceed a partition's share, which bounds this broadcast.
-    hot = F.broadcast(materialize(counts.where(F.col("_salts") > _SALTS_PER_SHARE)))
+    hot = F.broadcast(materialize(needs.where(F.col("_salts") > _SALTS_PER_SHARE)))
     # Unlike a random salt, this one is the same when a lost task is rerun. The partition splits identical rows.
     other_column = [as_column(name) for name in facts.columns if name not in keys][:1]
     salt = F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *other_column).cast("bigint"), "_salts")

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidloom import __version__
 from aidloom.operators.columns import stack
 from aidloom.plans.study import STEPS, Study
 from aidloom.session import concurrently
@@ -81,14 +82,14 @@ class Build(Study):
         return stack(*counts)
 
     def fingerprint(self, name: str) -> str:
-        """A digest that changes whenever a source file or an option behind the table does."""
+        """A digest that changes with the source files and options behind a table, and the library version."""
         if name not in self._fingerprints:
             if name in SCHEMAS:
                 parts = self._file_summary(name)
             else:
                 options = sorted(self.options.get(name, {}).items())
                 parts = [options, *map(self.fingerprint, STEPS[name].inputs)]
-            self._fingerprints[name] = hashlib.sha256(repr([name, *parts]).encode()).hexdigest()
+            self._fingerprints[name] = hashlib.sha256(repr([__version__, name, *parts]).encode()).hexdigest()
         return self._fingerprints[name]
 
     def _make(self, name: str):

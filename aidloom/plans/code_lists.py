@@ -55,7 +55,8 @@ def list_cells(lines: DataFrame) -> DataFrame:
 def code_lists(files: DataFrame, lines: DataFrame) -> Result:
     """All lists cell by cell, and as extras each one as ``lists/NAME`` with its own columns."""
     extras = {"malformed_lines": malformed_lines(lines)}
-    for path, header in csv_headers(files).toLocalIterator():
+    # Each list becomes a table with a schema of its own, so its header, and only that, is fetched.
+    for path, header in csv_headers(files).collect():
         name = path.removeprefix(LISTS_FOLDER).removesuffix(".csv")
         columns = (F.get("cells", index).alias(title) for index, title in enumerate(_column_names(header)))
         own_lines = lines.where(F.col("well_formed") & (F.col("file_path") == path))

@@ -14,6 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, to catch timestamps that pass through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
