@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidloom.functions.numeric import finite_or_null
+from aidloom.functions.numeric import all_finite, finite_or_null
 from aidloom.operators.columns import stack
 from aidloom.operators.series import Series
 from aidloom.plans.laws import BARRIERS
@@ -67,3 +67,35 @@ def aid_around_tightening(panel: DataFrame, horizon: int = 5) -> DataFrame:
             F.avg(finite_or_null("prop_contentious")).alias("mean_prop_contentious"),
         )
     )
+
+
+def first_tightening_effects(panel: DataFrame, outcome: str = "total_oda_log", horizon: int = 5) -> DataFrame:
+    """Differences in differences for a state's first rise in barriers (Callaway and Sant'Anna, 2021).
+
+    The states that first tighten in one year are compared with those that have not yet done so, on the
+    change in the outcome since the year before. Effects are averaged over those years by number of states.
+    Offsets before the rise should show no effect; if they do, the two groups were already drifting apart.
+    """
+    series = Series(["gwcode"])
+    rise = F.when(F.col("barriers_total") > series.shifted("barriers_total", -1), F.col("year"))
+    marked = panel.withColumn("rise", rise).withColumn("first_rise", series.overall(F.min("rise")))
+    observed = marked.where(all_finite("barriers_total", outcome))
+    nearby = series.around(F.struct(F.col("year").alias("other_year"), F.col(outcome).alias("other")), horizon + 1)
+    # Each row serves as the baseline of the cohort that would tighten in the following year.
+    pairs = observed.select("first_rise", outcome, (F.col("year") + 1).alias("cohort"), nearby.alias("nearby"))
+    pairs = pairs.select("*", F.inline("nearby")).withColumn("year_offset", F.col("other_year") - F.col("cohort"))
+
+    change = F.col("other") - F.col(outcome)
+    treated = F.col("first_rise") == F.col("cohort")
+    not_yet_treated = F.col("first_rise").isNull() | (F.col("first_rise") > F.greatest("cohort", "other_year"))
+    effect = F.avg(F.when(treated, change)) - F.avg(F.when(not_yet_treated, change))
+    cohorts = (
+        pairs.where(F.abs("year_offset") <= horizon)
+        .groupBy("cohort", "year_offset")
+        .agg(F.count_if(treated).alias("n_states"), effect.alias("effect"))
+    )
+    return cohorts.dropna().groupBy("year_offset").agg(
+        F.count("*").alias("n_cohorts"),
+        F.sum("n_states").alias("n_states"),
+        (F.sum(F.col("effect") * F.col("n_states")) / F.sum("n_states")).alias("effect"),
+    )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aidloom.functions.aggregates import sum_known
 from aidloom.functions.numeric import all_finite, finite_or_null, log, logistic, ratio
 from aidloom.models.bootstrap import bootstrap_differences
 from aidloom.models.fit import Fit
@@ -70,6 +71,25 @@ def tightening_weights(panel: DataFrame) -> Result:
     return Result(weighted, extras)
 
 
+def covariate_balance(weights: DataFrame, panel: DataFrame, covariates: Sequence[str] = TIGHTENING_TERMS) -> DataFrame:
+    """How far tightening and other state-years differ in each covariate, before and after weighting.
+
+    Differences are in pooled standard deviations; below 0.1 is commonly taken as balanced.
+    """
+    rows = weights.join(panel, list(STATE_YEAR))
+    rows = to_long(rows, ["tightened", "stable_weight"], covariates, "covariate", "value").where(all_finite("value"))
+    sides, value = (F.col("tightened"), ~F.col("tightened")), F.col("value")
+    deviation = F.sqrt(sum(F.var_samp(F.when(side, value)) for side in sides) / 2)
+
+    def difference(weight: Column) -> Column:
+        means = [F.try_divide(sum_known(weight * value, side), sum_known(weight, side)) for side in sides]
+        return F.try_divide(means[0] - means[1], deviation)
+
+    return rows.groupBy("covariate").agg(
+        difference(F.lit(1.0)).alias("raw_difference"), difference(F.col("stable_weight")).alias("weighted_difference")
+    )
+
+
 def contentious_share_gaps(panel: DataFrame, resamples: int = 1000) -> DataFrame:
     """Per kind of barrier, how the contentious share differs where it is in force, resampling states."""
     aided = analysis_years(panel).where(F.col("total_oda") > 0)
@@ -108,7 +128,8 @@ def domestic_share_model(panel: DataFrame) -> Result:
     share = F.when((domestic >= 0) & (foreign >= 0), F.try_divide(domestic, domestic + foreign))
     terms = ("new_barrier", *TERMS_WITH_TREND)
     marked = panel.withColumn("new_barrier", F.col("barriers_total") > STATES.shifted("barriers_total", -1))
-    fits = fit_inflated_share(materialize(_observations(marked, terms, _next_year(share))), "outcome", terms, ["gwcode"])
+    rows = materialize(_observations(marked, terms, _next_year(share)))
+    fits = fit_inflated_share(rows, "outcome", terms, ["gwcode"])
     spark = panel.sparkSession
     return Result(
         stack_tagged({part: fit.coefficients(spark) for part, fit in fits.items()}, "part"),

@@ -16,7 +16,7 @@ from aidloom.session import get_session
 from aidloom.sources.schemas import SCHEMAS
 from aidloom.storage.results import Result, store_result
 from aidloom.streaming import aid, disasters, ratings
-from aidloom.streaming.feeds import DISK_STATE_SETTINGS, StreamJob, read_feed
+from aidloom.streaming.feeds import StreamJob, read_feed
 
 # Each stream's function and its inputs. Sources are followed as feeds; study tables stand still.
 STREAMS = {
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("aidloom").setLevel(logging.INFO)
-    spark = get_session(args.master, DISK_STATE_SETTINGS)
+    spark = get_session(args.master)
     if args.command == "build":
         Build(spark, args.data, args.out).run(args.stage or STAGES).summary().show(len(STAGES), truncate=False)
     elif args.command == "run":

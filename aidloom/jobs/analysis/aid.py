@@ -68,7 +68,8 @@ def partner_counts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     yearly = sketches.yearly_partner_sketches(read_source(spark, data_dir, "aid_activities"))
     stored = store_result(Result(yearly), "partner_sketches", out_dir)
-    spans = stack(stored.withColumn("all_years", F.lit(False)), stored.drop("year").withColumn("all_years", F.lit(True)))
+    overall = stored.drop("year").withColumn("all_years", F.lit(True))
+    spans = stack(stored.withColumn("all_years", F.lit(False)), overall)
     return sketches.estimate_partners(spans, ["de_donorcode", "all_years", "year"])
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.analysis import effects, patterns
+from aidloom.plans.spine import STATE_YEAR
 from aidloom.plans.study import Study
 from aidloom.sources.tables import read_source
 from aidloom.storage.results import store_result
+from aidloom.storage.scratch import materialize
 
 
 def aid_barrier_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,6 +30,13 @@ def barrier_propensity_weights(spark: SparkSession, data_dir: str, out_dir: str
     return store_result(weighted, "barrier_propensity_weights", out_dir)
 
 
+def propensity_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the propensity weights do their job: covariate differences before and after weighting."""
+    panel = Study(spark, data_dir).panel("laws", "governance")
+    panel = materialize(panel.select(*STATE_YEAR, *effects.TIGHTENING_TERMS))
+    return effects.covariate_balance(effects.tightening_weights(panel).rows, panel)
+
+
 def cluster_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the contentious share of aid differs under each barrier, with errors from resampling states."""
     return effects.contentious_share_gaps(Study(spark, data_dir).panel("laws", "aid"))

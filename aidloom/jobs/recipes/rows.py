@@ -31,7 +31,13 @@ def disasters_by_year(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def disaster_tolls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each disaster record's place, kind and human toll, under short column names."""
-    names = {"dis_no": "dis_no", "iso": "iso3", "disaster_type": "kind", "total_deaths": "deaths", "no_injured": "injured"}
+    names = {
+        "dis_no": "dis_no",
+        "iso": "iso3",
+        "disaster_type": "kind",
+        "total_deaths": "deaths",
+        "no_injured": "injured",
+    }
     return select_as(read_source(spark, data_dir, "disasters"), names)
 
 

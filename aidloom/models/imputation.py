@@ -136,5 +136,9 @@ def _conditional(moments: np.ndarray, pattern: int) -> tuple[np.ndarray, np.ndar
 def _student_95(inverse_df: np.ndarray) -> np.ndarray:
     """The 97.5th percentile of Student's t, by the Cornish-Fisher expansion in 1/df."""
     z = NORMAL_95
-    corrections = [(z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96, (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384]
+    corrections = [
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+    ]
     return np.polynomial.polynomial.polyval(inverse_df, [z, *corrections])

@@ -12,6 +12,8 @@ from aidloom.functions.text import to_type, words
 from aidloom.operators.columns import stack
 from aidloom.operators.corrections import Corrections
 from aidloom.operators.joins import join_lookup
+from aidloom.operators.sizing import fits_broadcast
+from aidloom.storage.scratch import materialize
 
 # Sets a whole name apart from single words, which consist of letters only.
 _WHOLE_NAME = "="
@@ -71,6 +73,9 @@ class Dictionary:
         """
         letters_only = F.filter("name_words", lambda word: ~word.startswith(_WHOLE_NAME))
         index = self._index(F.explode(letters_only), _whole_name("match_value"), "name", targets)
+        if not fits_broadcast(index):
+            # A shuffled lookup may read the names twice, and they are usually the digest of a large scan.
+            names = materialize(names)
         keys = F.array_append(F.array_distinct(words(column)), _whole_name(column))
         hits = join_lookup(names.withColumn("_key", F.explode_outer(keys)), index, ["_key"])
         candidates = hits.groupBy(*names.columns).agg(*_extremes(targets))

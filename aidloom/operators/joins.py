@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidloom.functions.common import as_column
-from aidloom.operators.sizing import shuffle_partitions, sized_for_broadcast
+from aidloom.operators.grouping import count_by, overall
+from aidloom.operators.sizing import shuffle_partitions, sized_for_broadcast, splits_skewed_joins
 from aidloom.storage.scratch import materialize
 
 # Shared key names, or a mapping from the left table's names to the right table's.
 Keys = Sequence[str] | Mapping[str, str]
 
-# Salts are hashed to partitions, so it takes several per partition's worth of rows to fill them evenly.
+# A hot key is cut into pieces this many times smaller than an average partition.
 _SALTS_PER_SHARE = 8
+_TRIES_PER_SALT = 4
 
 
 def join_lookup(
@@ -25,12 +27,15 @@ def join_lookup(
     how: str = "left",
     match_nulls: bool = False,
     where: Column | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Attach a lookup table to raw rows, among which one key may be very frequent.
 
     The lookup is broadcast if it is within the session's broadcast threshold, and the facts then never
     move. If Spark's estimate is above the threshold, the lookup is computed and measured. If it really
-    is too large, both sides are shuffled with the frequent keys salted across the partitions.
+    is too large, both sides are shuffled and the frequent keys are split: by adaptive execution where the
+    session guarantees that, otherwise by salting. Finding them takes an extra pass over the facts, unless
+    their ``key_counts`` (the keys and ``n_rows``) are at hand.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``where`` is a further condition for
     a match. The lookup's keys are not repeated in the result.
@@ -41,7 +46,10 @@ def join_lookup(
     lookup, is_small = sized_for_broadcast(lookup)
     if is_small:
         return _join(facts, F.broadcast(lookup), keys, how, match_nulls, where)
-    salted, replicated = _salt_hot_keys(facts, lookup, keys)
+    if splits_skewed_joins(facts.sparkSession):
+        return _join(facts, lookup, keys, how, match_nulls, where)
+    counts = count_by(facts, *keys) if key_counts is None else key_counts
+    salted, replicated = _salt_hot_keys(facts, lookup, keys, counts)
     return _join(salted, replicated, keys | {"_salt": "_salt"}, how, match_nulls, where).drop("_salt")
 
 
@@ -81,23 +89,37 @@ def asof_join(
     return _join(df, spans, keys, "left", False, valid).drop("_until")
 
 
-def _salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+def _salt_hot_keys(
+    facts: DataFrame, lookup: DataFrame, keys: dict[str, str], counts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` that splits each key with more than a partition's share of the facts."""
-    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fair_share = counts.agg(F.sum("_rows") / shuffle_partitions(facts.sparkSession)).scalar()
-    needs = counts.select(*keys, F.ceil(F.try_divide(_SALTS_PER_SHARE * F.col("_rows"), fair_share)).alias("_salts"))
-    # Fewer keys than there are partitions can each exceed a partition's share, which bounds this broadcast.
-    hot = F.broadcast(materialize(needs.where(F.col("_salts") > _SALTS_PER_SHARE)))
-    # Unlike a random salt, this one is the same when a lost task is rerun. The partition splits identical rows.
+    hot = F.broadcast(materialize(_salts_of_hot_keys(counts, list(keys))))
+    # Unlike a random choice, this one is the same when a lost task is rerun. The partition splits identical rows.
     other_column = [as_column(name) for name in facts.columns if name not in keys][:1]
-    salt = F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *other_column).cast("bigint"), "_salts")
+    choice = F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *other_column).cast("bigint"), F.array_size("_salts"))
     salted = _join(facts, hot, _key_pairs(list(keys)), "left", True)
-    salted = salted.withColumn("_salt", F.coalesce(salt, F.lit(0))).drop("_salts")
+    salted = salted.withColumn("_salt", F.coalesce(F.get("_salts", choice.cast("int")), F.lit(0))).drop("_salts")
     copies = _join(lookup, hot, {right: left for left, right in keys.items()}, "inner", True)
-    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.col("_salts") - 1))).drop("_salts")
+    copies = copies.withColumn("_salt", F.explode(F.array_remove("_salts", 0))).drop("_salts")
     return salted, lookup.withColumn("_salt", F.lit(0)).unionByName(copies)
 
 
+def _salts_of_hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per hot key, ``_salts`` in proportion to its rows, each of which hashes to another partition.
+
+    All keys together get fewer than ten salts per partition, which bounds the size of this table.
+    """
+    partitions = shuffle_partitions(counts.sparkSession)
+    shares = F.try_divide(F.col("n_rows"), overall(counts, F.sum("n_rows"))) * partitions
+    hot = counts.select(*keys, F.ceil(shares * _SALTS_PER_SHARE).cast("int").alias("_wanted"))
+    hot = hot.where(F.col("_wanted") > _SALTS_PER_SHARE)
+    tried = hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), _TRIES_PER_SALT * F.col("_wanted"))))
+    destination = F.pmod(F.hash(*keys, "_salt"), F.lit(partitions))
+    apart = tried.groupBy(*keys, "_wanted", destination).agg(F.min("_salt").alias("_salt"))
+    salts = F.slice(F.sort_array(F.collect_list("_salt")), 1, F.max("_wanted"))
+    return apart.groupBy(*keys).agg(salts.alias("_salts"))
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: dict[str, str], how: str, match_nulls: bool, where: Column | None = None
 ) -> DataFrame:

@@ -16,16 +16,23 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def sized_for_broadcast(df: DataFrame) -> tuple[DataFrame, bool]:
-    """The table, and whether it is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table's estimated size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(df) <= _byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
-    A table that is estimated to be larger is computed, and judged by the size of its stored copy.
-    """
-    limit = _byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    if estimated_bytes(df) <= limit:
+
+def sized_for_broadcast(df: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, and whether it fits a broadcast. If the estimate says no, a stored copy is measured."""
+    if fits_broadcast(df):
         return df, True
     stored = materialize(df)
-    return stored, estimated_bytes(stored) <= limit
+    return stored, fits_broadcast(stored)
+
+
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution splits every skewed join. By default it skips those that cost a shuffle."""
+    settings = ("enabled", "skewJoin.enabled", "forceOptimizeSkewedJoin")
+    return all(spark.conf.get(f"spark.sql.adaptive.{name}").lower() == "true" for name in settings)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,10 +99,19 @@ def is_spent_in_donor_country() -> Column:
     return by_type | is_in("purpose_code", IN_DONOR_PURPOSES)
 
 
+def flow_rules() -> dict[str, Column]:
+    """The tests that a report must pass to count as a flow, each under the name of its failure."""
+    return {
+        "not_bilateral_aid": is_bilateral_aid(),
+        "not_settled": is_settled(),
+        "spent_in_donor_country": ~is_spent_in_donor_country(),
+        "no_single_recipient": ~has_group_code() & ~has_group_name(),
+    }
+
+
 def counts_as_flow() -> Column:
     """The study's filter: settled bilateral aid that reaches one known country."""
-    to_one_country = ~has_group_code() & ~has_group_name()
-    return is_bilateral_aid() & is_settled() & ~is_spent_in_donor_country() & to_one_country
+    return reduce(operator.and_, flow_rules().values())
 
 
 def commitment() -> Column:
@@ -155,7 +167,7 @@ def recipient_states(flows: DataFrame, states: DataFrame, places: Dictionary) ->
 def flows_tidy(flows: DataFrame, recipients: DataFrame) -> Result:
     """The fact table: every flow, with the state that its recipient code stands for."""
     states = recipients.select("de_recipientcode", F.col("gwcode").alias("recipient_gwcode"))
-    rows = join_lookup(flows, states, ["de_recipientcode"]).select(*FLOW_COLUMNS)
+    rows = join_lookup(flows, states, ["de_recipientcode"], key_counts=recipients).select(*FLOW_COLUMNS)
 
     def no_rows_added(stored: Result) -> None:
         before_join = recipients.agg(F.sum("n_rows")).first()[0] or 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aidloom.functions.aggregates import sum_known
 from aidloom.functions.numeric import MILLION
 from aidloom.operators.grouping import last_per_key
+from aidloom.operators.sizing import fits_broadcast
 from aidloom.plans.indicators import SERIES
 from aidloom.storage.tables import KeyedTable
 
@@ -21,7 +22,8 @@ def latest_reports(reports: DataFrame) -> DataFrame:
 
 def newer_than_stored(reports: DataFrame, table: KeyedTable) -> DataFrame:
     """The latest report on each activity that the table lacks or knows less recently, with its ``stored`` row."""
-    known = table.read(keys_of=reports)
+    # A small delivery filters the table as it is scanned; a large one would only add a shuffle that way.
+    known = table.read(keys_of=reports if fits_broadcast(reports.select("activity_id")) else None)
     known = known.select("activity_id", F.col("reported_at").alias("_known_at"), F.struct("*").alias("stored"))
     compared = latest_reports(reports).join(known, "activity_id", "left")
     return compared.where(F.col("_known_at").isNull() | (F.col("reported_at") > F.col("_known_at"))).drop("_known_at")

@@ -63,10 +63,10 @@ def panel_spine(
         .groupBy(recode("gwcode", continued_as).alias("gwcode"))
         .agg(F.sort_array(F.collect_set("year")).alias("years"))
     )
-    wanted = survey.select("gwcode").distinct().join(excluded, "gwcode", "left_anti")
-    roster = roster.join(wanted.withColumn("in_study", F.lit(True)), "gwcode", "left")
     roster = places.by_code(roster, "gwcode", "gwn", {"cown": "cowcode"})
-    roster = materialize(places.by_code(roster, "cowcode", "cown", DESCRIPTIONS))
+    roster = places.by_code(roster, "cowcode", "cown", DESCRIPTIONS)
+    wanted = survey.select("gwcode").distinct().join(excluded, "gwcode", "left_anti")
+    roster = materialize(roster.join(wanted.withColumn("in_study", F.lit(True)), "gwcode", "left"))
     return Result(
         _state_years(roster.where("in_study")),
         {"all_states": _state_years(roster), "microstates": microstates},

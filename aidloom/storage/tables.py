@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from aidloom.functions.categories import is_in
 from aidloom.operators.checks import require_empty
 from aidloom.operators.grouping import last_per_key
-from aidloom.operators.joins import semi_join
 from aidloom.storage.files import read_table, write_table
 from aidloom.storage.versions import Versions, new_subfolder, next_number
 
@@ -133,7 +132,8 @@ class KeyedTable:
         stamped = StructType(list(schema.fields)).add(_VERSION, "integer")
         rows = read_table(self.spark, stamped, *(f"{self._versions.folder}/{name}" for name in updates))
         if keys_of is not None and updates:
-            rows = semi_join(rows, keys_of, [key for key in self.keys if key in keys_of.columns])
+            wanted = keys_of.select(*(key for key in self.keys if key in keys_of.columns)).distinct()
+            rows = rows.join(wanted, [rows[key].eqNullSafe(wanted[key]) for key in wanted.columns], "left_semi")
         if len(updates) > 1:
             rows = last_per_key(rows, self.keys, [_VERSION])
         return rows.where(self._keep).select(schema.names)

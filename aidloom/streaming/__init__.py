@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables up to date as new source files arrive.
 
-Aid and disaster records arrive years late and must still count, so no job sets a watermark: state is
-kept for good. On a cluster, keep it on disk with ``DISK_STATE_SETTINGS`` from ``feeds``.
+Aid and disaster records arrive years late and must still count, so no job sets a watermark. State is
+kept for good, on disk, and grows with the number of distinct keys.
 """

@@ -8,36 +8,51 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from aidloom.session import temporary_settings
 from aidloom.sources.schemas import SCHEMAS
 from aidloom.sources.tables import conform
 from aidloom.storage.files import read_table
 from aidloom.storage.tables import KeyedTable
 
-# Session settings for state that outgrows the executors' memory.
-DISK_STATE_SETTINGS = {
+# State is kept for good, so it goes to disk unless the session has chosen a state store itself.
+_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that maintains a table. It saves its progress beside the table and resumes from there."""
+    """A stream that maintains a table. It saves its progress beside the table and resumes from there.
 
+    ``state_partitions`` counts on the first run only, because Spark cannot divide saved state anew.
+    It defaults to the session's number of shuffle partitions.
+    """
+
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
+    def start(self, interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
         """Keep running, and look for new files at every interval."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(state_partitions, processingTime=interval)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(state_partitions, availableNow=True).awaitTermination()
         return self.read()
 
+    def _start(self, state_partitions: int | None, **trigger) -> StreamingQuery:
+        settings = {name: self.spark.conf.get(name, value) for name, value in _DISK_STATE.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A stream copies the session's settings as it starts.
+        with temporary_settings(self.spark, settings):
+            return self.writer.trigger(**trigger).start()
+
 
 def read_feed(spark: SparkSession, folder: str, source: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream with the source's declared schema.
@@ -54,7 +69,7 @@ def appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append a stream's rows to a table. Spark's file sink shows each batch once, even after a retry."""
     table = f"{folder}/table"
     writer = _writer(rows, folder).format("parquet").option("path", table)
-    return StreamJob(writer, lambda: read_table(rows.sparkSession, rows.schema, table))
+    return StreamJob(rows.sparkSession, writer, lambda: read_table(rows.sparkSession, rows.schema, table))
 
 
 def upserting(totals: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
@@ -68,14 +83,14 @@ def upserting(totals: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
         else:
             table.upsert(changed, batch_id)
 
-    return StreamJob(_writer(totals, folder).outputMode("update").foreachBatch(store), table.read)
+    return StreamJob(totals.sparkSession, _writer(totals, folder).outputMode("update").foreachBatch(store), table.read)
 
 
 def per_batch(
     rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
 ) -> StreamJob:
     """Hand each batch and its id to ``apply``, which must be safe to repeat."""
-    return StreamJob(_writer(rows, folder).foreachBatch(apply), read)
+    return StreamJob(rows.sparkSession, _writer(rows, folder).foreachBatch(apply), read)
 
 
 def _writer(rows: DataFrame, folder: str) -> DataStreamWriter:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import pytest
 
-from aidloom.session import get_session
+from aidloom.session import get_session, temporary_settings
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -28,21 +30,13 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(name: str, value) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_settings(spark, {name: value}))
 
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
 
-
-@pytest.fixture
-def no_broadcast(configure):
-    """Make every table count as too large to broadcast, as on a big cluster."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.fixture(params=["broadcast", "adaptive", "salted"])
+def join_strategy(request, configure):
+    """Run a test once per way of joining. The last two are those for lookups too large to broadcast."""
+    if request.param != "broadcast":
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+        configure("spark.sql.adaptive.forceOptimizeSkewedJoin", request.param == "adaptive")

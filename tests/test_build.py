@@ -13,7 +13,6 @@ from aidloom.plans.build import STAGES, Build
 from aidloom.plans.study import Study
 from aidloom.sources.tables import read_source, source_path
 from aidloom.storage.results import read_result
-from aidloom.streaming.feeds import DISK_STATE_SETTINGS
 from tests.support import assert_matches_sql, data_dir, file_times
 
 SCALE = "sf0.001"
@@ -87,9 +86,7 @@ def test_misspelt_options_are_refused(spark):
         Study(spark, data_dir(SCALE), options={"real_gpd": {}})
 
 
-def test_command_line(spark, configure, built, tmp_path, capsys):
-    for setting in DISK_STATE_SETTINGS.items():
-        configure(*setting)
+def test_command_line(spark, built, tmp_path, capsys):
     folders = ["--data", data_dir(SCALE), "--out", str(built)]
     cli.main(["list"])
     assert "top_recipients" in capsys.readouterr().out

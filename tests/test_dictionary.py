@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from aidloom.analysis.audits import spelling_suggestions
 from aidloom.operators.corrections import Corrections
 from aidloom.operators.spelling import one_edit_apart
@@ -19,12 +17,7 @@ ENTRIES = [
 ]
 
 
-@pytest.fixture(params=["10MB", "-1"], ids=["broadcast", "shuffled"])
-def either_join(request, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", request.param)
-
-
-def test_codes_translate_to_the_only_answer_or_the_correction(spark, either_join):
+def test_codes_translate_to_the_only_answer_or_the_correction(spark, join_strategy):
     rules = [("cown_to_gwn", "40", "7"), ("cown_to_gwn", "40", "8"), ("cown_to_gwn", "30"), ("cown_to_gwn", "010", "9")]
     codes = inline_table(spark, [(10,), (10,), (20,), (30,), (40,), (50,), (None,)], "code bigint")
     targets = {"gwn": "gwcode", "iso2c": "iso2"}
@@ -47,7 +40,7 @@ def test_a_sources_own_translations_beat_the_corrections(spark):
     assert_rows(places.by_code(codes, "code", "cown", {"gwn": "gwcode"}, fixed={10: 30}), [(10, 30), (30, 4)])
 
 
-def test_names_match_by_whole_words(spark, either_join):
+def test_names_match_by_whole_words(spark, join_strategy):
     expected = [
         ("  Republic of ARLAND ", 1, "matched"),
         ("Árland (Arland)", 1, "matched"),

@@ -11,7 +11,7 @@ from aidloom.models.text import score_reports
 from aidloom.sources.schemas import MEASURES
 from aidloom.storage.results import read_model, read_result
 from tests import dense
-from tests.support import data_dir, duck, source
+from tests.support import assert_rows, data_dir, duck, source
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +64,17 @@ def test_propensity_weights(spark, folder, panel):
     assert found.stable_weight.to_numpy() == pytest.approx(weights)
 
 
+def test_propensity_balance(spark, folder, panel):
+    weighted = aid.barrier_propensity_weights(spark, folder).toPandas().merge(panel, on=["gwcode", "year"])
+    sides = [weighted[weighted.tightened], weighted[~weighted.tightened]]
+    expected = []
+    for name in effects.TIGHTENING_TERMS:
+        means = np.array([[side[name].mean(), np.average(side[name], weights=side.stable_weight)] for side in sides])
+        deviation = np.sqrt(np.mean([side[name].var() for side in sides]))
+        expected.append((name, *((means[0] - means[1]) / deviation).tolist()))
+    assert_rows(aid.propensity_balance(spark, folder), expected)
+
+
 def test_bootstrap(spark, folder, panel):
     found = aid.cluster_bootstrap(spark, folder).collect()
     assert len(found) == 3
@@ -146,8 +157,9 @@ def test_partner_counts_are_close_to_exact_ones(spark, folder, tmp_path):
     expected = {row[:3]: pytest.approx(row[3:], rel=0.04) for row in exact.fetchall()}
     assert {row[:3]: row[3:] for row in aid_analysis.partner_counts(spark, folder, tmp_path).collect()} == expected
 
-    decade = read_result(spark, tmp_path, "partner_sketches").where("year BETWEEN 2000 AND 2009")
-    recipients = duck(folder).sql("SELECT DISTINCT de_recipientcode FROM aid_activities WHERE year BETWEEN 2000 AND 2009")
+    span = "year BETWEEN 2000 AND 2009"
+    decade = read_result(spark, tmp_path, "partner_sketches").where(span)
+    recipients = duck(folder).sql(f"SELECT DISTINCT de_recipientcode FROM aid_activities WHERE {span}")
     assert sketches.estimate_partners(decade, []).first().n_recipients == len(recipients.df().dropna())
 
 

@@ -23,7 +23,8 @@ def check(request, spark, configure):
 
 
 def test_ratio_follows_ieee_rules(check):
-    cases = [(1.0, 4.0, 0.25), (5.0, 0.0, inf), (-5.0, 0.0, -inf), (0.0, 0.0, nan), (None, 0.0, None), (1.0, None, None)]
+    cases = [(1.0, 4.0, 0.25), (5.0, 0.0, inf), (-5.0, 0.0, -inf), (0.0, 0.0, nan)]
+    cases += [(None, 0.0, None), (1.0, None, None)]
     check(numeric.ratio("a", "b"), "a double, b double", cases)
 
 

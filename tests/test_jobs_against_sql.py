@@ -18,6 +18,11 @@ def test_job_matches_its_statement(spark, name):
     assert_matches_sql(result, data_dir("sf0.01"), sql_for(name))
 
 
+@pytest.mark.parametrize("join_strategy", ["adaptive", "salted"], indirect=True)
+def test_the_panel_is_the_same_when_nothing_can_be_broadcast(spark, join_strategy):
+    assert_matches_sql(JOBS["analysis_panel"](spark, data_dir("sf0.01")), data_dir("sf0.01"), sql_for("analysis_panel"))
+
+
 @pytest.mark.parametrize("name", ["panel_key_check", "accounts_by_area"])
 def test_strict_mode_names_the_repeated_keys(spark, name):
     with pytest.raises(DataCheckError, match="'year': "):

@@ -22,17 +22,16 @@ def nested_loops(how, match_nulls):
             yield key, value
 
 
-@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "salted"])
 @pytest.mark.parametrize("match_nulls", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_equals_nested_loops(spark, configure, threshold, how, match_nulls):
-    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+def test_lookup_equals_nested_loops(spark, join_strategy, how, match_nulls):
     facts = inline_table(spark, FACTS, "key int, value int").repartition(6)
     lookup = inline_table(spark, LOOKUP, "code bigint, label string")
     assert_rows(join_lookup(facts, lookup, {"key": "code"}, how, match_nulls), nested_loops(how, match_nulls))
 
 
-def test_hot_key_is_shared_among_tasks_when_the_lookup_is_too_large(spark, configure, no_broadcast):
+@pytest.mark.parametrize("join_strategy", ["salted"], indirect=True)
+def test_hot_key_is_shared_among_tasks_when_the_lookup_is_too_large(spark, configure, join_strategy):
     configure("spark.sql.adaptive.enabled", "false")
     facts = spark.range(0, 24_000, 1, 16).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
     lookup = spark.range(24_000).select(F.col("id").alias("key"), F.lit("label").alias("label"))
@@ -41,6 +40,17 @@ def test_hot_key_is_shared_among_tasks_when_the_lookup_is_too_large(spark, confi
     assert max(size for _, size in sizes) < 24_000 / 6
 
 
+@pytest.mark.parametrize("join_strategy", ["adaptive"], indirect=True)
+def test_spark_can_split_the_hot_key_even_between_aggregates_on_it(spark, configure, join_strategy):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    facts = spark.range(0, 60_000, 1, 16).select("id", F.least("id", F.lit(5000)).alias("key"))
+    lookup = facts.groupBy("key").agg(F.count("*").alias("size"))
+    totals = join_lookup(facts, lookup, ["key"]).groupBy("key").agg(F.sum(F.col("id") * F.col("size")))
+    assert len(totals.collect()) == 5001
+    assert "skew=true" in physical_plan(totals)
+
+
 def test_lookup_is_measured_when_its_estimate_is_too_large(spark):
     overestimated = spark.range(50_000_000).where("id < 3").withColumnRenamed("id", "key")
     joined = join_lookup(spark.range(50_000_000), overestimated, {"id": "key"}, "inner")

@@ -102,7 +102,8 @@ def test_bootstrap_agrees_with_many_plain_resamples(spark, random, max_clusters_
         return sorted(bootstrap_differences(*arguments, max_clusters_to_draw=max_clusters_to_draw).collect())
 
     counts = random.multinomial(80, np.full(80, 1 / 80), 20_000)[:, rows.id]
-    treated, other = (counts[:, side] @ rows.y[side] / counts[:, side].sum(axis=1) for side in (rows.a > 0, rows.a <= 0))
+    sides = (rows.a > 0, rows.a <= 0)
+    treated, other = (counts[:, side] @ rows.y[side] / counts[:, side].sum(axis=1) for side in sides)
     one_sided, mixed = run(1)
     assert one_sided == ("all treated", 80, None, None, None, None)
     assert mixed.difference == pytest.approx(rows.y[rows.a > 0].mean() - rows.y[rows.a <= 0].mean())

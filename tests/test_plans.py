@@ -164,9 +164,10 @@ def test_the_substituted_state_gets_predictions_even_over_observed_values(spark)
         [*series, (347, 2024, "XK", 1.0, None, None), (347, 2024, "ZZ", 9.0, 9.0, 9.0)],
         f"gwcode bigint, year int, iso2c string, population double, {measures}",
     )
+    entries = [(347, "a", 1, 9.0), (1, "a", 9, 2.0), (1, "b", 1, 3.0)]
     workbooks = inline_table(
         spark,
-        [(code, 2024, file, no, 0, "", n, None, None) for code, file, no, n in [(347, "a", 1, 9.0), (1, "a", 9, 2.0), (1, "b", 1, 3.0)]],
+        [(code, 2024, file, no, 0, "", thousands, None, None) for code, file, no, thousands in entries],
         "gwcode bigint, year int, file_name string, row_no bigint, location_code bigint, location_name string, "
         f"population_thousands double, {measures}",
     )
@@ -254,7 +255,7 @@ def test_each_code_list_is_stored_with_its_own_columns(spark, tmp_path):
 
 
 def test_reports_are_quarantined_with_the_tests_they_fail(spark, tmp_path):
-    listed = [("sector", "code", "151"), ("sector", "code", "151"), ("sector", "name", "152"), ("purpose", "code", "07")]
+    listed = [("sector", "code", "151")] * 2 + [("sector", "name", "152"), ("purpose", "code", "07")]
     cells = inline_table(spark, listed, "list_name string, column_name string, cell string")
     rows = [{"sector_code": 151}, {"sector_code": 152, "year": None}, {"purpose_code": 7, "aid_t": "C01"}]
     result = code_lists.validate_reports(source(spark, "aid_activities", rows, **A_FLOW), cells)
@@ -265,7 +266,8 @@ def test_reports_are_quarantined_with_the_tests_they_fail(spark, tmp_path):
 
 def test_look_backs_see_years_that_are_cut_afterwards(spark):
     years = state_years(spark, 1, range(1985, 1995)).union(state_years(spark, 345, range(2004, 2008)))
-    conflicts = inline_table(spark, [(1, 1988, True), (345, 2005, True)], "gwcode bigint, year int, internal_conflict boolean")
+    flags = [(1, 1988, True), (345, 2005, True)]
+    conflicts = inline_table(spark, flags, "gwcode bigint, year int, internal_conflict boolean")
     rows = panel.analysis_years(panel.assemble_panel(years, conflicts=conflicts).rows)
     expected = [(1990, True), (1991, True), (1992, True), (1993, False), (1994, False), (2006, True), (2007, True)]
     assert_rows(rows.select("year", "internal_conflict_past_5"), expected)

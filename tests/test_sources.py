@@ -45,7 +45,7 @@ def test_the_latest_download_counts_even_without_a_body(spark):
 
 def test_csv_lines_are_read_by_their_own_header(spark):
     lines = [
-        '﻿"b",a,b',
+        '\ufeff"b",a,b',
         '" x, ""y"" ", 1 ,ignored',
         " \t",
         'NA,"",',

@@ -71,7 +71,8 @@ def test_running_totals_are_not_doubled_by_a_repeated_batch(spark, feed, out):
         return aid.running_totals(reports.stream(), places, out).catch_up()
 
     assert catch_up().count() == 0
-    reports.land(report(1, "2001-01-01", sector_code=151), report(2, "2001-01-01", None, de_recipientcode="?", year=None))
+    unknown = report(2, "2001-01-01", None, de_recipientcode="?", year=None)
+    reports.land(report(1, "2001-01-01", sector_code=151), unknown)
     reports.land(report(3, "2001-01-01", 2.0, de_recipientcode="OLD", aid_t="B01"))
     catch_up()
     forget_last_commit(out)
