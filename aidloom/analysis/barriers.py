@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from aidloom.functions.numeric import all_finite, finite_or_null
 from aidloom.operators.columns import stack
+from aidloom.operators.joins import join_all
 from aidloom.operators.series import Series
-from aidloom.plans.laws import BARRIERS
+from aidloom.plans.laws import BARRIERS, by_question
 from aidloom.plans.spine import STATE_YEAR
 from aidloom.sources.tables import inline_table
 
@@ -31,9 +32,10 @@ def law_changes(items: DataFrame) -> DataFrame:
     )
 
 
-def restriction_spread(items: DataFrame, spine: DataFrame) -> DataFrame:
+def restriction_spread(scores: DataFrame, spine: DataFrame) -> DataFrame:
     """Per region, year and question, how many of the study's states restrict NGOs, and how strictly."""
-    scored = items.where(F.col("score").isNotNull()).join(spine.select(*STATE_YEAR, "region"), list(STATE_YEAR))
+    located = join_all(scores, [spine.select(*STATE_YEAR, "region")], STATE_YEAR, "inner")
+    scored = by_question(located).where(F.col("score").isNotNull())
     restricting = F.count_if(F.col("score") > 0)
     return scored.groupBy("region", "year", "question_clean").agg(
         F.count("*").alias("n_states"),

@@ -11,7 +11,7 @@ from aidloom.functions.aggregates import sum_known
 from aidloom.functions.categories import first_match
 from aidloom.functions.numeric import is_finite
 from aidloom.operators.grouping import summarize
-from aidloom.operators.joins import join_lookup
+from aidloom.operators.joins import join_all, join_lookup
 from aidloom.operators.periods import consecutive_runs
 from aidloom.plans import aid
 from aidloom.plans.panel import ANALYSIS_YEARS
@@ -24,15 +24,17 @@ def aid_attrition(reports: DataFrame, recipients: DataFrame, panel: DataFrame) -
     totals = reports.groupBy(failed.alias("outcome"), "de_recipientcode", "year").agg(
         F.count("*").alias("n_rows"), sum_known(aid.commitment()).alias("commitment")
     )
+    measures = ["n_rows", "commitment"]
     keyed = join_lookup(totals, recipients.select("de_recipientcode", "gwcode"), ["de_recipientcode"])
-    located = join_lookup(keyed, panel.select(*STATE_YEAR, F.lit(True).alias("in_panel")), STATE_YEAR)
+    by_state = summarize(keyed, [*STATE_YEAR, "outcome"], measures, F.sum)
+    located = join_all(by_state, [panel.select(*STATE_YEAR, F.lit(True).alias("in_panel"))], STATE_YEAR)
     later_rules = [
         (F.col("gwcode").isNull(), "state_unresolved"),
         (F.col("in_panel"), "in_panel"),
         (F.col("year").between(*ANALYSIS_YEARS), "state_not_studied"),
     ]
     outcome = F.coalesce("outcome", first_match(later_rules, "year_not_studied"))
-    return summarize(located.withColumn("outcome", outcome), ["year", "outcome"], ["n_rows", "commitment"], F.sum)
+    return summarize(located.withColumn("outcome", outcome), ["year", "outcome"], measures, F.sum)
 
 
 def gaps_in(panel: DataFrame, variables: Sequence[str]) -> DataFrame:

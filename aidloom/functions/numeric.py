@@ -7,6 +7,8 @@ IEEE 754 answers instead, because a null there means that a source had no data.
 from __future__ import annotations
 
 import math
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,11 +26,8 @@ def is_finite(value: ColumnLike) -> Column:
 
 
 def all_finite(*values: ColumnLike) -> Column:
-    """True where every one of the values is an ordinary number."""
-    result = F.lit(True)
-    for value in values:
-        result = result & is_finite(value)
-    return result
+    """A filter for the rows in which every one of the values is an ordinary number."""
+    return reduce(operator.and_, (F.abs(as_column(value)) < math.inf for value in values))
 
 
 def finite_or_null(value: ColumnLike) -> Column:

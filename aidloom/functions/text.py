@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
@@ -37,18 +40,12 @@ def words(text: ColumnLike) -> Column:
 def contains_any(text: ColumnLike, *pieces: str) -> Column:
     """Whether the text holds one of the pieces in any case; null for null text."""
     lowered = F.lower(as_column(text))
-    result = F.lit(False)
-    for piece in pieces:
-        result = result | lowered.contains(piece.lower())
-    return result
+    return reduce(operator.or_, (lowered.contains(piece.lower()) for piece in pieces))
 
 
 def starts_with_any(text: ColumnLike, *prefixes: str) -> Column:
     """Whether the text starts with one of the prefixes exactly; null for null text."""
-    result = F.lit(False)
-    for prefix in prefixes:
-        result = result | as_column(text).startswith(prefix)
-    return result
+    return reduce(operator.or_, map(as_column(text).startswith, prefixes))
 
 
 def capture(text: ColumnLike, pattern: str, group: int = 1) -> Column:

@@ -18,7 +18,7 @@ def law_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def barrier_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each NGO restriction has spread in each region, year by year."""
-    return barriers.restriction_spread(*Study(spark, data_dir).get("law_items_long", "panel_spine"))
+    return barriers.restriction_spread(*Study(spark, data_dir).get("law_scores", "panel_spine"))
 
 
 def conflict_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

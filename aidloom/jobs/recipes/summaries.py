@@ -15,7 +15,7 @@ from aidloom.plans.aid import CHANNEL_TOTALS
 from aidloom.plans.gdp import PRICE_YEAR, study_items
 from aidloom.plans.indicators import INDICATORS, current_values
 from aidloom.plans.laws import first_entries
-from aidloom.plans.panel import WHOLE_SPINE
+from aidloom.plans.panel import shock_history
 from aidloom.plans.spine import STATE_YEAR
 from aidloom.plans.study import Study
 from aidloom.sources.schemas import ANSWERS, MEASURES
@@ -95,12 +95,14 @@ def relative_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each spine row, or one of its state's four rows before it, had an internal conflict."""
-    return Study(spark, data_dir).panel("conflicts", rules=WHOLE_SPINE).select(*STATE_YEAR, "internal_conflict_past_5")
+    spine, conflicts = Study(spark, data_dir).get("panel_spine", "conflict_flags")
+    return shock_history(spine, conflicts, None).select(*STATE_YEAR, "internal_conflict_past_5")
 
 
 def recent_disasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each spine row and its state's four rows before it add up to five natural disasters."""
-    return Study(spark, data_dir).panel("disasters", rules=WHOLE_SPINE).select(*STATE_YEAR, "natural_dis_past_5")
+    spine, disasters = Study(spark, data_dir).get("panel_spine", "disaster_totals")
+    return shock_history(spine, None, disasters).select(*STATE_YEAR, "natural_dis_past_5")
 
 
 def real_gdp_by_area(spark: SparkSession, data_dir: str, price_year: int = PRICE_YEAR) -> DataFrame:

@@ -11,7 +11,9 @@ WITH events AS (
     LEFT JOIN composite_index USING (gwcode, year)
     LEFT JOIN governance_indicators USING (gwcode, year)
 ), to_log AS (
-    SELECT *, gdpcap AS gdpcap_log, population AS population_log, 1 + COLUMNS('oda') AS "\0_log" FROM joined
+    SELECT * REPLACE (CASE WHEN gwcode = 345 THEN 'Serbia' ELSE country END AS country),
+        gdpcap AS gdpcap_log, population AS population_log, 1 + COLUMNS('oda') AS "\0_log"
+    FROM joined
 )
 SELECT * NOT LIKE '%log',
     CASE WHEN COLUMNS('_log') > 0 THEN ln(COLUMNS('_log')) WHEN COLUMNS('_log') = 0 THEN '-inf'::DOUBLE

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidloom.operators.reshape import to_long
+from aidloom.plans import panel
 from aidloom.plans.build import Build
 from aidloom.plans.laws import question_catalog
-from aidloom.plans.panel import WHOLE_SPINE
 from aidloom.plans.spine import STATE_YEAR
 from aidloom.plans.study import Study
 from aidloom.sources.schemas import ANSWERS
@@ -33,8 +33,8 @@ def aid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shock_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each state-year follows internal conflict or five natural disasters within five years."""
-    panel = Study(spark, data_dir).panel("conflicts", "disasters", rules=WHOLE_SPINE)
-    return panel.select(
+    shocks = panel.shock_history(*Study(spark, data_dir).get("panel_spine", "conflict_flags", "disaster_totals"))
+    return shocks.select(
         *STATE_YEAR, "internal_conflict", "natural_dis_count", "internal_conflict_past_5", "natural_dis_past_5"
     )
 

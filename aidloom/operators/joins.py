@@ -63,10 +63,14 @@ def anti_join(df: DataFrame, other: DataFrame, on: Keys, match_nulls: bool = Tru
     return join_lookup(df, _distinct_keys(other, on), on, "left_anti", match_nulls)
 
 
-def join_all(spine: DataFrame, tables: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
-    """Left-join tables that have at most one row per key. All the joins share one partitioning."""
+def join_all(spine: DataFrame, tables: Iterable[DataFrame], on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join tables that have at most one row per key. All the joins share one partitioning and sort.
+
+    Nothing is broadcast: such tables grow with the spine, and they compress so well that Spark would
+    take them for small when they are not.
+    """
     for table in tables:
-        spine = spine.join(table, list(on), "left")
+        spine = spine.join(table.hint("merge"), list(on), how)
     return spine
 
 

@@ -125,13 +125,17 @@ def law_scores(survey: DataFrame, latest_year: int = LATEST_YEAR) -> DataFrame:
 
 def law_items_long(scores: DataFrame) -> Result:
     """The scores with one row per state, year and question, labelled from the questionnaire."""
+    return Result(by_question(scores), {"question_catalog": question_catalog(scores.sparkSession)})
+
+
+def by_question(scores: DataFrame) -> DataFrame:
+    """Turn the question columns into labelled rows with a ``score``, keeping all other columns."""
     labels = ("question", "question_clean", "barrier", "ignore_in_index")
-    items = [
-        F.struct(*(F.lit(getattr(item, name)).alias(name) for name in labels), scores[item.question].alias("score"))
-        for item in questions_in(scores)
-    ]
-    rows = scores.select(*STATE_YEAR, F.inline(F.array(*items)))
-    return Result(rows, {"question_catalog": question_catalog(scores.sparkSession)})
+    items = {}
+    for item in questions_in(scores):
+        described = (F.lit(getattr(item, label)).alias(label) for label in labels)
+        items[item.question] = F.struct(*described, F.col(item.question).alias("score"))
+    return scores.select("*", F.inline(F.array(*items.values()))).drop(*items)
 
 
 def composite_index(scores: DataFrame, barrier_free: Sequence[tuple[int, int]] = BARRIER_FREE) -> Result:

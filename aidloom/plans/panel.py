@@ -34,8 +34,8 @@ class PanelRules:
     first_law_year: Mapping[int, int] = field(default_factory=lambda: {345: 2006, 316: 1993, 365: 1992})
     # States whose earlier years belong to a predecessor that the study does not cover.
     first_panel_year: Mapping[int, int] = field(default_factory=lambda: {345: 2006})
-    # Names to show instead of the dictionary's. A `cown_to_name` correction does this for all tables.
-    names: Mapping[int, str] = field(default_factory=dict)
+    # Names to show instead of the dictionary's, which may be that of the predecessor.
+    names: Mapping[int, str] = field(default_factory=lambda: {345: "Serbia"})
 
     def has_law_coverage(self) -> Column:
         """Whether the law survey covers the state-year."""
@@ -47,10 +47,6 @@ class PanelRules:
         return F.col("year") >= recode("gwcode", self.first_panel_year, F.col("year"))
 
 
-# For views of the panel that keep every row of the spine.
-WHOLE_SPINE = PanelRules(first_panel_year={})
-
-
 def assemble_panel(
     spine: DataFrame,
     gdp: DataFrame | None = None,
@@ -68,13 +64,12 @@ def assemble_panel(
     disasters record events, so their gaps mean zero; gaps of the other sources stay null.
     """
     rules = rules or PanelRules()
-    sources = [gdp, demography, laws, aid, governance, conflicts, disasters]
+    shocks = None if conflicts is None and disasters is None else shock_history(spine, conflicts, disasters)
+    sources = [gdp, demography, laws, aid, governance, shocks]
     panel = join_all(spine, (source for source in sources if source is not None), STATE_YEAR)
-    events = [name for source in (aid, disasters) if source is not None for name in source.columns]
-    zero_filled = {name: F.coalesce(name, F.lit(0)) for name in events if name not in STATE_YEAR}
-    panel = panel.withColumns({**zero_filled, "post_1989": F.col("year") >= FIRST_YEAR_AFTER_COLD_WAR})
+    panel = panel.withColumn("post_1989", F.col("year") >= FIRST_YEAR_AFTER_COLD_WAR)
 
-    if rules.names:
+    if "country" in spine.columns:
         panel = panel.withColumn("country", recode("gwcode", rules.names, F.col("country")))
     if demography is not None:
         panel = panel.withColumn("population_log", log("population"))
@@ -83,15 +78,10 @@ def assemble_panel(
     if laws is not None:
         panel = panel.withColumn("laws", rules.has_law_coverage())
     if aid is not None:
-        panel = map_columns(panel, TOTALS, log1p, "_log")
+        panel = map_columns(_zero_filled(panel, aid), TOTALS, log1p, "_log")
     if aid is not None and demography is not None:
         panel = panel.withColumn("oda_per_capita", ratio("total_oda", "population"))
         panel = panel.withColumn("oda_per_capita_log", log1p("oda_per_capita"))
-    if conflicts is not None:
-        panel = panel.fillna(False, ["internal_conflict"])
-        panel = panel.withColumn("internal_conflict_past_5", recent_conflict(Series(["gwcode"])))
-    if disasters is not None:
-        panel = panel.withColumn("natural_dis_past_5", many_recent_disasters(Series(["gwcode"])))
 
     def no_rows_added(stored: Result) -> None:
         require_count(stored.rows.count(), spine.where(rules.belongs_in_panel()).count(), "the joined panel")
@@ -99,14 +89,21 @@ def assemble_panel(
     return Result(panel.where(rules.belongs_in_panel()), check=no_rows_added)
 
 
-def recent_conflict(series: Series) -> Column:
-    """Whether there was an internal conflict in this row of the series or the four before it."""
-    return series.rolling("internal_conflict", F.bool_or, RECENT_YEARS)
-
+def shock_history(spine: DataFrame, conflicts: DataFrame | None, disasters: DataFrame | None) -> DataFrame:
+    """Each spine key with its shocks, and whether they were recent: in its row or the four before it.
 
-def many_recent_disasters(series: Series) -> Column:
-    """Whether this row of the series and the four before it have five or more natural disasters."""
-    return series.rolling("natural_dis_count", F.sum, RECENT_YEARS) >= MANY_DISASTERS
+    This runs apart from the other sources, so that the window sorts these few columns and not the panel.
+    """
+    series = Series(["gwcode"])
+    given = (source for source in (conflicts, disasters) if source is not None)
+    rows, recent = join_all(spine.select(*STATE_YEAR), given, STATE_YEAR), {}
+    if conflicts is not None:
+        rows = rows.fillna(False, ["internal_conflict"])
+        recent["internal_conflict_past_5"] = series.rolling("internal_conflict", F.bool_or, RECENT_YEARS)
+    if disasters is not None:
+        rows = _zero_filled(rows, disasters)
+        recent["natural_dis_past_5"] = series.rolling("natural_dis_count", F.sum, RECENT_YEARS) >= MANY_DISASTERS
+    return rows.withColumns(recent)
 
 
 def analysis_years(panel: DataFrame, years: tuple[int, int] = ANALYSIS_YEARS) -> DataFrame:
@@ -118,7 +115,7 @@ def join_hazards(spine: DataFrame, sources: Mapping[str, DataFrame]) -> DataFram
     """The spine keys at which each ``source`` has several rows (``n_rows``) and would multiply the panel."""
     keys = stack_tagged({name: source.select(*STATE_YEAR) for name, source in sources.items()}, "source")
     repeated = repeated_keys(keys, ["source", *STATE_YEAR])
-    return repeated.join(spine, list(STATE_YEAR), "left_semi").select("source", *STATE_YEAR, "n_rows")
+    return join_all(repeated, [spine], STATE_YEAR, "left_semi").select("source", *STATE_YEAR, "n_rows")
 
 
 def joined_row_counts(spine: DataFrame, hazards: DataFrame, source_names: list[str]) -> DataFrame:
@@ -128,3 +125,8 @@ def joined_row_counts(spine: DataFrame, hazards: DataFrame, source_names: list[s
     counts = names.join(added, "source", "left").fillna(0).withColumn("spine_rows", overall(spine, F.count("*")))
     joined = F.col("spine_rows") + F.col("added_rows")
     return counts.select("source", "spine_rows", joined.alias("joined_rows"))
+
+
+def _zero_filled(joined: DataFrame, events: DataFrame) -> DataFrame:
+    measures = (name for name in events.columns if name not in STATE_YEAR)
+    return map_columns(joined, measures, lambda value: F.coalesce(value, F.lit(0)))

@@ -123,10 +123,10 @@ class Study:
         concurrently(self.spark, self._output, pending)
         return [self[name] for name in names]
 
-    def panel(self, *groups: str, **options: Any) -> DataFrame:
+    def panel(self, *groups: str) -> DataFrame:
         """The panel over all spine years with only some groups of columns (see ``PANEL_SOURCES``)."""
         spine_rows, *tables = self.get("panel_spine", *(PANEL_SOURCES[group] for group in groups))
-        options = {**self.options.get("assemble_panel", {}), **options}
+        options = self.options.get("assemble_panel", {})
         return panel.assemble_panel(spine_rows, **dict(zip(groups, tables)), **options).rows
 
     def result(self, name: str) -> Result:

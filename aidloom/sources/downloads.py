@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidloom.operators.joins import join_lookup
+
 
 def current_files(files: DataFrame) -> DataFrame:
     """The latest download of each path, ties going to the greatest ``file_id``, even if it has no body.
@@ -12,5 +14,5 @@ def current_files(files: DataFrame) -> DataFrame:
     The choice is made on the small columns alone, so superseded bodies are never sorted or compared.
     """
     newest = F.max(F.struct("fetched_at", "file_id"))["file_id"]
-    chosen = files.groupBy("file_path").agg(newest.alias("current_id")).select("current_id")
-    return files.join(chosen, F.col("file_id") == F.col("current_id"), "left_semi")
+    chosen = files.groupBy("file_path").agg(newest.alias("file_id")).select("file_id")
+    return join_lookup(files, chosen, ["file_id"], "left_semi")

@@ -56,17 +56,24 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._entry(old), target):
             raise FileExistsError(f"cannot rename {old} to {new} in {self.path}")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that is removed again when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._entry(name))
-        self._fs.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
-
     def _entry(self, name: str):
         return self._path.suffix(f"/{name}")
 
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder. It is removed by ``discard``, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/aidloom-scratch-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the subfolder with all that was written to it."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -5,15 +5,19 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from aidloom.storage.files import Folder, write_table
+from aidloom.storage.files import TemporaryFolder, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
-_scratch_roots: dict[tuple[str, str], str] = {}
+_application_roots: dict[tuple[str, str], TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,13 +40,21 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path for data that is needed only until the application ends."""
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    with _setup:
-        if owner not in _scratch_roots:
-            _scratch_roots[owner] = Folder(spark, shared).make_temporary("aidloom-scratch")
-    return f"{_scratch_roots[owner]}/{uuid.uuid4().hex}"
+    """An unused path for data that is needed only until the application, or the scratch scope, ends."""
+    root = _scope.get() or _application_root(spark)
+    return f"{root.path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard at the end of a ``with`` block the intermediate tables that this thread made inside it."""
+    root = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(root)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        root.discard()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -64,3 +76,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Checkpoint reliably. Unlike ``materialize``, this keeps partitions and their row order."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _application_root(spark: SparkSession) -> TemporaryFolder:
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    with _setup:
+        if owner not in _application_roots:
+            _application_roots[owner] = TemporaryFolder(spark, owner[1])
+        return _application_roots[owner]

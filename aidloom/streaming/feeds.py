@@ -12,6 +12,7 @@ from aidloom.session import temporary_settings
 from aidloom.sources.schemas import SCHEMAS
 from aidloom.sources.tables import conform
 from aidloom.storage.files import read_table
+from aidloom.storage.scratch import scratch_scope
 from aidloom.storage.tables import KeyedTable
 
 # State is kept for good, so it goes to disk unless the session has chosen a state store itself.
@@ -90,7 +91,12 @@ def per_batch(
     rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
 ) -> StreamJob:
     """Hand each batch and its id to ``apply``, which must be safe to repeat."""
-    return StreamJob(rows.sparkSession, _writer(rows, folder).foreachBatch(apply), read)
+
+    def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            apply(batch, batch_id)
+
+    return StreamJob(rows.sparkSession, _writer(rows, folder).foreachBatch(apply_and_tidy_up), read)
 
 
 def _writer(rows: DataFrame, folder: str) -> DataStreamWriter:

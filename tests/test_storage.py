@@ -10,8 +10,9 @@ from aidloom.errors import DataCheckError
 from aidloom.operators.checks import require_unique
 from aidloom.plans.revisions import IndicatorHistory, LatestReports
 from aidloom.sources.tables import inline_table
+from aidloom.storage.files import Folder
 from aidloom.storage.results import Result, read_result, store_result
-from aidloom.storage.scratch import materialize, shared_folder
+from aidloom.storage.scratch import materialize, scratch_scope, shared_folder
 from aidloom.storage.tables import KeyedTable, PeriodTable
 from aidloom.storage.versions import Versions
 from tests.support import assert_rows, at, file_times, source
@@ -26,6 +27,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scratch_scope_discards_only_its_own_tables(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (file,) = materialize(spark.range(0, 1, 1, 1)).inputFiles()
+        folder = Folder(spark, file.rpartition("/")[0])
+        assert folder.names()
+    assert not folder.names()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A stand-in for a cluster session, made up for the test.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
