@@ -9,26 +9,31 @@ from aidloom.functions.numeric import all_finite, finite_or_null
 from aidloom.operators.columns import stack
 from aidloom.operators.joins import join_all
 from aidloom.operators.series import Series
-from aidloom.plans.laws import BARRIERS, by_question
+from aidloom.plans.laws import BARRIERS, by_question, questions_in
 from aidloom.plans.spine import STATE_YEAR
 from aidloom.sources.tables import inline_table
 
 
-def law_changes(items: DataFrame) -> DataFrame:
+def law_changes(scores: DataFrame) -> DataFrame:
     """Every change in a state's score on a question, with the years for which the old score had stood."""
-    series = Series(["gwcode", "question"])
-    compared = items.withColumns(
-        {"old_score": series.previous("score"), "first_year": series.overall(F.min("year"))}
-    )
-    return compared.where(F.col("score") != F.col("old_score")).select(
+    state = Series(["gwcode"])
+    # Years are compared while the questions are still columns, so that only the changes are sorted again.
+    steps = {
+        item.question: F.struct(state.previous(item.question).alias("old"), F.col(item.question).alias("new"))
+        for item in questions_in(scores)
+    }
+    compared = by_question(scores.withColumns({**steps, "first_year": state.overall(F.min("year"))}))
+    old, new = F.col("score.old"), F.col("score.new")
+    standing_since = F.coalesce(Series(["gwcode", "question"]).previous("year"), "first_year")
+    return compared.where(new != old).select(
         "gwcode",
         "question",
         "year",
         "barrier",
-        "old_score",
-        F.col("score").alias("new_score"),
-        F.when(F.col("score") > F.col("old_score"), "tightened").otherwise("loosened").alias("direction"),
-        (F.col("year") - F.coalesce(series.previous("year"), "first_year")).alias("years_standing"),
+        old.alias("old_score"),
+        new.alias("new_score"),
+        F.when(new > old, "tightened").otherwise("loosened").alias("direction"),
+        (F.col("year") - standing_since).alias("years_standing"),
     )
 
 

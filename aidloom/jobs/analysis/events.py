@@ -13,7 +13,7 @@ from aidloom.sources.tables import read_source
 
 def law_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tightening or loosening of an NGO law, with how long the earlier rule had stood."""
-    return barriers.law_changes(Study(spark, data_dir)["law_items_long"])
+    return barriers.law_changes(Study(spark, data_dir)["law_scores"])
 
 
 def barrier_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidloom.operators.moments import cross_products, linear_combination
+from aidloom.operators.moments import column_moments, cross_products, linear_combination
 from aidloom.sources.tables import inline_table
 
 _SCHEMA = "component int, explained_variance double, measure string, mean double, deviation double, weight double"
@@ -58,11 +58,9 @@ def fit_components(rows: DataFrame, measures: Sequence[str], anchors: Sequence[s
 
     A constant measure standardises to 0. Returns None unless there are more rows than components.
     """
-    spreads = (F.when(F.min(name) < F.max(name), F.stddev_samp(name)).otherwise(0.0) for name in measures)
-    count, means, deviations = rows.agg(F.count("*"), F.array(*map(F.avg, measures)), F.array(*spreads)).first()
+    count, means, deviations = column_moments(rows, measures)
     if count <= len(anchors):
         return None
-    means, deviations = np.array(means), np.array(deviations)
     correlations = cross_products(_standardise(rows, measures, means, deviations), measures) / (count - 1)
     variances, directions = np.linalg.eigh(correlations)
     weights = directions.T[::-1][: len(anchors)]

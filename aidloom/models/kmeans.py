@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aidloom.errors import ConvergenceError
 from aidloom.functions.draws import uniform
+from aidloom.operators.moments import column_moments
 
 SEEDING_ROWS = 4000
 STARTS = 20
@@ -71,12 +72,10 @@ def distances(features: Sequence[str], centres: np.ndarray) -> Column:
 
 def _seeding_sample(points: DataFrame, key: str, features: Sequence[str], seed: int):
     """A lightweight coreset (Bachem et al., 2018): remote points are likelier, and weigh less for it."""
-    count, variance, *mean = points.agg(
-        F.count("*"), sum(map(F.var_pop, features)), *map(F.avg, features)
-    ).first()
+    count, mean, deviations = column_moments(points, features)
     if not count:
         return np.empty((0, len(features))), np.empty(0)
-    remoteness = F.pow(distances(features, np.array([mean]))[0], 2) / (variance or 1.0)
+    remoteness = F.pow(distances(features, np.array([mean]))[0], 2) / float(deviations @ deviations or 1.0)
     chance = F.least(SEEDING_ROWS / count * (1 + remoteness) / 2, F.lit(1.0))
     drawn = points.withColumns({"_chance": chance, "_draw": uniform(seed, key)})
     sample = drawn.where(F.col("_draw") < F.col("_chance")).orderBy("_draw").limit(2 * SEEDING_ROWS)

@@ -9,7 +9,7 @@ With standardised terms (and outcome, if it is continuous), the model is:
     variances   ~ scaled inverse chi-squared, worth one observation with deviation 0.25
 
 Sampling would need thousands of passes over the data. The posterior is instead approximated around its
-mode (Laplace), with the variances set by MacKay's evidence updates, which takes a few dozen passes and
+mode (Laplace), with the variances set by MacKay's evidence updates, which takes about a dozen passes and
 no shuffle of the rows. Intervals are conditional on those variances, and for yes/no outcomes with few
 rows per entity the approximation shrinks effects somewhat toward zero.
 """
@@ -29,8 +29,9 @@ from aidloom.models import entity_effects
 from aidloom.models.entity_effects import EntityPosteriors, Parameters
 from aidloom.models.fit import INTERCEPT, NORMAL_95
 from aidloom.operators.columns import stack
+from aidloom.operators.moments import column_moments
 from aidloom.sources.tables import inline_table
-from aidloom.storage.scratch import materialize, materialize_and_measure
+from aidloom.storage.scratch import materialize
 
 # The helper travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(entity_effects)
@@ -51,19 +52,15 @@ def fit_multilevel(
 
     ``level`` is ``population`` for the shared effects, ``spread`` for the standard deviations of the
     entities' deviations and of the residual, and ``entity`` for each entity's deviations. All values must
-    be finite, and an entity's rows must be few, such as one per year.
+    be finite, and an entity's rows must be few, such as one per year. Reads ``rows`` twice.
     """
     terms = [*varying, *fixed]
     columns = [*terms, outcome]
-    rows, found = materialize_and_measure(
-        rows.select(entity, *(F.col(name).cast("double") for name in columns)),
-        n_obs=F.count("*"),
-        means=F.array(*map(F.avg, columns)),
-        scales=F.array(*(F.when(F.min(c) < F.max(c), F.stddev_pop(c)).otherwise(1.0) for c in columns)),
-    )
-    if not found["n_obs"]:
+    rows = rows.select(entity, *(F.col(name).cast("double") for name in columns))
+    n_obs, means, scales = column_moments(rows, columns)
+    if not n_obs:
         return stack(inline_table(rows.sparkSession, [], _SUMMARY), rows.select(entity))
-    means, scales = np.array(found["means"]), np.array(found["scales"])
+    scales[scales == 0] = 1.0
     if binary:
         means[-1], scales[-1] = 0.0, 1.0
 
@@ -72,7 +69,7 @@ def fit_multilevel(
         F.collect_list(F.struct(response.alias("y"), F.array(F.lit(1.0), *design).alias("x"))).alias("rows")
     )
     packed = materialize(packed.select(entity, F.col("rows.y").alias("y"), F.flatten("rows.x").alias("x")))
-    fitted, covariance, evidence = _find_mode(packed, len(terms), len(varying), found["n_obs"], binary)
+    fitted, covariance, evidence = _find_mode(packed, len(terms), len(varying), n_obs, binary)
 
     # Back to the terms' own units. The intercept remains the prediction for average values of the terms.
     units = scales[-1] / np.r_[1.0, scales[:-1]]
@@ -95,23 +92,32 @@ def _find_mode(packed: DataFrame, n_terms: int, n_varying: int, n_obs: int, bina
     """The parameters, the effects' covariance, and the observations' worth of evidence per variance."""
     width, depth = n_terms + 1, n_varying + 1
     prior_precision = np.r_[_INTERCEPT_PRIOR_SD, np.full(n_terms, _EFFECT_PRIOR_SD)] ** -2.0
-    current = Parameters(np.zeros(width), np.full(depth, 0.5), None if binary else 0.5)
+    # The last variance is that of the residual, which a yes/no outcome does not use.
+    effects, variances = np.zeros(width), np.full(depth + 1, 0.5)
+    last_move = last_pull = np.zeros(depth + 1)
     for _ in range(MAX_ITERATIONS):
+        current = Parameters(effects, variances[:-1], None if binary else variances[-1])
         sums = np.split(_sum_over_entities(packed, current), np.cumsum([width * width, width, depth, depth]))
         information, gradient, squared_modes, learned, (squared_error,) = sums
         precision = information.reshape(width, width) + np.diag(prior_precision)
-        step = np.linalg.solve(precision, gradient - prior_precision * current.effects)
+        step = np.linalg.solve(precision, gradient - prior_precision * effects)
         evidence = 1 + np.r_[learned, max(n_obs - learned.sum() - width, 0)]
-        variances = (np.r_[squared_modes, squared_error] + _VARIANCE_PRIOR) / evidence
-        before = np.r_[current.variances, current.noise or variances[-1]]
-        drift = np.abs(np.log(variances / before)) * np.sqrt(evidence / 2)
-        effects = current.effects + step / max(np.abs(step).max(), 1)
-        current = Parameters(effects, variances[:-1], None if binary else variances[-1])
-        if max(np.sqrt(step @ precision @ step), drift.max()) < _TOLERANCE:
+        pull = np.log((np.r_[squared_modes, squared_error] + _VARIANCE_PRIOR) / evidence / variances)
+        move = _secant_move(pull, last_pull, last_move)
+        if max(np.sqrt(step @ precision @ step), *np.abs(move) * np.sqrt(evidence / 2)) < _TOLERANCE:
             return current, np.linalg.inv(precision), evidence
+        effects, variances = effects + step / max(np.abs(step).max(), 1), variances * np.exp(move)
+        last_move, last_pull = move, pull
     raise ConvergenceError(f"the multilevel fit did not settle in {MAX_ITERATIONS} iterations")
 
 
+def _secant_move(pull: np.ndarray, last_pull: np.ndarray, last_move: np.ndarray) -> np.ndarray:
+    """Move the log variances to where the updates' pull would fade out; followed plainly, it fades slowly."""
+    faded = last_pull - pull
+    stretch = np.divide(last_move, faded, out=np.ones_like(pull), where=faded != 0).clip(1, 30)
+    return pull + (pull * (stretch - 1)).clip(-1, 1)
+
+
 def _sum_over_entities(packed: DataFrame, given: Parameters) -> np.ndarray:
     def add_up(batches):
         total = sum(EntityPosteriors(batch, given).sums() for batch in batches if batch.num_rows)

@@ -14,6 +14,19 @@ from pyspark.sql import functions as F
 from aidloom.functions.common import ColumnLike, as_column
 
 
+def column_moments(df: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of rows, and the means and sample standard deviations of columns without gaps.
+
+    The deviation of a constant column is exactly 0, not rounding noise.
+    """
+    cells = df.select(F.posexplode(F.array(*columns)).alias("column", "value"))
+    deviation = F.when(F.min("value") < F.max("value"), F.stddev_samp("value")).otherwise(0.0)
+    found = np.zeros((3, len(columns)))
+    for column, *figures in cells.groupBy("column").agg(F.count("*"), F.avg("value"), deviation).collect():
+        found[:, column] = figures
+    return int(found[0, 0]), found[1], found[2]
+
+
 def cross_products(
     df: DataFrame, left: Sequence[ColumnLike], right: Sequence[ColumnLike] | None = None
 ) -> np.ndarray:

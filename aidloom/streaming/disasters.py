@@ -35,7 +35,7 @@ def relief_matches(
     """Pair each natural disaster with the humanitarian aid reported for its place within ``days`` after it.
 
     Joining on the place alone would compare all of its disasters with all of its aid, in one task. The key
-    therefore also has a period of ``days`` days, of which a disaster waits in two, and a salt that
+    therefore also has a period of ``days`` days, of which a report looks into two, and a salt that
     spreads a place's reports over ``salts`` tasks. Keep ``salts`` the same when resuming.
     """
 
@@ -43,17 +43,16 @@ def relief_matches(
         return F.floor(F.unix_date(F.col(moment).cast("date")) / days)
 
     events = natural_disasters(disasters).select("dis_no", "iso", "entered_at").dropna()
-    waiting = (
-        events.dropDuplicates(["dis_no"])
-        .withColumn("period", F.explode(F.array(period("entered_at"), period("entered_at") + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    waiting = events.dropDuplicates(["dis_no"]).withColumns(
+        {"period": period("entered_at"), "salt": F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))}
     )
     humanitarian = reports.where(band("sector_code", SECTOR_BANDS) == "humanitarian")
     relief = (
         humanitarian.select(*REPORT_KEY, F.col("de_recipientcode").alias("iso"), commitment().alias("commitment"))
         .dropna(subset=["iso"])
         .dropDuplicates(REPORT_KEY)
-        .withColumns({"period": period("reported_at"), "salt": F.pmod(F.hash(*REPORT_KEY), F.lit(salts))})
+        .withColumn("period", F.explode(F.array(period("reported_at") - 1, period("reported_at"))))
+        .withColumn("salt", F.pmod(F.hash(*REPORT_KEY), F.lit(salts)))
     )
     entered, reported = F.col("entered_at"), F.col("reported_at")
     pairs = waiting.join(relief, ["iso", "period", "salt"])
