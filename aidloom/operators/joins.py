@@ -18,6 +18,7 @@ Keys = Sequence[str] | Mapping[str, str]
 # A hot key is cut into pieces this many times smaller than an average partition.
 _SALTS_PER_SHARE = 8
 _TRIES_PER_SALT = 4
+_EXACT_TYPES = ("int", "bigint", "string")
 
 
 def join_lookup(
@@ -98,8 +99,9 @@ def _salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` that splits each key with more than a partition's share of the facts."""
     hot = F.broadcast(materialize(_salts_of_hot_keys(counts, list(keys))))
-    # Unlike a random choice, this one is the same when a lost task is rerun. The partition splits identical rows.
-    other_column = [as_column(name) for name in facts.columns if name not in keys][:1]
+    # A rerun of a lost task must choose alike, which rules out random numbers and floating-point sums.
+    # The partition number splits even identical rows.
+    other_column = [as_column(name) for name, dtype in facts.dtypes if name not in keys and dtype in _EXACT_TYPES][:1]
     choice = F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *other_column).cast("bigint"), F.array_size("_salts"))
     salted = _join(facts, hot, _key_pairs(list(keys)), "left", True)
     salted = salted.withColumn("_salt", F.coalesce(F.get("_salts", choice.cast("int")), F.lit(0))).drop("_salts")

@@ -22,7 +22,8 @@ def sort_with_position(df: DataFrame, order: Sequence[str], position: str) -> Da
     """Sort ascending with nulls last and number the rows from 1, in a new leading column.
 
     Partitions come out in order, so files written from the result give the order when read by name.
-    Only one row count per partition leaves the executors.
+    Only one row count per partition leaves the executors. ``df`` should come straight from stored files,
+    so that a rerun task sees its rows in the same order.
     """
     # The tiebreaker lets a range boundary fall inside a long run of equal rows.
     keys = [*(F.col(name).asc_nulls_last() for name in order), "_tiebreaker"]

@@ -24,10 +24,11 @@ def read_csv(
     """Read headed CSV. Fields are trimmed, and those listed in ``missing`` are null.
 
     With ``declared`` (name to type), columns are picked by header name and unreadable values become
-    null; without it all columns are text. Pass ``missing=[""]`` where ``NA`` is a country code.
+    null; without it all columns are text. Pass ``missing=[""]`` where ``NA`` is a country code. The files
+    of one folder must have the same header; reading fails otherwise.
     """
     table = spark.read.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
+        path, header=True, enforceSchema=False, escape='"', ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
     )
     declared = declared or dict.fromkeys(table.columns, "string")
     absent = [name for name in declared if name not in table.columns]

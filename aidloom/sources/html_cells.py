@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
@@ -22,8 +23,8 @@ def table_cells(page: str | None, container_id: str, div_no: int) -> list[list[s
     if page is None:
         return None
     reader = _TableReader(container_id, div_no)
-    # The standard parser gives up on unknown "<![...]>" sections, which browsers read as comments.
-    reader.feed(page.replace("<![", "<! ["))
+    # The standard parser raises on unknown "<![...]>" sections and on character numbers of absurd length.
+    reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", page.replace("<![", "<! [")))
     reader.close()
     if reader.rows is None:
         return None

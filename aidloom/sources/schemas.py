@@ -135,3 +135,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "new_value": "string",
     },
 }
+
+
+def schema_of(source: str) -> str:
+    """A source's declared columns in the form that Spark's readers take."""
+    return ", ".join(f"{name} {dtype}" for name, dtype in SCHEMAS[source].items())

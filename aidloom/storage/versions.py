@@ -9,12 +9,15 @@ A folder takes one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 from aidloom.storage.files import Folder
 
+_SUBFOLDER = re.compile(r"v([0-9]+)-[0-9a-f]{12}")
+
 
 class Versions:
     """The published versions of one table's folder."""
@@ -35,6 +38,14 @@ class Versions:
             raise FileNotFoundError(f"no finished table in {self.folder}")
         return note
 
+    def superseded(self) -> list[str]:
+        """The data folders that the newest version does not use, nor a write that may be under way."""
+        note = self.latest()
+        in_use = json.dumps(note)
+        found = (_SUBFOLDER.fullmatch(name) for name in Folder(self._notes.spark, self.folder).names())
+        old = (match[0] for match in found if match and int(match[1]) < next_number(note))
+        return [f"{self.folder}/{name}" for name in old if name not in in_use]
+
     def publish(self, previous: dict, **content) -> dict:
         """Publish the successor of ``previous``. Fails if another writer got there first."""
         note = {**content, "number": next_number(previous)}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aidloom.session import temporary_settings
-from aidloom.sources.schemas import SCHEMAS
+from aidloom.sources.schemas import SCHEMAS, schema_of
 from aidloom.sources.tables import conform
 from aidloom.storage.files import read_table
 from aidloom.storage.scratch import scratch_scope
@@ -60,10 +60,8 @@ def read_feed(spark: SparkSession, folder: str, source: str, files_per_batch: in
 
     The batch size also bounds what a single task can receive when one key floods the feed.
     """
-    declared = SCHEMAS[source]
-    reader = spark.readStream.schema(", ".join(f"{name} {dtype}" for name, dtype in declared.items()))
-    files = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(str(folder))
-    return conform(files, declared)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return conform(reader.schema(schema_of(source)).parquet(str(folder)), SCHEMAS[source])
 
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:

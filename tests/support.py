@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.operators.dictionary import Dictionary
-from aidloom.sources.schemas import SCHEMAS
+from aidloom.sources.schemas import SCHEMAS, schema_of
 from aidloom.sources.tables import conform, inline_table, source_path
 
 
@@ -31,8 +31,7 @@ def source(spark: SparkSession, name: str, rows: Iterable[dict], **shared) -> Da
     """A raw source from partial rows. Columns come from the row, else from ``shared``, else are null."""
     declared = SCHEMAS[name]
     values = [[(shared | row).get(column) for column in declared] for row in rows]
-    schema = ", ".join(f"{column} {dtype}" for column, dtype in declared.items())
-    return conform(inline_table(spark, values, schema), declared)
+    return conform(inline_table(spark, values, schema_of(name)), declared)
 
 
 def corrections(spark: SparkSession, *rules: Sequence) -> DataFrame:

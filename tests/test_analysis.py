@@ -3,10 +3,11 @@
 from math import inf
 
 import pytest
+from pyspark.sql import functions as F
 
-from aidloom.analysis import barriers, donors, effects, variables
+from aidloom.analysis import barriers, donors, effects, sketches, variables
 from aidloom.sources.tables import inline_table
-from tests.support import assert_rows
+from tests.support import assert_rows, source
 
 FLOWS = "donor_iso3 string, recipient_iso3 string, year int, sector_grouping string, commitment double"
 
@@ -65,3 +66,25 @@ def test_differences_in_differences_see_through_state_levels_and_common_trends(s
     panel = inline_table(spark, rows, "gwcode bigint, year int, barriers_total double, total_oda_log double")
     expected = [(offset, 2, 3, -max(offset + 1, 0)) for offset in range(-2, 3)]
     assert_rows(barriers.first_tightening_effects(panel, horizon=2), expected)
+
+
+def test_sketches_ignore_case_padding_and_gaps_as_declared(spark):
+    entries = [(" Relief Fund\t", "A", 1.0), ("RELIEF FUND", "", 2.0), ("Rélief Fund", None, inf), (" ", None, -1.0)]
+    rows = [dict(zip(["channel_name", "de_recipientcode", "usd_commitment_defl"], entry)) for entry in entries]
+    reports = source(spark, "aid_activities", [*rows, {"de_donorcode": "D", "usd_commitment_defl": 5.0}])
+    partners = sketches.estimate_partners(sketches.yearly_partner_sketches(reports), ["de_donorcode"])
+    assert_rows(partners, [(None, 4, 2, 2), ("D", 1, 0, 0)])
+    assert_rows(sketches.frequent_channels(reports, min_share=0.5), [("relief fund", 2, 3)])
+    assert_rows(sketches.commitment_quantiles(reports, [50]), [("A", 1, 1.0), ("", 1, 2.0), (None, 1, 5.0)])
+
+
+def test_sketches_stay_accurate_on_a_large_group(spark):
+    size = 200_000
+    number = F.col("id").cast("string")
+    columns = {"channel_name": number, "usd_commitment_defl": F.col("id") + 1.0, "year": F.length(number)}
+    one_pair = dict.fromkeys(["de_donorcode", "de_recipientcode"], F.lit("A"))
+    reports = spark.range(0, size, 1, 9).withColumns(columns | one_pair)
+    partners = sketches.estimate_partners(sketches.yearly_partner_sketches(reports), [])
+    assert partners.first().n_channels == pytest.approx(size, rel=0.04)
+    ranks = [level * size for level in (0.1, 0.5, 0.9, 0.99)]
+    assert list(sketches.commitment_quantiles(reports).first()[2:]) == pytest.approx(ranks, abs=0.001 * size)

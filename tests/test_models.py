@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from aidloom.analysis import patterns
+from aidloom.analysis import effects, patterns
 from aidloom.errors import ConvergenceError
 from aidloom.models import fit as fits
 from aidloom.models.bootstrap import bootstrap_differences
@@ -48,6 +48,23 @@ def test_entity_effects_equal_a_fit_with_dummies(spark, random):
     assert (fit.n_obs, fit.n_groups) == (len(rows), 30)
 
 
+def test_aid_regression_skips_odd_values_and_never_bridges_a_gap(spark, random):
+    terms = list(effects.TERMS_WITH_TREND)
+    keys = simulated_panel(random, 25, 12)
+    rows = pd.DataFrame(random.normal(size=(len(keys), 11)), columns=[*terms, "total_oda_log"])
+    rows = rows.mask(random.random(rows.shape) < 0.01).mask(random.random(rows.shape) < 0.01, -np.inf)
+    rows = rows.assign(gwcode=keys.id, year=keys.year + 2014)
+    following = rows[["gwcode", "year", "total_oda_log"]].assign(year=rows.year - 1)
+    usable = rows.drop(columns="total_oda_log").merge(following).query("year <= 2023")
+    usable = usable[np.isfinite(usable).all(axis=1)]
+
+    found = effects.total_aid_regression(spark.createDataFrame(rows)).rows.toPandas().set_index("term").loc[terms]
+    x, y = usable[terms].to_numpy(), usable.total_oda_log.to_numpy()
+    expected = dense.least_squares_with_dummies(x, y, usable.gwcode)
+    assert found[["estimate", "std_error"]].to_numpy().T == pytest.approx(np.array(expected))
+    assert set(found.n_obs) == {len(usable)}
+
+
 def test_terms_that_cannot_be_told_apart_give_no_estimates(spark, random):
     table = spark.createDataFrame(simulated_panel(random, 10, 7)).withColumn("c", F.col("a") * 0.3 + F.col("level"))
     for rows, terms in [(table, ["a", "level"]), (table, ["a", "c"]), (table.limit(0), ["a"])]:

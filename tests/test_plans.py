@@ -1,4 +1,4 @@
-"""The study's cleaning rules on hand-made rows. All places and figures are made up."""
+"""The study's cleaning rules on hand-made rows. The figures, and most places, are made up."""
 
 from datetime import date
 from math import inf, log, nan
@@ -6,8 +6,10 @@ from math import inf, log, nan
 import pytest
 
 from aidloom.errors import DataCheckError
+from aidloom.operators.dictionary import Dictionary
 from aidloom.plans import aid, code_lists, demography, gdp, governance, indicators, laws, panel, ratings, shocks, spine
 from aidloom.sources.tables import inline_table
+from aidloom.sources.world_corrections import world_corrections
 from aidloom.storage.results import read_result, store_result
 from tests.support import assert_rows, at, corrections, dictionary, source
 
@@ -296,3 +298,12 @@ def test_a_source_that_repeats_a_key_is_caught(spark, tmp_path):
     assert_rows(panel.joined_row_counts(years, hazards, ["bad", "good"]), [("bad", 2, 4), ("good", 2, 2)])
     with pytest.raises(DataCheckError, match="expected 2 rows, found 4"):
         store_result(panel.assemble_panel(years, governance=repeating), "panel", tmp_path)
+
+
+def test_world_corrections_repair_the_law_surveys_codes(spark):
+    entries = [{"name": f"State {code}", "cown": code, "gwn": code} for code in (530, 531, 625, 626)]
+    places = Dictionary(source(spark, "crosswalk", entries), world_corrections(spark))
+    given = [("South Sudan", 525, 2012), ("Sudan", 626, 2012), ("Ethiopia", 531, 2023), ("Eritrea", 531, 2023)]
+    raw = source(spark, "law_survey", [dict(zip(["country", "ccode", "year"], row)) for row in given])
+    expected = [("South Sudan", 626), ("Sudan", 625), ("Ethiopia", 530), ("Eritrea", 531)]
+    assert_rows(laws.survey_keys(raw, places).rows.select("country", "gwcode"), expected)

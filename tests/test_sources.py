@@ -1,5 +1,8 @@
 """Readers, on documents that are made up and deliberately damaged for these tests."""
 
+import csv
+import io
+import random
 from math import nan
 
 import pytest
@@ -62,6 +65,17 @@ def test_csv_lines_are_read_by_their_own_header(spark):
     assert csv_text.count_data_lines(files) == 7
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_what_a_csv_writer_writes_is_read_back(spark, quoting):
+    chance = random.Random(10)
+    table = [["".join(chance.choices('a", \té', k=chance.randrange(5))) for _ in range(3)] for _ in range(400)]
+    text = io.StringIO()
+    csv.writer(text, quoting=quoting).writerows([["x", "y", "z"], *table])
+    parsed = csv_text.csv_lines(documents(spark, file=text.getvalue()), {name: name for name in "xyz"})
+    expected = [(no, True, *(cell.strip() or None for cell in row)) for no, row in enumerate(table, 2)]
+    assert_rows(parsed.select("line_no", "well_formed", *"xyz"), expected)
+
+
 def test_a_broken_header_spoils_all_its_lines(spark):
     assert_rows(csv_text.csv_lines(documents(spark, file='a,"b\n1\n1,2')).select("well_formed"), [(False,)] * 2)
 
@@ -133,6 +147,14 @@ def test_the_wanted_table_is_found_in_untidy_markup(html, expected):
     assert table_cells(html, "box", 2) == expected
 
 
+def test_no_jumble_of_markup_makes_the_reader_fail():
+    chance = random.Random(12)
+    tags = [f"<{slash}{tag}>" for slash in ("", "/") for tag in ("div", "table", "tbody", "tr", "td", "p", "script")]
+    pieces = [*tags, "<", ">", "<!--", "<![", "<?", "&#", "&#x110000;", "&#" + "9" * 5000 + ";", "'", "text"]
+    for _ in range(3000):
+        table_cells(page("".join(chance.choices(pieces, k=12))), "box", 2)
+
+
 def test_page_rows_follow_each_pages_own_header(spark):
     bodies = [
         page("<table><tr><th>A<th>B<tr><td>1<td>2<tr><td>3</table>"),

@@ -55,6 +55,9 @@ def test_a_result_that_fails_its_check_is_not_published(spark, tmp_path):
         store_result(result((2, 1), (2, 2)), "table", tmp_path)
     assert_rows(read_result(spark, tmp_path, "table"), [(1, 1)])
     assert read_result(spark, tmp_path, "table", "notes").count() == 2
+    assert Versions(spark, tmp_path / "table").superseded() == []
+    store_result(result((3, 1)), "table", tmp_path)
+    assert len(Versions(spark, tmp_path / "table").superseded()) == 2
 
 
 @pytest.mark.parametrize("rows", [[], [(None, 1), (2000, 2)]], ids=["empty", "null period"])
