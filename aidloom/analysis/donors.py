@@ -1,4 +1,4 @@
-"""Who gives how much to whom. Every analysis totals the flows first and only then joins or ranks."""
+"""Who gives how much to whom. Flows are totalled before they are ranked or joined to another source."""
 
 from __future__ import annotations
 

@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("aidloom").setLevel(logging.INFO)
     spark = get_session(args.master)
     if args.command == "build":
-        Build(spark, args.data, args.out).run(args.stage or STAGES).summary().show(len(STAGES), truncate=False)
+        _describe(Build(spark, args.data, args.out).run(args.stage or STAGES))
     elif args.command == "run":
         _run_and_store(jobs[args.job], spark, args.data, args.out).show()
     elif args.every:
@@ -52,6 +52,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         _stream_job(args.stream, spark, args.data, args.out).catch_up().show()
 
 
+def _describe(build: Build) -> None:
+    build.summary().show(len(STAGES), truncate=False)
+    for report, size in build.report_sizes().items():
+        print(f"{size:12,} rows in {report}")
+
+
 def _run_and_store(job, spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     if "out_dir" in inspect.signature(job).parameters:
         return job(spark, data_dir, out_dir)

@@ -15,9 +15,8 @@ from aidloom.storage.results import Result, store_result
 
 def donor_recipient_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Aid per donor, recipient state and year, with zeros for years without any and the state's barriers."""
-    study = Study(spark, data_dir)
-    flows, _, _ = study.get("flows_tidy", "panel_spine", "composite_index")
-    rows = donors.donor_recipient_panel(flows, analysis_years(study.panel("laws")))
+    study = Study(spark, data_dir).prepare("flows_tidy", "panel_spine", "composite_index")
+    rows = donors.donor_recipient_panel(study["flows_tidy"], analysis_years(study.panel("laws")))
     return store_result(Result(rows), "donor_recipient_panel", out_dir)
 
 

@@ -16,13 +16,13 @@ from aidloom.errors import ConvergenceError
 from aidloom.functions.draws import uniform
 from aidloom.operators.moments import column_moments
 
-SEEDING_ROWS = 4000
+SEEDING_ROWS = 500
 STARTS = 20
 MAX_ITERATIONS = 200
 
 
 def fit_centres(
-    points: DataFrame, key: str, features: Sequence[str], k: int, tolerance: float = 1e-3, seed: int = 0
+    points: DataFrame, key: str, features: Sequence[str], k: int, tolerance: float = 0.002, seed: int = 0
 ) -> np.ndarray:
     """Centres, one per row, that a further k-means step would move by no more than ``tolerance``.
 

@@ -65,9 +65,9 @@ def connected_components(memberships: DataFrame, group: str, node: str) -> DataF
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     moving = True
     while moving:
-        edges, moved_large = _rewire(_large_star(edges))
-        edges, moved_small = _rewire(_small_star(edges))
-        moving = moved_large or moved_small
+        halfway = materialize(_distinct_edges(_large_star(edges)))
+        edges, found = materialize_and_measure(_distinct_edges(_small_star(halfway)), moving=F.bool_or("moved"))
+        moving = found["moving"]
     labelled = memberships.select(node).distinct().join(edges, F.col(node) == F.col("high"), "left")
     return labelled.select(node, F.coalesce("low", node).alias("component"))
 
@@ -86,7 +86,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return join_lookup(edges, _lowest_neighbours(edges), ["high"]).select(
         F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
-        moved.alias("moved"),
+        (moved | F.col("moved")).alias("moved"),
     )
 
 
@@ -94,10 +94,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _rewire(edges: DataFrame) -> tuple[DataFrame, int]:
-    distinct = edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-    stored, measured = materialize_and_measure(distinct, n_moved=F.count_if("moved"))
-    return stored.drop("moved"), measured["n_moved"]
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
 def bipartite_pagerank(

@@ -14,9 +14,10 @@ from aidloom.functions.numeric import MILLION, share
 from aidloom.functions.text import contains_any, starts_with_any
 from aidloom.operators.checks import require_count
 from aidloom.operators.dictionary import Dictionary
-from aidloom.operators.grouping import count_by
+from aidloom.operators.grouping import count_by, summarize
 from aidloom.operators.joins import join_lookup
 from aidloom.operators.reshape import category_totals
+from aidloom.plans.spine import STATE_YEAR
 from aidloom.storage.results import Result
 from aidloom.storage.scratch import materialize
 
@@ -72,6 +73,8 @@ CONTENTIOUS_TOTALS = {level: f"oda_contentious_{level}" for level in ("high", "l
 CHANNEL_TOTALS = {channel: f"oda_{channel}" for channel in CSO_CHANNELS}
 TOTALS = ("total_oda", *CONTENTIOUS_TOTALS.values(), "oda_cso_total", *CHANNEL_TOTALS.values())
 
+_SPELLING = ("de_recipientcode", "recipient_name")
+
 
 def is_bilateral_aid() -> Column:
     """Development assistance that one donor gives directly."""
@@ -146,21 +149,7 @@ def recipient_states(flows: DataFrame, states: DataFrame, places: Dictionary) ->
 
     A name that the dictionary cannot resolve may still be exactly the name of a microstate.
     """
-    spellings = count_by(flows, "de_recipientcode", "recipient_name")
-    named = places.resolve_names(spellings, "recipient_name", {"gwn": "from_dictionary"})
-    microstates = states.where("microstate").groupBy("country_name").agg(only_value("gwcode").alias("micro"))
-    resolved = join_lookup(named, microstates, {"recipient_name": "country_name"})
-    candidates = resolved.groupBy("de_recipientcode", F.coalesce("from_dictionary", "micro").alias("state")).agg(
-        F.count("*").alias("n_names"), F.sum("n_rows").alias("n_rows")
-    )
-    rows = materialize(
-        candidates.groupBy("de_recipientcode").agg(
-            only_value("state").alias("gwcode"),
-            F.sum("n_names").alias("n_names"),
-            F.count("state").alias("n_states"),
-            F.sum("n_rows").alias("n_rows"),
-        )
-    )
+    rows = materialize(_states_of_codes(count_by(flows, *_SPELLING), states, places))
     return Result(rows, {"conflicting_codes": rows.where(F.col("n_states") > 1)})
 
 
@@ -182,13 +171,51 @@ def aid_totals(tidy_flows: DataFrame, cso_total_counts_cso_flows: bool = False)
     The study's published ``oda_cso_total``, and with it ``prop_cso``, covers the aid that does *not* go
     through CSOs. That is the default, so that its results can be repeated; the flag turns it around.
     """
-    keyed = tidy_flows.dropna(subset=["recipient_gwcode", "year"])
-    totals = keyed.groupBy(F.col("recipient_gwcode").alias("gwcode"), "year").agg(
+    keyed = tidy_flows.withColumnRenamed("recipient_gwcode", "gwcode").dropna(subset=list(STATE_YEAR))
+    return _with_shares(keyed.groupBy(*STATE_YEAR).agg(*_totals(cso_total_counts_cso_flows)))
+
+
+def aid_totals_in_one_scan(
+    flows: DataFrame, states: DataFrame, places: Dictionary, cso_total_counts_cso_flows: bool = False
+) -> DataFrame:
+    """The rows of ``aid_totals``, for when the fact table is not stored.
+
+    The reports, by far the largest source, are read once and never joined: they are totalled per spelling
+    of the recipient and year, and both the states and their totals follow from that digest.
+    """
+    figures = (F.count("*").alias("n_rows"), *_totals(cso_total_counts_cso_flows))
+    digest = materialize(flows.groupBy(*_SPELLING, "year").agg(*figures))
+    recipients = _states_of_codes(summarize(digest, _SPELLING, ["n_rows"], F.sum), states, places)
+    resolved = recipients.select("de_recipientcode", "gwcode").dropna()
+    keyed = join_lookup(digest.dropna(subset=["year"]), resolved, ["de_recipientcode"], "inner")
+    return _with_shares(summarize(keyed, STATE_YEAR, TOTALS, F.sum))
+
+
+def _states_of_codes(spellings: DataFrame, states: DataFrame, places: Dictionary) -> DataFrame:
+    named = places.resolve_names(spellings, "recipient_name", {"gwn": "from_dictionary"})
+    microstates = states.where("microstate").groupBy("country_name").agg(only_value("gwcode").alias("micro"))
+    resolved = join_lookup(named, microstates, {"recipient_name": "country_name"})
+    candidates = resolved.groupBy("de_recipientcode", F.coalesce("from_dictionary", "micro").alias("state")).agg(
+        F.count("*").alias("n_names"), F.sum("n_rows").alias("n_rows")
+    )
+    return candidates.groupBy("de_recipientcode").agg(
+        only_value("state").alias("gwcode"),
+        F.sum("n_names").alias("n_names"),
+        F.count("state").alias("n_states"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+
+
+def _totals(cso_total_counts_cso_flows: bool) -> list[Column]:
+    return [
         sum_known("commitment").alias("total_oda"),
         *category_totals("commitment", "contentious", CONTENTIOUS_TOTALS),
         sum_known("commitment", F.col("cso_flow") == cso_total_counts_cso_flows).alias("oda_cso_total"),
         *category_totals("commitment", "cso_channels", CHANNEL_TOTALS),
-    )
+    ]
+
+
+def _with_shares(totals: DataFrame) -> DataFrame:
     parts = {
         "prop_contentious": F.col("oda_contentious_high"),
         "prop_noncontentious": F.col("oda_contentious_low"),

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from aidloom import __version__
 from aidloom.operators.columns import stack
-from aidloom.plans.study import STEPS, Study
+from aidloom.plans.aid import aid_totals
+from aidloom.plans.study import STEPS, Step, Study
 from aidloom.session import concurrently
 from aidloom.sources.schemas import SCHEMAS
-from aidloom.storage.results import read_result, store_result, stored_fingerprint
+from aidloom.storage.results import read_extras, read_result, store_result, stored_fingerprint
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +51,9 @@ class Build(Study):
     stays readable. A run that stops halfway therefore loses only the stages it was working on.
     """
 
+    # A build stores the fact table, so the totals come from there and not from the raw reports.
+    steps = STEPS | {"aid_totals": Step(aid_totals, ("flows_tidy",))}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -65,10 +69,10 @@ class Build(Study):
 
     def run(self, stages: Iterable[str] = STAGES) -> Build:
         """Bring the named stages, and those they need, up to date. Independent ones run side by side."""
-        needed = {name for stage in stages for name in upstream_of(stage)}
+        needed = {name for stage in stages for name in self._upstream_of(stage)}
         # Every source is opened first, so that a wrong schema stops the run before any long job.
         concurrently(self.spark, self._inspect_source, [name for name in SCHEMAS if name in needed])
-        self.get(*(stage for stage in STAGES if stage in needed))
+        self.prepare(*(stage for stage in STAGES if stage in needed))
         return self
 
     def summary(self) -> DataFrame:
@@ -81,6 +85,15 @@ class Build(Study):
         )
         return stack(*counts)
 
+    def report_sizes(self) -> dict[str, int]:
+        """The rows in each report and side table of this run's stages, under ``stage/report``."""
+        tables = {
+            f"{stage}/{name}": table
+            for stage in sorted(self.reused)
+            for name, table in read_extras(self.spark, self.out_dir, stage).items()
+        }
+        return dict(zip(tables, concurrently(self.spark, lambda table: table.count(), tables.values())))
+
     def fingerprint(self, name: str) -> str:
         """A digest that changes with the source files and options behind a table, and the library version."""
         if name not in self._fingerprints:
@@ -88,7 +101,7 @@ class Build(Study):
                 parts = self._file_summary(name)
             else:
                 options = sorted(self.options.get(name, {}).items())
-                parts = [options, *map(self.fingerprint, STEPS[name].inputs)]
+                parts = [options, *map(self.fingerprint, self.steps[name].inputs)]
             self._fingerprints[name] = hashlib.sha256(repr([__version__, name, *parts]).encode()).hexdigest()
         return self._fingerprints[name]
 
@@ -108,7 +121,7 @@ class Build(Study):
     def _inspect_source(self, name: str) -> None:
         # In this order, a file that arrives in between causes a needless rebuild, never a missed one.
         self.fingerprint(name)
-        self.get(name)
+        self.prepare(name)
 
     def _file_summary(self, name: str) -> list:
         """The number of a source's files and a hash of their paths, sizes and times. No content is read."""
@@ -116,8 +129,7 @@ class Build(Study):
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return list(files.agg(F.count("*"), digest).first())
 
-
-def upstream_of(name: str) -> set[str]:
-    """A step together with all steps and sources that it depends on."""
-    inputs = () if name in SCHEMAS else STEPS[name].inputs
-    return {name}.union(*map(upstream_of, inputs))
+    def _upstream_of(self, name: str) -> set[str]:
+        """A step together with all steps and sources that it depends on."""
+        inputs = () if name in SCHEMAS else self.steps[name].inputs
+        return {name}.union(*map(self._upstream_of, inputs))

@@ -17,7 +17,7 @@ from aidloom.operators.joins import join_all
 from aidloom.operators.series import Series
 from aidloom.plans.aid import TOTALS
 from aidloom.plans.shocks import MANY_DISASTERS, RECENT_YEARS
-from aidloom.plans.spine import STATE_YEAR
+from aidloom.plans.spine import STATE_YEAR, one_row_per_state_year
 from aidloom.sources.tables import inline_table
 from aidloom.storage.results import Result
 
@@ -111,6 +111,11 @@ def analysis_years(panel: DataFrame, years: tuple[int, int] = ANALYSIS_YEARS) ->
     return panel.where(F.col("year").between(*years))
 
 
+def analysis_panel(panel: DataFrame, years: tuple[int, int] = ANALYSIS_YEARS) -> Result:
+    """The study's main table: the assembled panel in the analysis years, with no state-year twice."""
+    return Result(analysis_years(panel, years), check=one_row_per_state_year)
+
+
 def join_hazards(spine: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
     """The spine keys at which each ``source`` has several rows (``n_rows``) and would multiply the panel."""
     keys = stack_tagged({name: source.select(*STATE_YEAR) for name, source in sources.items()}, "source")

@@ -64,7 +64,7 @@ STEPS = {
     "flows": Step(aid.flows, ("aid_activities",)),
     "recipient_states": Step(aid.recipient_states, ("flows", "states", "places")),
     "flows_tidy": Step(aid.flows_tidy, ("flows", "recipient_states")),
-    "aid_totals": Step(aid.aid_totals, ("flows_tidy",)),
+    "aid_totals": Step(aid.aid_totals_in_one_scan, ("flows", "states", "places")),
     "keyed_governance": Step(governance.keyed_governance, ("governance", "places")),
     "governance_indicators": Step(governance.governance_indicators, ("keyed_governance",)),
     "regime_classes": Step(governance.regime_classes, ("spine_lookup", "governance_indicators")),
@@ -84,7 +84,7 @@ STEPS = {
     "map_features": Step(ratings.map_features, ("features", "corrections")),
     "map_ratings": Step(ratings.map_ratings, ("map_features", "ratings_clean")),
     "assemble_panel": Step(panel.assemble_panel, ("panel_spine", *PANEL_SOURCES.values())),
-    "analysis_panel": Step(panel.analysis_years, ("assemble_panel",)),
+    "analysis_panel": Step(panel.analysis_panel, ("assemble_panel",)),
 }
 
 
@@ -97,6 +97,8 @@ class Study:
     as in ``{"real_gdp": {"price_year": 2020}}``.
     """
 
+    steps: Mapping[str, Step] = STEPS
+
     def __init__(
         self,
         spark: SparkSession,
@@ -107,20 +109,24 @@ class Study:
         self.spark = spark
         self.paths = {name: source_path(data_dir, name) for name in SCHEMAS} | dict(paths or {})
         self.options = dict(options or {})
-        unknown = (self.paths.keys() - SCHEMAS.keys()) | (self.options.keys() - STEPS.keys())
+        unknown = (self.paths.keys() - SCHEMAS.keys()) | (self.options.keys() - self.steps.keys())
         if unknown:
             raise KeyError(f"no such source or step: {', '.join(sorted(unknown))}")
         self._outputs: dict[str, Any] = {}
-        self._locks = {name: threading.Lock() for name in (*SCHEMAS, *STEPS)}
+        self._locks = {name: threading.Lock() for name in (*SCHEMAS, *self.steps)}
 
     def __getitem__(self, name: str):
         output = self._output(name)
         return output.rows if isinstance(output, Result) else output
 
+    def prepare(self, *names: str) -> Study:
+        """Set up several tables at once. What they need to compute up front runs side by side."""
+        concurrently(self.spark, self._output, [name for name in names if name not in self._outputs])
+        return self
+
     def get(self, *names: str) -> list:
-        """Several tables at once. What they need to compute up front runs side by side."""
-        pending = [name for name in names if name not in self._outputs]
-        concurrently(self.spark, self._output, pending)
+        """Several tables, prepared together."""
+        self.prepare(*names)
         return [self[name] for name in names]
 
     def panel(self, *groups: str) -> DataFrame:
@@ -146,10 +152,10 @@ class Study:
     def _make(self, name: str):
         if name in SCHEMAS:
             return read_declared(self.spark, self.paths[name], SCHEMAS[name])
-        step = STEPS[name]
+        step = self.steps[name]
         return step.make(*self.get(*step.inputs), **self.options.get(name, {}))
 
     def _as_result(self, name: str, output: Result | DataFrame) -> Result:
         result = output if isinstance(output, Result) else Result(output)
-        upstream = STEPS[name].reports_of
+        upstream = self.steps[name].reports_of
         return replace(result, extras={**self.result(upstream).extras, **result.extras}) if upstream else result

@@ -12,11 +12,13 @@ from aidloom.errors import SchemaError
 from aidloom.functions.common import quoted
 from aidloom.sources.schemas import SCHEMAS
 
-# Narrower types that a declared type can hold without loss.
-_WIDENS_FROM = {
-    "int": {"tinyint", "smallint"},
-    "bigint": {"tinyint", "smallint", "int"},
-    "double": {"tinyint", "smallint", "int", "float"},
+# Other types that are accepted for a declared one, since exports rarely agree on widths and zones.
+_INTEGERS = {"tinyint", "smallint", "int", "bigint"}
+_ALSO_ACCEPTED = {
+    "int": _INTEGERS,
+    "bigint": _INTEGERS,
+    "double": {*_INTEGERS, "float", "decimal"},
+    "timestamp_ntz": {"timestamp"},
 }
 
 
@@ -31,16 +33,16 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_declared(spark: SparkSession, path: str, declared: Mapping[str, str]) -> DataFrame:
-    """Read the declared columns of a Parquet table. Fails if one is absent or of another type.
+    """Read the declared columns of a Parquet table. Fails if one is absent or of another kind.
 
     Handing the schema to Spark's reader instead would fill an absent column with nulls unnoticed.
     """
     table = spark.read.parquet(path)
-    found = dict(table.dtypes)
+    found = {name: dtype.partition("(")[0] for name, dtype in table.dtypes}
     problems = [
         f"{name} is {found.get(name, 'absent')}, expected {dtype}"
         for name, dtype in declared.items()
-        if found.get(name) not in {dtype, *_WIDENS_FROM.get(dtype, ())}
+        if found.get(name) not in {dtype, *_ALSO_ACCEPTED.get(dtype, ())}
     ]
     if problems:
         raise SchemaError(f"{path}: {'; '.join(problems)}")
@@ -48,7 +50,7 @@ def read_declared(spark: SparkSession, path: str, declared: Mapping[str, str]) -
 
 
 def conform(df: DataFrame, declared: Mapping[str, str]) -> DataFrame:
-    """Select and widen the declared columns. NaN becomes null, so that gaps have one form."""
+    """Select and cast the declared columns. NaN becomes null, so that gaps have one form."""
 
     def expression(name: str, dtype: str) -> str:
         value = f"CAST({quoted(name)} AS {dtype})"

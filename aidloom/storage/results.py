@@ -77,6 +77,12 @@ def read_result(spark: SparkSession, out_dir: str, name: str, table: str = MAIN_
     return read_table(spark, schema, f"{versions.folder}/{note['subfolder']}/{table}")
 
 
+def read_extras(spark: SparkSession, out_dir: str, name: str) -> dict[str, DataFrame]:
+    """All reports and side tables of the latest published version of a result, by name."""
+    tables = Versions(spark, f"{out_dir}/{name}").required()["schemas"]
+    return {table: read_result(spark, out_dir, name, table) for table in tables if table != MAIN_TABLE}
+
+
 def read_model(spark: SparkSession, out_dir: str, name: str) -> PipelineModel:
     """Load the model of the latest published version of a result."""
     versions = Versions(spark, f"{out_dir}/{name}")

@@ -91,7 +91,7 @@ def test_command_line(spark, built, tmp_path, capsys):
     cli.main(["list"])
     assert "top_recipients" in capsys.readouterr().out
     cli.main(["build", "--stage", "panel_spine", *folders])
-    assert "survey_keys" in capsys.readouterr().out
+    assert "survey_keys/unresolved_codes" in capsys.readouterr().out
     cli.main(["run", "top_recipients", *folders])
     assert_matches_sql(read_result(spark, built, "top_recipients"), data_dir(SCALE), sql_for("top_recipients"))
     read_source(spark, data_dir(SCALE), "disasters").write.parquet(source_path(tmp_path, "disasters"))
