@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
@@ -22,15 +22,19 @@ def train_classifier(reports: DataFrame, penalty: float = 1e-3, max_iterations:
     examples = _with_text(reports).select("text", F.col(LABEL).cast("double").alias("label"))
     # One wordless example per class keeps the odds finite even if the reports show a single class.
     smoothing = inline_table(reports.sparkSession, [("", 0.0), ("", 1.0)], "text string, label double")
-    stages = [
+    featurizers = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False, toLowercase=True),
         HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-4, family="binomial"),
     ]
-    model = Pipeline(stages=stages).fit(examples.union(smoothing))
+    # The fit reads its input twice, and splitting the texts is most of its cost.
+    features = PipelineModel(featurizers).transform(examples.union(smoothing)).select("features", "label").persist()
+    try:
+        fitted = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-4, family="binomial").fit(features)
+    finally:
+        features.unpersist()
     # The training summary holds the whole session, which Spark cannot always ship to the scoring tasks.
-    model.stages[-1]._java_obj.setSummary(reports.sparkSession._jvm.scala.Option.empty())
-    return model
+    fitted._java_obj.setSummary(reports.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([*featurizers, fitted])
 
 
 def score_reports(model: PipelineModel, reports: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ class Build(Study):
             self[stage].agg(
                 F.lit(stage).alias("stage"), F.count("*").alias("row_count"), F.lit(reused).alias("reused")
             )
-            for stage, reused in self.reused.items()
+            for stage, reused in sorted(self.reused.items(), key=lambda item: STAGES.index(item[0]))
         )
         return stack(*counts)
 
