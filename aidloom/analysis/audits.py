@@ -61,8 +61,8 @@ def compare_populations(demography: DataFrame, indicators: DataFrame, tolerance:
     )
     population = F.col("population")
     from_workbooks = demography.where(comparable).select(*STATE_YEAR, population.alias("workbook_population"))
-    from_indicators = first_per_key(indicators.where(comparable), STATE_YEAR, ["iso2c"])
-    from_indicators = from_indicators.select(*STATE_YEAR, population.alias("indicator_population"))
+    downloaded = indicators.where(comparable).select(*STATE_YEAR, "iso2c", population.alias("indicator_population"))
+    from_indicators = first_per_key(downloaded, STATE_YEAR, ["iso2c"]).drop("iso2c")
     workbook, indicator = F.col("workbook_population"), F.col("indicator_population")
     verdicts = [
         (indicator.isNull(), "only_workbook"),

@@ -45,7 +45,8 @@ def conflict_clusters(conflicts: DataFrame) -> DataFrame:
 
 def rating_changes(ratings: DataFrame) -> DataFrame:
     """The years in which a country's last valid rating differs from that of its previous rated year."""
-    yearly = newest_valid(ratings.withColumn("year", F.year("fetched_at")), ["iso3", "year"])
+    rated = ratings.select("iso3", "fetched_at", "file_id", "row_no", "rating", "rating_rank")
+    yearly = newest_valid(rated.withColumn("year", F.year("fetched_at")), ["iso3", "year"])
     series = Series(["iso3"])
     compared = yearly.select(
         "iso3",

@@ -6,26 +6,22 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-from aidloom.functions.common import as_column
+from aidloom.functions.common import ColumnLike, as_column
 from aidloom.functions.numeric import ratio
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
-def first_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
-    """Keep each key's whole row with the lowest ``order`` columns, which must not be null.
 
-    ``count_as`` names an added column with the number of rows that the key had.
-    """
-    return _pick(df, keys, order, F.min_by, count_as)
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """Keep each key's whole row with the lowest ``order`` values. A single one must not be null."""
+    return _pick(df, keys, order, F.min_by)
 
 
-def last_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count_as: str | None = None
-) -> DataFrame:
+def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Like ``first_per_key``, but the highest ``order`` wins."""
-    return _pick(df, keys, order, F.max_by, count_as)
+    return _pick(df, keys, order, F.max_by)
 
 
 def count_by(df: DataFrame, *keys: str | Column) -> DataFrame:
@@ -63,13 +59,12 @@ def scale_by_max(df: DataFrame, columns: Sequence[str], suffix: str = "_std") ->
     return df.withColumn("_maxima", maxima).withColumns(scaled).drop("_maxima")
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence, choose: Callable, count_as: str | None):
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], choose: Callable) -> DataFrame:
     rest = [name for name in df.columns if name not in keys]
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    if len(order) == 1:
-        # Column by column: unused ones are pruned, and numeric ones need no sort.
-        picked = df.groupBy(*keys).agg(*(choose(name, order[0]).alias(name) for name in rest), *counts)
+    if len(order) == 1 and all(isinstance(df.schema[name].dataType, _FIXED_WIDTH) for name in rest):
+        # Column by column, these fit a hash aggregate, and unused ones are pruned.
+        picked = df.groupBy(*keys).agg(*(choose(name, order[0]).alias(name) for name in rest))
     else:
         row = choose(F.struct(*rest), F.struct(*order)).alias("_row")
-        picked = df.groupBy(*keys).agg(row, *counts).select("*", "_row.*")
-    return picked.select(*df.columns, *([count_as] if count_as else []))
+        picked = df.groupBy(*keys).agg(row).select(*keys, "_row.*")
+    return picked.select(df.columns)

@@ -20,13 +20,18 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return last_per_key(reports, ["activity_id"], ["reported_at"])
 
 
-def newer_than_stored(reports: DataFrame, table: KeyedTable) -> DataFrame:
-    """The latest report on each activity that the table lacks or knows less recently, with its ``stored`` row."""
+def newer_than_stored(reports: DataFrame, table: KeyedTable, *stored_columns: str) -> DataFrame:
+    """The latest report on each activity that the table lacks or knows less recently.
+
+    The added struct ``stored`` has the named columns of the row that the report supersedes, if any.
+    """
+    compared_columns = ["reported_at", *stored_columns]
     # A small delivery filters the table as it is scanned; a large one would only add a shuffle that way.
-    known = table.read(keys_of=reports if fits_broadcast(reports.select("activity_id")) else None)
-    known = known.select("activity_id", F.col("reported_at").alias("_known_at"), F.struct("*").alias("stored"))
-    compared = latest_reports(reports).join(known, "activity_id", "left")
-    return compared.where(F.col("_known_at").isNull() | (F.col("reported_at") > F.col("_known_at"))).drop("_known_at")
+    wanted = reports if fits_broadcast(reports.select("activity_id")) else None
+    known = table.read(wanted, ["activity_id", *compared_columns])
+    known = known.select("activity_id", F.struct(*compared_columns).alias("stored"))
+    is_newer = F.col("stored").isNull() | (F.col("reported_at") > F.col("stored.reported_at"))
+    return latest_reports(reports).join(known, "activity_id", "left").where(is_newer)
 
 
 def yearly_inventory(reports: DataFrame) -> DataFrame:
@@ -49,9 +54,9 @@ class LatestReports:
         """Insert new activities, and replace known ones only by a later report. Nothing else is written."""
         self._table.upsert(newer_than_stored(delivery, self._table.create(delivery.schema)))
 
-    def read(self) -> DataFrame:
-        """The latest report on each activity."""
-        return self._table.read()
+    def read(self, *columns: str) -> DataFrame:
+        """The latest report on each activity: whole, or more cheaply ``activity_id`` and the named columns."""
+        return self._table.read(columns=["activity_id", *columns] if columns else None)
 
 
 class IndicatorHistory:
@@ -68,7 +73,7 @@ class IndicatorHistory:
         """Add downloads, closing the versions they replace. Other values' histories are not rewritten."""
         arrivals = delivery.select(*_CELL, "obs_value", F.col("fetched_at").alias("valid_from"))
         self._table.create(_mark_versions(arrivals).schema)
-        stored = self._table.read(keys_of=arrivals.select(*_CELL)).select(arrivals.columns)
+        stored = self._table.read(keys_of=arrivals.select(*_CELL), columns=arrivals.columns)
         self._table.upsert(_mark_versions(stored.union(arrivals).distinct()))
 
     def read(self) -> DataFrame:

@@ -96,10 +96,14 @@ class KeyedTable:
         last = self._note.get("batch_id")
         return batch_id is not None and last is not None and batch_id <= last
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys_of``."""
+    def read(self, keys_of: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or only those whose key occurs in ``keys_of``.
+
+        ``columns`` limits what is read and shuffled. It must include the keys and what ``keep`` tests.
+        """
         note = self._note or self._versions.required()
-        return self._newest(StructType.fromJson(note["schema"]), note["updates"], keys_of)
+        schema = StructType.fromJson(note["schema"])
+        return self._newest(StructType([schema[name] for name in columns or schema.names]), note["updates"], keys_of)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows, which must have distinct keys. A repeated batch is skipped."""

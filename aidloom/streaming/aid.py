@@ -81,7 +81,7 @@ def revised_totals(reports: DataFrame, folder: str) -> StreamJob:
     totals.create(_balances(_bookings(entries, "entry", 1)).schema)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(newer_than_stored(batch, activities))
+        changes = materialize(newer_than_stored(batch, activities, "entry"))
         bookings = _bookings(changes, "entry", 1).union(_bookings(changes, "stored.entry", -1))
         # Totals first: after a stop between the two, the repeated batch finds the same changes again.
         totals.merge(bookings, _balances, batch_id)

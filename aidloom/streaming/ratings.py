@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from aidloom.operators.dictionary import Dictionary
 from aidloom.plans.ratings import clean_ratings, newest_valid, rating_pages, rating_rows
+from aidloom.storage.scratch import materialize
 from aidloom.storage.tables import KeyedTable
 from aidloom.streaming.feeds import StreamJob, per_batch
 
@@ -24,6 +25,6 @@ def latest_ratings(files: DataFrame, places: Dictionary, folder: str) -> StreamJ
 
     def merge(pages: DataFrame, batch_id: int) -> None:
         arrivals = clean_ratings(rating_rows(pages).rows, places).select(schema.names)
-        table.merge(arrivals, lambda ratings: newest_valid(ratings, ["iso3"]), batch_id)
+        table.merge(materialize(arrivals), lambda ratings: newest_valid(ratings, ["iso3"]), batch_id)
 
     return per_batch(rating_pages(files), folder, merge, lambda: table.read().drop("file_id", "row_no"))
