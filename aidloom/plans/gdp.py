@@ -66,19 +66,23 @@ def study_items(accounts: DataFrame) -> DataFrame:
     return accounts.where(F.col("year").isNotNull() & is_in("item", ITEMS)).withColumn("cell", cell)
 
 
-def real_gdp(accounts: DataFrame, spine: DataFrame, places: Dictionary, price_year: int = PRICE_YEAR) -> Result:
-    """GDP in the prices of one year, and trade as a fraction of GDP, with former states as their heirs.
+def accounts_of_heirs(accounts: DataFrame, places: Dictionary) -> DataFrame:
+    """The study's cells per file, area and year, with former states cut short and renamed to their heirs."""
+    kept = places.corrections.drop(_cells_per_file(accounts), "gdp_drop", "area", period="year")
+    return materialize(places.corrections.replace(kept, "gdp_rename", "area"))
+
+
+def real_gdp(cells: DataFrame, spine: DataFrame, places: Dictionary, price_year: int = PRICE_YEAR) -> Result:
+    """GDP in the prices of one year, and trade as a fraction of GDP, from ``accounts_of_heirs``.
 
     Where several lines fall into one state's cell, the first in file order counts, even without an amount.
     """
-    kept = places.corrections.drop(_cells_per_file(accounts), "gdp_drop", "area", period="year")
-    renamed = materialize(places.corrections.replace(kept, "gdp_rename", "area"))
     line_counts = [F.col(f"{cell}_count") for cell in CELLS]
-    areas = renamed.groupBy("area").agg(F.sum(sum(line_counts)).alias("n_rows"))
+    areas = cells.groupBy("area").agg(F.sum(sum(line_counts)).alias("n_rows"))
     areas = places.resolve_names(areas, "area", {"iso3c": "iso3"})
     areas = materialize(join_lookup(areas, spine.select("iso3", "gwcode").distinct(), ["iso3"]))
 
-    by_state = join_lookup(renamed, areas.select("area", "gwcode").dropna(), ["area"], "inner").groupBy(*STATE_YEAR)
+    by_state = join_lookup(cells, areas.select("area", "gwcode").dropna(), ["area"], "inner").groupBy(*STATE_YEAR)
     rows = by_state.agg(*(_first_amount(cell).alias(cell) for cell in CELLS)).select(
         *STATE_YEAR,
         ratio(F.col("current_imports") + F.col("current_exports"), "current_gdp").alias("un_trade_pct_gdp"),

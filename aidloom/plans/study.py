@@ -76,7 +76,8 @@ STEPS = {
     "keyed_estimates": Step(demography.keyed_estimates, ("population_estimates", "panel_spine", "places")),
     "demography": Step(demography.demography, ("keyed_estimates", "development_indicators")),
     "national_accounts": Step(gdp.national_accounts, ("stored_files",)),
-    "real_gdp": Step(gdp.real_gdp, ("national_accounts", "panel_spine", "places"), "national_accounts"),
+    "accounts_of_heirs": Step(gdp.accounts_of_heirs, ("national_accounts", "places")),
+    "real_gdp": Step(gdp.real_gdp, ("accounts_of_heirs", "panel_spine", "places"), "national_accounts"),
     "conflict_flags": Step(shocks.conflict_flags, ("conflicts",)),
     "disaster_totals": Step(shocks.disaster_totals, ("disasters", "panel_spine", "places")),
     "rating_rows": Step(ratings.rating_rows, ("stored_files",)),

@@ -194,7 +194,8 @@ def test_gdp_of_former_states_passes_to_their_heirs(spark):
     }
     places = dictionary(spark, ENTRIES, ("gdp_drop", "Old Realm", None, 2023), ("gdp_rename", "Old Realm", "Arland"))
     accounts = gdp.national_accounts(files(spark, exports))
-    result = gdp.real_gdp(accounts.rows, inline_table(spark, [("ARL", 1)] * 2, "iso3 string, gwcode bigint"), places)
+    cells = gdp.accounts_of_heirs(accounts.rows, places)
+    result = gdp.real_gdp(cells, inline_table(spark, [("ARL", 1)] * 2, "iso3 string, gwcode bigint"), places)
     assert_rows(result.rows, [(1, 2022, None, 125.0), (1, 2023, 0.5, 150.0)])
     assert_rows(result.extras["repeated_cells"], [(1, 2023, "current_gdp", 2)])
     assert_rows(result.extras["unresolved_areas"], [("Atlantis", 1)])
