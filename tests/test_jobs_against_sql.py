@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns that statement's rows, by a plan that can scale."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from aidloom.errors import DataCheckError
@@ -10,14 +12,26 @@ from tests.support import assert_matches_sql, data_dir, physical_plan
 JOBS = all_jobs()
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() & sql_files().keys()))
-def test_job_matches_its_statement(spark, name):
+def compare_with_statement(spark, name):
     result = JOBS[name](spark, data_dir("sf0.01"))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in physical_plan(result)
     assert_matches_sql(result, data_dir("sf0.01"), sql_for(name))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcome for each selected job. They run side by side, as none of them fills the machine."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare_with_statement, spark, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & sql_files().keys()))
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize("join_strategy", ["adaptive", "salted"], indirect=True)
 def test_the_panel_is_the_same_when_nothing_can_be_broadcast(spark, join_strategy):
     assert_matches_sql(JOBS["analysis_panel"](spark, data_dir("sf0.01")), data_dir("sf0.01"), sql_for("analysis_panel"))
