@@ -102,6 +102,13 @@ def test_csv_files_are_typed_by_header_name(spark, tmp_path):
     assert_rows(tables["places.v2"].select("note"), [('say "hi", then go',), (None,)])
 
 
+def test_csv_files_whose_headers_differ_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_a_cell_range_is_cut_from_every_workbook(spark):
     rows = [
         ("a", "Data", 1, ["title"]),

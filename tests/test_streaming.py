@@ -113,6 +113,19 @@ def test_late_reports_count_in_their_own_week(feed, out):
     assert_rows(weeks, [(None, at("2024-03-07"), 2, 0, 1), (None, at("2001-01-04"), 2, 1, 0)])
 
 
+def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark, feed, out):
+    reports, settings = feed("aid_activities"), spark.conf.getAll
+    job = aid.weekly_reporting(reports.stream(), out)
+    query = job.start("1 second", state_partitions=1)
+    try:
+        reports.land(report(1, "2001-01-04"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), [(None, at("2001-01-04"), 1, 0, 0)])
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_record_can_raise_an_alert(feed, out):
     records = feed("disasters")
     records.land(*(disaster(f"2003-{no}", total_deaths=1.0) for no in (1, 2, 3, 4, 4)), disaster("XXXX-1"))
