@@ -6,6 +6,7 @@ runs can be compared without moving the corpus.
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +16,14 @@ from aidloom.llm import chat, quality
 from aidloom.llm.decontamination import contamination
 from aidloom.llm.main_text import extract_main_text
 from aidloom.llm.mixing import plan_mix, repeating_weights
+from aidloom.llm.near_dedup import Forest, near_duplicate_classes
 from aidloom.llm.steps import stored_step
 from aidloom.llm.substring_dedup import remove_seen_passages
 from aidloom.llm.suffix_dedup import remove_repeated_bytes
+from aidloom.llm.token_files import read_token_files, write_token_files
+from aidloom.llm.toxicity import score_toxicity, train_toxicity
 from aidloom.sources.tables import read_declared, source_path
+from aidloom.storage.scratch import scratch_folder
 
 TABLES = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
@@ -28,6 +33,7 @@ TABLES = {
     "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 SOURCE_WEIGHTS = (1, 2, 3)
+TOKENIZER, END_OF_DOCUMENT = "byte_bpe_50k.json", 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,6 +60,50 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def token_digests(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write documents as token files, read those back, and give each document's place and checksum.
+
+    Without ``out_dir`` the files last until the application ends. ``tokenizer_dir`` defaults to the
+    environment's ``TOKENIZER_DIR``.
+    """
+    folder = out_dir or scratch_folder(docs.sparkSession)
+    write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_DOCUMENT)
+    stored = read_token_files(docs.sparkSession, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth whose labels are kept back for measuring accuracy."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under a similarity of 0.8 between sets of four-word shingles."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), Forest(shingle_words=4))
+
+
+def token_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole corpus as token files, and where each document stands in them."""
+    return token_digests(read_corpus_table(spark, data_dir, "documents"), out_dir)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and the number of its offending sentences."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir))).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        _count("offending").alias("n_offending"),
+    )
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
     cut = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
