@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidloom.functions.aggregates import sum_known
-from aidloom.functions.categories import first_match
 from aidloom.functions.draws import uniform
 from aidloom.operators.joins import join_lookup
 from aidloom.operators.ordering import sort_with_position
 from aidloom.operators.sizing import spread
-from aidloom.storage.scratch import materialize_and_measure
-
-MAX_CLUSTERS_TO_DRAW = 100_000
+from aidloom.storage.scratch import materialize
 
 _SUMS = ("treated_sum", "treated_rows", "other_sum", "other_rows")
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(16)))
 
 
 def bootstrap_differences(
@@ -30,31 +23,22 @@ def bootstrap_differences(
     treated: Column,
     resamples: int = 1000,
     seed: int = 0,
-    max_clusters_to_draw: int = MAX_CLUSTERS_TO_DRAW,
 ) -> DataFrame:
     """Per comparison: treated mean less other mean, its standard error and a 95% percentile interval.
 
     Rows are first reduced to four sums per cluster. Each resample then draws as many clusters as there
-    are, with replacement. With very many clusters, each instead gets an independent Poisson(1) count,
-    which is the limit of that scheme and needs no join. Resamples with an empty side are skipped.
+    are, with replacement. Resamples with an empty side are skipped.
     """
     sums = [total for side in (treated, ~treated) for total in (sum_known(value, side), F.count_if(side))]
     clusters = rows.groupBy(comparison, cluster).agg(*(total.alias(name) for total, name in zip(sums, _SUMS)))
-    clusters, counted = materialize_and_measure(clusters, n=F.count("*"))
-    resample = _drawn if counted["n"] <= max_clusters_to_draw else _poisson_weighted
-    drawn = resample(clusters, comparison, cluster, F.sequence(F.lit(1), F.lit(resamples)), seed)
+    clusters = materialize(clusters)
     # The sample itself joins in as resample 0.
-    original = clusters.withColumns({"resample": F.lit(0), "times": F.lit(1)})
-    kept = [comparison, "resample", "times", *_SUMS]
-    totals = {name: F.sum(F.col(name) * F.col("times")) for name in _SUMS}
-    difference = F.try_divide(totals["treated_sum"], totals["treated_rows"]) - F.try_divide(
-        totals["other_sum"], totals["other_rows"]
-    )
+    original = clusters.withColumn("resample", F.lit(0))
+    treated_mean, other_mean = (F.try_divide(F.sum(f"{side}_sum"), F.sum(f"{side}_rows")) for side in ("treated", "other"))
     differences = (
-        original.select(kept)
-        .union(drawn.select(kept))
+        original.unionByName(draw_clusters(clusters, comparison, cluster, resamples, seed))
         .groupBy(comparison, "resample")
-        .agg(F.sum("times").alias("n_clusters"), difference.alias("difference"))
+        .agg(F.count("*").alias("n_clusters"), (treated_mean - other_mean).alias("difference"))
     )
     resampled = F.when(F.col("resample") > 0, F.col("difference"))
     return differences.groupBy(comparison).agg(
@@ -66,18 +50,14 @@ def bootstrap_differences(
     )
 
 
-def _drawn(clusters: DataFrame, comparison: str, cluster: str, numbers: Column, seed: int) -> DataFrame:
-    """Let each cluster draw, for every resample, the position of a cluster of its own comparison."""
+def draw_clusters(clusters: DataFrame, comparison: str, cluster: str, resamples: int, seed: int) -> DataFrame:
+    """The rows of a stored table with one row per cluster, as drawn into each ``resample`` from 1 on.
+
+    Every cluster draws the position of one of its own comparison, so a resample has exactly as many rows.
+    """
     numbered = sort_with_position(clusters, [comparison, cluster], "position")
     ranges = numbered.groupBy(comparison).agg(F.min("position").alias("first"), F.count("*").alias("size"))
     drawers = spread(join_lookup(numbered.select(comparison, "position"), ranges, [comparison]), "position")
     pick = F.col("first") + F.floor(uniform(seed, "position", "resample") * F.col("size"))
-    picks = drawers.withColumn("resample", F.explode(numbers)).select("resample", pick.alias("position"))
-    return join_lookup(picks, numbered, ["position"], "inner").withColumn("times", F.lit(1))
-
-
-def _poisson_weighted(clusters: DataFrame, comparison: str, cluster: str, numbers: Column, seed: int):
-    copies = spread(clusters, comparison, cluster).withColumn("resample", F.explode(numbers))
-    copies = copies.withColumn("draw", uniform(seed, comparison, cluster, "resample"))
-    counts = ((F.col("draw") < bound, count) for count, bound in enumerate(_POISSON_CDF))
-    return copies.withColumn("times", first_match(counts, len(_POISSON_CDF)))
+    draws = drawers.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+    return join_lookup(draws.select("resample", pick.alias("position")), numbered, ["position"], "inner").drop("position")

@@ -1,7 +1,8 @@
 """k-means that gives the same grouping however the rows are partitioned.
 
-MLlib's version seeds from per-partition random draws and tries one start only. This one tries many
-starts on a small weighted sample chosen by row key, then refines the best one on all rows.
+MLlib's version seeds from per-partition random draws and tries one start only. This one seeds many starts
+by k-means++ with draws keyed by row, improves them together, one Spark pass per step, and finishes the one
+with the least cost. Every pass sees every row, and only centres come back from it.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from aidloom.errors import ConvergenceError
 from aidloom.functions.draws import uniform
-from aidloom.operators.moments import column_moments
+from aidloom.operators.moments import vector
 
-SEEDING_ROWS = 500
 STARTS = 20
+JOINT_ITERATIONS = 8
 MAX_ITERATIONS = 200
 
 
@@ -29,11 +30,10 @@ def fit_centres(
     There are ``k`` of them, each with members, unless there are fewer distinct points. Reads ``points``
     once per step, so store it first.
     """
-    sample, weights = _seeding_sample(points, key, features, seed)
-    if not len(sample):
-        return sample
-    random = np.random.default_rng(seed)
-    _, centres = min((_cluster_sample(sample, weights, k, random) for _ in range(STARTS)), key=lambda run: run[0])
+    starts = _seed_starts(points, key, features, k, seed)
+    if not starts.size:
+        return starts[0]
+    centres = _best_start(points, features, starts)
     for _ in range(MAX_ITERATIONS):
         means = member_means(points, features, centres)
         if len(means) < k:
@@ -70,34 +70,40 @@ def distances(features: Sequence[str], centres: np.ndarray) -> Column:
     return F.array(*(F.sqrt(F.expr(total)) for total in squares)).cast("array<double>")
 
 
-def _seeding_sample(points: DataFrame, key: str, features: Sequence[str], seed: int):
-    """A lightweight coreset (Bachem et al., 2018): remote points are likelier, and weigh less for it."""
-    count, mean, deviations = column_moments(points, features)
-    if not count:
-        return np.empty((0, len(features))), np.empty(0)
-    remoteness = F.pow(distances(features, np.array([mean]))[0], 2) / float(deviations @ deviations or 1.0)
-    chance = F.least(SEEDING_ROWS / count * (1 + remoteness) / 2, F.lit(1.0))
-    drawn = points.withColumns({"_chance": chance, "_draw": uniform(seed, key)})
-    sample = drawn.where(F.col("_draw") < F.col("_chance")).orderBy("_draw").limit(2 * SEEDING_ROWS)
-    rows = np.array(sample.select(*features, "_chance").collect())
-    return rows[:, :-1], 1 / rows[:, -1]
+def _seed_starts(points: DataFrame, key: str, features: Sequence[str], k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` centres per start, each a point drawn in proportion to its squared distance from the others.
 
-
-def _cluster_sample(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator):
-    """One weighted k-means++ run on the sample: its cost and its centres."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, sample.shape[1])), weights
-    while len(centres) < k and odds.sum() > 0:
-        centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-        odds = weights * squared_distances(centres).min(axis=1)
-    nearest = None
-    for _ in range(MAX_ITERATIONS):
-        nearest, before = squared_distances(centres).argmin(axis=1), nearest
-        if np.array_equal(nearest, before):
+    Every point gets an exponential waiting time at that rate, and the shortest wins.
+    """
+    starts = np.empty((STARTS, 0, len(features)))
+    for number in range(k):
+        wait = -F.log(uniform(f"{seed}/{number}", key, "_start")) / F.col("_cost")
+        eligible = _costs(points, features, starts).where(F.col("_cost") > 0)
+        drawn = sorted(eligible.groupBy("_start").agg(*(F.min_by(name, wait) for name in features)).collect())
+        if len(drawn) < STARTS:
             break
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        centres = members @ sample / members.sum(axis=1, keepdims=True)
-    return weights @ squared_distances(centres).min(axis=1), centres
+        starts = np.concatenate([starts, [[row[1:]] for row in drawn]], axis=1)
+    return starts
+
+
+def _best_start(points: DataFrame, features: Sequence[str], starts: np.ndarray) -> np.ndarray:
+    for _ in range(JOINT_ITERATIONS):
+        members = _costs(points, features, starts).groupBy("_start", "_nearest")
+        costs = np.zeros(STARTS)
+        for start, nearest, cost, *mean in members.agg(F.sum("_cost"), *map(F.avg, features)).collect():
+            starts[start, nearest] = mean
+            costs[start] += cost
+    # Costs that differ only by the order of addition count as equal, so that a rerun picks the same start.
+    return starts[np.argmax(costs <= costs.min() * (1 + 1e-9))]
+
+
+def _costs(points: DataFrame, features: Sequence[str], starts: np.ndarray) -> DataFrame:
+    """Each point once per ``_start``, with its ``_nearest`` centre and the squared distance as ``_cost``."""
+    copies = points.withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(STARTS - 1))))
+    squares = [
+        sum(F.pow(F.col(name) - F.get(vector(at), "_start"), 2) for name, at in zip(features, centre))
+        for centre in starts.transpose(1, 2, 0)
+    ]
+    measured = copies.withColumn("_squares", F.array(*squares or [F.lit(1.0)]))
+    least = F.array_min("_squares")
+    return measured.withColumns({"_cost": least, "_nearest": F.array_position("_squares", least) - 1})

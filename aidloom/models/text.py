@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidloom.sources.tables import inline_table
+from aidloom.storage.scratch import scratch_folder
 
 LABEL = "is_contentious"
 # Words are hashed into this many features, so no vocabulary has to be gathered or shipped.
@@ -33,8 +34,10 @@ def train_classifier(reports: DataFrame, penalty: float = 1e-3, max_iterations:
     finally:
         features.unpersist()
     # The training summary holds the whole session, which Spark cannot always ship to the scoring tasks.
-    fitted._java_obj.setSummary(reports.sparkSession._jvm.scala.Option.empty())
-    return PipelineModel([*featurizers, fitted])
+    # A saved copy has none.
+    folder = scratch_folder(reports.sparkSession)
+    fitted.save(folder)
+    return PipelineModel([*featurizers, LogisticRegressionModel.load(folder)])
 
 
 def score_reports(model: PipelineModel, reports: DataFrame) -> DataFrame:

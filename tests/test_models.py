@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aidloom.analysis import effects, patterns
 from aidloom.errors import ConvergenceError
 from aidloom.models import fit as fits
-from aidloom.models.bootstrap import bootstrap_differences
+from aidloom.models.bootstrap import bootstrap_differences, draw_clusters
 from aidloom.models.components import Components, fit_components
 from aidloom.models.imputation import completed_copies, pool
 from aidloom.models.linear import fit_with_entity_effects, remove_two_way_effects
@@ -18,6 +18,7 @@ from aidloom.models.logit import fit_logit
 from aidloom.models.multilevel import fit_multilevel
 from aidloom.models.shares import fit_inflated_share
 from aidloom.operators.series import Series
+from aidloom.storage.scratch import materialize
 from tests import dense
 from tests.support import at, source
 
@@ -109,14 +110,21 @@ def test_logit_says_when_there_is_no_unique_finite_maximum(spark, x, y, status):
     assert (fit.status, fit.estimates) == (status, None)
 
 
-@pytest.mark.parametrize("max_clusters_to_draw", [1000, 0], ids=["drawn", "poisson"])
-def test_bootstrap_agrees_with_many_plain_resamples(spark, random, max_clusters_to_draw):
+def test_every_resample_has_exactly_as_many_clusters_however_many_there_are(spark):
+    clusters = materialize(spark.range(120_003).select("id", (F.col("id") < 3).alias("few")))
+    drawn = draw_clusters(clusters, "few", "id", resamples=3, seed=0).groupBy("few", "resample")
+    sizes = drawn.agg(F.count("*"), F.count_distinct("id") / F.count("*")).collect()
+    assert sorted((few, size) for few, _, size, _ in sizes) == [(False, 120_000)] * 3 + [(True, 3)] * 3
+    assert [distinct for few, *_, distinct in sizes if not few] == pytest.approx([1 - 1 / np.e] * 3, abs=0.01)
+
+
+def test_bootstrap_agrees_with_many_plain_resamples(spark, random):
     rows = simulated_panel(random, 80, 6).assign(y=lambda df: df.level + df.b, kind="mixed")
     table = spark.createDataFrame(pd.concat([rows, rows.assign(kind="all treated", a=1.0)]))
 
     def run(partitions):
         arguments = (table.repartition(partitions), "kind", "id", "y", F.col("a") > 0)
-        return sorted(bootstrap_differences(*arguments, max_clusters_to_draw=max_clusters_to_draw).collect())
+        return sorted(bootstrap_differences(*arguments).collect())
 
     counts = random.multinomial(80, np.full(80, 1 / 80), 20_000)[:, rows.id]
     sides = (rows.a > 0, rows.a <= 0)
@@ -135,6 +143,15 @@ def profiles(spark, points):
     return source(spark, "governance", [*rows, {"country_id": -1, "v2x_polyarchy": 0.5}], year=2000)
 
 
+def test_a_small_fourth_cluster_is_found_among_thousands_of_profiles(spark, random):
+    sizes, levels = [2500, 2000, 1500, 6], [0.2, 0.4, 0.6, 0.95]
+    groups = [level + 0.02 * random.normal(size=(size, 5)) for size, level in zip(sizes, levels)]
+    found = patterns.regime_types(profiles(spark, np.vstack(groups).tolist())).rows.toPandas()
+    planted_cost = sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
+    assert (found.centre_distance**2).sum() <= 1.25 * planted_cost
+    assert found.groupby("cluster_no").size().tolist() == sizes
+
+
 def test_clusters_are_as_good_as_the_best_of_all_groupings(spark, random):
     points = random.random((8, 5))
 
