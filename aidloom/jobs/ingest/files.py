@@ -54,4 +54,5 @@ def sorted_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """An export of all aid reports, numbered in order of recipient and year. Its files are in that order."""
     order = ["de_recipientcode", "year", "activity_id", "reported_at"]
     reports = read_source(spark, data_dir, "aid_activities").select(order)
-    return store_result(Result(sort_with_position(reports, order, "sort_position")), "sorted_reports", out_dir)
+    numbered = sort_with_position(reports, order, "sort_position", as_files=True)
+    return store_result(Result(numbered), "sorted_reports", out_dir)

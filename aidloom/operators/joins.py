@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidloom.functions.common import as_column
+from aidloom.operators.columns import stack
 from aidloom.operators.grouping import count_by, overall
 from aidloom.operators.sizing import shuffle_partitions, sized_for_broadcast, splits_skewed_joins
 from aidloom.storage.scratch import materialize
@@ -32,8 +33,8 @@ def join_lookup(
 ) -> DataFrame:
     """Attach a lookup table to raw rows, among which one key may be very frequent.
 
-    The lookup is broadcast if it is within the session's broadcast threshold, and the facts then never
-    move. If Spark's estimate is above the threshold, the lookup is computed and measured. If it really
+    The lookup is broadcast if its decoded size is within the session's broadcast threshold, and the facts
+    then never move. If its inputs leave that in doubt, the lookup is computed and measured. If it really
     is too large, both sides are shuffled and the frequent keys are split: by adaptive execution where the
     session guarantees that, otherwise by salting. Finding them takes an extra pass over the facts, unless
     their ``key_counts`` (the keys and ``n_rows``) are at hand.
@@ -47,11 +48,12 @@ def join_lookup(
     lookup, is_small = sized_for_broadcast(lookup)
     if is_small:
         return _join(facts, F.broadcast(lookup), keys, how, match_nulls, where)
+    # Without the merge hints, Spark would still broadcast a lookup that merely compresses well.
     if splits_skewed_joins(facts.sparkSession):
-        return _join(facts, lookup, keys, how, match_nulls, where)
+        return _join(facts, lookup.hint("merge"), keys, how, match_nulls, where)
     counts = count_by(facts, *keys) if key_counts is None else key_counts
     salted, replicated = _salt_hot_keys(facts, lookup, keys, counts)
-    return _join(salted, replicated, keys | {"_salt": "_salt"}, how, match_nulls, where).drop("_salt")
+    return _join(salted, replicated.hint("merge"), keys | {"_salt": "_salt"}, how, match_nulls, where).drop("_salt")
 
 
 def semi_join(df: DataFrame, other: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:
@@ -94,6 +96,23 @@ def asof_join(
     return _join(df, spans, keys, "left", False, valid).drop("_until")
 
 
+def floor_join(df: DataFrame, bounds: DataFrame, value: str, bound: str, by: Sequence[str] = ()) -> DataFrame:
+    """Attach to each row the ``bounds`` row with the greatest ``bound`` not above its ``value``.
+
+    Rows without one keep nulls. ``bounds`` must have one row per ``by`` and ``bound``, and may be of any
+    size: the distinct values and the bounds are sorted together in ranges, and each range starts from the
+    last bound of those before it. Reads both tables twice.
+    """
+    points = stack(df.select(*by, value), bounds.select(*by, F.col(bound).alias(value), bound)).dropna(subset=[value])
+    points = points.groupBy(*by, value).agg(F.max(bound).alias(bound)).repartitionByRange(*by, value)
+    points = materialize(points.withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = points.groupBy(*by, "_range").agg(F.max(F.max(bound)).over(before).alias("_carried"))
+    latest = F.greatest("_carried", F.max(bound).over(Window.partitionBy(*by, "_range").orderBy(value)))
+    floors = join_lookup(points, carried, [*by, "_range"]).select(*by, value, latest.alias(bound))
+    return join_lookup(df, join_lookup(floors, bounds, [*by, bound]), [*by, value])
+
+
 def _salt_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: dict[str, str], counts: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

@@ -9,19 +9,23 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aidloom.errors import DataCheckError
 from aidloom.operators.grouping import count_by
 from aidloom.operators.joins import join_lookup
 from aidloom.storage.scratch import checkpoint
 
 # monotonically_increasing_id() keeps the row's index in its partition in this many low bits.
 _ROW_INDEX_BITS = 33
+# Spark pads file numbers to five digits, so beyond this many, names no longer sort like numbers.
+MAX_ORDERED_FILES = 100_000
 _MIN_SKETCH_ACCURACY = 1000
 
 
-def sort_with_position(df: DataFrame, order: Sequence[str], position: str) -> DataFrame:
+def sort_with_position(df: DataFrame, order: Sequence[str], position: str, as_files: bool = False) -> DataFrame:
     """Sort ascending with nulls last and number the rows from 1, in a new leading column.
 
-    Partitions come out in order, so files written from the result give the order when read by name.
+    Partitions come out in order, so files written from the result give the order when read by name;
+    ``as_files`` fails if there are too many for that.
     Only one row count per partition leaves the executors. ``df`` should come straight from stored files,
     so that a rerun task sees its rows in the same order.
     """
@@ -31,6 +35,8 @@ def sort_with_position(df: DataFrame, order: Sequence[str], position: str) -> Da
     # Range boundaries come from a sample, so counting and numbering must see the same stored sort.
     ordered = checkpoint(ordered.drop("_tiebreaker"))
     sizes = dict(count_by(ordered, F.spark_partition_id()).collect())
+    if as_files and max(sizes, default=0) >= MAX_ORDERED_FILES:
+        raise DataCheckError(f"a sorted export takes at most {MAX_ORDERED_FILES:,} shuffle partitions")
     starts = np.cumsum([1, *(sizes.get(index, 0) for index in range(max(sizes, default=0)))], dtype="int64")
     row_index = F.monotonically_increasing_id().bitwiseAND(2**_ROW_INDEX_BITS - 1)
     return ordered.select((F.get(F.lit(starts), F.spark_partition_id()) + row_index).alias(position), "*")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aidloom.storage.files import decoded_bytes
 from aidloom.storage.scratch import materialize
 
 _BYTE_UNITS = "bkmgtp"
@@ -17,8 +19,20 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table's estimated size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= _byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate goes by compressed size, which can be thousands of times too low. So the files behind
+    the table must also fit once decoded.
+    """
+    spark = df.sparkSession
+    room = _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    if estimated_bytes(df) > room:
+        return False
+    for file in df.inputFiles():
+        room -= decoded_bytes(spark, file) if file.endswith(".parquet") else math.inf
+        if room < 0:
+            return False
+    return True
 
 
 def sized_for_broadcast(df: DataFrame) -> tuple[DataFrame, bool]:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
+from functools import lru_cache
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._fs.makeQualified(self._path).depth()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))
@@ -74,11 +81,27 @@ class TemporaryFolder(Folder):
         self._fs.cancelDeleteOnExit(self._path)
 
 
+def decoded_bytes(spark: SparkSession, uri: str) -> float:
+    """What a Parquet file's values take in memory, from its footer: 8 bytes each plus those of all text.
+
+    Infinite if the file has text but its writer did not record how much, as Spark's own writer does.
+    """
+    path_class, uri_class, _, settings = _hadoop(spark)
+    path = path_class(uri_class(uri))
+    return _decoded_bytes(spark, uri, path.getFileSystem(settings).getFileStatus(path).getModificationTime())
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def safe_name(name: str) -> str:
+    """Percent-encode a text to name a file or folder that can neither leave its parent nor be hidden from Spark."""
+    safe = quote(name, safe="")
+    return f"%{ord(safe[0]):02X}{safe[1:]}" if safe.startswith((".", "_")) else safe
+
+
 def read_table(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read Parquet folders whose schema is known, which spares a job and works for empty ones."""
     if not paths:
@@ -87,13 +110,40 @@ def read_table(spark: SparkSession, schema: StructType, *paths: str) -> DataFram
     return table if table.columns == schema.names else table.select(schema.names)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is never overwritten.
 
-    A partitioned table is rebalanced first: small partitions get one file and large ones are split.
+    A partitioned table is rebalanced first: small partitions get one file and large ones are split. With
+    only two or three partitions, turn ``rebalance`` off to spare that shuffle.
     """
     if partition_by:
-        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        (df.hint("rebalance", partition_by) if rebalance else df).write.partitionBy(partition_by).parquet(path)
     else:
         df.write.parquet(path)
     return read_table(df.sparkSession, df.schema, path)
+
+
+@lru_cache(maxsize=4096)
+def _decoded_bytes(spark: SparkSession, uri: str, modified_at: int) -> float:
+    path_class, uri_class, read_footer, settings = _hadoop(spark)
+    total = 0
+    for row_group in _items(read_footer(settings, path_class(uri_class(uri))).getBlocks()):
+        for chunk in _items(row_group.getColumns()):
+            total += 8 * chunk.getValueCount()
+            if chunk.getType().name() == "BINARY":
+                sizes = chunk.getSizeStatistics()
+                text_bytes = sizes and sizes.getUnencodedByteArrayDataBytes().orElse(None)
+                total += math.inf if text_bytes is None else text_bytes
+    return total
+
+
+@lru_cache(maxsize=8)
+def _hadoop(spark: SparkSession) -> tuple:
+    jvm = spark.sparkContext._jvm
+    read_footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter
+    return jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI, read_footer, spark.sparkContext._jsc.hadoopConfiguration()
+
+
+def _items(java_list) -> list:
+    """By index, because iterating over a Java list ends in an exception that is slow to cross over."""
+    return [java_list.get(index) for index in range(java_list.size())]

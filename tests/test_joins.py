@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from aidloom.operators.joins import anti_join, asof_join, join_lookup, semi_join
+from aidloom.operators.joins import anti_join, asof_join, floor_join, join_lookup, semi_join
+from aidloom.operators.sizing import estimated_bytes
 from aidloom.sources.tables import inline_table
+from aidloom.storage.files import write_table
 from tests.support import assert_rows, physical_plan
 
 FACTS = [(1, 0)] * 60 + [(None, 0)] * 40 + [(key, key) for key in range(2, 30)]
@@ -58,6 +60,14 @@ def test_lookup_is_measured_when_its_estimate_is_too_large(spark):
     assert "Exchange hashpartitioning" not in physical_plan(joined)
 
 
+@pytest.mark.parametrize(("n_rows", "width"), [(5_000_000, 1), (20_000, 5_000)], ids=["many rows", "wide rows"])
+def test_a_large_lookup_that_compresses_well_is_not_broadcast(spark, tmp_path, n_rows, width):
+    repetitive = spark.range(n_rows).select(F.lit(1).alias("id"), F.lit("x" * width).alias("label"))
+    lookup = write_table(repetitive, str(tmp_path / "lookup"))
+    assert estimated_bytes(lookup) < 1_000_000
+    assert "Broadcast" not in physical_plan(join_lookup(spark.range(10), lookup, ["id"]))
+
+
 def test_lookup_refuses_joins_that_would_repeat_salted_rows(spark):
     with pytest.raises(ValueError, match="full"):
         join_lookup(spark.range(1), spark.range(1), ["id"], "full")
@@ -84,3 +94,17 @@ def test_asof_join_equals_a_search(spark, strictly_before):
     left, right = inline_table(spark, rows, "key int, at int"), inline_table(spark, history, "key int, since int")
     joined = asof_join(left, right, ["key"], "at", "since", strictly_before)
     assert_rows(joined, [(*row, search(*row)) for row in rows])
+
+
+def test_floor_join_equals_a_search_across_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chance = random.Random(2)
+    bounds = [(key, bound, f"from {bound}") for key, count in enumerate((40, 2)) for bound in chance.sample(range(200), count)]
+    rows = [(chance.randrange(3), chance.randrange(-5, 210)) for _ in range(300)] + [(0, None), (None, 5)]
+
+    def search(key, value):
+        fitting = (row[1:] for row in bounds if row[0] == key and value is not None and row[1] <= value)
+        return max(fitting, default=(None, None))
+
+    left, right = inline_table(spark, rows, "key int, x int"), inline_table(spark, bounds, "key int, low int, label string")
+    assert_rows(floor_join(left, right, "x", "low", ["key"]), [(*row, *search(*row)) for row in rows])

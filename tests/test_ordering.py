@@ -4,8 +4,10 @@ import random
 import statistics
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from aidloom.errors import DataCheckError
 from aidloom.operators.ordering import exact_medians, sort_with_position
 from aidloom.sources.tables import inline_table
 from tests.support import assert_rows
@@ -45,3 +47,10 @@ def test_medians_are_exact(spark):
     table = inline_table(spark, rows, "key int, x double").repartition(7)
     expected = [(key, statistics.median(values)) for key, values in groups.items()]
     assert_rows(exact_medians(table, ["key"], "x", "median"), expected, tolerance=0)
+
+
+def test_an_export_with_too_many_files_to_keep_their_order_is_refused(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr("aidloom.operators.ordering.MAX_ORDERED_FILES", 4)
+    with pytest.raises(DataCheckError, match="at most 4 shuffle partitions"):
+        sort_with_position(spark.range(1000), ["id"], "position", as_files=True)
