@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from aidloom.functions.aggregates import sum_known
 from aidloom.functions.numeric import MILLION
 from aidloom.operators.grouping import last_per_key
-from aidloom.operators.sizing import fits_broadcast
 from aidloom.plans.indicators import SERIES
-from aidloom.storage.tables import KeyedTable
+from aidloom.storage.tables import KeyedTable, key_ranges
 
 _CELL = (*SERIES, "year")
+# Activities are numbered as they are first reported, so a delivery falls into a few ranges of numbers.
+ACTIVITIES_PER_PART = 4_000_000
+YEARS_PER_PART = 4
+
+
+def activity_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """A stored table with one row per aid activity, divided by ranges of their numbers."""
+    return KeyedTable(spark, folder, ["activity_id"], parts=key_ranges("activity_id", ACTIVITIES_PER_PART))
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:
@@ -26,9 +33,7 @@ def newer_than_stored(reports: DataFrame, table: KeyedTable, *stored_columns: st
     The added struct ``stored`` has the named columns of the row that the report supersedes, if any.
     """
     compared_columns = ["reported_at", *stored_columns]
-    # A small delivery filters the table as it is scanned; a large one would only add a shuffle that way.
-    wanted = reports if fits_broadcast(reports.select("activity_id")) else None
-    known = table.read(wanted, ["activity_id", *compared_columns])
+    known = table.read(reports, ["activity_id", *compared_columns])
     known = known.select("activity_id", F.struct(*compared_columns).alias("stored"))
     is_newer = F.col("stored").isNull() | (F.col("reported_at") > F.col("stored.reported_at"))
     return latest_reports(reports).join(known, "activity_id", "left").where(is_newer)
@@ -48,7 +53,7 @@ class LatestReports:
     """A stored table with the latest report on each aid activity."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, ["activity_id"])
+        self._table = activity_table(spark, folder)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new activities, and replace known ones only by a later report. Nothing else is written."""
@@ -67,7 +72,7 @@ class IndicatorHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, [*_CELL, "valid_from"])
+        self._table = KeyedTable(spark, folder, [*_CELL, "valid_from"], parts=key_ranges("year", YEARS_PER_PART))
 
     def merge(self, delivery: DataFrame) -> None:
         """Add downloads, closing the versions they replace. Other values' histories are not rewritten."""

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aidloom.functions.categories import is_in
+from aidloom.functions.common import ColumnLike, as_column
 from aidloom.operators.checks import require_empty
 from aidloom.operators.grouping import last_per_key
-from aidloom.storage.files import read_table, write_table
+from aidloom.storage.files import Folder, read_table, write_table
 from aidloom.storage.versions import Versions, new_subfolder, next_number
 
-_VERSION = "_version"
+_VERSION, _PART = "_version", "part"
+MAX_PARTS = 4096
 
 
 class PeriodTable:
@@ -63,11 +65,18 @@ class PeriodTable:
         return reduce(DataFrame.unionByName, parts)
 
 
+def key_ranges(key: ColumnLike, width: int) -> Column:
+    """Parts for a ``KeyedTable``, of ``width`` consecutive integers each. Ranges far apart may share one."""
+    return F.coalesce(F.pmod(F.call_function("div", as_column(key), F.lit(width)), F.lit(MAX_PARTS)), F.lit(0))
+
+
 class KeyedTable:
     """A table with one row per key, null being a value, that is updated batch by batch.
 
-    An update writes only the rows it changes, and reading takes each key's newest row. After
-    ``max_updates`` updates they are folded into one copy. Rows that fail ``keep`` count as deleted.
+    An update writes only the rows it changes, and reading takes each key's newest row. Rows that fail
+    ``keep`` count as deleted. ``parts``, from ``key_ranges`` and the same every time, divides the table: a
+    batch opens only the parts that its keys fall in, and a part is folded into one copy only after it has
+    had ``max_updates`` updates of its own.
     """
 
     def __init__(
@@ -77,18 +86,20 @@ class KeyedTable:
         keys: Sequence[str],
         keep: Column | None = None,
         max_updates: int = 32,
+        parts: Column | None = None,
     ):
         self.spark = spark
         self.keys = list(keys)
         self._keep = F.lit(True) if keep is None else keep
         self._max_updates = max_updates
+        self._parts = F.lit(0) if parts is None else parts
         self._versions = Versions(spark, folder)
         self._note = self._versions.latest()
 
     def create(self, schema: StructType) -> KeyedTable:
         """Publish an empty table, unless there is one already."""
         if not self._note:
-            self._note = self._versions.publish({}, schema=schema.jsonValue(), updates=[], batch_id=None)
+            self._note = self._versions.publish({}, schema=schema.jsonValue(), updates={}, batch_id=None)
         return self
 
     def has_batch(self, batch_id: int | None) -> bool:
@@ -103,7 +114,11 @@ class KeyedTable:
         """
         note = self._note or self._versions.required()
         schema = StructType.fromJson(note["schema"])
-        return self._newest(StructType([schema[name] for name in columns or schema.names]), note["updates"], keys_of)
+        updates = note["updates"]
+        if keys_of is not None and len(updates) > 1:
+            touched = {str(part) for (part,) in keys_of.select(self._parts).distinct().collect()}
+            updates = {part: updates[part] for part in touched & updates.keys()}
+        return self._newest(StructType([schema[name] for name in columns or schema.names]), updates, keys_of)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows, which must have distinct keys. A repeated batch is skipped."""
@@ -111,9 +126,11 @@ class KeyedTable:
             return
         self.create(rows.schema)
         schema = StructType.fromJson(self._note["schema"])
-        updates = [*self._note["updates"], self._write(rows.select(schema.names))]
-        if len(updates) > self._max_updates:
-            updates = [self._write(self._newest(schema, updates))]
+        stored = self._note["updates"]
+        updates = stored | {part: stored.get(part, []) + new for part, new in self._write(rows.select(schema.names)).items()}
+        if crowded := {part: names for part, names in updates.items() if len(names) > self._max_updates}:
+            others = {part: names for part, names in updates.items() if part not in crowded}
+            updates = others | self._write(self._newest(schema, crowded))
         batch_id = self._note["batch_id"] if batch_id is None else batch_id
         self._note = self._versions.publish(
             self._note, schema=self._note["schema"], updates=updates, batch_id=batch_id
@@ -126,18 +143,20 @@ class KeyedTable:
         self.create(arrivals.schema)
         self.upsert(combine(self.read(arrivals).unionByName(arrivals)), batch_id)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write rows to a new subfolder, and list that under each part that received any."""
         subfolder = new_subfolder(self._note)
-        stamped = rows.withColumn(_VERSION, F.lit(next_number(self._note)))
-        stamped.write.parquet(f"{self._versions.folder}/{subfolder}")
-        return subfolder
-
-    def _newest(self, schema: StructType, updates: list[str], keys_of: DataFrame | None = None) -> DataFrame:
-        stamped = StructType(list(schema.fields)).add(_VERSION, "integer")
-        rows = read_table(self.spark, stamped, *(f"{self._versions.folder}/{name}" for name in updates))
+        folder = f"{self._versions.folder}/{subfolder}"
+        stamped = rows.withColumns({_VERSION: F.lit(next_number(self._note)), _PART: self._parts})
+        stamped.hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
+        return {name.removeprefix(f"{_PART}="): [subfolder] for name in Folder(self.spark, folder).names()}
+
+    def _newest(self, schema: StructType, updates: dict[str, list[str]], keys_of: DataFrame | None = None) -> DataFrame:
+        folders = (f"{self._versions.folder}/{name}/{_PART}={part}" for part, names in updates.items() for name in names)
+        rows = read_table(self.spark, StructType(list(schema.fields)).add(_VERSION, "integer"), *folders)
         if keys_of is not None and updates:
             wanted = keys_of.select(*(key for key in self.keys if key in keys_of.columns)).distinct()
             rows = rows.join(wanted, [rows[key].eqNullSafe(wanted[key]) for key in wanted.columns], "left_semi")
-        if len(updates) > 1:
+        if any(len(names) > 1 for names in updates.values()):
             rows = last_per_key(rows, self.keys, [_VERSION])
         return rows.where(self._keep).select(schema.names)

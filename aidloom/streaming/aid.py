@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidloom.functions.aggregates import sum_known
+from aidloom.functions.numeric import is_finite
 from aidloom.operators.dictionary import Dictionary
 from aidloom.operators.grouping import summarize
 from aidloom.plans.aid import REVISION, commitment, counts_as_flow, flows
-from aidloom.plans.revisions import newer_than_stored
+from aidloom.plans.revisions import YEARS_PER_PART, activity_table, newer_than_stored
 from aidloom.plans.spine import STATE_YEAR
 from aidloom.storage.files import read_table
 from aidloom.storage.scratch import materialize
-from aidloom.storage.tables import KeyedTable
+from aidloom.storage.tables import KeyedTable, key_ranges
 from aidloom.streaming.feeds import StreamJob, appending, per_batch, upserting
 
 REPORT_KEY = ["activity_id", "reported_at"]
@@ -31,7 +30,9 @@ FACT_COLUMNS = (
 )
 
 _RECIPIENT_YEAR = ("recipient_iso3", "year")
-_LEDGER = ("n_activities", "exact_sum", "n_infinite_above", "n_infinite_below")
+_ACCOUNT = (*_RECIPIENT_YEAR, "unit")
+# Below this, amounts are booked in dollars, and a trillion of them still fit the decimal that sums them.
+_MAX_DOLLARS = 1e20
 
 
 def fact_table(reports: DataFrame, folder: str) -> StreamJob:
@@ -57,7 +58,7 @@ def running_totals(reports: DataFrame, places: Dictionary, folder: str) -> Strea
         keyed = places.by_code(by_code, "recipient_iso3", "iso3c", {"gwn": "gwcode"})
         return keyed.select(*STATE_YEAR, *measures)
 
-    table = KeyedTable(spark, f"{folder}/table", STATE_YEAR)
+    table = KeyedTable(spark, f"{folder}/table", STATE_YEAR, parts=key_ranges("year", YEARS_PER_PART))
     table.create(increments(read_table(spark, reports.schema)).schema)
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -76,8 +77,9 @@ def revised_totals(reports: DataFrame, folder: str) -> StreamJob:
     spark = reports.sparkSession
     entry = F.struct(F.col("de_recipientcode").alias("recipient_iso3"), "year", commitment().alias("amount"))
     entries = reports.select(*REPORT_KEY, F.when(counts_as_flow(), entry).alias("entry"))
-    activities = KeyedTable(spark, f"{folder}/activities", ["activity_id"]).create(entries.schema)
-    totals = KeyedTable(spark, f"{folder}/table", _RECIPIENT_YEAR, keep=F.col("n_activities") > 0)
+    activities = activity_table(spark, f"{folder}/activities").create(entries.schema)
+    by_year = key_ranges("year", YEARS_PER_PART)
+    totals = KeyedTable(spark, f"{folder}/table", _ACCOUNT, keep=F.col("n_activities") > 0, parts=by_year)
     totals.create(_balances(_bookings(entries, "entry", 1)).schema)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
@@ -88,10 +90,8 @@ def revised_totals(reports: DataFrame, folder: str) -> StreamJob:
         activities.upsert(changes, batch_id)
 
     def read() -> DataFrame:
-        above = F.when(F.col("n_infinite_above") > 0, math.inf).otherwise(0.0)
-        below = F.when(F.col("n_infinite_below") > 0, math.inf).otherwise(0.0)
-        total = F.col("exact_sum").cast("double") + above - below
-        return totals.read().select(*_RECIPIENT_YEAR, "n_activities", total.alias("total_oda"))
+        total = F.sum(F.col("n_units").cast("double") * F.col("unit")).alias("total_oda")
+        return totals.read().groupBy(*_RECIPIENT_YEAR).agg(F.sum("n_activities").alias("n_activities"), total)
 
     return per_batch(entries, folder, revise, read)
 
@@ -105,29 +105,23 @@ def weekly_reporting(reports: DataFrame, folder: str) -> StreamJob:
         F.count_if(overdue).alias("n_overdue"),
     )
     weeks = weeks.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
-    return upserting(weeks, folder, ["de_donorcode", "window_start"])
+    return upserting(weeks, folder, ["de_donorcode", "window_start"], key_ranges(F.year("window_start"), YEARS_PER_PART))
 
 
 def _bookings(changes: DataFrame, entry: str, sign: int) -> DataFrame:
-    """Entries as amounts that can be taken back without a trace: decimals, with infinities counted apart."""
-    amount = F.col("amount")
-    exact = amount.try_cast("decimal(30, 6)")
-
-    def count(test: Column) -> Column:
-        return F.when(test, sign).otherwise(0).cast("bigint")
-
-    return (
-        changes.where(F.col(entry).isNotNull())
-        .select(f"{entry}.*")
-        .select(
-            *_RECIPIENT_YEAR,
-            count(F.lit(True)).alias("n_activities"),
-            F.coalesce(exact * sign, F.lit(0)).cast("decimal(38, 6)").alias("exact_sum"),
-            count(exact.isNull() & (amount > 0)).alias("n_infinite_above"),
-            count(exact.isNull() & (amount < 0)).alias("n_infinite_below"),
-        )
+    """Entries as decimal numbers of a ``unit``, which can be taken back without a trace.
+
+    The unit is the dollar, a power of two for an amount too large for that, or an infinity itself.
+    """
+    amount = F.coalesce("amount", F.lit(0.0))
+    power_of_two = F.pow(2.0, F.floor(F.log2(F.abs(amount))) - 54)
+    unit = F.when(F.abs(amount) < _MAX_DOLLARS, 1.0).when(is_finite(amount), power_of_two).otherwise(amount)
+    n_units = F.nanvl(amount / F.col("unit"), F.lit(1.0)) * sign
+    entries = changes.where(F.col(entry).isNotNull()).select(f"{entry}.*").withColumn("unit", unit)
+    return entries.select(
+        *_ACCOUNT, F.lit(sign).cast("bigint").alias("n_activities"), n_units.cast("decimal(38, 6)").alias("n_units")
     )
 
 
 def _balances(bookings: DataFrame) -> DataFrame:
-    return summarize(bookings, _RECIPIENT_YEAR, _LEDGER, F.sum)
+    return summarize(bookings, _ACCOUNT, ["n_activities", "n_units"], F.sum)

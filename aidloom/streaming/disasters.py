@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from aidloom.functions.aggregates import sum_known
 from aidloom.functions.categories import band
+from aidloom.operators.sizing import shuffle_partitions
 from aidloom.plans.aid import SECTOR_BANDS, commitment
+from aidloom.plans.revisions import YEARS_PER_PART
 from aidloom.plans.shocks import MANY_DISASTERS, RECENT_YEARS, natural_disasters
+from aidloom.storage.tables import key_ranges
 from aidloom.streaming.aid import REPORT_KEY
-from aidloom.streaming.feeds import StreamJob, appending, upserting
+from aidloom.streaming.feeds import StreamJob, appending, fixed_setting, upserting
 
 RELIEF_DAYS = 365
+# With one salt for so many partitions, a place with a third of the reports fills no task much beyond its share.
+_PARTITIONS_PER_SALT = 3
 
 
 def frequency_alerts(
@@ -26,18 +31,24 @@ def frequency_alerts(
         F.count("*").alias("n_disasters"), sum_known("total_deaths").alias("deaths")
     )
     # Counts only grow, so an alert never has to be withdrawn.
-    return upserting(counts.where(F.col("n_disasters") >= threshold), folder, ["iso", "end_year"])
+    alerts = counts.where(F.col("n_disasters") >= threshold)
+    return upserting(alerts, folder, ["iso", "end_year"], key_ranges("end_year", YEARS_PER_PART))
 
 
 def relief_matches(
-    disasters: DataFrame, reports: DataFrame, folder: str, days: int = RELIEF_DAYS, salts: int = 4
+    disasters: DataFrame, reports: DataFrame, folder: str, days: int = RELIEF_DAYS, salts: int | None = None
 ) -> StreamJob:
     """Pair each natural disaster with the humanitarian aid reported for its place within ``days`` after it.
 
     Joining on the place alone would compare all of its disasters with all of its aid, in one task. The key
     therefore also has a period of ``days`` days, of which a report looks into two, and a salt that
-    spreads a place's reports over ``salts`` tasks. Keep ``salts`` the same when resuming.
+    spreads a place's reports over ``salts`` tasks. By default their number follows the session's shuffle
+    partitions, as the state's partitions do. It is stored on the first run, as is ``days``; resuming with
+    other values would lose pairs, and fails.
     """
+    spark = reports.sparkSession
+    fixed_setting(spark, folder, "days", days)
+    salts = fixed_setting(spark, folder, "salts", salts, shuffle_partitions(spark) // _PARTITIONS_PER_SALT + 1)
 
     def period(moment: str) -> Column:
         return F.floor(F.unix_date(F.col(moment).cast("date")) / days)

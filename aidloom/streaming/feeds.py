@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DataType, StructType
 
+from aidloom.errors import DataCheckError
 from aidloom.session import temporary_settings
-from aidloom.sources.schemas import SCHEMAS, schema_of
+from aidloom.sources.schemas import SCHEMAS
 from aidloom.sources.tables import conform
-from aidloom.storage.files import read_table
+from aidloom.storage.files import Folder, read_table
 from aidloom.storage.scratch import scratch_scope
 from aidloom.storage.tables import KeyedTable
 
@@ -24,6 +29,15 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Per type, a value that no source has, which Spark's reader gives to a column that a file lacks.
+_ABSENT = {
+    "int": "-2147483117",
+    "bigint": "-9223372036854775117L",
+    "double": "-1.797693134862117E308D",
+    "string": "'<absent from this file>'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:00.000117'",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -31,9 +45,13 @@ class StreamJob:
 
     ``state_partitions`` counts on the first run only, because Spark cannot divide saved state anew.
     It defaults to the session's number of shuffle partitions.
+
+    A table belongs to the query that began it. If the saved progress is lost or replaced, batches are
+    numbered anew and would be skipped as already stored, so starting fails instead.
     """
 
     spark: SparkSession
+    folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
@@ -50,30 +68,57 @@ class StreamJob:
         settings = {name: self.spark.conf.get(name, value) for name, value in _DISK_STATE.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        notes, progress = (Folder(self.spark, f"{self.folder}/{name}") for name in ("settings", "progress"))
+        if "query" in notes.names():
+            saved = json.loads(progress.read_text("metadata"))["id"] if "metadata" in progress.names() else "a new one"
+            fixed_setting(self.spark, self.folder, "query", saved)
         # A stream copies the session's settings as it starts.
         with temporary_settings(self.spark, settings):
-            return self.writer.trigger(**trigger).start()
+            query = self.writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
+        fixed_setting(self.spark, self.folder, "query", query.id)
+        return query
+
+
+def fixed_setting(spark: SparkSession, folder: str, name: str, value: Any, default: Any = None) -> Any:
+    """A value that a stream's saved state depends on: stored on the first run, and demanded on later ones.
+
+    If ``value`` is None, the stored one holds, or on the first run ``default``.
+    """
+    notes = Folder(spark, f"{folder}/settings")
+    if name not in notes.names():
+        notes.add_text(name, json.dumps(default if value is None else value))
+    stored = json.loads(notes.read_text(name))
+    if value not in (None, stored):
+        raise DataCheckError(f"{folder} was begun with {name} {stored} and cannot go on with {value}; use a new folder")
+    return stored
 
 
 def read_feed(spark: SparkSession, folder: str, source: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream with the source's declared schema.
 
-    The batch size also bounds what a single task can receive when one key floods the feed.
+    A file that lacks a number, text or time which the job uses stops the stream, rather than passing as
+    nulls. The batch size also bounds what a single task can receive when one key floods the feed.
     """
+    schema, guarded = StructType(), {}
+    for name, dtype in SCHEMAS[source].items():
+        absent = _ABSENT.get(dtype, "NULL")
+        schema.add(name, DataType.fromDDL(dtype), metadata={"EXISTS_DEFAULT": absent})
+        problem = F.raise_error(F.concat(F.col("_metadata.file_path"), F.lit(f" has no column {name}")))
+        guarded[name] = F.when(F.col(name) == F.expr(absent), problem).otherwise(F.col(name))
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return conform(reader.schema(schema_of(source)).parquet(str(folder)), SCHEMAS[source])
+    return conform(reader.schema(schema).parquet(str(folder)).withColumns(guarded), SCHEMAS[source])
 
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append a stream's rows to a table. Spark's file sink shows each batch once, even after a retry."""
     table = f"{folder}/table"
-    writer = _writer(rows, folder).format("parquet").option("path", table)
-    return StreamJob(rows.sparkSession, writer, lambda: read_table(rows.sparkSession, rows.schema, table))
+    writer = rows.writeStream.format("parquet").option("path", table)
+    return StreamJob(rows.sparkSession, folder, writer, lambda: read_table(rows.sparkSession, rows.schema, table))
 
 
-def upserting(totals: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
+def upserting(totals: DataFrame, folder: str, keys: Sequence[str], parts: Column) -> StreamJob:
     """Keep a streaming aggregate in a table, writing only the groups that a batch changed."""
-    table = KeyedTable(totals.sparkSession, f"{folder}/table", keys).create(totals.schema)
+    table = KeyedTable(totals.sparkSession, f"{folder}/table", keys, parts=parts).create(totals.schema)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
@@ -82,7 +127,8 @@ def upserting(totals: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
         else:
             table.upsert(changed, batch_id)
 
-    return StreamJob(totals.sparkSession, _writer(totals, folder).outputMode("update").foreachBatch(store), table.read)
+    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    return StreamJob(totals.sparkSession, folder, writer, table.read)
 
 
 def per_batch(
@@ -94,8 +140,4 @@ def per_batch(
         with scratch_scope(rows.sparkSession):
             apply(batch, batch_id)
 
-    return StreamJob(rows.sparkSession, _writer(rows, folder).foreachBatch(apply_and_tidy_up), read)
-
-
-def _writer(rows: DataFrame, folder: str) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", f"{folder}/progress")
+    return StreamJob(rows.sparkSession, folder, rows.writeStream.foreachBatch(apply_and_tidy_up), read)

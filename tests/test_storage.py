@@ -13,7 +13,7 @@ from aidloom.sources.tables import inline_table
 from aidloom.storage.files import Folder
 from aidloom.storage.results import Result, read_result, store_result
 from aidloom.storage.scratch import materialize, scratch_scope, shared_folder
-from aidloom.storage.tables import KeyedTable, PeriodTable
+from aidloom.storage.tables import KeyedTable, PeriodTable, key_ranges
 from aidloom.storage.versions import Versions
 from tests.support import assert_rows, at, file_times, source
 
@@ -101,6 +101,19 @@ def test_keyed_table_upserts_deletes_and_folds_its_updates(spark, tmp_path):
     assert len({file.rpartition("/")[0] for file in table().read().inputFiles()}) == 1
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], max_updates=2, parts=key_ranges("id", 10_000))
+    table.upsert(spark.range(200_000).withColumn("x", F.lit(1).cast("bigint")))
+    batch, before = inline_table(spark, [(31_000, 1), (32_000, 1)], "id bigint, x bigint"), file_times(tmp_path)
+    assert spark.read.parquet(*table.read(keys_of=batch).inputFiles()).count() == 10_000
+    for _ in range(2):
+        table.merge(batch, lambda rows: rows.groupBy("id").agg(F.sum("x").alias("x")))
+    written = [str(file) for file in file_times(tmp_path).keys() - before.keys() if file.suffix == ".parquet"]
+    # Two updates of two rows, then one part folded.
+    assert spark.read.parquet(*written).count() == 2 + 2 + 10_000
+    assert_rows(table.read().groupBy("x").count(), [(1, 199_998), (3, 2)])
+
+
 def test_latest_reports_survive_late_repeated_and_failing_deliveries(spark, tmp_path):
     def delivery(*reports):
         rows = [{"activity_id": key, "reported_at": at(day), "year": year} for key, day, year in reports]

@@ -1,9 +1,12 @@
 """Streams under late, repeated and revised records, restarts, and repeated batches."""
 
+import shutil
 from math import inf
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from aidloom.errors import DataCheckError
 from aidloom.streaming import aid, disasters, ratings
 from aidloom.streaming.feeds import read_feed
 from tests.support import assert_rows, at, dictionary, source
@@ -103,6 +106,43 @@ def test_revisions_take_back_the_old_amount(feed, out, stop_between_tables):
     assert_rows(aid.revised_totals(reports.stream(), out).catch_up(), [("ARL", None, 1, 1e6), ("ARL", 2000, 2, 20e6)])
 
 
+def test_huge_amounts_stay_finite_and_leave_no_trace_once_revised(feed, out):
+    reports = feed("aid_activities")
+    reports.land(report(1, "2002-01-01", 1e19), report(2, "2002-01-01", -3e290), report(3, "2002-01-01", 0.25))
+    totals = [aid.revised_totals(reports.stream(), out).catch_up().first().total_oda]
+    for activity in (2, 1):
+        reports.land(report(activity, "2003-01-01", None))
+        totals.append(aid.revised_totals(reports.stream(), out).catch_up().first().total_oda)
+    assert totals == [-3e290 * 1e6, 1e19 * 1e6, 250_000]
+
+
+@pytest.mark.parametrize("column", ["bi_multi", "activity_id", "reported_at", "aid_t", "usd_commitment_defl"])
+def test_a_file_without_a_needed_column_stops_the_stream(spark, feed, out, column):
+    reports = feed("aid_activities")
+    source(spark, "aid_activities", [report(1, "2020-01-01")]).drop(column).write.parquet(str(reports.folder / "new"))
+    with pytest.raises(StreamingQueryException, match=f"has no column {column}"):
+        aid.fact_table(reports.stream(), out).catch_up()
+
+
+@pytest.mark.parametrize("job", [aid.fact_table, aid.weekly_reporting])
+def test_a_table_whose_progress_is_lost_is_not_resumed(feed, out, tmp_path, job):
+    reports = feed("aid_activities")
+    reports.land(report(1, "2020-01-01"))
+    job(reports.stream(), out).catch_up()
+    without_progress = shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(DataCheckError, match="was begun with query"):
+        job(reports.stream(), without_progress).catch_up()
+
+
+def test_salts_follow_the_partitions_of_the_first_run_and_then_stay(feed, out, configure):
+    streams = feed("disasters").stream(), feed("aid_activities").stream()
+    for partitions in ("300", "2"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        disasters.relief_matches(*streams, out)
+    with pytest.raises(DataCheckError, match="begun with salts 101 and cannot go on with 4"):
+        disasters.relief_matches(*streams, out, salts=4)
+
+
 def test_late_reports_count_in_their_own_week(feed, out):
     reports = feed("aid_activities")
     reports.land(report(1, "2024-03-07"), report(2, "2001-01-04", year=None))
