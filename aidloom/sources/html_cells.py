@@ -8,13 +8,17 @@ from html.parser import HTMLParser
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
 _CELLS = {"td", "th"}
 _SECTIONS = {"thead", "tbody", "tfoot"}
+_BLOCK_TAGS = (
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul"
+).split()
 
 # HTML lets some end tags be left out: a start tag (key) also ends these open elements.
 _ENDS = {
     **dict.fromkeys(_CELLS, _CELLS),
     "tr": {"tr"},
     **dict.fromkeys(_SECTIONS, _SECTIONS),
-    **dict.fromkeys(("p", "div", "table"), {"p"}),
+    **dict.fromkeys(_BLOCK_TAGS, {"p"}),
 }
 
 

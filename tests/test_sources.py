@@ -144,6 +144,8 @@ def test_cell_addresses():
         (page("<p>intro<table><tr><td>1</table><table><tr><td>2</table>"), [["1"]]),
         (page("<div><table><tr><td>deeper</table></div><table><tr><td>child</table>"), [["child"]]),
         (page("<table><tr><td>x</table>", first_div="<div><div></div><div></div></div><hr>"), [["x"]]),
+        ("<p>intro<section id=box><div></div><div><table><tr><td>x</table></div></section>", [["x"]]),
+        ("<p>intro<main id=box><p>a<div></div><p>b<div><table><tr><td>x", [["x"]]),
         (page("<table></table>"), []),
         (page("<table><tr><td>x</table>", first_div="") + "<div><table><tr><td>imprint</table></div>", None),
         ("<h1>Please try again later</h1>", None),
