@@ -37,6 +37,11 @@ def words(text: ColumnLike) -> Column:
     return F.regexp_extract_all(F.lower(as_column(text)), F.lit(r"\p{L}+"), 0)
 
 
+def tokens(text: ColumnLike) -> Column:
+    """Like ``words``, with ASCII digits counting as letters."""
+    return F.regexp_extract_all(F.lower(as_column(text)), F.lit(r"[\p{L}0-9]+"), 0)
+
+
 def contains_any(text: ColumnLike, *pieces: str) -> Column:
     """Whether the text holds one of the pieces in any case; null for null text."""
     lowered = F.lower(as_column(text))

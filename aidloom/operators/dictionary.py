@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +14,16 @@ from aidloom.functions.text import to_type, words
 from aidloom.operators.columns import stack
 from aidloom.operators.corrections import Corrections
 from aidloom.operators.joins import join_lookup
+from aidloom.operators.phrases import as_phrase, longest_matches
 from aidloom.operators.sizing import fits_broadcast
-from aidloom.storage.scratch import materialize
+from aidloom.sources.tables import read_declared
+from aidloom.storage.files import write_table
+from aidloom.storage.scratch import materialize, scratch_folder
 
 # Sets a whole name apart from single words, which consist of letters only.
 _WHOLE_NAME = "="
+_WORDS = "name_words"
+PHRASE_COLUMNS = {"phrase": "string", "gwn": "bigint", "iso3c": "string"}
 
 
 class Dictionary:
@@ -29,11 +36,19 @@ class Dictionary:
 
     The methods take ``targets``, a mapping from scheme to the name of the column to add, and
     ``status``, the name of an optional column with the status of the first target.
+
+    With ``phrases``, a table of ``phrase`` and the schemes to be looked up, names are matched by their
+    longest phrases instead of by single words, which tells "South Sudan" from "Sudan".
     """
 
-    def __init__(self, crosswalk: DataFrame, corrections: DataFrame):
+    def __init__(self, crosswalk: DataFrame, corrections: DataFrame, phrases: DataFrame | None = None):
         self.crosswalk = crosswalk
         self.corrections = Corrections(corrections)
+        self.phrases = phrases
+        # Reserved now, so that the index lives as long as the dictionary even if a stream's batch builds it.
+        self._folder = scratch_folder(crosswalk.sparkSession)
+        self._lock = threading.Lock()
+        self._stored_index: DataFrame | None = None
 
     def by_code(
         self,
@@ -48,10 +63,9 @@ class Dictionary:
 
         ``fixed`` holds translations peculiar to one source. They take precedence for the first target.
         """
-        code = F.col("match_value").try_cast(self.crosswalk.schema[scheme].dataType)
-        exact_code = F.when(code.cast("string") == F.col("match_value"), code)
-        index = self._index(F.col(scheme), exact_code, scheme, targets)
-        translated = join_lookup(df, index.select("_key", *_verdicts(targets, status)), {column: "_key"})
+        code = F.col("_key").try_cast(self.crosswalk.schema[scheme].dataType)
+        index = self._index().where((F.col("_origin") == scheme) & (code.cast("string") == F.col("_key")))
+        translated = join_lookup(df, index.select(code.alias("_key"), *self._verdicts(targets, status)), {column: "_key"})
         if status:
             translated = translated.fillna("unmatched", [status])
         if fixed:
@@ -64,56 +78,92 @@ class Dictionary:
         return join_lookup(df, self.resolve_names(df.select(column).distinct(), column, targets), [column])
 
     def resolve_names(
-        self, names: DataFrame, column: str, targets: Mapping[str, str], status: str | None = None
+        self,
+        names: DataFrame,
+        column: str,
+        targets: Mapping[str, str],
+        status: str | None = None,
+        phrase: str | None = None,
     ) -> DataFrame:
         """Translate the names in a table without repeated rows, such as counts per name.
 
         A crosswalk row matches a name that has one of its ``name_words`` as a whole word. That makes
-        matching an equi-join on words, with no name ever compared to every pattern.
+        matching an equi-join on words, with no name ever compared to every pattern. A dictionary with
+        phrases can also add a column ``phrase``: the longest match, and of those the lowest.
         """
-        letters_only = F.filter("name_words", lambda word: ~word.startswith(_WHOLE_NAME))
-        index = self._index(F.explode(letters_only), _whole_name("match_value"), "name", targets)
-        if not fits_broadcast(index):
-            # A shuffled lookup may read the names twice, and they are usually the digest of a large scan.
+        is_word = (F.col("_origin") == _WORDS) & ~F.col("_key").startswith(_WHOLE_NAME)
+        ranges = (F.when(is_word, F.col(name)).alias(name) for name in _parts(targets, "low", "high"))
+        index = self._index().where(is_word | (F.col("_origin") == "name"))
+        key = F.when(is_word, F.col("_key")).otherwise(_whole_name("_key")).alias("_key")
+        index = index.select(key, *ranges, *_parts(targets, "fix"))
+        if self.phrases is not None or not fits_broadcast(index):
+            # The names are then read twice, and they are usually the digest of a large scan.
             names = materialize(names)
-        keys = F.array_append(F.array_distinct(words(column)), _whole_name(column))
+        single_words = F.array_distinct(words(column)) if self.phrases is None else F.array()
+        keys = F.concat(single_words, F.array(_whole_name(column)))
         hits = join_lookup(names.withColumn("_key", F.explode_outer(keys)), index, ["_key"])
-        candidates = hits.groupBy(*names.columns).agg(*_extremes(targets))
-        return candidates.select(*names.columns, *_verdicts(targets, status))
-
-    def _index(self, entry_key: Column, correction_key: Column, origin: str, schemes: Iterable[str]):
-        """Per ``_key`` and target scheme: the lowest and highest crosswalk value, and the correction."""
-        bounds = [F.col(scheme).alias(f"_{end}_{scheme}") for scheme in schemes for end in ("low", "high")]
-        entries = self.crosswalk.select(entry_key.alias("_key"), *bounds)
-        rules = {scheme: f"{origin}_to_{scheme}" for scheme in schemes}
-        fixes = []
-        for scheme, rule in rules.items():
-            value = to_type("new_value", self.crosswalk.schema[scheme].dataType).alias("value")
-            fix = F.when(F.col("rule_name") == rule, F.struct("correction_id", value))
-            fixes.append(fix.alias(f"_fix_{scheme}"))
-        overrides = self.corrections.of_rule(*rules.values()).select(correction_key.alias("_key"), *fixes)
-        return stack(entries, overrides).groupBy("_key").agg(*_extremes(schemes))
+        if self.phrases is not None:
+            hits = stack(hits, longest_matches(names, column, self._phrase_index(targets), "_phrase"))
+        longest = F.min(F.when(F.isnotnull("_phrase"), F.struct(-F.col("n_tokens"), "_phrase")))["_phrase"]
+        shown = [phrase] if phrase else []
+        candidates = hits.groupBy(*names.columns).agg(*_extremes(targets), *map(longest.alias, shown))
+        return candidates.select(*names.columns, *self._verdicts(targets, status), *shown)
+
+    def _index(self) -> DataFrame:
+        """Per ``_origin`` and ``_key`` as text, for every scheme: the lowest and highest value, and the correction.
+
+        It serves all translations, and is stored the first time that one needs it.
+        """
+        with self._lock:
+            if self._stored_index is None:
+                self._stored_index = write_table(self._translations(), f"{self._folder}/{uuid.uuid4().hex}")
+        return self._stored_index
+
+    def _translations(self) -> DataFrame:
+        schemes = [name for name in self.crosswalk.columns if name != _WORDS]
+        codes = ", ".join(f"struct('{name}' AS _origin, string(`{name}`) AS _key)" for name in schemes)
+        name_words = f"transform(coalesce({_WORDS}, array()), word -> struct('{_WORDS}' AS _origin, word AS _key))"
+        entries = self.crosswalk.selectExpr(f"inline(concat(array({codes}), {name_words}))", *_own_ranges(schemes))
+        overrides = self.corrections.rows.selectExpr(
+            "substring_index(rule_name, '_to_', 1) AS _origin",
+            "match_value AS _key",
+            *(f"IF(rule_name = _origin || '_to_{name}', struct(correction_id, new_value), NULL) AS `_fix_{name}`" for name in schemes),
+        )
+        return stack(entries, overrides).groupBy("_origin", "_key").agg(*_extremes(schemes))
+
+    def _phrase_index(self, schemes: Iterable[str]) -> DataFrame:
+        entries = self.phrases.select(as_phrase("phrase").alias("_phrase"), *map(F.expr, _own_ranges(schemes)))
+        return materialize(entries.dropna(subset=["_phrase"]).groupBy("_phrase").agg(*_extremes(schemes, "low", "high")))
+
+    def _verdicts(self, targets: Mapping[str, str], status: str | None) -> list[Column]:
+        values, statuses = [], []
+        for scheme, name in targets.items():
+            low, high, fix = map(F.col, _parts([scheme], "low", "high", "fix"))
+            corrected = to_type(fix["new_value"], self.crosswalk.schema[scheme].dataType)
+            values.append(F.when(fix.isNotNull(), corrected).when(low == high, low).alias(name))
+            if status and not statuses:
+                label = F.when(fix.isNotNull(), "override").when(low == high, "matched")
+                statuses.append(label.when(low != high, "ambiguous").otherwise("unmatched").alias(status))
+        return values + statuses
+
+
+def open_dictionary(crosswalk: DataFrame, corrections: DataFrame, phrases: str | None = None) -> Dictionary:
+    """A dictionary, which matches names by the phrases in a Parquet table of ``PHRASE_COLUMNS`` if given one."""
+    return Dictionary(crosswalk, corrections, read_declared(crosswalk.sparkSession, phrases, PHRASE_COLUMNS) if phrases else None)
 
 
 def _whole_name(column: str) -> Column:
     return F.concat(F.lit(_WHOLE_NAME), column)
 
 
-def _extremes(schemes: Iterable[str]) -> list[Column]:
-    parts = {"low": F.min, "high": F.max, "fix": F.min}
-    return [
-        extreme(f"_{part}_{scheme}").alias(f"_{part}_{scheme}")
-        for scheme in schemes
-        for part, extreme in parts.items()
-    ]
-
-
-def _verdicts(targets: Mapping[str, str], status: str | None) -> list[Column]:
-    values, statuses = [], []
-    for scheme, name in targets.items():
-        low, high, fix = (F.col(f"_{part}_{scheme}") for part in ("low", "high", "fix"))
-        values.append(F.when(fix.isNotNull(), fix["value"]).when(low == high, low).alias(name))
-        if status and not statuses:
-            label = F.when(fix.isNotNull(), "override").when(low == high, "matched")
-            statuses.append(label.when(low != high, "ambiguous").otherwise("unmatched").alias(status))
-    return values + statuses
+def _parts(schemes: Iterable[str], *parts: str) -> list[str]:
+    return [f"_{part}_{scheme}" for scheme in schemes for part in parts]
+
+
+def _own_ranges(schemes: Iterable[str]) -> list[str]:
+    return [f"`{scheme}` AS `_{end}_{scheme}`" for scheme in schemes for end in ("low", "high")]
+
+
+def _extremes(schemes: Iterable[str], *parts: str) -> list[Column]:
+    names = _parts(schemes, *(parts or ("low", "high", "fix")))
+    return [F.expr(f"{'max' if name.startswith('_high') else 'min'}(`{name}`) AS `{name}`") for name in names]

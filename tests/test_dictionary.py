@@ -4,6 +4,7 @@ import random
 
 from aidloom.analysis.audits import spelling_suggestions
 from aidloom.operators.corrections import Corrections
+from aidloom.operators.dictionary import open_dictionary
 from aidloom.operators.spelling import one_edit_apart
 from aidloom.sources.tables import inline_table
 from tests.support import assert_rows, corrections, dictionary, source
@@ -101,3 +102,24 @@ def test_only_wholly_unknown_names_get_suggestions(spark):
     reports = inline_table(spark, [(name,) for name in names], "given string")
     expected = [("BORVIO", "Borvia", 2, 2), ("Arlnd", "Arland", 1, 1), ("Arlnd", "Old Arland", None, 1)]
     assert_rows(spelling_suggestions(reports, "given", source(spark, "crosswalk", ENTRIES)), expected)
+
+
+def test_the_longest_phrase_decides_where_names_contain_each_other(spark, tmp_path):
+    phrases = [("Borvia", 2), ("South Borvia", 3), ("south-borvia", None), ("Borvia 2", 4), ("Lake Borvia", None), ("?", 9)]
+    inline_table(spark, [(*row, None) for row in phrases], "phrase string, gwn long, iso3c string").write.parquet(f"{tmp_path}/p")
+    rules = corrections(spark, ("name_to_gwn", "Borvia (old)", "7"))
+    expected = [
+        ("Rep. of BORVIA", 2, "matched", "borvia"),
+        ("South  Borvia, Rep.", 3, "matched", "south borvia"),
+        ("Borvia, South", 2, "matched", "borvia"),
+        ("Borvia and South Borvia", None, "ambiguous", "south borvia"),
+        ("South Borvia 2", None, "ambiguous", "borvia 2"),
+        ("Lake Borvia", None, "unmatched", "lake borvia"),
+        ("Borvia (old)", 7, "override", "borvia"),
+        ("Arland", None, "unmatched", None),
+        ("?", None, "unmatched", None),
+        (None, None, "unmatched", None),
+    ]
+    names = inline_table(spark, [row[:1] for row in expected], "name string")
+    places = open_dictionary(source(spark, "crosswalk", ENTRIES), rules, f"{tmp_path}/p")
+    assert_rows(places.resolve_names(names, "name", {"gwn": "gwcode"}, "status", "phrase"), expected)
