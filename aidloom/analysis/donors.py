@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aidloom.functions.aggregates import sum_known
 from aidloom.functions.categories import is_in
+from aidloom.functions.numeric import is_positive
 from aidloom.operators.columns import stack
 from aidloom.operators.graphs import bipartite_pagerank
 from aidloom.operators.joins import asof_join, join_lookup
@@ -20,17 +21,19 @@ from aidloom.sources.tables import inline_table
 YEARS_BEFORE, YEARS_AFTER = (-2, -1), (0, 1)
 
 
-def donor_recipient_panel(tidy_flows: DataFrame, panel: DataFrame) -> DataFrame:
-    """One row per donor, state that it ever aided, and panel year, with zeros for years without aid."""
-    keyed = analysis_years(tidy_flows).dropna(subset=["donor_iso3", "recipient_gwcode"])
+def donor_recipient_panel(digest: DataFrame, panel: DataFrame) -> DataFrame:
+    """From a ``flow_digest`` by donor: one row per donor, state that it ever aided, and panel year.
+
+    Years without aid have zeros.
+    """
     measures = {
-        "n_rows": F.count("*"),
-        "commitment": sum_known("commitment"),
-        "contentious_commitment": sum_known("commitment", F.col("contentious") == "high"),
-        "cso_commitment": sum_known("commitment", F.col("cso_flow")),
+        "n_rows": "n_rows",
+        "commitment": "total_oda",
+        "contentious_commitment": "oda_contentious_high",
+        "cso_commitment": "oda_through_csos",
     }
-    aid = F.struct(*(value.alias(name) for name, value in measures.items())).alias("aid")
-    yearly = keyed.groupBy("donor_iso3", F.col("recipient_gwcode").alias("gwcode"), "year").agg(aid)
+    aid = F.struct(*(F.sum(total).alias(name) for name, total in measures.items())).alias("aid")
+    yearly = analysis_years(digest).dropna(subset=["donor_iso3", "gwcode"]).groupBy("donor_iso3", *STATE_YEAR).agg(aid)
     # A map with at most one entry per year lets one join both list the pairs and fill in their aid.
     by_year = F.map_from_entries(F.collect_list(F.struct("year", "aid"))).alias("by_year")
     pairs = yearly.groupBy("donor_iso3", "gwcode").agg(by_year)
@@ -59,7 +62,7 @@ def donor_concentration(flows: DataFrame) -> DataFrame:
     total = F.sum(amount)
     return (
         _yearly_amounts(flows)
-        .where(amount > 0)
+        .where(is_positive(amount))
         .groupBy("recipient_iso3", "year")
         .agg(
             F.count("*").alias("n_donors"),
@@ -98,12 +101,12 @@ def aid_rollup(flows: DataFrame) -> DataFrame:
     return rolled.select("depth", *levels, "n_rows", "n_recipients", "commitment")
 
 
-def aid_with_prior_laws(tidy_flows: DataFrame, index: DataFrame) -> DataFrame:
-    """Each donor's yearly aid to a state, with the state's barriers as last known before that year."""
+def aid_with_prior_laws(digest: DataFrame, index: DataFrame) -> DataFrame:
+    """From a ``flow_digest`` by donor: yearly aid to each state, with its barriers as last known before."""
     yearly = (
-        tidy_flows.dropna(subset=["recipient_gwcode", "year"])
-        .groupBy("donor_iso3", "recipient_gwcode", "year")
-        .agg(sum_known("commitment").alias("commitment"))
+        digest.dropna(subset=list(STATE_YEAR))
+        .groupBy("donor_iso3", F.col("gwcode").alias("recipient_gwcode"), "year")
+        .agg(F.sum("total_oda").alias("commitment"))
     )
     laws = index.where(F.col("barriers_total").isNotNull())
     laws = laws.select("gwcode", F.col("year").alias("law_year"), "barriers_total", *BARRIERS)
@@ -154,7 +157,7 @@ def network_scores(flows: DataFrame) -> DataFrame:
     pairs = flows.dropna(subset=["donor_iso3"]).groupBy(
         F.col("donor_iso3").alias("donor"), F.col("recipient_iso3").alias("recipient")
     )
-    links = pairs.agg(F.sum("commitment").alias("amount")).where(F.col("amount") > 0)
+    links = pairs.agg(F.sum("commitment").alias("amount")).where(is_positive("amount"))
     return bipartite_pagerank(links, ("donor", "recipient"), "amount").toDF("node_role", "code", "score")
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidloom.functions.aggregates import sum_known
-from aidloom.functions.numeric import all_finite, finite_or_null, log, logistic, ratio
+from aidloom.functions.numeric import all_finite, finite_or_null, is_positive, log, logistic, ratio
 from aidloom.models.bootstrap import bootstrap_differences
 from aidloom.models.fit import Fit
+from aidloom.models.gravity import fit_gravity
 from aidloom.models.imputation import completed_copies, pool
 from aidloom.models.linear import fit_with_entity_effects
 from aidloom.models.logit import fit_logit
@@ -21,6 +22,7 @@ from aidloom.models.multilevel import fit_multilevel
 from aidloom.models.shares import fit_inflated_share
 from aidloom.operators.columns import map_columns, stack, stack_tagged
 from aidloom.operators.grouping import last_per_key, overall
+from aidloom.operators.joins import join_all
 from aidloom.operators.reshape import to_long
 from aidloom.operators.series import Series
 from aidloom.plans.laws import BARRIERS
@@ -49,12 +51,27 @@ def total_aid_regression(panel: DataFrame) -> Result:
 
 def contentious_share_model(panel: DataFrame) -> Result:
     """A fractional logit of next year's contentious share, for states that receive aid then."""
-    share = F.when((F.col("total_oda") > 0) & F.col("prop_contentious").between(0, 1), F.col("prop_contentious"))
-    fit = fit_logit(_observations(panel, TERMS, _next_year(share)), "outcome", TERMS)
+    share = F.when(is_positive("total_oda") & F.col("prop_contentious").between(0, 1), F.col("prop_contentious"))
+    fit = fit_logit(materialize(_observations(panel, TERMS, _next_year(share))), "outcome", TERMS)
     spark = panel.sparkSession
     return Result(fit.coefficients(spark).drop("std_error"), {"convergence": fit.convergence(spark)})
 
 
+def budget_shift_model(pairs: DataFrame, panel: DataFrame) -> Result:
+    """A Poisson model of each donor's aid to each state next year, years without any included.
+
+    With an effect for each pair and for each donor's budget in each year, the estimates say how a donor
+    moves money between its recipients. Less than half a dollar, and so any net repayment, counts as 0.
+    """
+    aid = F.col("outcome")
+    following = pairs.withColumn("outcome", Series(["donor_iso3", "gwcode"]).shifted("commitment", 1))
+    outcomes = following.where(all_finite(aid)).select("donor_iso3", *STATE_YEAR, F.when(aid >= 0.5, aid).otherwise(0.0).alias("aid"))
+    rows = join_all(outcomes, [_observations(panel, TERMS, F.lit(0.0)).drop("outcome")], STATE_YEAR, "inner")
+    fit, spark = fit_gravity(rows, "aid", TERMS, "donor_iso3", "gwcode", "year"), panel.sparkSession
+    coefficients = fit.coefficients(spark).drop("std_error").withColumn("n_pairs", F.lit(fit.n_groups).cast("bigint"))
+    return Result(coefficients, {"convergence": fit.convergence(spark)})
+
+
 def tightening_weights(panel: DataFrame) -> Result:
     """Each state-year's chance of tighter laws next year, and its stabilised inverse-probability weight."""
     tightens = _next_year(F.nanvl("barriers_total", F.lit(None))) > F.col("barriers_total")
@@ -92,7 +109,7 @@ def covariate_balance(weights: DataFrame, panel: DataFrame, covariates: Sequence
 
 def contentious_share_gaps(panel: DataFrame, resamples: int = 1000) -> DataFrame:
     """Per kind of barrier, how the contentious share differs where it is in force, resampling states."""
-    aided = analysis_years(panel).where(F.col("total_oda") > 0)
+    aided = analysis_years(panel).where(is_positive("total_oda"))
     rows = to_long(aided, ["gwcode", "prop_contentious"], BARRIERS, "barrier", "level").dropna(subset=["level"])
     gaps = bootstrap_differences(rows, "barrier", "gwcode", "prop_contentious", F.col("level") > 0, resamples)
     unobserved = inline_table(panel.sparkSession, [(name, 0) for name in BARRIERS], "barrier string, n_states bigint")

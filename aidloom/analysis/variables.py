@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidloom.functions.numeric import finite_or_null
+from aidloom.functions.numeric import finite_or_null, is_positive
 from aidloom.operators.joins import join_lookup
 from aidloom.operators.ordering import exact_medians
 from aidloom.operators.reshape import to_long
@@ -107,7 +107,7 @@ def aid_by_regime(panel: DataFrame, regimes: DataFrame) -> DataFrame:
         .groupBy("year", "autocracy")
         .agg(
             F.count("*").alias("n_states"),
-            F.count_if(F.col("total_oda") > 0).alias("n_aided"),
+            F.count_if(is_positive("total_oda")).alias("n_aided"),
             total.alias("total_oda"),
             F.try_divide(F.sum("oda_contentious_high"), total).alias("contentious_share"),
             F.avg("barriers_total").alias("mean_barriers"),

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, build the whole study, or follow a feed of new files."""
+"""The command line: list the jobs, run one, build the whole study, follow a feed, or take in new files."""
 
 from __future__ import annotations
 
@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.jobs import all_jobs
 from aidloom.plans.build import STAGES, Build
+from aidloom.plans.deliveries import load_csv_delivery
 from aidloom.plans.study import Study
 from aidloom.session import get_session
+from aidloom.sources.csv_files import STATUS
+from aidloom.sources.downloads import download_history, land_downloads
 from aidloom.sources.schemas import SCHEMAS
+from aidloom.sources.tables import source_path
 from aidloom.storage.results import Result, store_result
 from aidloom.streaming import aid, disasters, ratings
 from aidloom.streaming.feeds import StreamJob, read_feed
@@ -43,7 +47,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("aidloom").setLevel(logging.INFO)
     spark = get_session(args.master)
     if args.command == "build":
-        _describe(Build(spark, args.data, args.out).run(args.stage or STAGES))
+        _describe(Build(spark, args.data, args.out, downloads=args.downloads).run(args.stage or STAGES))
+    elif args.command == "land":
+        download_history(land_downloads(spark, args.folder, source_path(args.data, "stored_files"))).show()
+    elif args.command == "load":
+        load_csv_delivery(spark, args.path, args.source, args.out).groupBy(STATUS).count().show()
     elif args.command == "run":
         _run_and_store(jobs[args.job], spark, args.data, args.out).show()
     elif args.every:
@@ -72,19 +80,26 @@ def _stream_job(name: str, spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def _parser(job_names: list[str]) -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="folder with one NAME.parquet per raw source")
-    shared.add_argument("--out", required=True, help="folder for the results")
-    shared.add_argument("--master", help="Spark master; by default what spark-submit was given")
+    master, data, out = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    master.add_argument("--master", help="Spark master; by default what spark-submit was given")
+    data.add_argument("--data", required=True, help="folder with one NAME.parquet per raw source")
+    out.add_argument("--out", required=True, help="folder for the results")
+    shared = [data, out, master]
 
     parser = argparse.ArgumentParser(prog="aidloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all jobs")
-    run = commands.add_parser("run", parents=[shared], help="run one job and store its result")
+    run = commands.add_parser("run", parents=shared, help="run one job and store its result")
     run.add_argument("job", choices=job_names, metavar="JOB")
-    build = commands.add_parser("build", parents=[shared], help="build what is missing or out of date")
+    build = commands.add_parser("build", parents=shared, help="build what is missing or out of date")
     build.add_argument("--stage", action="append", choices=STAGES, help="only this stage and what it needs")
-    follow = commands.add_parser("follow", parents=[shared], help="update a table from newly landed files")
+    build.add_argument("--downloads", help="folder of downloaded files, in place of stored_files and of NAME.csv's source")
+    land = commands.add_parser("land", parents=[data, master], help="add new downloads to stored_files")
+    land.add_argument("folder", help="folder with one subfolder per moment of download, such as 20250131T120000")
+    load = commands.add_parser("load", parents=[out, master], help="store a CSV delivery of a source as a typed table")
+    load.add_argument("source", choices=SCHEMAS)
+    load.add_argument("path", help="a CSV file, or a folder of them")
+    follow = commands.add_parser("follow", parents=shared, help="update a table from newly landed files")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     return parser

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -17,6 +17,12 @@ def is_in(value: ColumnLike, members: Iterable[Any]) -> Column:
     return value.isNotNull() & value.isin(list(members))
 
 
+def is_among(value: ColumnLike, members: Collection[Any]) -> Column:
+    """Like ``is_in``, where None among the members stands for null."""
+    known = is_in(value, (member for member in members if member is not None))
+    return known | as_column(value).isNull() if None in members else known
+
+
 def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The outcome of the first rule whose test is true. A null test falls through to the next rule."""
     chain = None

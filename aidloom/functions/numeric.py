@@ -30,6 +30,12 @@ def all_finite(*values: ColumnLike) -> Column:
     return reduce(operator.and_, (F.abs(as_column(value)) < math.inf for value in values))
 
 
+def is_positive(value: ColumnLike) -> Column:
+    """Whether the value is above 0. A bare comparison would pass NaN, which Spark ranks above all numbers."""
+    value = as_column(value)
+    return (value > 0) & (value <= math.inf)
+
+
 def finite_or_null(value: ColumnLike) -> Column:
     """Turn NaN and infinity into null, so that aggregates skip them."""
     return F.when(is_finite(value), as_column(value))

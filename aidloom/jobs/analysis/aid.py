@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aidloom.analysis import donors, sketches
 from aidloom.operators.columns import stack
+from aidloom.plans.code_lists import list_cells, totals_by_band
 from aidloom.plans.panel import analysis_years
 from aidloom.plans.study import Study
 from aidloom.sources.tables import read_source
@@ -15,8 +16,8 @@ from aidloom.storage.results import Result, store_result
 
 def donor_recipient_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Aid per donor, recipient state and year, with zeros for years without any and the state's barriers."""
-    study = Study(spark, data_dir).prepare("flows_tidy", "panel_spine", "composite_index")
-    rows = donors.donor_recipient_panel(study["flows_tidy"], analysis_years(study.panel("laws")))
+    study = Study(spark, data_dir).prepare("donor_digest", "panel_spine", "composite_index")
+    rows = donors.donor_recipient_panel(study["donor_digest"], analysis_years(study.panel("laws")))
     return store_result(Result(rows), "donor_recipient_panel", out_dir)
 
 
@@ -40,9 +41,15 @@ def aid_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return donors.aid_rollup(Study(spark, data_dir)["flows"])
 
 
+def aid_by_code_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly aid per listed sector, purpose and channel, an unlisted code counting under the next lower one."""
+    reports, lines = Study(spark, data_dir).get("aid_activities", "list_lines")
+    return totals_by_band(reports, list_cells(lines))
+
+
 def aid_with_prior_laws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each donor's yearly aid to a state beside the NGO laws that the donor could have known about."""
-    return donors.aid_with_prior_laws(*Study(spark, data_dir).get("flows_tidy", "composite_index"))
+    return donors.aid_with_prior_laws(*Study(spark, data_dir).get("donor_digest", "composite_index"))
 
 
 def aid_by_civic_rating(spark: SparkSession, data_dir: str) -> DataFrame:

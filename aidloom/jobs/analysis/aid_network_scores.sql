@@ -1,6 +1,6 @@
 WITH RECURSIVE links AS (
     SELECT donor_iso3, recipient_iso3, sum(commitment) AS weight
-    FROM flows WHERE donor_iso3 IS NOT NULL GROUP BY 1, 2 HAVING weight > 0
+    FROM flows WHERE donor_iso3 IS NOT NULL GROUP BY 1, 2 HAVING weight > 0 AND NOT isnan(weight)
 ), arcs AS (
     SELECT 'donor' AS node_role, donor_iso3 AS code, 'recipient' AS to_role, recipient_iso3 AS to_code,
         weight / sum(weight) OVER (PARTITION BY donor_iso3) AS part

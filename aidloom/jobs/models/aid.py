@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidloom.analysis import effects, patterns
+from aidloom.analysis import donors, effects, patterns
+from aidloom.plans.panel import analysis_years
 from aidloom.plans.spine import STATE_YEAR
-from aidloom.plans.study import Study
+from aidloom.plans.study import PANEL_SOURCES, Study
 from aidloom.sources.tables import read_source
 from aidloom.storage.results import store_result
 from aidloom.storage.scratch import materialize
@@ -24,6 +25,15 @@ def contentious_share_model(spark: SparkSession, data_dir: str, out_dir: str | N
     return store_result(fitted, "contentious_share_model", out_dir)
 
 
+def aid_gravity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether donors move their budgets away from states that raise NGO barriers, from all donor-state pairs."""
+    study = Study(spark, data_dir)
+    digest, panel = study["donor_digest"], study.panel(*(group for group in PANEL_SOURCES if group != "aid"))
+    panel = materialize(analysis_years(panel).select(*STATE_YEAR, "barriers_total", *effects.TERMS))
+    fitted = effects.budget_shift_model(donors.donor_recipient_panel(digest, panel), panel)
+    return store_result(fitted, "aid_gravity_model", out_dir)
+
+
 def barrier_propensity_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weights that make states about to tighten their NGO laws comparable with the others."""
     weighted = effects.tightening_weights(Study(spark, data_dir).panel("laws", "governance"))

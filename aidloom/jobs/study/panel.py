@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from aidloom.operators.reshape import to_long
 from aidloom.plans import panel
 from aidloom.plans.build import Build
-from aidloom.plans.laws import question_catalog
+from aidloom.plans.laws import items_with_barrier_scores, question_catalog
 from aidloom.plans.spine import STATE_YEAR
 from aidloom.plans.study import Study
+from aidloom.plans.vintages import Vintage, changed_cells
+from aidloom.session import concurrently
 from aidloom.sources.schemas import ANSWERS
 from aidloom.sources.tables import read_source
-from aidloom.storage.scratch import output_folder
+from aidloom.storage.results import store_result
+from aidloom.storage.scratch import materialize, output_folder
 
 
 def assemble_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,6 +29,33 @@ def analysis_panel(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return Study(spark, data_dir).store("analysis_panel", out_dir)
 
 
+def panel_vintage_diff(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    recorded_before: str = "2025-01-01",
+    fetched_before: str = "2026-01-02",
+) -> DataFrame:
+    """Every cell of the panel that later reports and downloads have changed.
+
+    The earlier panel, stored as ``earlier_panel``, knows only the aid and disasters recorded, and the
+    indicators and files fetched, before the two days.
+    """
+    current = Study(spark, data_dir)
+    days = dict.fromkeys(("aid_activities", "disasters"), recorded_before)
+    earlier = Vintage(current, days | dict.fromkeys(("indicators_long", "stored_files"), fetched_before))
+    builds = (
+        lambda: store_result(earlier.result("analysis_panel"), "earlier_panel", out_dir),
+        lambda: materialize(current["analysis_panel"]),
+    )
+    return changed_cells(*concurrently(spark, lambda build: build(), builds), STATE_YEAR)
+
+
+def scored_questions(spark: SparkSession, data_dir: str, survey: str | None = None) -> DataFrame:
+    """Each question of a survey edition, whichever it has, with its score and that of its kind of barrier."""
+    return items_with_barrier_scores(Study(spark, data_dir, {"law_survey": survey} if survey else None)["law_scores"])
+
+
 def aid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aid per recipient state and year, split by contentiousness and NGO channel, with shares."""
     return Study(spark, data_dir)["aid_totals"]

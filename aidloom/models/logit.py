@@ -25,7 +25,6 @@ from aidloom.models.fit import (
     has_full_rank,
 )
 from aidloom.operators.moments import cross_products, linear_combination
-from aidloom.storage.scratch import materialize_and_measure
 
 MAX_ITERATIONS = 100
 # The fit has converged once a step's squared changes of the log-odds add up to less than this.
@@ -35,11 +34,13 @@ _FADED_INFORMATION = 1e-10
 
 
 def fit_logit(rows: DataFrame, outcome: str, terms: Sequence[str], cluster: Sequence[str] = ()) -> Fit:
-    """Fit an intercept and the terms, which must be finite. With ``cluster``, also estimate covariance."""
+    """Fit an intercept and the terms, which must be finite. With ``cluster``, also estimate covariance.
+
+    Reads ``rows`` once per step, so store it first.
+    """
     names = (INTERCEPT, *terms)
     design = rows.select(*cluster, F.lit(1.0).alias(INTERCEPT), *terms, F.col(outcome).cast("double").alias("_y"))
-    design, found = materialize_and_measure(design, n_obs=F.count("*"), mean=F.avg("_y"))
-    n_obs, mean = found["n_obs"], found["mean"]
+    n_obs, mean = design.agg(F.count("*"), F.avg("_y")).first()
     if not n_obs or not 0 < mean < 1:
         return Fit(names, n_obs, NO_FINITE_MAXIMUM if n_obs else NOT_UNIQUE)
 

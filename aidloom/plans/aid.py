@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +75,8 @@ CHANNEL_TOTALS = {channel: f"oda_{channel}" for channel in CSO_CHANNELS}
 TOTALS = ("total_oda", *CONTENTIOUS_TOTALS.values(), "oda_cso_total", *CHANNEL_TOTALS.values())
 
 _SPELLING = ("de_recipientcode", "recipient_name")
+_CSO_TOTALS = {True: "oda_through_csos", False: "oda_outside_csos"}
+_FIGURES = ("n_rows", "total_oda", *CONTENTIOUS_TOTALS.values(), *_CSO_TOTALS.values(), *CHANNEL_TOTALS.values())
 
 
 def is_bilateral_aid() -> Column:
@@ -165,32 +168,39 @@ def flows_tidy(flows: DataFrame, recipients: DataFrame) -> Result:
     return Result(rows, check=no_rows_added, partition_by="year")
 
 
-def aid_totals(tidy_flows: DataFrame, cso_total_counts_cso_flows: bool = False) -> DataFrame:
-    """Eight totals and six shares per recipient state and year, in one pass over the flows.
+def flow_digest(
+    flows: DataFrame, states: DataFrame, places: Dictionary, by: Sequence[str] = (), earlier: DataFrame | None = None
+) -> DataFrame:
+    """Counts and totals per spelling of the recipient, year and ``by``, with the code's state as ``gwcode``.
 
-    The study's published ``oda_cso_total``, and with it ``prop_cso``, covers the aid that does *not* go
-    through CSOs. That is the default, so that its results can be repeated; the flag turns it around.
+    The reports, by far the largest source, are read once and never joined: both the states and their totals
+    follow from this digest. The digest of ``earlier`` flows stands in for reading those again.
     """
-    keyed = tidy_flows.withColumnRenamed("recipient_gwcode", "gwcode").dropna(subset=list(STATE_YEAR))
-    return _with_shares(keyed.groupBy(*STATE_YEAR).agg(*_totals(cso_total_counts_cso_flows)))
+    keys = (*_SPELLING, "year", *by)
+    totals = flows.groupBy(*keys).agg(*_figures())
+    if earlier is not None:
+        totals = summarize(totals.unionByName(earlier.drop("gwcode")), keys, _FIGURES, F.sum)
+    digest = materialize(totals)
+    recipients = _states_of_codes(summarize(digest, _SPELLING, ["n_rows"], F.sum), states, places)
+    return join_lookup(digest, recipients.select("de_recipientcode", "gwcode"), ["de_recipientcode"])
 
 
-def aid_totals_in_one_scan(
-    flows: DataFrame, states: DataFrame, places: Dictionary, cso_total_counts_cso_flows: bool = False
-) -> DataFrame:
-    """The rows of ``aid_totals``, for when the fact table is not stored.
+def totals_of_digest(digest: DataFrame, cso_total_counts_cso_flows: bool = False) -> DataFrame:
+    """Eight totals and six shares per recipient state and year.
 
-    The reports, by far the largest source, are read once and never joined: they are totalled per spelling
-    of the recipient and year, and both the states and their totals follow from that digest.
+    The study's published ``oda_cso_total``, and with it ``prop_cso``, covers the aid that does *not* go
+    through CSOs. That is the default, so that its results can be repeated; the flag turns it around.
     """
-    figures = (F.count("*").alias("n_rows"), *_totals(cso_total_counts_cso_flows))
-    digest = materialize(flows.groupBy(*_SPELLING, "year").agg(*figures))
-    recipients = _states_of_codes(summarize(digest, _SPELLING, ["n_rows"], F.sum), states, places)
-    resolved = recipients.select("de_recipientcode", "gwcode").dropna()
-    keyed = join_lookup(digest.dropna(subset=["year"]), resolved, ["de_recipientcode"], "inner")
+    keyed = digest.dropna(subset=list(STATE_YEAR)).withColumnRenamed(_CSO_TOTALS[cso_total_counts_cso_flows], "oda_cso_total")
     return _with_shares(summarize(keyed, STATE_YEAR, TOTALS, F.sum))
 
 
+def aid_totals(tidy_flows: DataFrame, cso_total_counts_cso_flows: bool = False) -> DataFrame:
+    """The rows of ``totals_of_digest`` for the fact table, or for any selection from it."""
+    digest = tidy_flows.groupBy(F.col("recipient_gwcode").alias("gwcode"), "year").agg(*_figures())
+    return totals_of_digest(digest, cso_total_counts_cso_flows)
+
+
 def _states_of_codes(spellings: DataFrame, states: DataFrame, places: Dictionary) -> DataFrame:
     named = places.resolve_names(spellings, "recipient_name", {"gwn": "from_dictionary"})
     microstates = states.where("microstate").groupBy("country_name").agg(only_value("gwcode").alias("micro"))
@@ -206,11 +216,12 @@ def _states_of_codes(spellings: DataFrame, states: DataFrame, places: Dictionary
     )
 
 
-def _totals(cso_total_counts_cso_flows: bool) -> list[Column]:
+def _figures() -> list[Column]:
     return [
+        F.count("*").alias("n_rows"),
         sum_known("commitment").alias("total_oda"),
         *category_totals("commitment", "contentious", CONTENTIOUS_TOTALS),
-        sum_known("commitment", F.col("cso_flow") == cso_total_counts_cso_flows).alias("oda_cso_total"),
+        *category_totals("commitment", "cso_flow", _CSO_TOTALS),
         *category_totals("commitment", "cso_channels", CHANNEL_TOTALS),
     ]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from aidloom import __version__
 from aidloom.operators.columns import stack
-from aidloom.plans.aid import aid_totals
-from aidloom.plans.study import STEPS, Step, Study
+from aidloom.plans.refresh import refreshed_flows
+from aidloom.plans.study import Step, Study
 from aidloom.session import concurrently
 from aidloom.sources.schemas import SCHEMAS
 from aidloom.storage.results import read_extras, read_result, store_result, stored_fingerprint
@@ -48,12 +49,10 @@ class Build(Study):
 
     Each stage is published with a fingerprint of the source files and options behind it. A stage whose
     fingerprint still holds is reused untouched. Any other is written anew, while its previous version
-    stays readable. A run that stops halfway therefore loses only the stages it was working on.
+    stays readable. A run that stops halfway therefore loses only the stages it was working on. The
+    fact table of aid is not even written anew, but extended by the files that have arrived.
     """
 
-    # A build stores the fact table, so the totals come from there and not from the raw reports.
-    steps = STEPS | {"aid_totals": Step(aid_totals, ("flows_tidy",))}
-
     def __init__(
         self,
         spark: SparkSession,
@@ -61,9 +60,16 @@ class Build(Study):
         out_dir: str,
         paths: Mapping[str, str] | None = None,
         options: Mapping[str, Mapping[str, Any]] | None = None,
+        downloads: str | None = None,
     ):
-        super().__init__(spark, data_dir, paths, options)
+        super().__init__(spark, data_dir, paths, options, downloads)
         self.out_dir = str(out_dir)
+        facts = {"out_dir": self.out_dir, "name": "flows_tidy"}
+        self.steps = {
+            **self.steps,
+            "flows_tidy": Step(partial(refreshed_flows, **facts), ("aid_activities", "states", "places")),
+            "flow_digest": Step(lambda _: read_result(spark, **facts, table="digest"), ("flows_tidy",)),
+        }
         self.reused: dict[str, bool] = {}
         self._fingerprints: dict[str, str] = {}
 
@@ -128,8 +134,3 @@ class Build(Study):
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.paths[name])
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return list(files.agg(F.count("*"), digest).first())
-
-    def _upstream_of(self, name: str) -> set[str]:
-        """A step together with all steps and sources that it depends on."""
-        inputs = () if name in SCHEMAS else self.steps[name].inputs
-        return {name}.union(*map(self._upstream_of, inputs))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidloom.functions.aggregates import sum_known
+from aidloom.functions.text import to_integer
 from aidloom.operators.checks import require_count
-from aidloom.operators.joins import join_lookup
+from aidloom.operators.grouping import first_per_key
+from aidloom.operators.joins import floor_join, join_lookup
+from aidloom.plans.aid import commitment
 from aidloom.sources.csv_text import csv_headers, csv_lines, field_value, malformed_lines
 from aidloom.sources.downloads import current_files
+from aidloom.storage.files import safe_name, write_table
 from aidloom.storage.results import Result
-from aidloom.storage.scratch import materialize
+from aidloom.storage.scratch import materialize, scratch_folder
 
 LISTS_FOLDER = "codes/"
 _LIST_PATH = rf"\A{LISTS_FOLDER}([^/]+)\.csv\z"
@@ -26,6 +30,8 @@ CODE_TESTS = {
     "bad_channel": ("channel_code", "channel"),
 }
 TESTS = ("no_year", "no_recipient", *CODE_TESTS)
+# The lists of numbered codes, and the column of the reports that each describes.
+NUMBERED_LISTS = {"sector": "sector_code", "purpose": "purpose_code", "channel": "channel_code"}
 
 
 def list_files(stored_files: DataFrame) -> DataFrame:
@@ -36,8 +42,9 @@ def list_files(stored_files: DataFrame) -> DataFrame:
 
 
 def list_lines(files: DataFrame) -> DataFrame:
-    """The parsed lines of all lists, with the values of their fields as ``cells``."""
-    return materialize(csv_lines(files).withColumn("cells", F.transform("fields", field_value)).drop("fields"))
+    """The parsed lines of all lists, with the values of their fields as ``cells``, stored list by list."""
+    lines = csv_lines(files).withColumns({"cells": F.transform("fields", field_value), "list_key": F.xxhash64("file_path")})
+    return write_table(lines.drop("fields"), scratch_folder(files.sparkSession), "list_key", rebalance=False)
 
 
 def list_cells(lines: DataFrame) -> DataFrame:
@@ -59,8 +66,8 @@ def code_lists(files: DataFrame, lines: DataFrame) -> Result:
     for path, header in csv_headers(files).collect():
         name = path.removeprefix(LISTS_FOLDER).removesuffix(".csv")
         columns = (F.get("cells", index).alias(title) for index, title in enumerate(_column_names(header)))
-        own_lines = lines.where(F.col("well_formed") & (F.col("file_path") == path))
-        extras[f"lists/{_folder_name(name)}"] = own_lines.select(*columns)
+        own_lines = lines.where((F.col("list_key") == F.xxhash64(F.lit(path))) & (F.col("file_path") == path))
+        extras[f"lists/{safe_name(name)}"] = own_lines.where("well_formed").select(*columns)
     return Result(list_cells(lines), extras)
 
 
@@ -80,26 +87,54 @@ def with_test_results(reports: DataFrame, cells: DataFrame) -> DataFrame:
     return tested.withColumns(failures).select(*reports.columns, *TESTS)
 
 
-def validate_reports(reports: DataFrame, cells: DataFrame) -> Result:
-    """Failures per donor and test, with the reports divided into ``quarantine`` and ``accepted``."""
-    tested = with_test_results(reports, cells)
-    failed = F.greatest(*TESTS)
-    counts = tested.groupBy("de_donorcode").agg(
-        F.count("*").alias("n_rows"),
-        *(F.count_if(test).alias(test) for test in TESTS),
-        F.count_if(failed).alias("n_failed"),
-    )
+def tested_reports(reports: DataFrame, cells: DataFrame) -> Result:
+    """Every report with its ``failed_tests``, in the partitions ``verdict=accepted`` and ``verdict=quarantine``.
+
+    Both are written in the same single pass over the reports.
+    """
     reasons = F.array_compact(F.array(*(F.when(F.col(test), test) for test in TESTS)))
-    parts = {
-        "quarantine": tested.where(failed).withColumn("failed_tests", reasons).drop(*TESTS),
-        "accepted": tested.where(~failed).drop(*TESTS),
-    }
+    verdict = F.when(F.greatest(*TESTS), "quarantine").otherwise("accepted")
+    rows = with_test_results(reports, cells).withColumns({"failed_tests": reasons, "verdict": verdict}).drop(*TESTS)
 
     def every_report_accounted_for(stored: Result) -> None:
-        divided = stored.extras["quarantine"].select().union(stored.extras["accepted"].select())
-        require_count(divided.count(), reports.count(), "quarantined and accepted reports")
+        require_count(stored.rows.count(), reports.count(), "quarantined and accepted reports")
 
-    return Result(counts, parts, every_report_accounted_for)
+    return Result(rows, check=every_report_accounted_for, partition_by="verdict", rebalance=False)
+
+
+def failures_per_donor(tested: DataFrame) -> DataFrame:
+    """From the stored ``tested_reports``: each donor's reports, and how many fail each test and any."""
+    return tested.groupBy("de_donorcode").agg(
+        F.count("*").alias("n_rows"),
+        *(F.count_if(F.array_contains("failed_tests", test)).alias(test) for test in TESTS),
+        F.count_if(F.col("verdict") == "quarantine").alias("n_failed"),
+    )
+
+
+def code_bands(cells: DataFrame) -> DataFrame:
+    """Each list's integer codes as ``lower_bound``, with the ``band_name`` from the first line that has it."""
+    titles = {"code": "code", "name": "band_name"}
+    leftmost = (F.min_by("cell", F.when(F.col("column_name") == title, F.col("column_no"))).alias(name) for title, name in titles.items())
+    lines = cells.groupBy("list_name", "line_no").agg(*leftmost).withColumn("lower_bound", to_integer("code"))
+    return first_per_key(lines.dropna(subset=["lower_bound"]), ["list_name", "lower_bound"], ["line_no"]).drop("code", "line_no")
+
+
+def totals_by_band(reports: DataFrame, cells: DataFrame) -> DataFrame:
+    """Reports and dollars per numbered list, year and band: the greatest listed code not above the report's.
+
+    The band is null for a null code or one below all listed ones. ``n_unlisted`` counts the reports whose
+    code is not itself listed. The reports are read once, and totalled per code before the join.
+    """
+    codes = F.create_map(*(part for name, column in NUMBERED_LISTS.items() for part in (F.lit(name), F.col(column).cast("bigint"))))
+    coded = reports.select("year", commitment().alias("commitment"), F.explode(codes).alias("list_name", "code"))
+    totals = coded.groupBy("list_name", "code", "year").agg(F.count("*").alias("n_rows"), F.sum("commitment").alias("commitment"))
+    banded = floor_join(materialize(totals), materialize(code_bands(cells)), "code", "lower_bound", ["list_name"])
+    is_unlisted = F.col("code").isNotNull() & ~F.col("code").eqNullSafe(F.col("lower_bound"))
+    return banded.groupBy("list_name", "lower_bound", "year", "band_name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(is_unlisted, F.col("n_rows")).otherwise(0)).alias("n_unlisted"),
+        sum_known("commitment").alias("commitment"),
+    )
 
 
 def _column_names(header: Sequence[str | None]) -> list[str]:
@@ -111,9 +146,3 @@ def _column_names(header: Sequence[str | None]) -> list[str]:
             name = f"{name}_{position}"
         names.append(name)
     return names
-
-
-def _folder_name(list_name: str) -> str:
-    """A list's name made safe as a folder: it can neither leave its parent nor be hidden from Spark."""
-    safe = quote(list_name, safe="")
-    return f"%{ord(safe[0]):02X}{safe[1:]}" if safe[0] in "._" else safe

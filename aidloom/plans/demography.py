@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidloom.functions.categories import is_in
+from aidloom.functions.categories import is_in, recode
 from aidloom.functions.numeric import THOUSAND
 from aidloom.functions.text import to_integer, to_number, trim_to_null
 from aidloom.operators.checks import repeated_keys
@@ -19,8 +19,10 @@ from aidloom.operators.series import Series
 from aidloom.operators.trends import with_prediction
 from aidloom.plans.indicators import (
     DEMOGRAPHICS,
+    INDICATORS,
     TREND_START,
     UNPUBLISHED_YEAR,
+    indicator_extract,
     longevity_trend,
     mortality_trend,
 )
@@ -65,6 +67,23 @@ def keyed_estimates(estimates: DataFrame, spine: DataFrame, places: Dictionary)
     return materialize(places.by_code(studied, "location_code", "un", {"gwn": "gwcode"}))
 
 
+def from_sources(
+    keyed: DataFrame,
+    downloads: DataFrame,
+    spine: DataFrame,
+    places: Dictionary,
+    substituted: Collection[int] = SUBSTITUTED_STATES,
+    **options,
+) -> Result:
+    """``demography``, reading of the indicator downloads only three series of the substituted states."""
+    codes = places.by_code(spine.select("iso2").dropna(), "iso2", "iso2c", {"gwn": "gwcode"})
+    # These few codes are fetched so that they reach the scan as a filter.
+    states = dict(codes.where(is_in("gwcode", substituted)).distinct().collect())
+    extract = indicator_extract(downloads.where(is_in("iso2c", states)), {name: INDICATORS[name] for name in DEMOGRAPHICS})
+    stand_ins = extract.withColumn("gwcode", recode("iso2c", states, F.lit(None)).cast("bigint"))
+    return demography(keyed, stand_ins, substituted, **options)
+
+
 def demography(
     keyed: DataFrame,
     indicators: DataFrame,

@@ -83,12 +83,14 @@ def real_gdp(cells: DataFrame, spine: DataFrame, places: Dictionary, price_year:
     areas = materialize(join_lookup(areas, spine.select("iso3", "gwcode").distinct(), ["iso3"]))
 
     by_state = join_lookup(cells, areas.select("area", "gwcode").dropna(), ["area"], "inner").groupBy(*STATE_YEAR)
-    rows = by_state.agg(*(_first_amount(cell).alias(cell) for cell in CELLS)).select(
+    n_lines = F.struct(*(F.sum(count).alias(cell) for cell, count in zip(CELLS, line_counts)))
+    figures = materialize(by_state.agg(*(_first_amount(cell).alias(cell) for cell in CELLS), n_lines.alias("n_lines")))
+    rows = figures.select(
         *STATE_YEAR,
         ratio(F.col("current_imports") + F.col("current_exports"), "current_gdp").alias("un_trade_pct_gdp"),
         Series(["gwcode"]).in_prices_of("current_gdp", "constant_gdp", price_year).alias("un_gdp"),
     )
-    counts = by_state.agg(*(F.sum(count).alias(cell) for cell, count in zip(CELLS, line_counts)))
+    counts = figures.select(*STATE_YEAR, "n_lines.*")
     reports = {
         "unresolved_areas": areas.where(F.col("iso3").isNull()).select("area", "n_rows"),
         "repeated_cells": to_long(counts, STATE_YEAR, CELLS, "cell", "n_rows").where(F.col("n_rows") > 1),

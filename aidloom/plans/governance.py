@@ -12,10 +12,11 @@ from aidloom.functions.numeric import rounds_to_at_most
 from aidloom.operators.checks import repeated_keys
 from aidloom.operators.dictionary import Dictionary
 from aidloom.operators.grouping import first_per_key
-from aidloom.operators.trends import fill_with_group_mean
+from aidloom.operators.series import Series
 from aidloom.plans.spine import SPINE_YEARS, STATE_YEAR, unresolved
 from aidloom.sources.schemas import MEASURES
 from aidloom.storage.results import Result
+from aidloom.storage.scratch import materialize
 
 FIRST_YEAR = SPINE_YEARS[0]
 # COW numbers of states that the study omits.
@@ -39,14 +40,17 @@ def keyed_governance(
     rated = governance.where(
         (F.col("year") >= first_year) & F.col("cowcode").isNotNull() & ~is_in("cowcode", omitted)
     )
-    return places.by_code(rated, "cowcode", "cown", {"gwn": "gwcode"}, fixed=translations)
+    # Stored, so that the source is read and translated once for the table and its reports.
+    return materialize(places.by_code(rated, "cowcode", "cown", {"gwn": "gwcode"}, fixed=translations))
 
 
 def governance_indicators(keyed: DataFrame, gap_states: Collection[int] = CORRUPTION_GAP_STATES) -> Result:
     """One row of measures per state-year; the lowest ``country_id`` speaks for a state."""
     resolved = keyed.where(F.col("gwcode").isNotNull()).select(*STATE_YEAR, "country_id", *MEASURES)
-    settled = first_per_key(resolved, STATE_YEAR, ["country_id"]).drop("country_id")
-    rows = fill_with_group_mean(settled, ["gwcode"], ["v2x_corr"], only=is_in("gwcode", gap_states))
+    # One shuffle by state serves both the choice per year and the state's mean.
+    settled = first_per_key(resolved.repartition("gwcode"), STATE_YEAR, ["country_id"]).drop("country_id")
+    mean = F.when(is_in("gwcode", gap_states), Series(["gwcode"]).overall(F.avg("v2x_corr")))
+    rows = settled.withColumn("v2x_corr", F.coalesce("v2x_corr", mean))
     reports = {
         "unresolved_codes": unresolved(keyed, "cowcode", "country_name"),
         "repeated_state_years": repeated_keys(resolved, STATE_YEAR),

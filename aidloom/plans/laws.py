@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from aidloom.functions.categories import is_in, recode
 from aidloom.functions.numeric import rescale
-from aidloom.operators.columns import leading_columns, map_columns, stack
+from aidloom.operators.columns import map_columns, stack
 from aidloom.operators.dictionary import Dictionary
 from aidloom.operators.grouping import first_per_key, scale_by_max
 from aidloom.operators.periods import expand_periods
 from aidloom.operators.series import Series
 from aidloom.plans.spine import STATE_YEAR, one_row_per_state_year, unresolved
+from aidloom.sources.schemas import is_question
 from aidloom.sources.tables import inline_table
 from aidloom.storage.results import Result
 from aidloom.storage.scratch import materialize
@@ -25,10 +26,10 @@ class Question(NamedTuple):
     """A survey question: its column in the survey, its kind of barrier, and its name in the panel."""
 
     question: str
-    barrier: str
-    question_clean: str
-    ignore_in_index: bool
-    label: str
+    barrier: str | None = None
+    question_clean: str | None = None
+    ignore_in_index: bool | None = None
+    label: str | None = None
 
 
 # The questionnaire. A survey file may hold only some of these columns.
@@ -72,8 +73,10 @@ def question_catalog(spark: SparkSession) -> DataFrame:
 
 
 def questions_in(df: DataFrame) -> list[Question]:
-    """The questions for which a table has a column."""
-    return [item for item in QUESTIONS if item.question in df.columns]
+    """The questions for which a table has a column: the questionnaire's, then unlabelled others."""
+    catalog = {item.question: item for item in QUESTIONS}
+    others = [Question(name) for name in df.columns if is_question(name) and name not in catalog]
+    return [item for item in QUESTIONS if item.question in df.columns] + others
 
 
 def survey_keys(
@@ -83,7 +86,7 @@ def survey_keys(
     translations: Mapping[int, int] = SURVEY_TRANSLATIONS,
 ) -> Result:
     """The survey's rows with their COW numbers repaired and translated to ``gwcode``."""
-    coded = leading_columns(law_survey, SURVEY_WIDTH)
+    coded = law_survey.drop("notes")
     coded = coded.where(F.col("ccode").isNotNull() & ~is_in("ccode", unusable))
     repaired = places.corrections.replace(coded, "survey_code", "country", target="ccode", period="year")
     rows = places.by_code(repaired, "ccode", "cown", {"gwn": "gwcode"}, fixed=translations)
@@ -128,19 +131,31 @@ def law_items_long(scores: DataFrame) -> Result:
     return Result(by_question(scores), {"question_catalog": question_catalog(scores.sparkSession)})
 
 
+def items_with_barrier_scores(scores: DataFrame) -> DataFrame:
+    """The rows of ``by_question`` with ``barrier_score``, the sum of the counted scores of the row's barrier.
+
+    It is null if one of those is, or if the survey has no counted question on that barrier.
+    """
+    questions = questions_in(scores)
+    counted = sorted({item.barrier for item in questions if item.ignore_in_index is False})
+    rows = by_question(scores.withColumns({barrier: _barrier_sum(questions, barrier) for barrier in counted}))
+    own_sum = recode("barrier", {barrier: F.col(barrier) for barrier in counted}, F.lit(None).cast("double"))
+    return rows.withColumn("barrier_score", own_sum).drop(*counted)
+
+
 def by_question(scores: DataFrame) -> DataFrame:
     """Turn the question columns into labelled rows with a ``score``, keeping all other columns."""
-    labels = ("question", "question_clean", "barrier", "ignore_in_index")
+    labels = {"question": "string", "question_clean": "string", "barrier": "string", "ignore_in_index": "boolean"}
     items = {}
     for item in questions_in(scores):
-        described = (F.lit(getattr(item, label)).alias(label) for label in labels)
+        described = (F.lit(getattr(item, label)).cast(dtype).alias(label) for label, dtype in labels.items())
         items[item.question] = F.struct(*described, F.col(item.question).alias("score"))
     return scores.select("*", F.inline(F.array(*items.values()))).drop(*items)
 
 
 def composite_index(scores: DataFrame, barrier_free: Sequence[tuple[int, int]] = BARRIER_FREE) -> Result:
     """Barriers to advocacy, entry and funding per state-year: summed, scaled to their maximum, totalled."""
-    questions = questions_in(scores)
+    questions = [item for item in questions_in(scores) if item.barrier]
     sums = {barrier: _barrier_sum(questions, barrier) for barrier in BARRIERS}
     scaled = [f"{barrier}_std" for barrier in BARRIERS]
     totals = {"barriers_total": sum(map(F.col, BARRIERS)), "barriers_total_std": sum(map(F.col, scaled))}

@@ -5,11 +5,12 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import replace
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidloom.operators.dictionary import Dictionary
+from aidloom.operators.dictionary import open_dictionary
 from aidloom.plans import (
     aid,
     code_lists,
@@ -24,8 +25,11 @@ from aidloom.plans import (
     spine,
 )
 from aidloom.session import concurrently
+from aidloom.sources.csv_files import csv_files_in, csv_records, malformed_records, missing_texts, read_csv, sound_records
+from aidloom.sources.downloads import read_downloads
 from aidloom.sources.schemas import SCHEMAS
-from aidloom.sources.tables import read_declared, source_path
+from aidloom.sources.tables import read_declared, read_survey, source_path
+from aidloom.storage.files import literal_path
 from aidloom.storage.results import Result, store_result
 
 
@@ -50,7 +54,7 @@ PANEL_SOURCES = {
 }
 
 STEPS = {
-    "places": Step(Dictionary, ("crosswalk", "corrections")),
+    "places": Step(open_dictionary, ("crosswalk", "corrections")),
     "exclusion_list": Step(spine.exclusion_list, ("places",)),
     "survey_keys": Step(laws.survey_keys, ("law_survey", "places")),
     "panel_spine": Step(spine.panel_spine, ("states", "survey_keys", "exclusion_list", "places")),
@@ -64,7 +68,9 @@ STEPS = {
     "flows": Step(aid.flows, ("aid_activities",)),
     "recipient_states": Step(aid.recipient_states, ("flows", "states", "places")),
     "flows_tidy": Step(aid.flows_tidy, ("flows", "recipient_states")),
-    "aid_totals": Step(aid.aid_totals_in_one_scan, ("flows", "states", "places")),
+    "flow_digest": Step(aid.flow_digest, ("flows", "states", "places")),
+    "donor_digest": Step(partial(aid.flow_digest, by=["donor_iso3"]), ("flows", "states", "places")),
+    "aid_totals": Step(aid.totals_of_digest, ("flow_digest",)),
     "keyed_governance": Step(governance.keyed_governance, ("governance", "places")),
     "governance_indicators": Step(governance.governance_indicators, ("keyed_governance",)),
     "regime_classes": Step(governance.regime_classes, ("spine_lookup", "governance_indicators")),
@@ -74,11 +80,11 @@ STEPS = {
     ),
     "population_estimates": Step(demography.population_estimates, ("sheet_rows",)),
     "keyed_estimates": Step(demography.keyed_estimates, ("population_estimates", "panel_spine", "places")),
-    "demography": Step(demography.demography, ("keyed_estimates", "development_indicators")),
+    "demography": Step(demography.from_sources, ("keyed_estimates", "indicators_long", "panel_spine", "places")),
     "national_accounts": Step(gdp.national_accounts, ("stored_files",)),
     "accounts_of_heirs": Step(gdp.accounts_of_heirs, ("national_accounts", "places")),
     "real_gdp": Step(gdp.real_gdp, ("accounts_of_heirs", "panel_spine", "places"), "national_accounts"),
-    "conflict_flags": Step(shocks.conflict_flags, ("conflicts",)),
+    "conflict_flags": Step(shocks.conflict_flags, ("conflicts",), "conflicts"),
     "disaster_totals": Step(shocks.disaster_totals, ("disasters", "panel_spine", "places")),
     "rating_rows": Step(ratings.rating_rows, ("stored_files",)),
     "ratings_clean": Step(ratings.current_ratings, ("stored_files", "places")),
@@ -94,8 +100,10 @@ class Study:
 
     A table is set up once, when first asked for, and only the sources behind it are opened.
 
-    ``paths`` points single sources elsewhere. ``options`` passes keyword arguments to single steps,
-    as in ``{"real_gdp": {"price_year": 2020}}``.
+    ``paths`` points single sources elsewhere; one that ends in ``.csv`` is read as CSV. ``options`` passes
+    keyword arguments to single steps, as in ``{"real_gdp": {"price_year": 2020}}``. ``downloads`` is a
+    folder of files as they were downloaded. It takes the place of ``stored_files``, and each ``NAME.csv``
+    directly inside it that of the source ``NAME``.
     """
 
     steps: Mapping[str, Step] = STEPS
@@ -106,9 +114,14 @@ class Study:
         data_dir: str,
         paths: Mapping[str, str] | None = None,
         options: Mapping[str, Mapping[str, Any]] | None = None,
+        downloads: str | None = None,
     ):
         self.spark = spark
-        self.paths = {name: source_path(data_dir, name) for name in SCHEMAS} | dict(paths or {})
+        self.downloads = downloads and str(downloads)
+        downloaded = csv_files_in(spark, self.downloads) | {"stored_files": self.downloads} if downloads else {}
+        self.paths = {name: source_path(data_dir, name) for name in SCHEMAS}
+        self.paths |= {name: literal_path(path) for name, path in downloaded.items() if name in SCHEMAS}
+        self.paths |= paths or {}
         self.options = dict(options or {})
         unknown = (self.paths.keys() - SCHEMAS.keys()) | (self.options.keys() - self.steps.keys())
         if unknown:
@@ -152,11 +165,27 @@ class Study:
 
     def _make(self, name: str):
         if name in SCHEMAS:
-            return read_declared(self.spark, self.paths[name], SCHEMAS[name])
+            return self._open(name, str(self.paths[name]))
         step = self.steps[name]
         return step.make(*self.get(*step.inputs), **self.options.get(name, {}))
 
+    def _open(self, source: str, path: str) -> Result | DataFrame:
+        if self.downloads and path == literal_path(self.downloads):
+            return read_downloads(self.spark, self.downloads)
+        if path.endswith(".csv"):
+            # Malformed records are set aside where a step reports them, and refused otherwise.
+            if all(step.reports_of != source for step in self.steps.values()):
+                return read_csv(self.spark, path, SCHEMAS[source], missing_texts(source))
+            records = csv_records(self.spark, path, SCHEMAS[source], missing_texts(source))
+            return Result(sound_records(records), {"malformed_records": malformed_records(records)})
+        return read_survey(self.spark, path) if source == "law_survey" else read_declared(self.spark, path, SCHEMAS[source])
+
     def _as_result(self, name: str, output: Result | DataFrame) -> Result:
         result = output if isinstance(output, Result) else Result(output)
-        upstream = self.steps[name].reports_of
+        upstream = name in self.steps and self.steps[name].reports_of
         return replace(result, extras={**self.result(upstream).extras, **result.extras}) if upstream else result
+
+    def _upstream_of(self, name: str) -> set[str]:
+        """A step together with all steps and sources that it depends on."""
+        inputs = () if name in SCHEMAS else self.steps[name].inputs
+        return {name}.union(*map(self._upstream_of, inputs))

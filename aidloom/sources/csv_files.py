@@ -6,42 +6,106 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from aidloom.errors import SchemaError
+from aidloom.functions.common import as_column
 from aidloom.functions.text import to_type, trim
 from aidloom.session import concurrently
 from aidloom.sources.csv_text import MISSING_TEXTS
+from aidloom.sources.schemas import SCHEMAS
 from aidloom.storage.files import Folder, literal_path
 
+FILE, STATUS, TEXT = "csv_file", "csv_status", "csv_text"
+OK, SHORT, LONG = "ok", "short", "long"
+
+_DIALECT = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    # A fixed separator keeps a CR inside quotes as it is; one before a record's LF goes with the padding.
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": True,
+    "ignoreTrailingWhiteSpace": True,
+    # Fields can only be counted if all of them are parsed.
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": TEXT,
+}
+_QUOTED_FIELD = r'(?<![^,])\s*+"(?:[^"]++|"")*+"?'
+
 
 def read_csv(
     spark: SparkSession,
     path: str,
     declared: Mapping[str, str] | None = None,
     missing: Sequence[str] = MISSING_TEXTS,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read headed CSV. Fields are trimmed, and those listed in ``missing`` are null.
 
     With ``declared`` (name to type), columns are picked by header name and unreadable values become
-    null; without it all columns are text. Pass ``missing=[""]`` where ``NA`` is a country code. The files
-    of one folder must have the same header; reading fails otherwise.
+    null; without it all columns are text. Pass ``missing=[""]`` where ``NA`` is a country code. Reading
+    fails if the files of one folder differ in their header, or if a record has too few or too many fields.
+
+    Quoted fields may hold line breaks, so each file is streamed through one task. For huge files that are
+    known to have none, ``multiline=False`` lets Spark split them.
     """
-    table = spark.read.csv(
-        path, header=True, enforceSchema=False, escape='"', ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
-    )
-    declared = declared or dict.fromkeys(table.columns, "string")
-    absent = [name for name in declared if name not in table.columns]
-    if absent:
-        raise SchemaError(f"{path}: no column named {', '.join(absent)}")
-    texts = {name: F.when(~trim(name).isin(*missing), trim(name)) for name in declared}
-    return table.select(
-        *(to_type(texts[name], DataType.fromDDL(dtype)).alias(name) for name, dtype in declared.items())
-    )
+    records = csv_records(spark, path, declared, missing, multiline)
+    problem = F.format_string("%s has a record that is too %s: %s", FILE, STATUS, F.left(TEXT, F.lit(200)))
+    return records.where(F.when(F.col(STATUS) == OK, True).otherwise(F.raise_error(problem))).drop(FILE, STATUS, TEXT)
+
+
+def csv_records(
+    spark: SparkSession,
+    path: str,
+    declared: Mapping[str, str] | None = None,
+    missing: Sequence[str] = MISSING_TEXTS,
+    multiline: bool = True,
+) -> DataFrame:
+    """Like ``read_csv``, but every record is returned, with its ``csv_file`` and ``csv_status``.
+
+    The status is ``short`` or ``long`` if there are fewer or more fields than in the header, an empty last
+    one included. Such a record also has its ``csv_text``, and its columns are filled by position.
+    """
+    options = _DIALECT | {"multiLine": multiline}
+    header = spark.read.options(**_DIALECT).csv(path).columns
+    declared = declared or dict.fromkeys(header, "string")
+    absent = [name for name in declared if name not in header]
+    if absent or not header:
+        raise SchemaError(f"{path}: no column named {', '.join(absent)}" if absent else f"{path}: no header")
+    table = spark.read.options(**options).csv(path, StructType([StructField(name, StringType()) for name in (*header, TEXT)]))
+
+    # Spark refuses to read the text of bad records alone, so it is tied to the first column.
+    text = F.get(F.array(TEXT, as_column(header[0])), F.when(F.isnotnull(TEXT), 0))
+    n_fields = F.regexp_count(F.regexp_replace(text, _QUOTED_FIELD, ""), F.lit(",")) + 1
+    status = F.when(text.isNull(), OK).when(n_fields < len(header), SHORT).otherwise(LONG)
+    cells = {name: F.when(~trim(name).isin(*missing), trim(name)) for name in declared}
+    values = (to_type(cells[name], DataType.fromDDL(dtype)).alias(name) for name, dtype in declared.items())
+    records = table.select(*values, F.col("_metadata.file_path").alias(FILE), status.alias(STATUS), text.alias(TEXT))
+    return records.where(~trim(TEXT).eqNullSafe(""))
+
+
+def sound_records(records: DataFrame) -> DataFrame:
+    """The values of those ``csv_records`` that have the right number of fields."""
+    return records.where(F.col(STATUS) == OK).drop(FILE, STATUS, TEXT)
+
+
+def malformed_records(records: DataFrame) -> DataFrame:
+    """The other ``csv_records``, as ``file``, ``reason`` and ``text``."""
+    return records.where(F.col(STATUS) != OK).select(FILE, STATUS, TEXT).toDF("file", "reason", "text")
+
+
+def missing_texts(source: str) -> Sequence[str]:
+    """The texts that mean null in a source. ``NA`` does not where it can be a two-letter country code."""
+    return [""] if "iso2c" in SCHEMAS[source] else MISSING_TEXTS
+
+
+def csv_files_in(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each ``NAME.csv`` in a folder, a file or a folder of files, under the key ``NAME``."""
+    return {name.removesuffix(".csv"): f"{folder}/{name}" for name in Folder(spark, folder).names() if name.endswith(".csv")}
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Each ``NAME.csv`` in a folder as a table of text columns, under the key ``NAME``."""
-    names = [name for name in Folder(spark, folder).names() if name.endswith(".csv")]
-    tables = concurrently(spark, lambda name: read_csv(spark, literal_path(f"{folder}/{name}")), names)
-    return {name.removesuffix(".csv"): table for name, table in zip(names, tables)}
+    paths = csv_files_in(spark, folder)
+    return dict(zip(paths, concurrently(spark, lambda path: read_csv(spark, literal_path(path)), paths.values())))

@@ -1,11 +1,22 @@
-"""Choosing among repeated downloads of the same file."""
+"""Folders of downloaded files as the table ``stored_files``, and choosing among repeated downloads.
+
+Spark does not see files whose name starts with a dot or an underscore. Percent-encode such names, as
+``storage.files.safe_name`` does; they are decoded on reading.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aidloom.operators.joins import join_lookup
+from aidloom.sources.schemas import schema_of
+from aidloom.sources.tables import inline_table
+from aidloom.storage.files import Folder, literal_path, read_table
+
+# How a folder of one moment's downloads is named, as in 20250131T235959.000000.
+MOMENT_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
 
 def current_files(files: DataFrame) -> DataFrame:
@@ -16,3 +27,62 @@ def current_files(files: DataFrame) -> DataFrame:
     newest = F.max(F.struct("fetched_at", "file_id"))["file_id"]
     chosen = files.groupBy("file_path").agg(newest.alias("file_id")).select("file_id")
     return join_lookup(files, chosen, ["file_id"], "left_semi")
+
+
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under a folder with the columns of ``stored_files``, fetched when it was last written."""
+    files = _files(spark, folder)
+    fetched_at = F.coalesce(F.col("modified_at"), F.timestamp_seconds(F.lit(0))).cast("timestamp_ntz")
+    return _as_stored_files(files, F.col("name"), fetched_at)
+
+
+def land_downloads(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Add the new files of ``folder/MOMENT/PATH`` to a Parquet table of ``stored_files``, and return the table.
+
+    Only new files are opened, and without any nothing is written. Texts are kept byte for byte. A file
+    outside a folder named in ``MOMENT_FORMAT`` is an error.
+    """
+    schema = StructType.fromDDL(schema_of("stored_files"))
+    Folder(spark, table).create()
+    path = F.regexp_replace("name", r"\A[^/]*/", "")
+    fetched_at = F.to_timestamp_ntz(F.substring_index("name", "/", 1), F.lit(MOMENT_FORMAT))
+    files = _files(spark, folder).withColumns({"file_path": path, "fetched_at": fetched_at})
+    landed = read_table(spark, schema, table).select("file_path", "fetched_at")
+    # No more names than Spark's own listing of the folder already holds here.
+    new = [row.name for row in files.join(landed, landed.columns, "left_anti").select("name").collect()]
+    if new:
+        arrivals = files.where(F.col("name").isin(new))
+        _as_stored_files(arrivals, path, fetched_at).hint("rebalance").write.mode("append").parquet(table)
+    return read_table(spark, schema, table)
+
+
+def download_history(files: DataFrame) -> DataFrame:
+    """Each download's size and SHA-256, whether it differs from the path's one before, and whether it is the last."""
+    in_order = Window.partitionBy("file_path").orderBy("fetched_at", "file_id")
+    measures = {"n_bytes": F.octet_length("body").cast("bigint"), "digest": F.sha2("body", 256)}
+    changed = ~F.lag(F.struct("digest")).over(in_order).eqNullSafe(F.struct("digest"))
+    is_latest = F.lead("fetched_at").over(in_order).isNull()
+    return files.withColumns(measures).select("file_path", "fetched_at", *measures, changed.alias("changed"), is_latest.alias("is_latest"))
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ``name`` below the folder, ``modified_at`` and ``body``. Filters on the name skip files."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(str(folder)))
+    root = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{Folder(spark, folder).depth()}}}/"
+
+    def name(uri: str) -> Column:
+        return _percent_decoded(_percent_decoded(F.regexp_replace(uri, root, ""))).alias("name")
+
+    read = found.select(name("_metadata.file_path"), F.col("modificationTime").alias("modified_at"), F.col("content").cast("string").alias("body"))
+    # Spark lists empty files but leaves them out of a scan.
+    listed = inline_table(spark, [(uri,) for uri in found.inputFiles()], "uri string").select(name("uri"))
+    empty = listed.join(read.select("name"), "name", "left_anti").withColumn("body", F.lit(""))
+    return read.unionByName(empty, allowMissingColumns=True)
+
+
+def _as_stored_files(files: DataFrame, path: Column, fetched_at: Column) -> DataFrame:
+    return files.select(F.xxhash64("name").alias("file_id"), path.alias("file_path"), fetched_at.alias("fetched_at"), "body")
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

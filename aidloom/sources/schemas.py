@@ -140,3 +140,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
 def schema_of(source: str) -> str:
     """A source's declared columns in the form that Spark's readers take."""
     return ", ".join(f"{name} {dtype}" for name, dtype in SCHEMAS[source].items())
+
+
+def is_question(column: str) -> bool:
+    """Whether a column of the law survey holds the answers to a question."""
+    return column.startswith("q")

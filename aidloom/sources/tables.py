@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from aidloom.errors import SchemaError
 from aidloom.functions.common import quoted
-from aidloom.sources.schemas import SCHEMAS
+from aidloom.sources.schemas import SCHEMAS, is_question
 
 # Other types that are accepted for a declared one, since exports rarely agree on widths and zones.
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
@@ -37,16 +37,17 @@ def read_declared(spark: SparkSession, path: str, declared: Mapping[str, str]) -
 
     Handing the schema to Spark's reader instead would fill an absent column with nulls unnoticed.
     """
+    return _checked(spark.read.parquet(path), path, declared)
+
+
+def read_survey(spark: SparkSession, path: str) -> DataFrame:
+    """Read an edition of the law survey, whose questions are whichever columns start with ``q``."""
     table = spark.read.parquet(path)
-    found = {name: dtype.partition("(")[0] for name, dtype in table.dtypes}
-    problems = [
-        f"{name} is {found.get(name, 'absent')}, expected {dtype}"
-        for name, dtype in declared.items()
-        if found.get(name) not in {dtype, *_ALSO_ACCEPTED.get(dtype, ())}
-    ]
-    if problems:
-        raise SchemaError(f"{path}: {'; '.join(problems)}")
-    return conform(table, declared)
+    *keys, notes = (column for column in SCHEMAS["law_survey"].items() if not is_question(column[0]))
+    answers = [(name, "double") for name in table.columns if is_question(name)]
+    if not answers:
+        raise SchemaError(f"{path}: no column holds a question")
+    return _checked(table, path, dict([*keys, *answers, notes]))
 
 
 def conform(df: DataFrame, declared: Mapping[str, str]) -> DataFrame:
@@ -64,3 +65,15 @@ def inline_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)
+
+
+def _checked(table: DataFrame, path: str, declared: Mapping[str, str]) -> DataFrame:
+    found = {name: dtype.partition("(")[0] for name, dtype in table.dtypes}
+    problems = [
+        f"{name} is {found.get(name, 'absent')}, expected {dtype}"
+        for name, dtype in declared.items()
+        if found.get(name) not in {dtype, *_ALSO_ACCEPTED.get(dtype, ())}
+    ]
+    if problems:
+        raise SchemaError(f"{path}: {'; '.join(problems)}")
+    return conform(table, declared)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aidloom.functions.categories import is_among
 from aidloom.session import concurrently
 from aidloom.storage.files import read_table, write_table
 from aidloom.storage.scratch import output_folder
@@ -28,7 +29,8 @@ class Result:
     ``extras`` are reports, quarantines and side tables by name. One that follows from the rows alone is
     given as a function, which is applied to the stored rows so that they are not computed again.
     ``check`` receives the stored copy of this result and raises if it must not be published.
-    ``model`` is the MLlib model behind the rows.
+    ``model`` is the MLlib model behind the rows. With ``replaces``, the rows are added to the previous
+    version's, of which only the listed partitions are left out; nothing is copied.
     """
 
     rows: DataFrame
@@ -36,6 +38,8 @@ class Result:
     check: Callable[[Result], None] | None = None
     partition_by: str | None = None
     model: PipelineModel | None = None
+    rebalance: bool = True
+    replaces: Sequence[int | None] | None = None
 
 
 def store_result(
@@ -51,20 +55,25 @@ def store_result(
     def write_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         def write(table: str) -> DataFrame:
             partition_by = result.partition_by if table == MAIN_TABLE else None
-            return write_table(tables[table], f"{folder}/{table}", partition_by)
+            return write_table(tables[table], f"{folder}/{table}", partition_by, result.rebalance)
 
         return dict(zip(tables, concurrently(spark, write, tables)))
 
     ready = {table: extra for table, extra in result.extras.items() if isinstance(extra, DataFrame)}
     stored = write_all({MAIN_TABLE: result.rows, **ready})
-    rows = stored[MAIN_TABLE]
+    carried = {}
+    if result.replaces is not None:
+        earlier = previous["carried"] | {previous["subfolder"]: []}
+        carried = {name: list({*left_out, *result.replaces}) for name, left_out in earlier.items()}
+    layout = {"subfolder": subfolder, "carried": carried, "partition_by": result.partition_by}
+    rows = _with_carried_rows(stored[MAIN_TABLE], versions.folder, layout)
     stored |= write_all({table: derive(rows) for table, derive in result.extras.items() if table not in ready})
     if result.model:
         result.model.save(f"{folder}/{MODEL}")
     if result.check:
         result.check(Result(rows, stored))
     schemas = {table: df.schema.jsonValue() for table, df in stored.items()}
-    versions.publish(previous, subfolder=subfolder, schemas=schemas, fingerprint=fingerprint)
+    versions.publish(previous, **layout, schemas=schemas, fingerprint=fingerprint)
     logger.info("stored %s in %s", ", ".join(stored), folder)
     return rows
 
@@ -74,7 +83,8 @@ def read_result(spark: SparkSession, out_dir: str, name: str, table: str = MAIN_
     versions = Versions(spark, f"{out_dir}/{name}")
     note = versions.required()
     schema = StructType.fromJson(note["schemas"][table])
-    return read_table(spark, schema, f"{versions.folder}/{note['subfolder']}/{table}")
+    rows = read_table(spark, schema, f"{versions.folder}/{note['subfolder']}/{table}")
+    return _with_carried_rows(rows, versions.folder, note) if table == MAIN_TABLE else rows
 
 
 def read_extras(spark: SparkSession, out_dir: str, name: str) -> dict[str, DataFrame]:
@@ -92,3 +102,10 @@ def read_model(spark: SparkSession, out_dir: str, name: str) -> PipelineModel:
 def stored_fingerprint(spark: SparkSession, out_dir: str, name: str) -> str | None:
     """The fingerprint that the latest published version of a result was stored with, if any."""
     return Versions(spark, f"{out_dir}/{name}").latest().get("fingerprint")
+
+
+def _with_carried_rows(rows: DataFrame, folder: str, layout: dict) -> DataFrame:
+    for subfolder, left_out in layout.get("carried", {}).items():
+        earlier = read_table(rows.sparkSession, rows.schema, f"{folder}/{subfolder}/{MAIN_TABLE}")
+        rows = rows.union(earlier.where(~is_among(layout["partition_by"], left_out)))
+    return rows

@@ -3,10 +3,12 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aidloom.errors import DataCheckError
 from aidloom.jobs import all_jobs
 from aidloom.jobs.definitions import sql_files, sql_for
+from aidloom.plans.study import Study
 from tests.support import assert_matches_sql, data_dir, physical_plan
 
 JOBS = all_jobs()
@@ -51,6 +53,37 @@ def test_aid_filters_reach_the_scan_and_texts_are_not_read(spark, configure):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("aid_validation", "aid_activities"),
+        ("aid_with_prior_laws", "aid_activities"),
+        ("donor_recipient_panel", "aid_activities"),
+        ("aid_by_code_band", "aid_activities"),
+        ("governance_indicators", "governance"),
+        ("analysis_panel", "crosswalk"),
+    ],
+)
+def test_all_that_a_job_stores_and_returns_takes_one_scan_of_the_source(spark, configure, monkeypatch, name, source):
+    configure("spark.sql.maxMetadataStringLength", "5000")
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    returned = physical_plan(JOBS[name](spark, data_dir("sf0.001")))
+    assert sum(plan.count(f"/{source}.parquet") for plan in (*plans, returned)) == 1
+
+
+def test_demography_reads_three_series_of_the_substituted_state_only(spark, configure):
+    configure("spark.sql.maxMetadataStringLength", "5000")
+    plan = physical_plan(Study(spark, data_dir("sf0.01"))["demography"])
+    (pushed,) = (line.partition("PushedFilters")[2] for line in plan.splitlines() if "indicators_long" in line)
+    assert "EqualTo(iso2c," in pushed and pushed.count("SP.") == 3 and "NY.GDP" not in pushed
+
+
 def test_question_coverage_counts_answers(spark):
     coverage = {row.question: row.n_answers for row in JOBS["question_coverage"](spark, data_dir("sf0.001")).collect()}
     answers = JOBS["survey_answers_long"](spark, data_dir("sf0.001")).dropna().groupBy("question").count()

@@ -261,9 +261,10 @@ def test_reports_are_quarantined_with_the_tests_they_fail(spark, tmp_path):
     listed = [("sector", "code", "151")] * 2 + [("sector", "name", "152"), ("purpose", "code", "07")]
     cells = inline_table(spark, listed, "list_name string, column_name string, cell string")
     rows = [{"sector_code": 151}, {"sector_code": 152, "year": None}, {"purpose_code": 7, "aid_t": "C01"}]
-    result = code_lists.validate_reports(source(spark, "aid_activities", rows, **A_FLOW), cells)
-    assert_rows(store_result(result, "checked", tmp_path), [(None, 3, 1, 0, 1, 1, 1, 0, 2)])
-    quarantine = read_result(spark, tmp_path, "checked", "quarantine").select("failed_tests")
+    result = code_lists.tested_reports(source(spark, "aid_activities", rows, **A_FLOW), cells)
+    tested = store_result(result, "checked", tmp_path)
+    assert_rows(code_lists.failures_per_donor(tested), [(None, 3, 1, 0, 1, 1, 1, 0, 2)])
+    quarantine = spark.read.parquet(f"{tmp_path}/checked/*/rows/verdict=quarantine").select("failed_tests")
     assert_rows(quarantine, [(["no_year", "bad_sector"],), (["bad_aid_type", "bad_purpose"],)])
 
 
