@@ -15,33 +15,44 @@ _BLOCKS = _FURNITURE | frozenset(
     "dl dt dd table caption thead tbody tfoot tr th td figure figcaption details summary fieldset legend".split()
 )
 # Open elements that a start tag closes, where their end tag was left out.
-_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
-
-# Words in a class, id or role that name a page's furniture, and those that name its content.
+_CLOSES = {
+    "li": {"li"},
+    **dict.fromkeys(("dt", "dd"), {"dt", "dd"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"td", "th", "tr"},
+}
+
+_NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop"))
+# Words in those attributes that name a page's furniture, its article, and the wider area around the article.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:nav|navbar|navigation|menu|breadcrumb|pagination|masthead|header|"
     r"footer|contentinfo|sidebar|complementary|widget|related|share|social|notice|cookie|consent|alert|dialog|modal|"
     r"popup|banner|ad|advert|advertisement|sponsor|sponsored|promo|newsletter|subscribe|comment|reply)s?(?![a-z])"
 )
-_CONTENT_NAME = re.compile(r"(?<!\S)(?:main|article|(?:article|entry|post|story)[-_]?(?:body|content|text))(?!\S)")
+_ARTICLE_NAME = re.compile(r"(?<!\S)(?:article|(?:article|entry|post|story)[-_]?(?:body|content|text))(?!\S)")
+_MAIN_NAME = re.compile(r"(?<!\S)(?:main|(?:main[-_]?)?content|entry|post|story)(?!\S)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to read numbers of thousands of digits; any reference this long is invalid anyway.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
-FURNITURE, CONTENT, UNMARKED, _HIDDEN, _FRAME = "furniture", "content", "unmarked", "hidden", "frame"
+FURNITURE, CONTENT, UNMARKED = "furniture", "content", "unmarked"
+_HIDDEN, _FRAME, _ARTICLE_HEAD, _MAIN = "hidden", "frame", "article head", "main"
 
 
 def page_blocks(html: str) -> list[dict]:
     """The visible blocks in page order: ``text``, ``link_chars``, ``tag``, ``parent`` and ``zone``.
 
     ``parent`` numbers the element around the block's own. ``zone`` says whether the markup calls the place
-    furniture (menus, adverts, comments and the like), calls it content, or leaves it unmarked.
+    furniture (menus, adverts, comments and the like), calls it content, or leaves it unmarked. The main area
+    of a page is its content only if no article is marked.
     """
     reader = _BlockReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    has_article = any(block["zone"] == CONTENT for block in reader.blocks)
+    settled = {_FRAME: FURNITURE, _ARTICLE_HEAD: FURNITURE, _MAIN: UNMARKED if has_article else CONTENT}
+    return [block | {"zone": settled.get(block["zone"], block["zone"])} for block in reader.blocks]
 
 
 def _zone_of(tag: str, attributes: dict, outer: str) -> str:
@@ -50,16 +61,18 @@ def _zone_of(tag: str, attributes: dict, outer: str) -> str:
     if "style" in attributes and _HIDING_STYLE.search(attributes["style"] or ""):
         return _HIDDEN
     if tag == "main" or attributes.get("role") == "main":
-        return CONTENT
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).lower() if attributes else ""
-    # A frame is furniture that may hold the real thing: an article's header its title, a form the whole page.
-    if (tag, outer) in (("header", CONTENT), ("form", UNMARKED)):
-        return _FRAME
+        return _MAIN
+    names = " ".join(value for key, value in attributes.items() if value and key in _NAMING_ATTRIBUTES).lower()
+    # Some furniture may hold the real thing: a header the title, a form the whole page.
+    if (tag, outer) in (("header", CONTENT), ("header", _MAIN), ("form", UNMARKED)):
+        return _ARTICLE_HEAD if outer == CONTENT else _FRAME
     if outer == FURNITURE or tag in _FURNITURE or (tag not in ("html", "body") and _FURNITURE_NAME.search(names)):
         return FURNITURE
-    if tag == "article" or (tag, outer) == ("h1", _FRAME) or _CONTENT_NAME.search(names):
+    if outer == CONTENT or tag == "article" or _ARTICLE_NAME.search(names):
         return CONTENT
-    return outer
+    if tag == "h1" and outer in (_ARTICLE_HEAD, _FRAME):
+        return CONTENT if outer == _ARTICLE_HEAD else UNMARKED
+    return _MAIN if _MAIN_NAME.search(names) else outer
 
 
 class _BlockReader(HTMLParser):
@@ -97,7 +110,7 @@ class _BlockReader(HTMLParser):
         if zone == _HIDDEN:
             return
         if not data.isspace():
-            place = {"tag": tag, "parent": parent, "zone": FURNITURE if zone == _FRAME else zone}
+            place = {"tag": tag, "parent": parent, "zone": zone}
             if place != self._place:
                 self.end_block()
             self._place = place

@@ -9,7 +9,7 @@ Python only reads the markup and counts words; the rules are expressions on a pa
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from aidloom.llm.documents import bind, or_empty
 from aidloom.llm.kernels.batches import small_batches
-from aidloom.llm.kernels.page_blocks import CONTENT, FURNITURE, page_blocks
+from aidloom.llm.kernels.page_blocks import CONTENT, FURNITURE, UNMARKED, page_blocks
 from aidloom.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, LIKELY, SHORT = "good", "bad", "likely", "short"
@@ -43,7 +43,11 @@ _BLOCKS = pa.list_(
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Thresholds of the first pass. Lengths are in characters; densities are shares of characters or words."""
+    """Thresholds of the first pass. Lengths are in characters; densities are shares of characters or words.
+
+    What a page marks as its content rules out the rest only if it has the title or is ``min_content_ratio``
+    times as long, since some pages mark nothing but a teaser.
+    """
 
     short_length: int = 70
     long_length: int = 200
@@ -51,6 +55,7 @@ class BlockRules:
     high_stop_density: float = 0.2
     max_link_density: float = 0.3
     max_link_density_in_content: float = 0.6
+    min_content_ratio: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
 
@@ -93,7 +98,8 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
 
     def label(block: Column, has_content: Column) -> Column:
         length, stops, links = block["length"], block["stop_density"], block["link_density"]
-        is_stray = (has_content & (block["tag"] != "h1")) | (links > rules.max_link_density) | block["text"].contains("©")
+        is_outside = has_content & (block["tag"] != "h1")
+        is_stray = is_outside | (links > rules.max_link_density) | block["text"].contains("©")
         return (
             F.when((block["zone"] == FURNITURE) | (is_stray & ~is_content(block)), BAD)
             .when(length < rules.short_length, SHORT)
@@ -104,9 +110,14 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
         )
 
     def labelled(has_content: Column) -> Column:
-        return F.transform(blocks, lambda block, at: block.withField("at", at).withField("label", label(block, has_content)))
+        return F.transform(blocks, lambda one, at: one.withField("at", at).withField("label", label(one, has_content)))
+
+    def chars(test: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.filter(blocks, test)["length"], F.lit(0.0), lambda total, length: total + length)
 
-    return bind(F.exists(blocks, is_content), labelled)
+    unmarked = chars(lambda block: (block["zone"] == UNMARKED) & (block["link_density"] <= rules.max_link_density))
+    has_title = F.exists(blocks, lambda block: is_content(block) & (block["tag"] == "h1"))
+    return bind(has_title | (chars(is_content) > rules.min_content_ratio * unmarked), labelled)
 
 
 def _second_pass(blocks: Column) -> Column:
@@ -132,7 +143,8 @@ def _inherits(block: Column, before: Column, after: Column, has_good: Column) ->
 
     Inside marked content, only link lists on both sides pull a block out: an advert or the end of the
     article says nothing against it. Elsewhere a likely block needs one good neighbour. A short one needs
-    two, or one that is its sibling or that it is the heading of.
+    two, or one that is its sibling or that it is the heading of. On a page without any good block, likely
+    blocks, paragraphs and the title stand.
     """
     good_before, good_after = (side["label"].eqNullSafe(GOOD) for side in (before, after))
     links_before, links_after = (side["zone"].eqNullSafe(CONTENT) & (side["label"] == BAD) for side in (before, after))
@@ -142,5 +154,6 @@ def _inherits(block: Column, before: Column, after: Column, has_good: Column) ->
         F.when(block["label"].isin(GOOD, BAD), block["label"] == GOOD)
         .when(block["zone"] == CONTENT, ~(links_before & links_after))
         .when(block["label"] == LIKELY, good_before | good_after | ~has_good)
-        .otherwise((good_before & good_after) | follows | leads)
+        .when(has_good, (good_before & good_after) | follows | leads)
+        .otherwise(block["tag"].isin("p", "h1"))
     )

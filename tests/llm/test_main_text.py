@@ -19,6 +19,10 @@ CASES = [
     ("", ""),
     (LINKS + KEYWORDS, ""),
     (MIDDLING, MIDDLING),
+    (f"{LINKS}<h1>Gone</h1><p>Sold out.</p><div>Top</div>", "Gone Sold out."),
+    (f"<div><p>{LONG}</div>{LINKS}<article>Next</article>", f"{LONG} Next"),
+    (f'<div>{MIDDLING}</div><div id="content"><div>Price: 4 + 5 + 6 + 7 + 8</div></div>', "Price: 4 + 5 + 6 + 7 + 8"),
+    (f"<main><h1>Flood</h1><article>{LONG}</article><div>{LONG}</div></main>", f"Flood {LONG}"),
     # Without telling markup, the measures and the neighbours decide.
     (
         f"{LINKS}<div>Sign in</div>{LINKS}<h2>Flood</h2><div><p>{LONG}<p>Why?<p>{LONG}<p>The end.</div>"
