@@ -79,7 +79,8 @@ def read_back(windows: DataFrame) -> DataFrame:
     """
 
     def parse(written: Column) -> Column:
-        role, text = F.substring_index(written, TEXT, 1), F.substring_index(F.substring_index(written, TEXT, -1), END, 1)
+        role = F.substring_index(written, TEXT, 1)
+        text = F.substring_index(F.substring_index(written, TEXT, -1), END, 1)
         return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
     new_turns = F.filter(F.split("text", rf"\Q{TURN}\E"), lambda _, index: index > F.col("n_context"))

@@ -55,7 +55,8 @@ class Encoder:
 def _never_crosses_word_ends(definition: dict) -> bool:
     """Whether this is a byte-level tokenizer with the usual split, in which white space only starts tokens."""
     splitter = definition["pre_tokenizer"] or {}
-    is_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    is_byte_level = splitter.get("type") == "ByteLevel"
+    is_usual = is_byte_level and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     added = definition["added_tokens"]
     takes_spaces = any(token["lstrip"] or token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
     return is_usual and not (takes_spaces or definition["normalizer"] or definition["model"].get("dropout"))

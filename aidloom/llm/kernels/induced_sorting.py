@@ -37,7 +37,8 @@ def permuted_lcp(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     match_end, ours, theirs = np.zeros(n, np.int32), open_at, neighbour[open_at]
     while len(open_at):
         differing = eight_bytes.take(ours) ^ eight_bytes.take(theirs)
-        n_equal = np.minimum(np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3, n - np.maximum(ours, theirs))
+        equal_bits = np.bitwise_count(~differing & (differing - np.uint64(1)))
+        n_equal = np.minimum(equal_bits >> 3, n - np.maximum(ours, theirs))
         match_end[open_at] = ours + n_equal
         more = np.flatnonzero(n_equal == 8)
         open_at, ours, theirs = open_at[more], ours[more] + 8, theirs[more] + 8

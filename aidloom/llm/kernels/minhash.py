@@ -28,7 +28,8 @@ def hashed_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     codes = words.codes(0, len(words.symbols))
     hashes = gram_hashes(codes, size)
     for start, end in pairwise(words.offsets.tolist()):
-        own = np.sort(hashes[start : end - size + 1]) if end - start >= size else gram_hashes(codes[start:end], end - start)
+        n_words = end - start
+        own = np.sort(hashes[start : end - size + 1]) if n_words >= size else gram_hashes(codes[start:end], n_words)
         yield own[run_starts(own)]
 
 

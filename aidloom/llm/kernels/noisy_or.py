@@ -106,14 +106,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, max_features
     return SentenceModel(float(parameters[0]), features[weights > 0], weights[weights > 0])
 
 
-def _noisy_or(logits: np.ndarray, row: np.ndarray, n_rows: int, count: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+def _noisy_or(logits: np.ndarray, row: np.ndarray, n_rows: int, count: np.ndarray | int) -> tuple[np.ndarray, ...]:
     hazards = np.logaddexp(0.0, logits)
     return 0.0 - np.expm1(-hazards), 0.0 - np.expm1(-np.bincount(row, count * hazards, n_rows))
 
 
 def _promising_features(sentences: Sentences, toxic: np.ndarray, limit: int) -> np.ndarray:
     n_rows, prior = len(toxic), (toxic.sum() + 1) / (len(toxic) + 2)
-    entry, row = np.divmod(_distinct(sentences.words.symbols * np.int64(n_rows) + sentences.row[sentences.of_word]), n_rows)
+    entry_and_row = sentences.words.symbols * np.int64(n_rows) + sentences.row[sentences.of_word]
+    entry, row = np.divmod(_distinct(entry_and_row), n_rows)
     found = []
     for entries, hashes in sentences.features():
         numbers = np.full(len(sentences.words.vocabulary), -1)

@@ -125,7 +125,8 @@ def apportion(sources: DataFrame, n_sources: int, n_blocks: int, shard_blocks: i
     house = F.least((F.col("shard") + 1).cast("bigint") * shard_blocks, F.lit(n_blocks))
     margin = (n_sources + 1) / 2
     safe, most = (F.greatest(F.floor(F.col("share") * (house + side) + 0.5), F.lit(0)) for side in (-margin, margin))
-    houses = sources.where("share > 0").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(n_shards - 1, 0)))))
+    shards = F.sequence(F.lit(0), F.lit(max(n_shards - 1, 0)))
+    houses = sources.where("share > 0").withColumn("shard", F.explode(shards))
     houses = houses.withColumns({"safe": safe, "n_open": house - F.sum(safe).over(Window.partitionBy("shard"))})
 
     claims = houses.withColumn("seat", F.explode(F.sequence(F.col("safe") + 1, most + 1)))
@@ -141,7 +142,8 @@ def apportion(sources: DataFrame, n_sources: int, n_blocks: int, shard_blocks: i
 def _sources(sized: DataFrame, weight: Column) -> DataFrame:
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     numbered = sort_with_position(materialize(totals), ["source"], "source_no")
-    return materialize(numbered.withColumn("weight", F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0))))
+    usable = F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0))
+    return materialize(numbered.withColumn("weight", usable))
 
 
 def _capped_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:

@@ -85,7 +85,8 @@ def _classes(texts: DataFrame, forest: Forest) -> DataFrame:
     schema = "doc_id long, doc_key long, text_key long, n_shingles long, set_key binary, signature binary"
     sketches = materialize(texts.mapInArrow(partial(_sketch, forest=forest), schema))
     own = F.struct(*ROW_KEY, "doc_id")
-    nodes = sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles", "signature").agg(F.min(own).alias("first"))
+    equal_sets = sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles", "signature")
+    nodes = equal_sets.agg(F.min(own).alias("first"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     rooted = materialize(_with_roots(nodes.select("node", "set_key", "first"), _linked_roots(nodes, texts, forest)))
@@ -117,7 +118,8 @@ def _scan_forest(nodes: DataFrame, forest: Forest) -> DataFrame:
     All trees are one range-partitioned sort, in which a region of any size is spread over tasks.
     """
     width, tree = _DIGIT_BYTES * forest.max_depth, F.col("tree")
-    label = F.concat(F.unhex(F.lpad(F.hex(tree), 2 * _DIGIT_BYTES, "0")), F.substring("signature", tree * width + 1, width))
+    tree_digit = F.unhex(F.lpad(F.hex(tree), 2 * _DIGIT_BYTES, "0"))
+    label = F.concat(tree_digit, F.substring("signature", tree * width + 1, width))
     leaves = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.n_trees - 1))))
     leaves = leaves.select(label.alias("label"), "node", "n_shingles")
     ordered = leaves.repartitionByRange("label", "node").sortWithinPartitions("label", "node")
@@ -139,7 +141,8 @@ def _skipped_candidates(members: DataFrame, roots: DataFrame, node_texts: DataFr
     mixed = materialize(members.groupBy("region").agg(is_mixed).where("is_mixed"))
     unsettled = shuffle_join(members, mixed, "region", "left_semi").select("node", "root").distinct()
     listed = shuffle_join(node_texts, unsettled, "node")
-    listed = materialize(listed.mapInArrow(partial(_list_shingles, forest=forest), "node long, root long, size long, shingle long"))
+    schema = "node long, root long, size long, shingle long"
+    listed = materialize(listed.mapInArrow(partial(_list_shingles, forest=forest), schema))
 
     # Rank each set from its commonest shingle. Two linked sets overlap in at least the threshold's share of
     # each, so the rarest shingle they share ranks at least that far down in both.
@@ -164,7 +167,8 @@ def _pairs_across_components(rare: DataFrame, above: int, below: int) -> DataFra
     smaller = groups.where("size <= reach").toDF("shingle", "other_root", "other_size", "other_reach")
     meeting = shuffle_join(groups, smaller, "shingle").where((F.col("root") != F.col("other_root")) & within_reach)
     halves = shuffle_join(ours, meeting.select("shingle", "root", "other_root"), ["shingle", "root"])
-    pairs = shuffle_join(halves, theirs.where("other_size <= other_reach"), ["shingle", "other_root"]).where(within_reach)
+    partners = theirs.where("other_size <= other_reach")
+    pairs = shuffle_join(halves, partners, ["shingle", "other_root"]).where(within_reach)
     return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
 
 
@@ -173,7 +177,8 @@ def _with_roots(df: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
-    multipliers = np.random.default_rng(forest.seed).integers(2**32, size=forest.n_trees * forest.max_depth, dtype=np.uint32) | 1
+    n_digits = forest.n_trees * forest.max_depth
+    multipliers = np.random.default_rng(forest.seed).integers(2**32, size=n_digits, dtype=np.uint32) | 1
     for batch in small_batches(batches):
         sets = list(hashed_sets(batch["text"], forest.shingle_words))
         sketch = {

@@ -67,7 +67,8 @@ def token_digests(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: st
     environment's ``TOKENIZER_DIR``.
     """
     folder = out_dir or scratch_folder(docs.sparkSession)
-    write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_DOCUMENT)
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    write_token_files(docs, folder, tokenizer_file, END_OF_DOCUMENT)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

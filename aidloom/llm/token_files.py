@@ -11,6 +11,7 @@ task leaves nothing half written, on any file system that Spark can reach.
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -62,12 +63,14 @@ def write_token_files(
         # The input partition lets a shard boundary fall inside a long run of identical rows.
         ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(n_shards, *ROW_KEY, "origin")
         ordered = ranged.sortWithinPartitions(*ROW_KEY).select("doc_id", F.make_valid_utf8("text").alias("text"))
-        segments = ordered.mapInArrow(partial(_encode, definition=definition, end_id=end_id, percentile=percentile), _SEGMENT)
+        encode = partial(_encode, definition=definition, end_id=end_id, percentile=percentile)
+        segments = ordered.mapInArrow(encode, _SEGMENT)
         segments.withColumn("shard", F.spark_partition_id()).write.options(**_ENVELOPE).parquet(f"{folder}/segments")
         sizes = sorted(_read(spark, folder, "segments").groupBy("shard").agg(F.sum("n_tokens")).collect())
     starts = offsets_of(np.array([size for _, size in sizes], np.int64)).tolist()
     shards = [(shard, start, size) for (shard, size), start in zip(sizes, starts)]
-    inline_table(spark, shards, "shard int, shard_start long, shard_tokens long").coalesce(1).write.parquet(f"{folder}/shards")
+    manifest = inline_table(spark, shards, "shard int, shard_start long, shard_tokens long")
+    manifest.coalesce(1).write.parquet(f"{folder}/shards")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +85,8 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
     """The stream from ``start`` up to ``end`` as pieces (``start``, ``ids``), unpacking only their blocks."""
     first, last = F.greatest("start", F.lit(start)), F.least(F.col("start") + F.col("n_tokens"), F.lit(end))
     cuts = {"first": first - F.col("start"), "count": last - first}
-    return _segments(spark, folder).where(first < last).withColumns(cuts).mapInArrow(_decode_part, "start long, ids binary")
+    overlapping = _segments(spark, folder).where(first < last).withColumns(cuts)
+    return overlapping.mapInArrow(_decode_part, "start long, ids binary")
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,6 +101,8 @@ def _segments(spark: SparkSession, folder: str) -> DataFrame:
 def _encode(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, percentile: float
 ) -> Iterator[pa.RecordBatch]:
+    # Spark runs a task per core already, so the tokenizer must not start threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, written = Encoder(definition.value), 0
     for batch in small_batches(batches):
         encoded = encoder.encode(batch["text"])

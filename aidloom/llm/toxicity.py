@@ -47,7 +47,8 @@ def train_toxicity(
     sizes = texts.select("doc_id", *ROW_KEY, F.octet_length("text").alias("n_bytes"))
     with corpus_settings(spark), scratch_scope(spark):
         labelled = shuffle_join(sizes.where(F.col("n_bytes") <= max_bytes_per_class), known.distinct(), "doc_id")
-        distinct = labelled.groupBy("text_key", "n_bytes").agg(F.min("doc_key").alias("doc_key"), F.max("toxic").alias("toxic"))
+        copies = labelled.groupBy("text_key", "n_bytes")
+        distinct = copies.agg(F.min("doc_key").alias("doc_key"), F.max("toxic").alias("toxic"))
         examples, chosen = materialize(distinct), []
         for toxic, n_examples in examples.groupBy("toxic").count().collect():
             drawn = examples.where(F.col("toxic") == toxic).orderBy(uniform(0, "text_key")).take(max_docs_per_class)

@@ -5,12 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidloom.llm.queries import TABLES
 from aidloom.sources.tables import inline_table, source_path
 from tests.support import data_dir, physical_plan
 
@@ -56,13 +54,5 @@ def sample(name: str, *columns: str, scale: str = "sf0.01") -> list[tuple]:
     return list(zip(*(rows[column].to_pylist() for column in columns)))
 
 
-def duck(scale: str = "sf0.01") -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each corpus table."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(source_path(data_dir(scale), name)).create_view(name)
-    return connection
-
-
 def runs_no_python(df: DataFrame) -> bool:
     return not re.search("Python|Arrow|Pandas", physical_plan(df))

@@ -22,7 +22,9 @@ from tests.llm.corpus import prose, words
 
 generated = settings(max_examples=120, deadline=None, database=None, derandomize=True)
 # Few distinct pieces, often repeated, make the ties and periods that sorting finds hard.
-REPETITIVE = st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"b", b"ab", b"aab", b"\xff"]), st.integers(1, 12)), min_size=1)
+PIECES = st.sampled_from([b"\0", b"a", b"b", b"ab", b"aab", b"\xff"])
+REPETITIVE = st.lists(st.tuples(PIECES, st.integers(1, 12)), min_size=1)
+VALUES = st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 9), min_size=1)
 TEXTS = st.lists(st.text("aAbé \n\t\x0b\x1c\x85\0", max_size=30), min_size=1, max_size=6)
 
 
@@ -81,7 +83,7 @@ def test_only_crowded_regions_go_deeper():
 
 
 @generated
-@given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 9), min_size=1), st.integers(1, 40), st.floats(0, 1), st.data())
+@given(VALUES, st.integers(1, 40), st.floats(0, 1), st.data())
 def test_packed_blocks_round_trip_from_any_place(values, times, percentile, data):
     values = values * times
     first = data.draw(st.integers(0, len(values) - 1))

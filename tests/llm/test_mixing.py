@@ -21,7 +21,7 @@ def totals(rows, key, amount):
     return summed
 
 
-@pytest.mark.parametrize("votes", [[1, 1, 1], [53, 24, 23, 0], [random.Random(seed).random() ** 4 for seed in range(30)]])
+@pytest.mark.parametrize("votes", [[1, 1, 1], [53, 24, 23, 0], [random.Random(no).random() ** 4 for no in range(30)]])
 def test_quotas_equal_seating_blocks_one_by_one(spark, votes):
     shares, seats, expected = [vote / sum(votes) for vote in votes], [0] * len(votes), Counter()
     for block in range(100):
@@ -76,7 +76,8 @@ def test_nothing_to_mix(spark, rows):
 
 def test_query_meets_the_targets_of_the_sample(spark):
     source_of = dict(sample("documents", "doc_id", "source"))
-    rows = [row.asDict() | {"source": source_of[row.doc_id]} for row in queries.source_mix(spark, data_dir("sf0.01")).collect()]
+    found = queries.source_mix(spark, data_dir("sf0.01")).collect()
+    rows = [row.asDict() | {"source": source_of[row.doc_id]} for row in found]
     weights = {source: 1 + index % 3 for index, source in enumerate(sorted(set(source_of.values())))}
     per_weight = sum(len(words(text)) for (text,) in sample("documents", "text")) / sum(weights.values())
     targets = {source: weight * per_weight for source, weight in weights.items()}

@@ -11,13 +11,13 @@ from aidloom.llm.near_dedup import Forest, drop_near_duplicates, near_duplicate_
 from aidloom.sources.tables import inline_table
 from aidloom.storage.scratch import materialize
 from tests.llm.corpus import odd_rows, prose, sample, table, words
-from tests.support import assert_rows, data_dir
+from tests.support import assert_matches_sql, assert_rows, data_dir
 
 
 def classes(rows, size):
     """``(doc_id, n_shingles, component_id, kept)`` from all pairs of rows."""
     texts = [words((text or "").encode().lower().decode()) for _, text in rows]
-    sets = [{tuple(text[at : at + size]) for at in range(max(len(text) - size + 1, min(len(text), 1)))} for text in texts]
+    sets = [{tuple(text[at : at + size]) for at in range(max(len(text) - size + 1, 1))} - {()} for text in texts]
     groups = [{index} for index in range(len(rows))]
     for left, right in combinations(range(len(rows)), 2):
         overlap = len(sets[left] & sets[right])
@@ -90,3 +90,8 @@ def test_query_on_the_sample(spark):
     expected = classes(sample("documents", "doc_id", "text", scale="sf0.001"), 4)
     assert not all(row[3] for row in expected)
     assert_rows(queries.near_duplicates(spark, data_dir("sf0.001")), expected)
+
+
+def test_query_matches_its_statement(spark):
+    folder = data_dir("sf0.01")
+    assert_matches_sql(queries.near_duplicates(spark, folder), folder, queries.statements()["near_duplicates"])

@@ -25,7 +25,8 @@ def stage_by_stage(spark, docs, folder):
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
     folder = data_dir("sf0.01")
-    civil, distinct, unseen, mixed, tokens = stage_by_stage(spark, read_corpus_table(spark, folder, "documents"), folder)
+    docs = read_corpus_table(spark, folder, "documents")
+    civil, distinct, unseen, mixed, tokens = stage_by_stage(spark, docs, folder)
 
     labels = dict(sample("labels", "doc_id", "toxic"))
     before, after = Counter(labels.values()), Counter(labels.get(doc_id) for doc_id, _ in civil)

@@ -11,7 +11,7 @@ from aidloom.llm import queries
 from aidloom.llm.substring_dedup import remove_seen_passages
 from aidloom.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import odd_rows, prose, sample, table, words
-from tests.support import assert_rows, data_dir
+from tests.support import assert_matches_sql, assert_rows, data_dir
 
 
 def windows(units, length):
@@ -109,8 +109,14 @@ def test_empty_table(spark, operator):
 
 def test_queries_on_the_sample(spark):
     rows = sample("documents", "doc_id", "text", scale="sf0.001")
-    by_bytes = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in without_repeated_bytes(rows, 400)]
+    left = without_repeated_bytes(rows, 400)
+    by_bytes = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in left]
     by_words = [(*row[:3], hashlib.sha256(row[4].encode()).hexdigest()) for row in without_seen_passages(rows, 13)]
     assert any(row[2] for row in by_bytes) and any(row[2] for row in by_words)
     assert_rows(queries.repeated_bytes(spark, data_dir("sf0.001")), by_bytes)
     assert_rows(queries.seen_passages(spark, data_dir("sf0.001")), by_words)
+
+
+def test_query_matches_its_statement(spark):
+    folder = data_dir("sf0.01")
+    assert_matches_sql(queries.seen_passages(spark, folder), folder, queries.statements()["seen_passages"])

@@ -25,7 +25,8 @@ def essay(seed, insult=None):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(doc_id, essay(doc_id, f"zorg{prose(doc_id, 1)}" if doc_id % 4 == 0 else None)) for doc_id in range(400)]
-    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(400)] + [(0, 0), (1, None), (None, 1), (900, 0), (903, 0)]
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(400)]
+    labels += [(0, 0), (1, None), (None, 1), (900, 0), (903, 0)]
     return train_toxicity(table(spark, rows + odd_rows()), table(spark, labels, LABELS), max_docs_per_class=150)
 
 
