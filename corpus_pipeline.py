@@ -68,4 +68,5 @@ if __name__ == "__main__":
     parser.add_argument("data", help="the folder of input tables")
     parser.add_argument("out", help="a new folder for the token files")
     arguments = parser.parse_args()
-    run(get_session(), arguments.data, arguments.out).selectExpr("count(*) AS n_docs", "sum(n_tokens) AS n_tokens").show()
+    written = run(get_session(), arguments.data, arguments.out)
+    written.selectExpr("count(*) AS n_docs", "sum(n_tokens) AS n_tokens").show()
