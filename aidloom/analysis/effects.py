@@ -65,7 +65,8 @@ def budget_shift_model(pairs: DataFrame, panel: DataFrame) -> Result:
     """
     aid = F.col("outcome")
     following = pairs.withColumn("outcome", Series(["donor_iso3", "gwcode"]).shifted("commitment", 1))
-    outcomes = following.where(all_finite(aid)).select("donor_iso3", *STATE_YEAR, F.when(aid >= 0.5, aid).otherwise(0.0).alias("aid"))
+    given = F.when(aid >= 0.5, aid).otherwise(0.0).alias("aid")
+    outcomes = following.where(all_finite(aid)).select("donor_iso3", *STATE_YEAR, given)
     rows = join_all(outcomes, [_observations(panel, TERMS, F.lit(0.0)).drop("outcome")], STATE_YEAR, "inner")
     fit, spark = fit_gravity(rows, "aid", TERMS, "donor_iso3", "gwcode", "year"), panel.sparkSession
     coefficients = fit.coefficients(spark).drop("std_error").withColumn("n_pairs", F.lit(fit.n_groups).cast("bigint"))

@@ -93,7 +93,7 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=job_names, metavar="JOB")
     build = commands.add_parser("build", parents=shared, help="build what is missing or out of date")
     build.add_argument("--stage", action="append", choices=STAGES, help="only this stage and what it needs")
-    build.add_argument("--downloads", help="folder of downloaded files, in place of stored_files and of NAME.csv's source")
+    build.add_argument("--downloads", help="folder of downloaded files to read in place of the tables it covers")
     land = commands.add_parser("land", parents=[data, master], help="add new downloads to stored_files")
     land.add_argument("folder", help="folder with one subfolder per moment of download, such as 20250131T120000")
     load = commands.add_parser("load", parents=[out, master], help="store a CSV delivery of a source as a typed table")

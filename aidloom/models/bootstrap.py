@@ -34,7 +34,8 @@ def bootstrap_differences(
     clusters = materialize(clusters)
     # The sample itself joins in as resample 0.
     original = clusters.withColumn("resample", F.lit(0))
-    treated_mean, other_mean = (F.try_divide(F.sum(f"{side}_sum"), F.sum(f"{side}_rows")) for side in ("treated", "other"))
+    treated_mean = F.try_divide(F.sum("treated_sum"), F.sum("treated_rows"))
+    other_mean = F.try_divide(F.sum("other_sum"), F.sum("other_rows"))
     differences = (
         original.unionByName(draw_clusters(clusters, comparison, cluster, resamples, seed))
         .groupBy(comparison, "resample")
@@ -60,4 +61,5 @@ def draw_clusters(clusters: DataFrame, comparison: str, cluster: str, resamples:
     drawers = spread(join_lookup(numbered.select(comparison, "position"), ranges, [comparison]), "position")
     pick = F.col("first") + F.floor(uniform(seed, "position", "resample") * F.col("size"))
     draws = drawers.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-    return join_lookup(draws.select("resample", pick.alias("position")), numbered, ["position"], "inner").drop("position")
+    picks = draws.select("resample", pick.alias("position"))
+    return join_lookup(picks, numbered, ["position"], "inner").drop("position")

@@ -43,7 +43,8 @@ def fit_gravity(rows: DataFrame, outcome: str, terms: Sequence[str], origin: str
 def _pairs(rows: DataFrame, outcome: str, terms: Sequence[str], origin: str, destination: str, period: str):
     """One row per pair with its ``cells``, and the numbers of origins and periods."""
     active = rows.where(F.col(outcome) > 0).select(origin, period).distinct().collect()
-    origins, periods = ({value: number for number, value in enumerate(sorted({row[side] for row in active}))} for side in (0, 1))
+    origins = {value: number for number, value in enumerate(sorted({row[origin] for row in active}))}
+    periods = {value: number for number, value in enumerate(sorted({row[period] for row in active}))}
     types = dict(rows.dtypes)
     schema = f"{origin} {types[origin]}, {period} {types[period]}, origin_no int, period_no int"
     numbers = inline_table(rows.sparkSession, [(*row, origins[row[0]], periods[row[1]]) for row in active], schema)
@@ -51,9 +52,11 @@ def _pairs(rows: DataFrame, outcome: str, terms: Sequence[str], origin: str, des
     # Terms are measured from their least value in the pair, which makes one that never varies exactly 0.
     pair = Window.partitionBy("origin_no", destination)
     values = F.array(*(F.col(term) - F.min(term).over(pair) for term in terms))
-    cell = F.struct("period_no", F.col(outcome).cast("double").alias("outcome"), values.cast("array<double>").alias("terms"))
+    amount = F.col(outcome).cast("double").alias("outcome")
+    cell = F.struct("period_no", amount, values.cast("array<double>").alias("terms"))
     cells = join_lookup(rows, numbers, [origin, period], "inner").withColumn("cell", cell)
-    pairs = cells.groupBy("origin_no", destination).agg(F.collect_list("cell").alias("cells"), F.max(outcome).alias("most"))
+    by_pair = cells.groupBy("origin_no", destination)
+    pairs = by_pair.agg(F.collect_list("cell").alias("cells"), F.max(outcome).alias("most"))
     return pairs.where("most > 0").select("origin_no", "cells"), (len(origins), len(periods))
 
 
@@ -105,7 +108,8 @@ def _derivatives(pairs: DataFrame, effects: np.ndarray, estimates: np.ndarray) -
         shares = np.exp(log_shares)
         design -= np.add.reduceat(design * shares[:, None], starts)[pair]
         fitted = shares * np.add.reduceat(outcome, starts)[pair]
-        return np.concatenate([[outcome @ log_shares], (outcome - fitted) @ design, (design.T * fitted @ design).ravel()])
+        information = design.T * fitted @ design
+        return np.concatenate([[outcome @ log_shares], (outcome - fitted) @ design, information.ravel()])
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(effects), 1 + size + size**2))

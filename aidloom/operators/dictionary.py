@@ -23,6 +23,7 @@ from aidloom.storage.scratch import materialize, scratch_folder
 # Sets a whole name apart from single words, which consist of letters only.
 _WHOLE_NAME = "="
 _WORDS = "name_words"
+_FIX = "struct(correction_id, new_value)"
 PHRASE_COLUMNS = {"phrase": "string", "gwn": "bigint", "iso3c": "string"}
 
 
@@ -65,7 +66,8 @@ class Dictionary:
         """
         code = F.col("_key").try_cast(self.crosswalk.schema[scheme].dataType)
         index = self._index().where((F.col("_origin") == scheme) & (code.cast("string") == F.col("_key")))
-        translated = join_lookup(df, index.select(code.alias("_key"), *self._verdicts(targets, status)), {column: "_key"})
+        answers = index.select(code.alias("_key"), *self._verdicts(targets, status))
+        translated = join_lookup(df, answers, {column: "_key"})
         if status:
             translated = translated.fillna("unmatched", [status])
         if fixed:
@@ -127,13 +129,14 @@ class Dictionary:
         overrides = self.corrections.rows.selectExpr(
             "substring_index(rule_name, '_to_', 1) AS _origin",
             "match_value AS _key",
-            *(f"IF(rule_name = _origin || '_to_{name}', struct(correction_id, new_value), NULL) AS `_fix_{name}`" for name in schemes),
+            *(f"IF(rule_name = _origin || '_to_{name}', {_FIX}, NULL) AS `_fix_{name}`" for name in schemes),
         )
         return stack(entries, overrides).groupBy("_origin", "_key").agg(*_extremes(schemes))
 
     def _phrase_index(self, schemes: Iterable[str]) -> DataFrame:
         entries = self.phrases.select(as_phrase("phrase").alias("_phrase"), *map(F.expr, _own_ranges(schemes)))
-        return materialize(entries.dropna(subset=["_phrase"]).groupBy("_phrase").agg(*_extremes(schemes, "low", "high")))
+        by_phrase = entries.dropna(subset=["_phrase"]).groupBy("_phrase")
+        return materialize(by_phrase.agg(*_extremes(schemes, "low", "high")))
 
     def _verdicts(self, targets: Mapping[str, str], status: str | None) -> list[Column]:
         values, statuses = [], []
@@ -149,7 +152,8 @@ class Dictionary:
 
 def open_dictionary(crosswalk: DataFrame, corrections: DataFrame, phrases: str | None = None) -> Dictionary:
     """A dictionary, which matches names by the phrases in a Parquet table of ``PHRASE_COLUMNS`` if given one."""
-    return Dictionary(crosswalk, corrections, read_declared(crosswalk.sparkSession, phrases, PHRASE_COLUMNS) if phrases else None)
+    table = read_declared(crosswalk.sparkSession, phrases, PHRASE_COLUMNS) if phrases else None
+    return Dictionary(crosswalk, corrections, table)
 
 
 def _whole_name(column: str) -> Column:

@@ -31,6 +31,7 @@ def longest_matches(names: DataFrame, column: str, phrases: DataFrame, phrase: s
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.size("_tokens") - n_tokens + 1)))
         .select(*names.columns, start, n_tokens, F.concat_ws(" ", F.slice("_tokens", start, n_tokens)).alias(phrase))
     )
-    before = Window.partitionBy(*names.columns).orderBy(start, n_tokens.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*names.columns).orderBy(start, n_tokens.desc())
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     matches = join_lookup(runs, phrases, [phrase], "inner").withColumn("_reach", F.max(start + n_tokens).over(before))
     return matches.where(start + n_tokens > F.coalesce("_reach", F.lit(0))).drop("_start", "_reach")

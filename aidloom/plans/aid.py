@@ -191,7 +191,8 @@ def totals_of_digest(digest: DataFrame, cso_total_counts_cso_flows: bool = False
     The study's published ``oda_cso_total``, and with it ``prop_cso``, covers the aid that does *not* go
     through CSOs. That is the default, so that its results can be repeated; the flag turns it around.
     """
-    keyed = digest.dropna(subset=list(STATE_YEAR)).withColumnRenamed(_CSO_TOTALS[cso_total_counts_cso_flows], "oda_cso_total")
+    chosen = digest.withColumnRenamed(_CSO_TOTALS[cso_total_counts_cso_flows], "oda_cso_total")
+    keyed = chosen.dropna(subset=list(STATE_YEAR))
     return _with_shares(summarize(keyed, STATE_YEAR, TOTALS, F.sum))
 
 

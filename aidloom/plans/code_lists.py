@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aidloom.functions.aggregates import sum_known
 from aidloom.functions.text import to_integer
 from aidloom.operators.checks import require_count
-from aidloom.operators.grouping import first_per_key
+from aidloom.operators.grouping import first_per_key, summarize
 from aidloom.operators.joins import floor_join, join_lookup
 from aidloom.plans.aid import commitment
 from aidloom.sources.csv_text import csv_headers, csv_lines, field_value, malformed_lines
@@ -43,7 +43,8 @@ def list_files(stored_files: DataFrame) -> DataFrame:
 
 def list_lines(files: DataFrame) -> DataFrame:
     """The parsed lines of all lists, with the values of their fields as ``cells``, stored list by list."""
-    lines = csv_lines(files).withColumns({"cells": F.transform("fields", field_value), "list_key": F.xxhash64("file_path")})
+    added = {"cells": F.transform("fields", field_value), "list_key": F.xxhash64("file_path")}
+    lines = csv_lines(files).withColumns(added)
     return write_table(lines.drop("fields"), scratch_folder(files.sparkSession), "list_key", rebalance=False)
 
 
@@ -114,9 +115,11 @@ def failures_per_donor(tested: DataFrame) -> DataFrame:
 def code_bands(cells: DataFrame) -> DataFrame:
     """Each list's integer codes as ``lower_bound``, with the ``band_name`` from the first line that has it."""
     titles = {"code": "code", "name": "band_name"}
-    leftmost = (F.min_by("cell", F.when(F.col("column_name") == title, F.col("column_no"))).alias(name) for title, name in titles.items())
+    places = {name: F.when(F.col("column_name") == title, F.col("column_no")) for title, name in titles.items()}
+    leftmost = (F.min_by("cell", place).alias(name) for name, place in places.items())
     lines = cells.groupBy("list_name", "line_no").agg(*leftmost).withColumn("lower_bound", to_integer("code"))
-    return first_per_key(lines.dropna(subset=["lower_bound"]), ["list_name", "lower_bound"], ["line_no"]).drop("code", "line_no")
+    bands = first_per_key(lines.dropna(subset=["lower_bound"]), ["list_name", "lower_bound"], ["line_no"])
+    return bands.drop("code", "line_no")
 
 
 def totals_by_band(reports: DataFrame, cells: DataFrame) -> DataFrame:
@@ -125,9 +128,9 @@ def totals_by_band(reports: DataFrame, cells: DataFrame) -> DataFrame:
     The band is null for a null code or one below all listed ones. ``n_unlisted`` counts the reports whose
     code is not itself listed. The reports are read once, and totalled per code before the join.
     """
-    codes = F.create_map(*(part for name, column in NUMBERED_LISTS.items() for part in (F.lit(name), F.col(column).cast("bigint"))))
+    codes = F.map_from_arrays(F.lit(list(NUMBERED_LISTS)), F.array(*NUMBERED_LISTS.values()).cast("array<bigint>"))
     coded = reports.select("year", commitment().alias("commitment"), F.explode(codes).alias("list_name", "code"))
-    totals = coded.groupBy("list_name", "code", "year").agg(F.count("*").alias("n_rows"), F.sum("commitment").alias("commitment"))
+    totals = summarize(coded, ["list_name", "code", "year"], ["commitment"], F.sum, count_as="n_rows")
     banded = floor_join(materialize(totals), materialize(code_bands(cells)), "code", "lower_bound", ["list_name"])
     is_unlisted = F.col("code").isNotNull() & ~F.col("code").eqNullSafe(F.col("lower_bound"))
     return banded.groupBy("list_name", "lower_bound", "year", "band_name").agg(

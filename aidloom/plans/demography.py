@@ -79,7 +79,8 @@ def from_sources(
     codes = places.by_code(spine.select("iso2").dropna(), "iso2", "iso2c", {"gwn": "gwcode"})
     # These few codes are fetched so that they reach the scan as a filter.
     states = dict(codes.where(is_in("gwcode", substituted)).distinct().collect())
-    extract = indicator_extract(downloads.where(is_in("iso2c", states)), {name: INDICATORS[name] for name in DEMOGRAPHICS})
+    series = {name: INDICATORS[name] for name in DEMOGRAPHICS}
+    extract = indicator_extract(downloads.where(is_in("iso2c", states)), series)
     stand_ins = extract.withColumn("gwcode", recode("iso2c", states, F.lit(None)).cast("bigint"))
     return demography(keyed, stand_ins, substituted, **options)
 

@@ -25,7 +25,7 @@ from aidloom.plans import (
     spine,
 )
 from aidloom.session import concurrently
-from aidloom.sources.csv_files import csv_files_in, csv_records, malformed_records, missing_texts, read_csv, sound_records
+from aidloom.sources import csv_files
 from aidloom.sources.downloads import read_downloads
 from aidloom.sources.schemas import SCHEMAS
 from aidloom.sources.tables import read_declared, read_survey, source_path
@@ -118,9 +118,10 @@ class Study:
     ):
         self.spark = spark
         self.downloads = downloads and str(downloads)
-        downloaded = csv_files_in(spark, self.downloads) | {"stored_files": self.downloads} if downloads else {}
         self.paths = {name: source_path(data_dir, name) for name in SCHEMAS}
-        self.paths |= {name: literal_path(path) for name, path in downloaded.items() if name in SCHEMAS}
+        if self.downloads:
+            downloaded = csv_files.csv_files_in(spark, self.downloads) | {"stored_files": self.downloads}
+            self.paths |= {name: literal_path(path) for name, path in downloaded.items() if name in SCHEMAS}
         self.paths |= paths or {}
         self.options = dict(options or {})
         unknown = (self.paths.keys() - SCHEMAS.keys()) | (self.options.keys() - self.steps.keys())
@@ -173,12 +174,15 @@ class Study:
         if self.downloads and path == literal_path(self.downloads):
             return read_downloads(self.spark, self.downloads)
         if path.endswith(".csv"):
+            arguments = (self.spark, path, SCHEMAS[source], csv_files.missing_texts(source))
             # Malformed records are set aside where a step reports them, and refused otherwise.
             if all(step.reports_of != source for step in self.steps.values()):
-                return read_csv(self.spark, path, SCHEMAS[source], missing_texts(source))
-            records = csv_records(self.spark, path, SCHEMAS[source], missing_texts(source))
-            return Result(sound_records(records), {"malformed_records": malformed_records(records)})
-        return read_survey(self.spark, path) if source == "law_survey" else read_declared(self.spark, path, SCHEMAS[source])
+                return csv_files.read_csv(*arguments)
+            records = csv_files.csv_records(*arguments)
+            return Result(csv_files.sound_records(records), {"malformed_records": csv_files.malformed_records(records)})
+        if source == "law_survey":
+            return read_survey(self.spark, path)
+        return read_declared(self.spark, path, SCHEMAS[source])
 
     def _as_result(self, name: str, output: Result | DataFrame) -> Result:
         result = output if isinstance(output, Result) else Result(output)

@@ -39,7 +39,8 @@ class Vintage(Study):
         if name in self._known_before:
             day = F.lit(self._known_before[name]).cast("timestamp_ntz")
             return self._current[name].where(F.col(KNOWN_SINCE[name]) < day)
-        return super()._make(name) if self._known_before.keys() & self._upstream_of(name) else self._current._output(name)
+        is_affected = self._known_before.keys() & self._upstream_of(name)
+        return super()._make(name) if is_affected else self._current._output(name)
 
 
 def changed_cells(old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
@@ -48,9 +49,11 @@ def changed_cells(old: DataFrame, new: DataFrame, keys: Sequence[str], tolerance
     True counts as 1 and NaN as null. Finite values differ if they are further apart than ``tolerance`` times
     the greatest of 1 and their sizes. ``change_kind`` is ``filled``, ``withdrawn`` or ``revised``.
     """
-    names = [field.name for field in new.schema if isinstance(field.dataType, (NumericType, BooleanType)) and field.name not in keys]
+    numeric = (field.name for field in new.schema if isinstance(field.dataType, (NumericType, BooleanType)))
+    names = [name for name in numeric if name not in keys]
     cells = F.expr(f"array({', '.join(f'nanvl(double({quoted(name)}), NULL)' for name in names)})")
-    both = join_all(old.select(*keys, cells.alias("old_value")), [new.select(*keys, cells.alias("new_value"))], keys, "full")
+    old, new = old.select(*keys, cells.alias("old_value")), new.select(*keys, cells.alias("new_value"))
+    both = join_all(old, [new], keys, "full")
     sides = (F.coalesce(side, F.array()).alias(side) for side in ("old_value", "new_value"))
     compared = both.select(*keys, F.inline(F.arrays_zip(F.lit(names).alias("column_name"), *sides)))
 

@@ -67,13 +67,13 @@ def csv_records(
     The status is ``short`` or ``long`` if there are fewer or more fields than in the header, an empty last
     one included. Such a record also has its ``csv_text``, and its columns are filled by position.
     """
-    options = _DIALECT | {"multiLine": multiline}
     header = spark.read.options(**_DIALECT).csv(path).columns
     declared = declared or dict.fromkeys(header, "string")
     absent = [name for name in declared if name not in header]
     if absent or not header:
         raise SchemaError(f"{path}: no column named {', '.join(absent)}" if absent else f"{path}: no header")
-    table = spark.read.options(**options).csv(path, StructType([StructField(name, StringType()) for name in (*header, TEXT)]))
+    as_text = StructType([StructField(name, StringType()) for name in (*header, TEXT)])
+    table = spark.read.options(**_DIALECT, multiLine=multiline).csv(path, as_text)
 
     # Spark refuses to read the text of bad records alone, so it is tied to the first column.
     text = F.get(F.array(TEXT, as_column(header[0])), F.when(F.isnotnull(TEXT), 0))
@@ -102,7 +102,8 @@ def missing_texts(source: str) -> Sequence[str]:
 
 def csv_files_in(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each ``NAME.csv`` in a folder, a file or a folder of files, under the key ``NAME``."""
-    return {name.removesuffix(".csv"): f"{folder}/{name}" for name in Folder(spark, folder).names() if name.endswith(".csv")}
+    names = Folder(spark, folder).names()
+    return {name.removesuffix(".csv"): f"{folder}/{name}" for name in names if name.endswith(".csv")}
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -62,7 +62,8 @@ def download_history(files: DataFrame) -> DataFrame:
     measures = {"n_bytes": F.octet_length("body").cast("bigint"), "digest": F.sha2("body", 256)}
     changed = ~F.lag(F.struct("digest")).over(in_order).eqNullSafe(F.struct("digest"))
     is_latest = F.lead("fetched_at").over(in_order).isNull()
-    return files.withColumns(measures).select("file_path", "fetched_at", *measures, changed.alias("changed"), is_latest.alias("is_latest"))
+    measured = files.withColumns(measures)
+    return measured.select("file_path", "fetched_at", *measures, changed.alias("changed"), is_latest.alias("is_latest"))
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,8 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     def name(uri: str) -> Column:
         return _percent_decoded(_percent_decoded(F.regexp_replace(uri, root, ""))).alias("name")
 
-    read = found.select(name("_metadata.file_path"), F.col("modificationTime").alias("modified_at"), F.col("content").cast("string").alias("body"))
+    body = F.col("content").cast("string").alias("body")
+    read = found.select(name("_metadata.file_path"), F.col("modificationTime").alias("modified_at"), body)
     # Spark lists empty files but leaves them out of a scan.
     listed = inline_table(spark, [(uri,) for uri in found.inputFiles()], "uri string").select(name("uri"))
     empty = listed.join(read.select("name"), "name", "left_anti").withColumn("body", F.lit(""))
@@ -81,7 +83,7 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _as_stored_files(files: DataFrame, path: Column, fetched_at: Column) -> DataFrame:
-    return files.select(F.xxhash64("name").alias("file_id"), path.alias("file_path"), fetched_at.alias("fetched_at"), "body")
+    return files.select(F.xxhash64("name"), path, fetched_at, "body").toDF("file_id", "file_path", "fetched_at", "body")
 
 
 def _percent_decoded(text: Column) -> Column:

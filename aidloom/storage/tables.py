@@ -127,7 +127,8 @@ class KeyedTable:
         self.create(rows.schema)
         schema = StructType.fromJson(self._note["schema"])
         stored = self._note["updates"]
-        updates = stored | {part: stored.get(part, []) + new for part, new in self._write(rows.select(schema.names)).items()}
+        written = self._write(rows.select(schema.names))
+        updates = stored | {part: stored.get(part, []) + names for part, names in written.items()}
         if crowded := {part: names for part, names in updates.items() if len(names) > self._max_updates}:
             others = {part: names for part, names in updates.items() if part not in crowded}
             updates = others | self._write(self._newest(schema, crowded))
@@ -152,7 +153,8 @@ class KeyedTable:
         return {name.removeprefix(f"{_PART}="): [subfolder] for name in Folder(self.spark, folder).names()}
 
     def _newest(self, schema: StructType, updates: dict[str, list[str]], keys_of: DataFrame | None = None) -> DataFrame:
-        folders = (f"{self._versions.folder}/{name}/{_PART}={part}" for part, names in updates.items() for name in names)
+        root = self._versions.folder
+        folders = (f"{root}/{name}/{_PART}={part}" for part, names in updates.items() for name in names)
         rows = read_table(self.spark, StructType(list(schema.fields)).add(_VERSION, "integer"), *folders)
         if keys_of is not None and updates:
             wanted = keys_of.select(*(key for key in self.keys if key in keys_of.columns)).distinct()

@@ -105,7 +105,8 @@ def weekly_reporting(reports: DataFrame, folder: str) -> StreamJob:
         F.count_if(overdue).alias("n_overdue"),
     )
     weeks = weeks.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
-    return upserting(weeks, folder, ["de_donorcode", "window_start"], key_ranges(F.year("window_start"), YEARS_PER_PART))
+    by_year = key_ranges(F.year("window_start"), YEARS_PER_PART)
+    return upserting(weeks, folder, ["de_donorcode", "window_start"], by_year)
 
 
 def _bookings(changes: DataFrame, entry: str, sign: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.operators.dictionary import Dictionary
 from aidloom.sources.schemas import SCHEMAS, schema_of
-from aidloom.sources.tables import conform, inline_table, source_path
+from aidloom.sources.tables import conform, inline_table
 
 
 def data_dir(scale: str) -> str:
@@ -47,11 +47,10 @@ def dictionary(spark: SparkSession, entries: Iterable[dict], *rules: Sequence) -
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each source in a folder."""
+    """An in-process DuckDB with a view for each table in a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = source_path(folder, name)
-        connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

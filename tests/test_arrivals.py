@@ -35,7 +35,8 @@ def write(folder, files):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_quoted_fields_survive_exactly(spark, tmp_path, line_end):
     texts = ["one\ntwo", "a\r\nb\rc\n\nd", 'say ""hi"", then \\', "#é😀\\n", "x,\n" * 400_000 + "end"]
-    lines = ["\N{ZERO WIDTH NO-BREAK SPACE}no,text", *(f'{no},"{text}"' for no, text in enumerate(texts)), "", "9,bare", ""]
+    records = (f'{no},"{text}"' for no, text in enumerate(texts))
+    lines = ["\N{ZERO WIDTH NO-BREAK SPACE}no,text", *records, "", "9,bare", ""]
     found = read_csv(spark, write(tmp_path, {"a.csv": line_end.join(lines)}), {"no": "int", "text": "string"})
     assert_rows(found, [*((no, text.replace('""', '"')) for no, text in enumerate(texts)), (9, "bare")])
 
@@ -46,7 +47,8 @@ def test_records_of_the_wrong_length_are_reported_or_refused(spark, tmp_path, mu
     folder = write(tmp_path, {"a.csv": f'a,b,c\n1,,\n{short}\n3,"x""",y,\n4\n'})
     records = csv_records(spark, folder, multiline=multiline)
     assert_rows(sound_records(records).select("a"), [("1",)])
-    found = [(os.path.basename(file), reason, text.strip()) for file, reason, text in malformed_records(records).collect()]
+    malformed = malformed_records(records).collect()
+    found = [(os.path.basename(file), reason, text.strip()) for file, reason, text in malformed]
     assert_rows(found, [("a.csv", "short", short), ("a.csv", "long", '3,"x""",y,'), ("a.csv", "short", "4")])
     with pytest.raises(Exception, match="a.csv has a record that is too short"):
         read_csv(spark, folder, multiline=multiline).count()
@@ -57,7 +59,8 @@ def test_a_delivery_is_stored_with_its_quarantine(spark, tmp_path):
     cli.main(["load", "conflicts", folder, "--out", out])
     sound = [(1, 2000, 3, "1, 2", None, "Upper\n2,Valley", 1), (3, 2002, 3, "1", None, None, 1)]
     assert_rows(sound_records(read_result(spark, out, "conflicts_delivery")), sound * 2)
-    assert_rows(read_result(spark, out, "conflicts_delivery", "quarantine").select("reason"), [("short",), ("long",)] * 2)
+    quarantine = read_result(spark, out, "conflicts_delivery", "quarantine")
+    assert_rows(quarantine.select("reason"), [("short",), ("long",)] * 2)
     with pytest.raises(SchemaError, match="no column named dis_no"):
         load_csv_delivery(spark, folder, "disasters", out)
 
@@ -84,7 +87,10 @@ def test_landing_adds_only_new_files_and_keeps_every_byte(spark, tmp_path):
         ("a/b.csv", "2025-01-01", "new", True, True),
         ("_50% + x", "2024-01-01", "", True, True),
     ]
-    described = [(path, at(day), len(text.encode()), hashlib.sha256(text.encode()).hexdigest(), *flags) for path, day, text, *flags in expected]
+    described = [
+        (path, at(day), len(text.encode()), hashlib.sha256(text.encode()).hexdigest(), *flags)
+        for path, day, text, *flags in expected
+    ]
     assert_rows(history, described)
     before = file_times(tmp_path)
     assert land_downloads(spark, folder, table).count() == 4 and file_times(tmp_path) == before
@@ -108,7 +114,8 @@ def test_a_refresh_reads_only_new_aid_and_restates_only_years_whose_codes_change
             assert_rows(build[table], Study(spark, data)[table].collect())
         return build, spark.read.parquet(*written).count()
 
-    first, _ = release(*[("ARL", "Arland", year) for year in range(2000, 2010)], ("BOR", "Borvya", 2001), ("BOR", "?", None))
+    decade = [("ARL", "Arland", year) for year in range(2000, 2010)]
+    first, _ = release(*decade, ("BOR", "Borvya", 2001), ("BOR", "?", None))
     assert release(("ARL", "Arland", 2005))[1] == 1
     # The new spelling resolves BOR, so its two old years, three rows in all, are keyed again.
     third, n_written = release(("BOR", "Borvia", 2020))
@@ -124,7 +131,8 @@ def test_vintage_diff_equals_comparing_two_whole_panels(spark, tmp_path):
     cuts = {"aid_activities": "reported_at < '2025-01-01'", "disasters": "entered_at < '2025-01-01'"}
     for name, test in (cuts | dict.fromkeys(("indicators_long", "stored_files"), "fetched_at < '2026-01-02'")).items():
         earlier.read_parquet(source_path(folder, name)).filter(test).create_view(name)
-    panels = (db.sql(sql_for("analysis_panel")).df().set_index(["gwcode", "year"]).sort_index() for db in (earlier, current))
+    tables = (db.sql(sql_for("analysis_panel")).df() for db in (earlier, current))
+    panels = (table.set_index(["gwcode", "year"]).sort_index() for table in tables)
     old, new = (panel.select_dtypes(["number", "bool"]).astype(float).stack(future_stack=True) for panel in panels)
     same = (old == new) | (old.isna() & new.isna()) | ((old - new).abs() / old.abs().clip(lower=1) <= 1e-9)
     found = panel_vintage_diff(spark, folder, str(tmp_path)).toPandas().set_index(["gwcode", "year", "column_name"])

@@ -105,8 +105,9 @@ def test_only_wholly_unknown_names_get_suggestions(spark):
 
 
 def test_the_longest_phrase_decides_where_names_contain_each_other(spark, tmp_path):
-    phrases = [("Borvia", 2), ("South Borvia", 3), ("south-borvia", None), ("Borvia 2", 4), ("Lake Borvia", None), ("?", 9)]
-    inline_table(spark, [(*row, None) for row in phrases], "phrase string, gwn long, iso3c string").write.parquet(f"{tmp_path}/p")
+    phrases = [("Borvia", 2), ("South Borvia", 3), ("south-borvia", None), ("Borvia 2", 4), ("Lake Borvia", None)]
+    rows = [(*row, None) for row in (*phrases, ("?", 9))]
+    inline_table(spark, rows, "phrase string, gwn long, iso3c string").write.parquet(f"{tmp_path}/p")
     rules = corrections(spark, ("name_to_gwn", "Borvia (old)", "7"))
     expected = [
         ("Rep. of BORVIA", 2, "matched", "borvia"),

@@ -21,11 +21,13 @@ def informative(rows):
 
 def dense_poisson(rows, terms):
     dummies = (pd.get_dummies(rows.groupby(keys).ngroup()) for keys in EFFECTS)
-    design, y = np.hstack([rows[list(terms)] - rows[list(terms)].mean(), *dummies]).astype(float), rows.y.to_numpy() / rows.y.mean()
+    design = np.hstack([rows[list(terms)] - rows[list(terms)].mean(), *dummies]).astype(float)
+    y = rows.y.to_numpy() / rows.y.mean()
     log_mean = np.log(y + 0.1)
     for _ in range(25):
         weighted = design.T * np.exp(log_mean)
-        estimates = np.linalg.solve(weighted @ design + 1e-10 * np.eye(len(weighted)), weighted @ (log_mean - 1) + y @ design)
+        information = weighted @ design + 1e-10 * np.eye(len(weighted))
+        estimates = np.linalg.solve(information, weighted @ (log_mean - 1) + y @ design)
         log_mean = design @ estimates
     return estimates[: len(terms)]
 
@@ -33,10 +35,13 @@ def dense_poisson(rows, terms):
 @pytest.fixture
 def rows():
     random = np.random.default_rng(0)
-    rows = pd.MultiIndex.from_product([list("ABC"), range(15), range(8)], names=["donor", "state", "year"]).to_frame(index=False)
+    keys = pd.MultiIndex.from_product([list("ABC"), range(15), range(8)], names=["donor", "state", "year"])
+    rows = keys.to_frame(index=False)
     rows = rows.assign(a=random.normal(size=len(rows)) + rows.year / 4, b=2000.0 + random.integers(2, size=len(rows)))
-    mean = np.exp(0.5 * rows.a - (rows.b - 2000) + rows.state / 5 - rows.year / 3) * rows.donor.map({"A": 1, "B": 1e3, "C": 0.3})
-    return rows.assign(y=1e6 * random.poisson(mean) * (rows.state != 3) * (rows.year != 5)).sample(frac=0.8, random_state=0)
+    budgets = rows.donor.map({"A": 1, "B": 1e3, "C": 0.3})
+    mean = np.exp(0.5 * rows.a - (rows.b - 2000) + rows.state / 5 - rows.year / 3) * budgets
+    aid = 1e6 * random.poisson(mean) * (rows.state != 3) * (rows.year != 5)
+    return rows.assign(y=aid).sample(frac=0.8, random_state=0)
 
 
 def fit(spark, rows):
@@ -45,7 +50,8 @@ def fit(spark, rows):
 
 def test_estimates_settle_even_where_effects_run_off(spark, rows):
     # This donor's only gift in year 1 goes to a state seen in no other year, which pushes two effects apart for ever.
-    runaway = pd.DataFrame({"donor": "D", "state": [0, 0, 1], "year": [0, 1, 1], "a": [0.0, 1, 2], "b": 2000.0, "y": [5e7, 0, 5e7]})
+    gifts = {"state": [0, 0, 1], "year": [0, 1, 1], "a": [0.0, 1, 2], "y": [5e7, 0, 5e7]}
+    runaway = pd.DataFrame({"donor": "D", "b": 2000.0, **gifts})
     found, used = fit(spark, pd.concat([rows, runaway])), informative(rows)
     assert (found.n_obs, found.n_groups) == (len(used) + 3, used.groupby(EFFECTS[0]).ngroups + 2)
     assert found.estimates == pytest.approx(dense_poisson(used, ["a", "b"]), abs=1e-6)
@@ -54,7 +60,12 @@ def test_estimates_settle_even_where_effects_run_off(spark, rows):
 
 @pytest.mark.parametrize(
     ("change", "status"),
-    [("b = state / 3", NOT_UNIQUE), ("b = year / 3", NOT_UNIQUE), ("b = 1.0 * (y == 0)", NO_FINITE_MAXIMUM), ("y = 0.0", NOT_UNIQUE)],
+    [
+        ("b = state / 3", NOT_UNIQUE),
+        ("b = year / 3", NOT_UNIQUE),
+        ("b = 1.0 * (y == 0)", NO_FINITE_MAXIMUM),
+        ("y = 0.0", NOT_UNIQUE),
+    ],
 )
 def test_no_estimates_unless_unique_and_finite(spark, rows, change, status):
     found = fit(spark, rows[rows.donor != "B"].eval(change))

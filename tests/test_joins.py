@@ -99,12 +99,14 @@ def test_asof_join_equals_a_search(spark, strictly_before):
 def test_floor_join_equals_a_search_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance = random.Random(2)
-    bounds = [(key, bound, f"from {bound}") for key, count in enumerate((40, 2)) for bound in chance.sample(range(200), count)]
+    lows = {0: chance.sample(range(200), 40), 1: chance.sample(range(200), 2)}
+    bounds = [(key, low, f"from {low}") for key in lows for low in lows[key]]
     rows = [(chance.randrange(3), chance.randrange(-5, 210)) for _ in range(300)] + [(0, None), (None, 5)]
 
     def search(key, value):
         fitting = (row[1:] for row in bounds if row[0] == key and value is not None and row[1] <= value)
         return max(fitting, default=(None, None))
 
-    left, right = inline_table(spark, rows, "key int, x int"), inline_table(spark, bounds, "key int, low int, label string")
+    left = inline_table(spark, rows, "key int, x int")
+    right = inline_table(spark, bounds, "key int, low int, label string")
     assert_rows(floor_join(left, right, "x", "low", ["key"]), [(*row, *search(*row)) for row in rows])

@@ -14,7 +14,7 @@ from tests.dense import logistic
 from tests.support import assert_rows, at, dictionary, source
 
 KEYS = "gwcode bigint, year int"
-PLACES = [{"name": "Arland", "name_words": ["arland"], "gwn": 1}, {"name": "Borvia", "name_words": ["borvia"], "gwn": 2}]
+PLACES = [{"name": name, "name_words": [name.lower()], "gwn": gwn} for name, gwn in (("Arland", 1), ("Borvia", 2))]
 BORVIA = {"de_recipientcode": "BOR", "recipient_name": "Borvia"}
 NOWHERE = {"de_recipientcode": "NOW", "recipient_name": "Nowhere"}
 
@@ -44,7 +44,8 @@ def test_law_changes_count_the_years_since_the_last_change(spark):
 
 def test_restrictions_are_counted_among_scored_states_of_the_spine(spark):
     scores = [(1, 2000, 0.5), (2, 2000, 0.0), (3, 2000, None), (4, 2000, 1.0), (5, 2000, 1.0), (1, 2001, 1.0)]
-    spine = inline_table(spark, [(1, 2000, "N"), (2, 2000, "N"), (3, 2000, "N"), (4, 2000, None)], f"{KEYS}, region string")
+    regions = [(1, 2000, "N"), (2, 2000, "N"), (3, 2000, "N"), (4, 2000, None)]
+    spine = inline_table(spark, regions, f"{KEYS}, region string")
     spread = barriers.restriction_spread(inline_table(spark, scores, f"{KEYS}, q4a double"), spine)
     assert_rows(spread, [("N", 2000, "ngo_politics", 2, 1, 0.5, 0.25), (None, 2000, "ngo_politics", 1, 1, 1.0, 1.0)])
 
@@ -54,7 +55,8 @@ def test_rating_changes_compare_each_years_last_valid_rating(spark):
     levels = [("Closed", 1), ("Open", 5), ("Open", 5), (None, None), ("Repressed", 2), (None, None)]
     rows = [("ARL", at(day), number, 1, *level) for number, (day, level) in enumerate(zip(days, levels))]
     schema = "iso3 string, fetched_at timestamp_ntz, file_id bigint, row_no int, rating string, rating_rank int"
-    assert_rows(histories.rating_changes(inline_table(spark, rows, schema)), [("ARL", 2021, 2019, "Open", "Repressed", -3)])
+    changes = histories.rating_changes(inline_table(spark, rows, schema))
+    assert_rows(changes, [("ARL", 2021, 2019, "Open", "Repressed", -3)])
 
 
 def test_relief_is_humanitarian_aid_of_two_years_before_and_two_from_the_disaster(spark):
@@ -69,14 +71,16 @@ def test_relief_is_humanitarian_aid_of_two_years_before_and_two_from_the_disaste
 
 def test_pairs_that_ever_had_aid_get_zeros_for_their_other_years(spark):
     in_2000 = (2000, 1.0, {"sector_code": 151}), (2000, 2.0, {"aid_t": "B01", "recipient_name": "ARLAND"}), (2000, None)
-    digest = donor_digest(spark, *in_2000, (1985, 4.0, BORVIA), (2000, 8.0, NOWHERE), (2000, 16.0, {"de_donorcode": None}))
+    left_out = (1985, 4.0, BORVIA), (2000, 8.0, NOWHERE), (2000, 16.0, {"de_donorcode": None})
+    digest = donor_digest(spark, *in_2000, *left_out)
     panel = inline_table(spark, [(1, 2000, 3.0), (1, 2001, None), (2, 2000, 0.0)], f"{KEYS}, barriers_total double")
     expected = [("A", 1, 2000, 3, 3e6, 1e6, 2e6, 3.0), ("A", 1, 2001, 0, 0.0, 0.0, 0.0, None)]
     assert_rows(donors.donor_recipient_panel(digest, panel), expected)
 
 
 def test_a_country_rated_twice_counts_once_under_the_lower_rating(spark):
-    flows = aid.flows(reports(spark, (2000, 1.0), (2001, 2.0, {"aid_t": "B01"}), (2000, 4.0, BORVIA), (2000, 8.0, NOWHERE)))
+    given = (2000, 1.0), (2001, 2.0, {"aid_t": "B01"}), (2000, 4.0, BORVIA), (2000, 8.0, NOWHERE)
+    flows = aid.flows(reports(spark, *given))
     ratings = inline_table(spark, [("ARL", 4), ("ARL", 2), ("BOR", 2), ("CES", 5)], "iso3 string, rating_rank int")
     assert_rows(donors.aid_by_rating(flows, ratings), [("A", 2, 2, 7e6, 2e6), ("A", None, 1, 8e6, 0.0)])
 
@@ -86,7 +90,11 @@ def test_regime_shares_are_of_the_sum_and_undefined_aid_is_no_aid(spark):
     rows += [(4, 2000, 0.0, 0.0, 1.0), (5, 2000, nan, 0.0, None)]
     panel = inline_table(spark, rows, f"{KEYS}, total_oda double, oda_contentious_high double, barriers_total double")
     regimes = inline_table(spark, [(1, True), (2, True), (3, True), (4, False)], "gwcode bigint, autocracy boolean")
-    expected = [(2000, True, 3, 2, 40.0, 0.25, 3.0), (2000, False, 1, 0, 0.0, None, 1.0), (2000, None, 1, 0, nan, nan, None)]
+    expected = [
+        (2000, True, 3, 2, 40.0, 0.25, 3.0),
+        (2000, False, 1, 0, 0.0, None, 1.0),
+        (2000, None, 1, 0, nan, nan, None),
+    ]
     assert_rows(variables.aid_by_regime(panel, regimes), expected)
 
 
@@ -101,7 +109,8 @@ def test_populations_agree_within_five_percent_of_the_workbook(spark):
     workbook = [(1, 2000, 100.0), (2, 2000, 100.0), (3, 2000, 7.0), (4, 2000, None), (347, 2010, 1.0), (1, 1979, 1.0)]
     downloaded = [(1, 2000, 95.0, "AA"), (1, 2000, 1.0, "ZZ"), (2, 2000, 105.2, "BB"), (4, 2000, 9.0, "DD")]
     schema = f"{KEYS}, population double"
-    found = audits.compare_populations(inline_table(spark, workbook, schema), inline_table(spark, downloaded, f"{schema}, iso2c string"))
+    indicators = inline_table(spark, downloaded, f"{schema}, iso2c string")
+    found = audits.compare_populations(inline_table(spark, workbook, schema), indicators)
     expected = [
         (1, 2000, 100.0, 95.0, 0.95, "agree"),
         (2, 2000, 100.0, 105.2, 1.052, "differ"),
@@ -135,9 +144,11 @@ def test_every_report_is_put_down_to_the_first_rule_that_it_fails(spark):
 
 
 def test_a_gap_ends_at_a_finite_value_or_an_absent_year(spark):
-    rows = [(1, 2000, None), (1, 2001, nan), (1, 2002, -inf), (1, 2003, 0.0), (1, 2004, None), (1, 2006, None), (2, 2007, None)]
+    values = {2000: None, 2001: nan, 2002: -inf, 2003: 0.0, 2004: None, 2006: None}
+    rows = [*((1, *item) for item in values.items()), (2, 2007, None)]
     gaps = coverage.gaps_in(inline_table(spark, rows, f"{KEYS}, x double"), ["x"])
-    assert_rows(gaps, [(1, "x", 2000, 2002, 3), (1, "x", 2004, 2004, 1), (1, "x", 2006, 2006, 1), (2, "x", 2007, 2007, 1)])
+    expected = [(1, "x", 2000, 2002, 3), (1, "x", 2004, 2004, 1), (1, "x", 2006, 2006, 1), (2, "x", 2007, 2007, 1)]
+    assert_rows(gaps, expected)
 
 
 def test_a_donor_whose_amounts_sum_to_nan_gives_nothing(spark):
@@ -156,7 +167,8 @@ def test_states_with_undefined_aid_are_not_resampled(spark):
 
 def test_an_unlisted_code_falls_to_the_listed_one_below(spark):
     lines = {2: ("200", "Economy"), 3: ("1.5e2", "Society"), 4: ("150", "Again"), 5: ("n/a", "None")}
-    cells = [("sector", no, *cell) for no, line in lines.items() for cell in zip((1, 2, 3), ("code", "name", "code"), (*line, "1"))]
+    columns = (1, 2, 3), ("code", "name", "code")
+    cells = [("sector", no, *cell) for no, line in lines.items() for cell in zip(*columns, (*line, "1"))]
     schema = "list_name string, line_no bigint, column_no int, column_name string, cell string"
     raw = reports(spark, *((2000, 1.0, {"sector_code": code}) for code in (None, 149, 150, 199, 998)))
     totals = code_lists.totals_by_band(raw, inline_table(spark, cells, schema))
@@ -169,14 +181,17 @@ def test_a_survey_is_scored_on_the_questions_it_has(spark):
     schema = f"{KEYS}, q1a double, q4a double, q4b double, q4c double, q9 double"
     found = laws.items_with_barrier_scores(inline_table(spark, [(1, 2000, 1.0, 0.5, 1.0, 1.0, 2.0)], schema))
     advocacy = [(question, "advocacy", 1.5) for question in ("q4a", "q4b", "q4c")]
-    assert_rows(found.select("question", "barrier", "barrier_score"), [("q1a", "association", None), *advocacy, ("q9", None, None)])
+    expected = [("q1a", "association", None), *advocacy, ("q9", None, None)]
+    assert_rows(found.select("question", "barrier", "barrier_score"), expected)
 
 
 def test_changed_cells_ignore_rounding_and_tell_the_kind_of_change(spark):
     same = [(1e12, 1e12 + 1), (0.0, 1e-10), (nan, None), (inf, inf)]
-    changed = [(1.0, 1.00001, "revised"), (inf, -inf, "revised"), (5.0, inf, "revised"), (None, 2.0, "filled"), (2.0, None, "withdrawn")]
+    changed = [(1.0, 1.00001, "revised"), (inf, -inf, "revised"), (5.0, inf, "revised")]
+    changed += [(None, 2.0, "filled"), (2.0, None, "withdrawn")]
+    pairs, schema = list(enumerate(changed + same)), "id int, x double, flag boolean, name string"
     old, new = (
-        inline_table(spark, [(key, pair[side], key < side, str(side)) for key, pair in enumerate(changed + same)], "id int, x double, flag boolean, name string")
+        inline_table(spark, [(key, pair[side], key < side, str(side)) for key, pair in pairs], schema)
         for side in (0, 1)
     )
     expected = [(0, "flag", 0.0, 1.0, "revised"), *((key, "x", *change) for key, change in enumerate(changed))]
@@ -190,7 +205,8 @@ def test_channel_model_finds_that_new_barriers_raise_the_domestic_share(spark):
     rises = pd.Series(random.random(len(panel)) < 0.3)
     mixed = logistic(rises.shift(1, fill_value=False) - 0.5 + 0.3 * random.normal(size=len(panel)))
     share = np.where(random.random(len(panel)) < 0.2, random.random(len(panel)) < mixed, mixed)
-    panel = panel.assign(barriers_total=rises.cumsum(), oda_cso_developing=share, oda_cso_international=1 - share, oda_cso_donor=0.0)
+    channels = {"oda_cso_developing": share, "oda_cso_international": 1 - share, "oda_cso_donor": 0.0}
+    panel = panel.assign(barriers_total=rises.cumsum(), **channels)
     found = effects.domestic_share_model(spark.createDataFrame(panel)).rows.where("term = 'new_barrier'")
     estimates = dict(found.select("part", "estimate").collect())
     assert estimates["mixed_share"] == pytest.approx(1, abs=0.1)
