@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from aidloom.streaming.aid import REPORT_KEY
 from aidloom.streaming.feeds import StreamJob, appending, fixed_setting, upserting
 
 RELIEF_DAYS = 365
-# With one salt for so many partitions, a place with a third of the reports fills no task much beyond its share.
-_PARTITIONS_PER_SALT = 3
+# With a cell per so many partitions, a place with a third of the rows fills no task much beyond its share.
+_PARTITIONS_PER_CELL = 3
 
 
 def frequency_alerts(
@@ -41,21 +43,23 @@ def relief_matches(
     """Pair each natural disaster with the humanitarian aid reported for its place within ``days`` after it.
 
     Joining on the place alone would compare all of its disasters with all of its aid, in one task. The key
-    therefore also has a period of ``days`` days, of which a report looks into two, and a salt that
-    spreads a place's reports over ``salts`` tasks. By default their number follows the session's shuffle
-    partitions, as the state's partitions do. It is stored on the first run, as is ``days``; resuming with
-    other values would lose pairs, and fails.
+    therefore also has a period of ``days`` days, of which a report looks into two, and a cell of a grid of
+    ``salts`` by ``salts``: a disaster waits along one row and a report along one column, so each pair meets
+    once. By default the grid follows the session's shuffle partitions, as the state does. Its size is
+    stored on the first run, as is ``days``; resuming with other values would lose pairs, and fails.
     """
     spark = reports.sparkSession
     fixed_setting(spark, folder, "days", days)
-    salts = fixed_setting(spark, folder, "salts", salts, shuffle_partitions(spark) // _PARTITIONS_PER_SALT + 1)
+    default_salts = math.isqrt(shuffle_partitions(spark) // _PARTITIONS_PER_CELL) + 1
+    salts = fixed_setting(spark, folder, "salts", salts, default_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
 
     def period(moment: str) -> Column:
         return F.floor(F.unix_date(F.col(moment).cast("date")) / days)
 
     events = natural_disasters(disasters).select("dis_no", "iso", "entered_at").dropna()
     waiting = events.dropDuplicates(["dis_no"]).withColumns(
-        {"period": period("entered_at"), "salt": F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))}
+        {"period": period("entered_at"), "row": F.pmod(F.hash("dis_no"), F.lit(salts)), "column": every_salt}
     )
     humanitarian = reports.where(band("sector_code", SECTOR_BANDS) == "humanitarian")
     relief = (
@@ -63,10 +67,10 @@ def relief_matches(
         .dropna(subset=["iso"])
         .dropDuplicates(REPORT_KEY)
         .withColumn("period", F.explode(F.array(period("reported_at") - 1, period("reported_at"))))
-        .withColumn("salt", F.pmod(F.hash(*REPORT_KEY), F.lit(salts)))
+        .withColumns({"row": every_salt, "column": F.pmod(F.hash(*REPORT_KEY), F.lit(salts))})
     )
     entered, reported = F.col("entered_at"), F.col("reported_at")
-    pairs = waiting.join(relief, ["iso", "period", "salt"])
+    pairs = waiting.join(relief, ["iso", "period", "row", "column"])
     pairs = pairs.where(reported.between(entered, entered + F.make_dt_interval(F.lit(days))))
     days_after = F.extract(F.lit("DAY"), reported - entered).alias("days_after")
     return appending(pairs.select("dis_no", *REPORT_KEY, "iso", days_after, "commitment"), folder)

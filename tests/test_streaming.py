@@ -139,7 +139,7 @@ def test_salts_follow_the_partitions_of_the_first_run_and_then_stay(feed, out, c
     for partitions in ("300", "2"):
         configure("spark.sql.shuffle.partitions", partitions)
         disasters.relief_matches(*streams, out)
-    with pytest.raises(DataCheckError, match="begun with salts 101 and cannot go on with 4"):
+    with pytest.raises(DataCheckError, match="begun with salts 11 and cannot go on with 4"):
         disasters.relief_matches(*streams, out, salts=4)
 
 
@@ -175,13 +175,14 @@ def test_a_late_record_can_raise_an_alert(feed, out):
     assert_rows(alerts, [("ARL", 2003, 5, 4.0), ("ARL", 2004, 5, 4.0)])
 
 
-def test_relief_is_matched_whichever_side_comes_first(feed, out):
+@pytest.mark.parametrize("salts", [1, 3])
+def test_relief_is_matched_whichever_side_comes_first(feed, out, salts):
     records, reports = feed("disasters"), feed("aid_activities")
     moments = ["2021-03-01 11:59", "2021-03-01 12:00", "2021-04-01 12:00", "2022-03-01 12:00", "2022-03-01 12:01"]
     relief = [report(no, moment, sector_code=720) for no, moment in enumerate(moments)]
     records.land(disaster("early", "2021-03-01 12:00"))
     reports.land(*relief[:3], report(8, moments[1], sector_code=910))
-    disasters.relief_matches(records.stream(), reports.stream(), out).catch_up()
+    disasters.relief_matches(records.stream(), reports.stream(), out, salts=salts).catch_up()
     records.land(disaster("early", "2021-03-01 12:00"), disaster("late", "2020-03-01 12:00"), disaster("x", iso=None))
     reports.land(*relief[2:])
     pairs = disasters.relief_matches(records.stream(), reports.stream(), out).catch_up()
