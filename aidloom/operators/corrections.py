@@ -40,7 +40,8 @@ class Corrections:
         target = target or column
         new_value = to_type("new_value", df.schema[target].dataType).alias("new_value")
         entries = F.sort_array(F.collect_list(F.struct("correction_id", "from_year", "to_year", new_value)))
-        listed = self.of_rule(rule).groupBy("match_value").agg(entries.alias("_fixes"))
+        # Corrections are kept by hand and do not grow with the data, so one task groups them without a shuffle.
+        listed = self.of_rule(rule).coalesce(1).groupBy("match_value").agg(entries.alias("_fixes"))
         fix = F.get(F.filter("_fixes", lambda entry: _in_force(entry, period)) if period else "_fixes", 0)
         attached = join_lookup(df, listed, {column: "match_value"}).withColumn("_fix", fix)
         patched = F.when(F.col("_fix").isNotNull(), F.col("_fix.new_value")).otherwise(F.col(target))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aidloom.functions.common import as_column
 from aidloom.operators.columns import stack
 from aidloom.operators.grouping import count_by, overall
-from aidloom.operators.sizing import shuffle_partitions, sized_for_broadcast, splits_skewed_joins
+from aidloom.operators.sizing import fits_broadcast, shuffle_partitions, sized_for_broadcast, splits_skewed_joins
 from aidloom.storage.scratch import materialize
 
 # Shared key names, or a mapping from the left table's names to the right table's.
@@ -58,12 +58,12 @@ def join_lookup(
 
 def semi_join(df: DataFrame, other: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:
     """Keep the rows whose key occurs in another table. By default a null key matches a null key."""
-    return join_lookup(df, _distinct_keys(other, on), on, "left_semi", match_nulls)
+    return join_lookup(df, _keys_to_test(other, on), on, "left_semi", match_nulls)
 
 
 def anti_join(df: DataFrame, other: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:
     """Drop the rows whose key occurs in another table. Unlike ``NOT IN``, a null there drops no others."""
-    return join_lookup(df, _distinct_keys(other, on), on, "left_anti", match_nulls)
+    return join_lookup(df, _keys_to_test(other, on), on, "left_anti", match_nulls)
 
 
 def join_all(spine: DataFrame, tables: Iterable[DataFrame], on: Sequence[str], how: str = "left") -> DataFrame:
@@ -156,8 +156,10 @@ def _join(
     return left.join(right.withColumnsRenamed(hidden), tests, how).drop(*hidden.values())
 
 
-def _distinct_keys(other: DataFrame, on: Keys) -> DataFrame:
-    return other.select(*_key_pairs(on).values()).distinct()
+def _keys_to_test(other: DataFrame, on: Keys) -> DataFrame:
+    """Repeats do no harm in a test of membership, so they are dropped only where that may allow a broadcast."""
+    keys = other.select(*_key_pairs(on).values())
+    return keys if fits_broadcast(keys) else keys.distinct()
 
 
 def _key_pairs(on: Keys) -> dict[str, str]:

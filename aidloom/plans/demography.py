@@ -77,8 +77,8 @@ def from_sources(
 ) -> Result:
     """``demography``, reading of the indicator downloads only three series of the substituted states."""
     codes = places.by_code(spine.select("iso2").dropna(), "iso2", "iso2c", {"gwn": "gwcode"})
-    # These few codes are fetched so that they reach the scan as a filter.
-    states = dict(codes.where(is_in("gwcode", substituted)).distinct().collect())
+    # The substituted states' codes, one per year of the spine, are fetched to reach the scan as a filter.
+    states = dict(codes.where(is_in("gwcode", substituted)).collect())
     series = {name: INDICATORS[name] for name in DEMOGRAPHICS}
     extract = indicator_extract(downloads.where(is_in("iso2c", states)), series)
     stand_ins = extract.withColumn("gwcode", recode("iso2c", states, F.lit(None)).cast("bigint"))

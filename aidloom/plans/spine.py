@@ -55,7 +55,7 @@ def panel_spine(
     continued_as: Mapping[int, int] = CONTINUED_AS,
 ) -> Result:
     """One row per surveyed, non-excluded state and year in which it existed on any day."""
-    microstates = states.where("microstate").select("gwcode").distinct()
+    microstates = states.where("microstate").select("gwcode")
     spells = states.where(~is_in("gwcode", omitted)).join(microstates, "gwcode", "left_anti")
     # Lookups and tests run once per state; its years, at most one per calendar year, wait in an array.
     roster = (
@@ -69,7 +69,7 @@ def panel_spine(
     roster = materialize(roster.join(wanted.withColumn("in_study", F.lit(True)), "gwcode", "left"))
     return Result(
         _state_years(roster.where("in_study")),
-        {"all_states": _state_years(roster), "microstates": microstates},
+        {"all_states": _state_years(roster), "microstates": microstates.distinct()},
         one_row_per_state_year,
     )
 
