@@ -22,11 +22,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark's estimate goes by compressed size, which can be thousands of times too low. So the files behind
-    the table must also fit once decoded.
+    the table must also fit once decoded, and one that comes from a checkpoint, which hides them, never fits.
     """
     spark = df.sparkSession
     room = _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
-    if estimated_bytes(df) > room:
+    if estimated_bytes(df) > room or "LogicalRDD" in df._jdf.queryExecution().analyzed().collectLeaves().mkString():
         return False
     for file in df.inputFiles():
         room -= decoded_bytes(spark, file) if file.endswith(".parquet") else math.inf

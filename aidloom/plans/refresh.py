@@ -63,5 +63,4 @@ def _version_to_build_on(files: DataFrame, out_dir: str, name: str) -> dict[str,
     if "digest" not in note.get("schemas", {}) or len(note["carried"]) >= MAX_REFRESHES:
         return {}
     stored = read_extras(spark, out_dir, name)
-    parquet_files = files.where(F.col("file_path").endswith(".parquet"))
-    return stored if stored["source_files"].subtract(parquet_files).isEmpty() else {}
+    return stored if stored["source_files"].subtract(files).isEmpty() else {}

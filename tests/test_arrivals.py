@@ -14,6 +14,7 @@ from aidloom.plans.deliveries import load_csv_delivery
 from aidloom.plans.study import Study
 from aidloom.sources.csv_files import csv_records, malformed_records, read_csv, sound_records
 from aidloom.sources.downloads import download_history, land_downloads
+from aidloom.sources.schemas import SCHEMAS
 from aidloom.sources.tables import source_path
 from aidloom.storage.files import safe_name
 from aidloom.storage.results import read_result
@@ -125,6 +126,19 @@ def test_a_refresh_reads_only_new_aid_and_restates_only_years_whose_codes_change
     assert release(("ARL", "Arland", 1999), mode="overwrite")[0]["flows_tidy"].count() == 1
 
 
+def test_aid_delivered_as_csv_is_refreshed_too(spark, tmp_path):
+    def release(name, year):
+        values = {"year": year, "category": 10, "bi_multi": 1, "de_recipientcode": "ARL", "recipient_name": "Arland"}
+        columns = SCHEMAS["aid_activities"]
+        text = ",".join(columns) + "\n" + ",".join(str(values.get(column, "")) for column in columns)
+        folder = write(tmp_path / "in", {f"aid_activities.csv/{name}": text})
+        return Build(spark, data_dir("sf0.001"), tmp_path / "out", downloads=folder).run(["flows_tidy"])["flows_tidy"]
+
+    first, second = release("a.csv", 2000), release("b.csv", 2001)
+    assert_rows(second.select("year"), [(2000,), (2001,)])
+    assert set(first.inputFiles()) < set(second.inputFiles())
+
+
 def test_vintage_diff_equals_comparing_two_whole_panels(spark, tmp_path):
     folder = data_dir("sf0.01")
     current, earlier = duck(folder), duck(folder)

@@ -9,6 +9,7 @@ from aidloom.operators.joins import anti_join, asof_join, floor_join, join_looku
 from aidloom.operators.sizing import estimated_bytes
 from aidloom.sources.tables import inline_table
 from aidloom.storage.files import write_table
+from aidloom.storage.scratch import checkpoint
 from tests.support import assert_rows, physical_plan
 
 FACTS = [(1, 0)] * 60 + [(None, 0)] * 40 + [(key, key) for key in range(2, 30)]
@@ -65,7 +66,8 @@ def test_a_large_lookup_that_compresses_well_is_not_broadcast(spark, tmp_path, n
     repetitive = spark.range(n_rows).select(F.lit(1).alias("id"), F.lit("x" * width).alias("label"))
     lookup = write_table(repetitive, str(tmp_path / "lookup"))
     assert estimated_bytes(lookup) < 1_000_000
-    assert "Broadcast" not in physical_plan(join_lookup(spark.range(10), lookup, ["id"]))
+    for table in (lookup, checkpoint(lookup)):
+        assert "Broadcast" not in physical_plan(join_lookup(spark.range(10), table, ["id"]))
 
 
 def test_lookup_refuses_joins_that_would_repeat_salted_rows(spark):
