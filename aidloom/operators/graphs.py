@@ -1,6 +1,7 @@
 """Chains, components and centrality, computed in a number of passes that barely grows with the graph.
 
-Each pass is stored in the shared folder, so plans stay short and a lost executor costs one task.
+Each pass is stored in the shared folder, so plans stay short and a lost executor costs one task. The passes
+are discarded once the result is stored.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from aidloom.operators.columns import stack_tagged
 from aidloom.operators.joins import join_lookup
 from aidloom.operators.moments import cross_products, linear_combination
 from aidloom.sources.tables import inline_table
-from aidloom.storage.scratch import materialize, materialize_and_measure
+from aidloom.storage.scratch import keeping_only_result, materialize, materialize_and_measure
 
 MAX_DENSE_SIDE = 96
 
 
+@keeping_only_result
 def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
     """Follow each node's successors to the end: ``node``, ``chain_end`` and ``n_steps``.
 
@@ -53,6 +55,7 @@ def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
     )
 
 
+@keeping_only_result
 def connected_components(memberships: DataFrame, group: str, node: str) -> DataFrame:
     """Label each node with ``component``, the lowest node it is linked to through shared groups.
 
@@ -152,6 +155,7 @@ def _pagerank_by_folding(
     return stack_tagged(scores, "side")
 
 
+@keeping_only_result
 def _pagerank_by_joins(
     links: DataFrame, sides: tuple[str, str], weight: str, iterations: int, damping: float
 ) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -66,6 +67,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, scratch_folder(df.sparkSession))
 
 
+def keeping_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame materialize its result and discard its other intermediate tables."""
+
+    @wraps(build)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_folder(df.sparkSession)
+        with scratch_scope(df.sparkSession):
+            return write_table(build(df, *args, **kwargs), path)
+
+    return run
+
+
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize a table, and evaluate named aggregates over the stored copy."""
     stored = materialize(df)
