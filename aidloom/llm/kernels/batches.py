@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -96,8 +95,11 @@ class Words:
         empty = np.flatnonzero(symbols == self.vocabulary.index(b"").as_py())
         self.symbols = np.delete(symbols, empty)
         self.offsets = offsets - np.searchsorted(empty, offsets)
+        self._hashes = None
 
     def codes(self, start: int, end: int) -> np.ndarray:
+        if self._hashes is None:
+            self._hashes = pd.util.hash_array(self.vocabulary.to_numpy(zero_copy_only=False), categorize=False)
         return self._hashes[self.symbols[start:end]]
 
     def pieces(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -105,7 +107,3 @@ class Words:
 
     def rows(self, keep: np.ndarray, offsets: np.ndarray) -> pa.Array:
         return pc.binary_join(list_array(self.vocabulary.take(self.symbols[keep]), offsets), b" ")
-
-    @cached_property
-    def _hashes(self) -> np.ndarray:
-        return pd.util.hash_array(self.vocabulary.to_numpy(zero_copy_only=False), categorize=False)

@@ -9,8 +9,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.session import temporary_settings
-from aidloom.storage.files import write_table
-from aidloom.storage.scratch import scratch_folder, scratch_scope
+from aidloom.storage.scratch import keeping_only_result
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,10 +34,8 @@ def stored_step(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(build)
     def run(df: DataFrame, *args, **kwargs) -> DataFrame:
-        spark = df.sparkSession
-        path = scratch_folder(spark)
-        with corpus_settings(spark), scratch_scope(spark):
-            return write_table(build(df, *args, **kwargs), path)
+        with corpus_settings(df.sparkSession):
+            return keeping_only_result(build)(df, *args, **kwargs)
 
     return run
 
