@@ -15,9 +15,10 @@ from aidloom.llm.decontamination import drop_contaminated
 from aidloom.llm.mixing import mixed_documents, plan_mix, repeating_weights
 from aidloom.llm.near_dedup import drop_near_duplicates
 from aidloom.llm.queries import SOURCE_WEIGHTS, read_corpus_table, token_digests, training_labels
-from aidloom.llm.steps import stored_step
+from aidloom.llm.steps import corpus_settings
 from aidloom.llm.toxicity import drop_toxic, train_toxicity
 from aidloom.session import get_session
+from aidloom.storage.scratch import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,9 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to ``documents``. Each one's result is stored as Parquet and read back for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = stored_step(lambda kept, stage: stage(spark, kept, sf_dir))(docs, stage)
+    with corpus_settings(spark):
+        for _, stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir, out_dir)
 
 
