@@ -26,7 +26,7 @@ from aidloom.sources.tables import read_declared, source_path
 from aidloom.storage.scratch import scratch_folder
 
 TABLES = {
-    "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    "documents": {"doc_id": "bigint", "text": "string", "source": "string"},
     "labels": {"doc_id": "bigint", "toxic": "int"},
     "benchmark": {"item_id": "bigint", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
@@ -37,7 +37,7 @@ TOKENIZER, END_OF_DOCUMENT = "byte_bpe_50k.json", 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``TABLES``, with its declared columns."""
+    """One of ``TABLES``, with the columns that the operators use."""
     return read_declared(spark, source_path(data_dir, name), TABLES[name])
 
 

@@ -3,7 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from aidloom.llm.queries import TABLES, read_corpus_table
+from aidloom.sources.tables import source_path
 from aidloom.storage.scratch import materialize
 from tests.llm.corpus import odd_rows, sample, table, words
 from tests.llm.test_decontamination import overlap
@@ -25,7 +25,7 @@ def stage_by_stage(spark, docs, folder):
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
     folder = data_dir("sf0.01")
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = spark.read.parquet(source_path(folder, "documents"))
     civil, distinct, unseen, mixed, tokens = stage_by_stage(spark, docs, folder)
 
     labels = dict(sample("labels", "doc_id", "toxic"))
@@ -43,7 +43,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
 
 
 def test_odd_rows_and_extra_columns_pass_through(spark):
-    schema = ", ".join(f"{name} {dtype}" for name, dtype in TABLES["documents"].items())
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
     docs = table(spark, [(*row, None, None, None) for row in odd_rows()], schema)
     *_, mixed, tokens = stage_by_stage(spark, docs, data_dir("sf0.001"))
     assert set(mixed) == {row for row in odd_rows() if words(row[1])} and len(tokens) == len(mixed)
