@@ -18,6 +18,7 @@ from aidloom.llm.queries import SOURCE_WEIGHTS, read_corpus_table, token_digests
 from aidloom.llm.steps import corpus_settings
 from aidloom.llm.toxicity import drop_toxic, train_toxicity
 from aidloom.session import get_session
+from aidloom.sources.tables import source_path
 from aidloom.storage.scratch import materialize
 
 
@@ -57,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is stored as Parquet and read back for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(source_path(sf_dir, "documents"))
     *filters, (_, last) = STAGES
     with corpus_settings(spark):
         for _, stage in filters:
