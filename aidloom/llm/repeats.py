@@ -7,7 +7,8 @@ loses a repeat:
 
 - An anchor that occurs once has no repeated window, so its excerpt is never cut out.
 - Identical excerpts are indexed once, with their number and earliest document.
-- Excerpts of an anchor too common for one shard are dealt again by a longer anchor, at last by whole windows.
+- An anchor too common for one shard is salted over several. Each settles the repeats that it sees and passes
+  on only the earliest copy of each window, to be dealt again by a longer anchor, at last by the whole window.
 """
 
 from __future__ import annotations
@@ -26,39 +27,41 @@ from aidloom.llm.documents import ROW_KEY, keyed_texts
 from aidloom.llm.kernels.batches import Bytes, Words, list_array, offsets_of, ranges, run_starts, small_batches
 from aidloom.llm.kernels.minimizers import anchor_runs
 from aidloom.llm.steps import shuffle_join, stored_step
+from aidloom.operators.joins import join_lookup
 from aidloom.operators.sizing import shuffle_partitions
 from aidloom.storage.scratch import materialize, materialize_and_measure
 
 _EXCERPT_KEY = ("anchor", "excerpt_key")
+_STRETCH = (*_EXCERPT_KEY, "start", "end", "earliest")
 _MIN_SHARD_UNITS = 10_000
+_SALTS_PER_SHARD = 3
 
 
 @dataclass(frozen=True)
 class Shard:
-    """The distinct excerpts of one shard, and for each window its flat start and the excerpt it is in."""
+    """The distinct excerpts of one shard, and per window its flat start, its excerpt and that one's copies."""
 
     units: Bytes | Words
     window: int
     starts: np.ndarray
     excerpt: np.ndarray
     n_copies: np.ndarray
-    first_doc: np.ndarray
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
     """How to find repeats of ``window`` units.
 
-    ``search_shard`` returns, per window of a shard, whether it occurs more than once, and the document
-    after which it is to be removed. ``anchor_lengths`` ascend to ``window``. A shard has about
-    ``shard_units`` units at most, which bounds the memory of a task.
+    ``group_windows`` gives a shard's windows small numbers, equal exactly for equal windows, or -1 to one
+    that occurs only once. ``anchor_lengths`` ascend to ``window``. A shard has about ``shard_units`` units,
+    which bounds the memory of a task. With ``spares_earliest``, the first document keeps its windows.
     """
 
     units: type[Bytes] | type[Words]
     window: int
     anchor_lengths: tuple[int, ...]
     shard_units: int
-    search_shard: Callable[[Shard], tuple[np.ndarray, np.ndarray]]
+    group_windows: Callable[[Shard], np.ndarray]
     spares_earliest: bool
 
     def __post_init__(self):
@@ -86,8 +89,7 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """The row key, ``start`` and ``end`` of stretches of repeated windows, and their ``earliest`` document."""
     excerpts = _excerpts(texts, search)
     found = shuffle_join(excerpts.select(*ROW_KEY, *_EXCERPT_KEY, "offset"), _search(excerpts, search), _EXCERPT_KEY)
-    start, end = ((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end"))
-    return found.select(*ROW_KEY, start, end, "earliest")
+    return _shifted(found).select(*ROW_KEY, "start", "end", "earliest")
 
 
 @stored_step
@@ -101,7 +103,8 @@ def _excerpts(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 def _shared_runs(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """Per text, the ``runs`` whose anchor occurs more than once in the corpus. No text is shuffled for this."""
     schema = "doc_key long, text_key long, start int, end int, anchor long, n_places long"
-    runs = materialize(texts.select(*ROW_KEY, "n_copies", "text").mapInArrow(partial(_find_runs, search=search), schema))
+    runs = texts.select(*ROW_KEY, "n_copies", "text").mapInArrow(partial(_find_runs, search=search), schema)
+    runs = materialize(runs)
     counted = runs.groupBy("anchor").agg(F.sum("n_places").alias("n_places"))
     shared = shuffle_join(runs, materialize(counted.where("n_places > 1").select("anchor")), "anchor", "left_semi")
     return shared.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end", "anchor")).alias("runs"))
@@ -114,39 +117,64 @@ def _search(excerpts: DataFrame, search: RepeatSearch) -> DataFrame:
         F.sum("n_copies").alias("n_copies"), F.min("doc_key").alias("doc_key")
     )
     distinct, total = materialize_and_measure(distinct, n_units=F.coalesce(F.sum("n_units"), F.lit(0)))
-    if search.anchor_lengths[0] == search.window:
-        return _search_shards(distinct, total["n_units"], search)
-
-    loads = distinct.groupBy("anchor").agg(F.sum("n_units").alias("n_units"))
-    common = materialize(loads.where(F.col("n_units") > search.shard_units // 4).select("anchor"))
+    n_salts = F.ceil(F.sum("n_units") / search.shard_units * _SALTS_PER_SHARD)
+    loads = distinct.groupBy("anchor").agg(n_salts.alias("n_salts"))
+    common = materialize(loads.where((F.col("n_salts") > 1) & F.lit(search.anchor_lengths[0] < search.window)))
     if common.isEmpty():
-        return _search_shards(distinct, total["n_units"], search)
-    crowded = shuffle_join(distinct, common, "anchor", "left_semi").withColumn("text_key", F.col("excerpt_key"))
-    crowded = materialize(crowded)
-    dealt_again = _repeated_spans(crowded, replace(search, anchor_lengths=search.anchor_lengths[1:]))
-    dealt_again = shuffle_join(dealt_again, crowded.select(*ROW_KEY, *_EXCERPT_KEY), ROW_KEY).drop(*ROW_KEY)
-    others = shuffle_join(distinct, common, "anchor", "left_anti")
-    return _search_shards(others, total["n_units"], search).unionByName(dealt_again)
+        return _search_shards(distinct.withColumn("n_salts", F.lit(1)), total["n_units"], search).select(*_STRETCH)
 
+    salted = join_lookup(distinct, common, ["anchor"]).fillna(1, ["n_salts"])
+    found = materialize(_search_shards(salted, total["n_units"], search))
+    as_documents = {"doc_key": F.col("earliest"), "text_key": F.xxhash64("text")}
+    passed_on = found.where("text IS NOT NULL").withColumns(as_documents)
+    further = _repeated_spans(passed_on, replace(search, anchor_lengths=search.anchor_lengths[1:])).distinct()
+    origins = passed_on.select(*ROW_KEY, *_EXCERPT_KEY, F.col("start").alias("offset"))
+    across_salts = _shifted(shuffle_join(origins, further, ROW_KEY))
+    return found.where("text IS NULL").select(*_STRETCH).union(across_salts.select(*_STRETCH))
 
-def _search_shards(distinct: DataFrame, n_units: int, search: RepeatSearch) -> DataFrame:
-    def search_one(table: pa.Table) -> pa.Table:
-        units = search.units(table["text"].combine_chunks())
-        n_windows = np.diff(units.offsets) - search.window + 1
-        starts, excerpt = ranges(units.offsets[:-1], n_windows), np.repeat(np.arange(len(table)), n_windows)
-        shard = Shard(units, search.window, starts, excerpt, table["n_copies"].to_numpy(), table["doc_key"].to_numpy())
-        repeated, earliest = search.search_shard(shard)
-        starts, excerpt, earliest = starts[repeated], excerpt[repeated], earliest[repeated]
-        heads = run_starts(excerpt, earliest, starts - np.arange(len(starts)))
-        start = (starts[heads] - units.offsets[excerpt[heads]]).astype(np.int32)
-        end = (start + np.diff(heads, append=len(starts)) + search.window - 1).astype(np.int32)
-        keys = {name: table[name].take(excerpt[heads]) for name in _EXCERPT_KEY}
-        return pa.table(keys | {"start": start, "end": end, "earliest": earliest[heads]})
 
+def _search_shards(distinct: DataFrame, n_units: int, search: RepeatSearch) -> DataFrame:
+    """Stretches of repeated windows, with a null ``text``, and stretches to pass on, with theirs."""
     to_fill_tasks = min(shuffle_partitions(distinct.sparkSession), n_units // _MIN_SHARD_UNITS)
     n_shards = max(math.ceil(n_units / search.shard_units), to_fill_tasks, 1)
-    shards = distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards))).groupBy("shard")
-    return shards.applyInArrow(search_one, "anchor long, excerpt_key long, start int, end int, earliest long")
+    shard = F.pmod(F.hash("anchor") + F.pmod("excerpt_key", "n_salts"), F.lit(n_shards))
+    schema = "anchor long, excerpt_key long, start int, end int, earliest long, n_copies long, text binary"
+    shards = distinct.withColumn("shard", shard).groupBy("shard")
+    return shards.applyInArrow(lambda table: _search_shard(table, search), schema)
+
+
+def _search_shard(table: pa.Table, search: RepeatSearch) -> pa.Table:
+    units = search.units(table["text"].combine_chunks())
+    n_windows = np.diff(units.offsets) - search.window + 1
+    starts, excerpt = ranges(units.offsets[:-1], n_windows), np.repeat(np.arange(len(table)), n_windows)
+    n_copies, doc = (table[name].to_numpy().repeat(n_windows) for name in ("n_copies", "doc_key"))
+    is_salted = (table["n_salts"].to_numpy() > 1).repeat(n_windows)
+
+    group = search.group_windows(Shard(units, search.window, starts, excerpt, n_copies)) + 1
+    is_repeated = (group > 0) & (np.bincount(group, n_copies) > 1).take(group)
+    earliest = doc
+    if search.spares_earliest or is_salted.any():
+        first_docs = np.full(group.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(first_docs, group, doc)
+        earliest = np.where(is_repeated, first_docs.take(group), doc)
+
+    def stretches(windows: np.ndarray, with_text: bool) -> pa.Table:
+        heads = run_starts(excerpt[windows], earliest[windows], windows - np.arange(len(windows)))
+        firsts, lengths = windows[heads], np.diff(heads, append=len(windows)) + search.window - 1
+        start = starts[firsts] - units.offsets[excerpt[firsts]]
+        text = pa.nulls(len(firsts), pa.binary())
+        if with_text:
+            text = units.pieces(starts[firsts], starts[firsts] + lengths)
+        place = {"start": start.astype(np.int32), "end": (start + lengths).astype(np.int32)}
+        keys = {name: table[name].take(excerpt[firsts]) for name in _EXCERPT_KEY}
+        return pa.table(keys | place | {"earliest": earliest[firsts], "n_copies": n_copies[firsts], "text": text})
+
+    to_pass_on = np.flatnonzero(is_salted & (doc == earliest))
+    return pa.concat_tables([stretches(np.flatnonzero(is_repeated), False), stretches(to_pass_on, True)])
+
+
+def _shifted(stretches: DataFrame) -> DataFrame:
+    return stretches.withColumns({name: F.col(name) + F.col("offset") for name in ("start", "end")})
 
 
 def _find_runs(batches: Iterator[pa.RecordBatch], search: RepeatSearch) -> Iterator[pa.RecordBatch]:

@@ -25,23 +25,20 @@ def remove_seen_passages(docs: DataFrame, min_words: int = 13, shard_words: int
     about 100 bytes of memory per word of ``shard_words`` while its index is built.
     """
     anchor_lengths = (max(1, min_words * 2 // 5), max(1, min_words * 3 // 4), min_words)
-    search = RepeatSearch(Words, min_words, anchor_lengths, shard_words, _earliest_matches, spares_earliest=True)
+    search = RepeatSearch(Words, min_words, anchor_lengths, shard_words, _group_windows, spares_earliest=True)
     cut = remove_repeats(docs, search).withColumnsRenamed({"n_units": "n_words", "kept": "text"})
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
-def _earliest_matches(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-    """Stream the shard's excerpts through its index, and report the matches that reach a window's length."""
+def _group_windows(shard: Shard) -> np.ndarray:
+    """Stream the shard's excerpts through its index, and report the interval of each match as long as a window."""
     # Numbered in order of appearance, words would form long ascending runs, the slow case of induced sorting.
     numbers = np.random.default_rng(0).permutation(len(shard.units.vocabulary)) + _SEPARATOR + 1
     text = np.insert(numbers.take(shard.units.symbols), shard.units.offsets[1:], _SEPARATOR)
     index = FMIndex(text)
 
     # Every window finds itself in the index. That is a match only if its excerpt stands for several copies.
-    min_occurrences = np.where(shard.n_copies > 1, 1, 2).take(shard.excerpt)
+    min_occurrences = np.where(shard.n_copies > 1, 1, 2)
     ends = shard.starts + shard.excerpt + shard.window
     lengths, intervals = index.matching_statistics(text, ends, shard.window, min_occurrences)
-    is_match = lengths >= shard.window
-    earliest = np.full(index.size, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, intervals[is_match], shard.first_doc.take(shard.excerpt[is_match]))
-    return is_match, earliest.take(intervals)
+    return np.where(lengths >= shard.window, intervals, -1)

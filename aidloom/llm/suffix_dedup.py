@@ -26,18 +26,16 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
     other. Long texts are spread over shards, each of which takes about 70 times ``shard_bytes`` of memory.
     """
     anchor_lengths = (max(1, min_bytes // 8), max(1, min_bytes * 7 // 8), min_bytes)
-    search = RepeatSearch(Bytes, min_bytes, anchor_lengths, shard_bytes, _repeated_windows, spares_earliest=False)
+    search = RepeatSearch(Bytes, min_bytes, anchor_lengths, shard_bytes, _group_windows, spares_earliest=False)
     cut = remove_repeats(docs, search).withColumnRenamed("n_units", "n_bytes")
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _repeated_windows(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes that share a window's length with their neighbour form a group; count the windows in each."""
+def _group_windows(shard: Shard) -> np.ndarray:
+    """Neighbours in the suffix array start the same window as long as their common prefix reaches its length."""
     data = np.insert(shard.units.symbols, shard.units.offsets[1:], _SEPARATOR)
     suffixes = suffix_array(data)
     opens_group = permuted_lcp(data, suffixes) < shard.window
     group = np.empty(len(data), np.int32)
     group[suffixes] = np.cumsum(opens_group.take(suffixes), dtype=np.int32)
-    groups = group.take(shard.starts + shard.excerpt)
-    n_occurrences = np.bincount(groups, shard.n_copies.take(shard.excerpt))
-    return n_occurrences.take(groups) > 1, np.zeros(len(groups), np.int64)
+    return group.take(shard.starts + shard.excerpt)
