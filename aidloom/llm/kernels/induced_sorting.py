@@ -10,6 +10,7 @@ import numpy as np
 
 _PENDING = -1
 _MIN_REACH, _MAX_REACH = 1 << 11, 1 << 16
+_FEW = 16
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -98,6 +99,9 @@ def _sweep(slots: np.ndarray, free: np.ndarray, bucket_before: np.ndarray) -> No
         ready = slots[at : at + reach]
         if ready[gap := ready.argmin()] == _PENDING:
             ready = ready[:gap]
+        if len(ready) < _FEW:
+            at = _step_singly(slots, free, bucket_before, at)
+            continue
         at, reach = at + len(ready), min(_MIN_REACH + 2 * len(ready), _MAX_REACH)
         buckets = bucket_before.take(ready)
         (inducing,) = (buckets > 0).nonzero()
@@ -105,6 +109,17 @@ def _sweep(slots: np.ndarray, free: np.ndarray, bucket_before: np.ndarray) -> No
             _place(slots, free, ready.take(inducing) - 1, buckets.take(inducing))
 
 
+def _step_singly(slots: np.ndarray, free: np.ndarray, bucket_before: np.ndarray, at: int) -> int:
+    """Sweep a few slots one by one, which is quicker where each waits for the last, as in a run of equal symbols."""
+    end = min(at + 2 * _FEW, len(slots))
+    slots, free, bucket_before = map(memoryview, (slots, free, bucket_before))
+    for suffix in slots[at:end]:
+        if bucket := bucket_before[suffix]:
+            slots[free[bucket]] = suffix - 1
+            free[bucket] += 1
+    return end
+
+
 def _place(slots: np.ndarray, free: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray) -> None:
     """Append suffixes to their buckets in the order given, and advance the buckets' ``free`` slots."""
     steps = np.arange(len(buckets))
