@@ -7,12 +7,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from aidloom.llm.kernels.batches import Bytes, binary_array, list_array, offsets_of
 
-_MAX_REMEMBERED_BYTES = 32 << 20
-_TEXTS_AT_ONCE = 2000
+_MAX_REMEMBERED_BYTES = 48 << 20
+_TEXTS_AT_ONCE = 50
+_WORDS_PER_TEXT = 200
 
 
 class Encoder:
@@ -23,6 +26,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _never_crosses_word_ends(json.loads(definition))
+        self._token_bytes = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, np.int64)
+        for token, number in self._tokenizer.get_vocab(with_added_tokens=False).items():
+            self._token_bytes[number] = len(token)
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(added.content.encode())
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -31,14 +39,32 @@ class Encoder:
             return self._ask(texts)
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        raw, n_known = Bytes(texts), len(self._words)
-        cuts = _word_ends(raw)
-        numbered = pa.concat_arrays([self._words, binary_array(raw.symbols, cuts)]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._ask(self._words[n_known:].view(pa.string()))])
-        per_word = self._ids.take(numbered.indices[n_known:])
+        raw = Bytes(texts)
+        is_cut = _is_word_end(raw.symbols)
+        is_cut[raw.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(raw.symbols, cuts).dictionary_encode()
+        per_word = self._ids_of(words.dictionary).take(words.indices)
         return list_array(per_word.values, per_word.offsets.to_numpy()[np.searchsorted(cuts, raw.offsets)])
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        # The few words at hand are hashed and the many remembered ones probe them, not the other way round.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known, numbers = np.flatnonzero(places >= 0), np.full(len(words), -1)
+        numbers[places[known]] = known
+        if len(new := np.flatnonzero(numbers < 0)):
+            numbers[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, self._ask_together(Bytes(words.take(new)))])
+        return self._ids.take(numbers)
+
+    def _ask_together(self, words: Bytes) -> pa.ListArray:
+        """String words into texts wherever they still end there, and divide the tokens by their lengths."""
+        is_cut = ~_is_word_end(words.symbols)[words.offsets]
+        is_cut[::_WORDS_PER_TEXT] = True
+        ids = self._ask(binary_array(words.symbols, words.offsets[is_cut]).view(pa.string())).values
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), words.offsets))
+
     def _ask(self, texts: pa.Array) -> pa.ListArray:
         ids, lengths = [np.zeros(0, np.int32)], []
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
@@ -59,16 +85,17 @@ def _never_crosses_word_ends(definition: dict) -> bool:
     is_usual = is_byte_level and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     added = definition["added_tokens"]
     takes_spaces = any(token["lstrip"] or token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
-    return is_usual and not (takes_spaces or definition["normalizer"] or definition["model"].get("dropout"))
+    model = definition["model"]
+    alters_text = any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    spells_all = "merges" in model and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+    return is_usual and spells_all and not (takes_spaces or alters_text or definition["normalizer"])
 
 
-def _word_ends(raw: Bytes) -> np.ndarray:
-    """The rows' bounds, and each space or line feed after a character that is surely no white space."""
-    data = raw.symbols
+def _is_word_end(data: np.ndarray) -> np.ndarray:
+    """Per byte and one beyond: whether it is a space or line feed after a character that is surely no white space."""
     blanks = np.flatnonzero((data == 32) | (data == 10))
     last, second_last, third_last = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
+    is_end = np.zeros(len(data) + 1, bool)
     # White space outside ASCII has the lead byte C2 if it is two bytes long, and E1 to E3 if three.
-    after_word = (last > 32) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[after_word]] = is_cut[raw.offsets] = True
-    return np.flatnonzero(is_cut)
+    is_end[blanks] = (last > 32) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    return is_end

@@ -99,7 +99,8 @@ def test_an_outlier_is_patched_instead_of_widening_its_block():
     assert data.tobytes() == first_block + b"\7\0\0\0\0\0" and starts.tolist() == [0, len(first_block)]
 
 
-def test_encoding_by_word_gives_the_tokenizers_own_ids():
+def test_encoding_by_word_gives_the_tokenizers_own_ids(monkeypatch):
+    monkeypatch.setattr("aidloom.llm.kernels.encoding._MAX_REMEMBERED_BYTES", 5000)
     definition = Path(os.environ["TOKENIZER_DIR"], TOKENIZER).read_text(encoding="utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     pieces = [*" \n\t\r\x1c\x85\xa0    　​", "  ", "the", "'s", "'", "é", "…", "中", "😀", "42", "."]
