@@ -21,7 +21,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidloom.llm.components import component_roots
@@ -136,42 +136,50 @@ def _confirmed(pairs: DataFrame, node_texts: DataFrame, forest: Forest) -> DataF
 @stored_step
 def _skipped_candidates(members: DataFrame, roots: DataFrame, node_texts: DataFrame, forest: Forest) -> DataFrame:
     """Among the nodes of crowded regions with several components, every pair that could still join two."""
-    is_mixed = (F.min("root") != F.max("root")).alias("is_mixed")
     members = materialize(_with_roots(members, roots))
-    mixed = materialize(members.groupBy("region").agg(is_mixed).where("is_mixed"))
+    mixed = materialize(members.groupBy("region").agg(_is_mixed()).where("is_mixed"))
     unsettled = shuffle_join(members, mixed, "region", "left_semi").select("node", "root").distinct()
     listed = shuffle_join(node_texts, unsettled, "node")
     schema = "node long, root long, size long, shingle long"
     listed = materialize(listed.mapInArrow(partial(_list_shingles, forest=forest), schema))
+    return _pairs_across_components(materialize(_rare_passages(listed, *forest.ratio)), *forest.ratio)
 
-    # Rank each set from its commonest shingle. Two linked sets overlap in at least the threshold's share of
-    # each, so the rarest shingle they share ranks at least that far down in both.
-    above, below = forest.ratio
-    common = materialize(listed.groupBy("shingle").agg(F.count("*").alias("n_sets"), is_mixed).where("n_sets > 1"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_sets"), "shingle")).cast("bigint")
-    ranked = shuffle_join(listed, common, "shingle").withColumn("rank", rank)
-    rare = ranked.where(F.col("is_mixed") & (F.col("rank") * below >= F.col("size") * above))
-    rare = materialize(rare.select("shingle", "root", "node", "size", "rank"))
-    return _pairs_across_components(rare, above, below)
+
+def _rare_passages(listed: DataFrame, above: int, below: int) -> DataFrame:
+    """Each set's prefix, as passages: groups of shingles that occur in exactly the same sets.
+
+    A passage's ``rank`` counts its shingles and the set's commoner ones. Two linked sets overlap in at least
+    the threshold's share of each, so the rarest passage they share has at least that rank in both.
+    """
+    holders = F.bit_xor(F.xxhash64("node")).alias("passage")
+    shared = listed.groupBy("shingle").agg(holders, F.count("*").alias("n_sets"), _is_mixed()).where("n_sets > 1")
+    members = shuffle_join(listed, materialize(shared), "shingle")
+    passages = members.groupBy("node", "root", "size", "passage", "n_sets", "is_mixed").count()
+    rank = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("n_sets"), "passage"))
+    return passages.withColumn("rank", rank).where(F.col("is_mixed") & (F.col("rank") * below >= F.col("size") * above))
 
 
 def _pairs_across_components(rare: DataFrame, above: int, below: int) -> DataFrame:
     """Pair components before their members, so that no work is spent inside one."""
-    # A pair that first meets in a shingle overlaps in at most its rank, which limits the partner's size.
+    # A pair that first meets in a passage overlaps in at most its rank, which limits the partner's size.
     reach = F.call_function("div", F.col("rank") * (above + below), F.lit(above)) - F.col("size")
-    ours = rare.select("shingle", "root", "node", "size", reach.alias("reach"))
-    theirs = ours.toDF("shingle", "other_root", "other", "other_size", "other_reach")
+    ours = rare.select("passage", "root", "node", "size", reach.alias("reach"))
+    theirs = ours.toDF("passage", "other_root", "other", "other_size", "other_reach")
     within_reach = F.expr("other_size <= reach AND size <= other_reach")
-    groups = ours.groupBy("shingle", "root").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    groups = ours.groupBy("passage", "root").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     # The smaller set of a linked pair is within its own reach, which rules out most that share a template.
-    smaller = groups.where("size <= reach").toDF("shingle", "other_root", "other_size", "other_reach")
-    meeting = shuffle_join(groups, smaller, "shingle").where((F.col("root") != F.col("other_root")) & within_reach)
-    halves = shuffle_join(ours, meeting.select("shingle", "root", "other_root"), ["shingle", "root"])
+    smaller = groups.where("size <= reach").toDF("passage", "other_root", "other_size", "other_reach")
+    meeting = shuffle_join(groups, smaller, "passage").where((F.col("root") != F.col("other_root")) & within_reach)
+    halves = shuffle_join(ours, meeting.select("passage", "root", "other_root"), ["passage", "root"])
     partners = theirs.where("other_size <= other_reach")
-    pairs = shuffle_join(halves, partners, ["shingle", "other_root"]).where(within_reach)
+    pairs = shuffle_join(halves, partners, ["passage", "other_root"]).where(within_reach).where("other_size <= size")
     return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
 
 
+def _is_mixed() -> Column:
+    return (F.min("root") != F.max("root")).alias("is_mixed")
+
+
 def _with_roots(df: DataFrame, roots: DataFrame) -> DataFrame:
     return shuffle_join(df, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 

@@ -73,6 +73,17 @@ def test_crowded_regions_lose_no_link(spark):
     assert_rows(near_duplicate_classes(table(spark, rows)), expected)
 
 
+def test_edited_copies_around_the_threshold_lose_no_link(spark):
+    # Copies that each lose a few of the same eight words: one crowd, with many pairs on either side of 0.8.
+    draw, rows = random.Random(1), []
+    for doc_id in range(250):
+        lost = draw.sample(range(5, 100, 12), draw.choice([3, 3, 4]))
+        rows.append((doc_id, " ".join(f"x{draw.randrange(6)}" if at in lost else f"w{at}" for at in range(90))))
+    expected = classes(rows, 5)
+    assert 20 < sum(row[3] for row in expected) < 200
+    assert_rows(near_duplicate_classes(table(spark, rows), Forest(max_depth=4, leaf_size=1)), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_compare(spark, rows):
     assert_rows(near_duplicate_classes(table(spark, rows)), classes(rows, 5))
