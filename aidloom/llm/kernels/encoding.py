@@ -13,9 +13,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from aidloom.llm.kernels.batches import Bytes, binary_array, list_array, offsets_of
 
-_MAX_REMEMBERED_BYTES = 48 << 20
+_MAX_REMEMBERED_BYTES = 64 << 20
 _TEXTS_AT_ONCE = 50
 _WORDS_PER_TEXT = 200
+_WORD_ENDS = " \n.,"
 
 
 class Encoder:
@@ -84,18 +85,23 @@ def _never_crosses_word_ends(definition: dict) -> bool:
     is_byte_level = splitter.get("type") == "ByteLevel"
     is_usual = is_byte_level and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     added = definition["added_tokens"]
-    takes_spaces = any(token["lstrip"] or token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
+    looks_around = any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+    spans_ends = any(set(_WORD_ENDS) & set(token["content"]) for token in added)
     model = definition["model"]
     alters_text = any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
     spells_all = "merges" in model and set(ByteLevel.alphabet()) <= model["vocab"].keys()
-    return is_usual and spells_all and not (takes_spaces or alters_text or definition["normalizer"])
+    return is_usual and spells_all and not (looks_around or spans_ends or alters_text or definition["normalizer"])
 
 
 def _is_word_end(data: np.ndarray) -> np.ndarray:
-    """Per byte and one beyond: whether it is a space or line feed after a character that is surely no white space."""
-    blanks = np.flatnonzero((data == 32) | (data == 10))
-    last, second_last, third_last = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
-    is_end = np.zeros(len(data) + 1, bool)
+    """Per byte and one beyond, whether a word surely ends before it.
+
+    That holds for a space or line feed after anything but white space, and a full stop or comma after a letter.
+    """
+    marks = np.flatnonzero(np.logical_or.reduce([data == byte for byte in _WORD_ENDS.encode()]))
+    mark, last, second_last, third_last = (data.take(marks - back, mode="clip") for back in range(4))
     # White space outside ASCII has the lead byte C2 if it is two bytes long, and E1 to E3 if three.
-    is_end[blanks] = (last > 32) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    after_visible = (last > 32) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[marks] = np.where(mark <= 32, after_visible, (last >= ord("a")) & (last <= ord("z")))
     return is_end

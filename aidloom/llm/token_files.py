@@ -14,6 +14,7 @@ import math
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,7 @@ from aidloom.storage.files import literal_path
 
 # Segments are large, so the writer must look at a row group's size after every one.
 _ENVELOPE = {"compression": "none", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_SEGMENTS_PER_LOOKUP = 6
 _SEGMENT = "offset long, n_tokens long, doc_ids array<long>, lengths array<int>, block_starts array<int>, blocks binary"
 
 
@@ -103,11 +105,10 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     # Spark runs a task per core already, so the tokenizer must not start threads of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder, written = Encoder(definition.value), 0
-    for batch in small_batches(batches):
-        encoded = encoder.encode(batch["text"])
-        ends = encoded.offsets.to_numpy()
-        ids, bounds = np.insert(encoded.values.to_numpy(), ends[1:], end_id), ends + np.arange(len(ends))
+    written = 0
+    for batch, encoded in _with_ids(small_batches(batches), Encoder(definition.value)):
+        ends = offsets_of(encoded.value_lengths().to_numpy())
+        ids, bounds = np.insert(encoded.flatten().to_numpy(), ends[1:], end_id), ends + np.arange(len(ends))
         blocks, block_starts = pack(ids, percentile)
         yield pa.record_batch(
             {
@@ -122,6 +123,15 @@ def _encode(
         written += len(ids)
 
 
+def _with_ids(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """Encode several batches in one call, since each call goes through all the words that the encoder knows."""
+    while group := list(islice(batches, _SEGMENTS_PER_LOOKUP)):
+        encoded = encoder.encode(pa.concat_arrays([batch["text"] for batch in group]))
+        for batch in group:
+            yield batch, encoded[: len(batch)]
+            encoded = encoded[len(batch) :]
+
+
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for segment in (row for batch in batches for row in batch.to_struct_array()):
         bounds = offsets_of(segment["lengths"].values.to_numpy())

@@ -49,6 +49,18 @@ def test_round_trip_of_odd_rows(spark, tmp_path, name):
     assert len(pieces) > 1 and as_ids(b"".join(piece.ids for piece in pieces)) == stream[131:20_001]
 
 
+def test_shards_of_many_segments_keep_their_offsets(spark, tmp_path):
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat(' the end.', int(300000 + id)) AS text")
+    write_token_files(docs, str(tmp_path), tokenizer_file(), end_id=2)
+    found = read_token_files(spark, str(tmp_path)).selectExpr("doc_id", "start", "n_tokens", "crc32(ids)")
+    ((_, phrase),), start, expected = encoded([(0, " the end.")]), 0, []
+    for doc_id in range(40):
+        ids = np.append(np.tile(phrase[:-1], 300_000 + doc_id), 2).astype("<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert_rows(found, expected)
+
+
 def test_empty_table_and_no_overwriting(spark, tmp_path):
     write_token_files(table(spark, []), str(tmp_path), tokenizer_file(), end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
