@@ -45,11 +45,11 @@ class FMIndex:
         return intervals * (symbols >> len(self._levels) == 0)
 
     def matching_statistics(
-        self, stream: np.ndarray, ends: np.ndarray, limit: int, min_occurrences: np.ndarray
+        self, stream: np.ndarray, ends: np.ndarray, limit: int, min_occurrences: int = 1
     ) -> tuple[np.ndarray, np.ndarray]:
         """Per end position, how many of the ``limit`` symbols before it occur together in the index.
 
-        A match must occur ``min_occurrences`` times, given per position. The second array is the start of
+        A match must occur ``min_occurrences`` times. The second array is the start of
         the match's interval, which is the same for two full-length matches only if they are equal.
         """
         stream = stream.astype(np.uint32)
@@ -59,7 +59,7 @@ class FMIndex:
             intervals = np.repeat(np.array([[0], [self.size]], np.uint32), len(alive), axis=1)
             for length in range(1, limit + 1):
                 intervals = self.extend(intervals, stream.take(ends.take(alive) - length))
-                found = intervals[1] - intervals[0] >= min_occurrences.take(alive)
+                found = intervals[1] - intervals[0] >= min_occurrences
                 alive, intervals = alive.compress(found), intervals.compress(found, axis=1)
                 lengths[alive], interval_starts[alive] = length, intervals[0]
         return lengths, interval_starts

@@ -39,22 +39,21 @@ _SALTS_PER_SHARD = 3
 
 @dataclass(frozen=True)
 class Shard:
-    """The distinct excerpts of one shard, and per window its flat start, its excerpt and that one's copies."""
+    """The distinct excerpts of one shard, and per window its flat start and the excerpt that it is in."""
 
     units: Bytes | Words
     window: int
     starts: np.ndarray
     excerpt: np.ndarray
-    n_copies: np.ndarray
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
     """How to find repeats of ``window`` units.
 
-    ``group_windows`` gives a shard's windows small numbers, equal exactly for equal windows, or -1 to one
-    that occurs only once. ``anchor_lengths`` ascend to ``window``. A shard has about ``shard_units`` units,
-    which bounds the memory of a task. With ``spares_earliest``, the first document keeps its windows.
+    ``group_windows`` gives a shard's windows small numbers, equal exactly for equal windows. ``anchor_lengths``
+    ascend to ``window``. A shard has about ``shard_units`` units, which bounds the memory of a task. With
+    ``spares_earliest``, the first document keeps its windows.
     """
 
     units: type[Bytes] | type[Words]
@@ -150,8 +149,8 @@ def _search_shard(table: pa.Table, search: RepeatSearch) -> pa.Table:
     n_copies, doc = (table[name].to_numpy().repeat(n_windows) for name in ("n_copies", "doc_key"))
     is_salted = (table["n_salts"].to_numpy() > 1).repeat(n_windows)
 
-    group = search.group_windows(Shard(units, search.window, starts, excerpt, n_copies)) + 1
-    is_repeated = (group > 0) & (np.bincount(group, n_copies) > 1).take(group)
+    group = search.group_windows(Shard(units, search.window, starts, excerpt))
+    is_repeated = (np.bincount(group, n_copies) > 1).take(group)
     earliest = doc
     if search.spares_earliest or is_salted.any():
         first_docs = np.full(group.max() + 1, np.iinfo(np.int64).max)

@@ -37,8 +37,7 @@ def _group_windows(shard: Shard) -> np.ndarray:
     text = np.insert(numbers.take(shard.units.symbols), shard.units.offsets[1:], _SEPARATOR)
     index = FMIndex(text)
 
-    # Every window finds itself in the index. That is a match only if its excerpt stands for several copies.
-    min_occurrences = np.where(shard.n_copies > 1, 1, 2)
+    # Every window finds itself in the index, so a match takes two occurrences. Without one it is a group alone.
     ends = shard.starts + shard.excerpt + shard.window
-    lengths, intervals = index.matching_statistics(text, ends, shard.window, min_occurrences)
-    return np.where(lengths >= shard.window, intervals, -1)
+    lengths, intervals = index.matching_statistics(text, ends, shard.window, min_occurrences=2)
+    return np.where(lengths >= shard.window, intervals, index.size + np.arange(len(ends)))

@@ -44,7 +44,7 @@ def test_suffix_array_and_common_prefixes(pieces):
 def test_matching_statistics(text, stream):
     indexed, streamed = ("".join(map(chr, symbols)) for symbols in (text, stream))
     ends = np.arange(4, len(stream) + 1)
-    lengths, _ = FMIndex(np.array(text)).matching_statistics(np.array(stream), ends, 4, np.ones(len(ends)))
+    lengths, _ = FMIndex(np.array(text)).matching_statistics(np.array(stream), ends, 4)
     assert lengths.tolist() == [max(n for n in range(5) if streamed[end - n : end] in indexed) for end in ends]
 
 
@@ -106,7 +106,7 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids(monkeypatch):
     pieces = [*" \n\t\r\x1c\x85\xa0    　​", "  ", "the", "'s", "'", "é", "…", "中", "😀", "42", "."]
 
     @settings(generated, max_examples=400)
-    @given(st.lists(st.lists(st.sampled_from([*pieces, "<|endoftext|>"])).map("".join), min_size=1))
+    @given(st.lists(st.lists(st.sampled_from([*pieces, ",", "<|endoftext|>"])).map("".join), min_size=1))
     def check(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert encoder.encode(pa.array(texts)).to_pylist() == expected
