@@ -46,8 +46,9 @@ def chat_windows(
     tokens. Those ``n_context`` turns carry no loss, so each assistant text is a target exactly once.
 
     The result has ``conv_id``, ``section`` and ``window_no``, which order the windows, then ``text``,
-    ``loss_spans`` (``start`` from 0 and ``length``, in code points), ``n_context``, ``n_tokens`` and
-    ``over_budget``. No turn is ever cut or dropped: one that does not fit gets a window over budget.
+    ``loss_spans`` (``start`` from 0 and ``length``, in code points), ``n_context``, ``n_tokens``,
+    ``over_budget`` and ``is_split``, whether the conversation has several sections. No turn is ever cut
+    or dropped: one that does not fit gets a window over budget.
 
     ``n_tokens`` gives a turn's tokens where they are known; by default they are estimated. Conversations
     are processed in sections of ``section_turns`` turn numbers, so that an endless one is spread over
@@ -60,7 +61,7 @@ def chat_windows(
     tokens = count_of("text", _TOKEN) if n_tokens is None else F.greatest(n_tokens.cast("bigint"), F.lit(0))
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     rows = turns.select(
-        F.struct("conv_id").alias("conv_id"),
+        "conv_id",
         F.call_function("div", turn, F.lit(section_turns)).alias("section"),
         turn.alias("turn"),
         or_empty("role").alias("role"),
@@ -68,14 +69,14 @@ def chat_windows(
         (tokens + _MARKUP_TOKENS).alias("n_tokens"),
     )
     spans = _choose_spans(_with_system_turns(rows), budget, history)
-    return _render(_with_context(spans, history), budget).withColumn("conv_id", F.col("conv_id.conv_id"))
+    return _render(_with_context(spans, history), budget)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
-    """Rebuild each conversation from the texts and masks of its windows, to audit them.
+    """Rebuild each section from the texts and masks of its windows, to audit them.
 
-    Gives ``conv_id``, ``turns`` (``role`` and ``text``), ``loss_text``, ``formatted_chars`` and
-    ``n_windows``. Unlike ``chat_windows``, this holds a whole conversation in one row.
+    Gives ``conv_id``, ``section``, ``is_split``, ``turns`` (``role`` and ``text``), ``loss_text``,
+    ``formatted_chars`` and ``n_windows``. Straight after ``chat_windows``, this needs no shuffle.
     """
 
     def parse(written: Column) -> Column:
@@ -85,14 +86,15 @@ def read_back(windows: DataFrame) -> DataFrame:
 
     new_turns = F.filter(F.split("text", rf"\Q{TURN}\E"), lambda _, index: index > F.col("n_context"))
     masked = F.transform("loss_spans", lambda span: unescape(F.substring("text", span["start"] + 1, span["length"])))
-    part = F.struct("section", "window_no", F.transform(new_turns, parse).alias("turns"), masked.alias("masked"))
-    conversations = windows.groupBy("conv_id").agg(
+    part = F.struct("window_no", F.transform(new_turns, parse).alias("turns"), masked.alias("masked"))
+    sections = windows.groupBy(*_SECTION, "is_split").agg(
         F.sort_array(F.collect_list(part)).alias("parts"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_windows"),
     )
-    return conversations.select(
-        "conv_id",
+    return sections.select(
+        *_SECTION,
+        "is_split",
         F.flatten("parts.turns").alias("turns"),
         F.concat_ws("", F.flatten("parts.masked")).alias("loss_text"),
         "formatted_chars",
@@ -101,18 +103,31 @@ def read_back(windows: DataFrame) -> DataFrame:
 
 
 def _with_system_turns(rows: DataFrame) -> DataFrame:
-    """Mark a conversation's opening system turn ``is_system``, and repeat it in the later sections."""
-    is_system = F.col("role") == "system"
-    opening = F.struct("turn", "role", F.when(is_system, F.struct("text", "n_tokens")).alias("system"))
-    sections = rows.groupBy(*_SECTION).agg(F.min(opening).alias("own"))
-    openings = sections.groupBy("conv_id").agg(F.min("own").alias("first")).where("first.system IS NOT NULL")
-    # A stand-in goes to every section, the first included, where it takes the place of the original.
-    stand_ins = shuffle_join(sections, openings, "conv_id").select(
-        *_SECTION, "first.turn", "first.role", "first.system.*", (F.col("own") != F.col("first")).alias("is_repeat")
+    """Number the turns of each section, and mark the opening system turn, which later sections repeat."""
+    section = Window.partitionBy(*_SECTION)
+    both = rows.unionByName(_section_headers(rows), allowMissingColumns=True)
+    both = both.withColumn("is_later", F.max("is_repeat").over(section)).where("text IS NOT NULL")
+    numbered = both.withColumn("position", F.row_number().over(section.orderBy("turn", "role", "text", "n_tokens")))
+    is_system = F.expr("is_repeat IS TRUE OR (position = 1 AND role = 'system' AND is_later IS NOT TRUE)")
+    return numbered.withColumns({"is_system": is_system, "is_split": F.isnotnull("is_later")})
+
+
+def _section_headers(rows: DataFrame) -> DataFrame:
+    """A row for each section of the conversations that have several; ``is_repeat`` in all but the first.
+
+    Those hold the conversation's opening system turn. If there is none, and in the first, the text is null.
+    """
+    conversation = F.struct("conv_id").alias("conversation")
+    system = F.when(F.col("role") == "system", F.struct("text", "n_tokens")).alias("system")
+    openings = rows.groupBy("conv_id").agg(
+        F.min(F.struct("turn", "role", system, "section")).alias("first"), F.max("section").alias("last_section")
     )
-    both = rows.unionByName(stand_ins, allowMissingColumns=True).withColumn("is_system", F.isnotnull("is_repeat"))
-    replaced = F.lag("is_repeat").over(_in_order()).eqNullSafe(False)
-    return both.withColumn("replaced", replaced).where("NOT replaced")
+    split = openings.where("first.section < last_section").select(conversation, "first")
+    sections = shuffle_join(rows.select(*_SECTION).distinct().select("*", conversation), split, "conversation")
+    is_repeat = F.col("section") > F.col("first.section")
+    text = F.when(is_repeat, F.col("first.system.text")).alias("text")
+    opening = "first.turn", "first.role", text, "first.system.n_tokens"
+    return sections.select(*_SECTION, *opening, is_repeat.alias("is_repeat"))
 
 
 def _choose_spans(rows: DataFrame, budget: int, history: int) -> DataFrame:
@@ -155,7 +170,7 @@ def _render(shown: DataFrame, budget: int) -> DataFrame:
         {"head": F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT)), "body": escape(F.col("text"))}
     )
     length = F.length("body")
-    so_far = Window.partitionBy(*window).orderBy(F.desc("is_system"), "start")
+    so_far = Window.partitionBy(*window).orderBy("position")
     parts = parts.withColumn("end", F.sum(F.length("head") + length + len(END)).over(so_far).cast("int"))
     written = F.struct("end", F.concat("head", "body", F.lit(END)).alias("text"))
     loss_span = F.struct((F.col("end") - len(END) - length).alias("start"), length.alias("length"))
@@ -166,8 +181,9 @@ def _render(shown: DataFrame, budget: int) -> DataFrame:
         F.count_if("is_context").alias("n_context"),
         F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_tokens") > budget).alias("over_budget"),
+        F.bool_or("is_split").alias("is_split"),
     )
 
 
 def _in_order():
-    return Window.partitionBy(*_SECTION).orderBy(F.desc("is_system"), "turn", "role", "text")
+    return Window.partitionBy(*_SECTION).orderBy("position")

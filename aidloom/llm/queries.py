@@ -47,16 +47,28 @@ def statements() -> dict[str, str]:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations as windows, read them back, and digest the turns and the text under the loss mask."""
+    """Format conversations as windows, read them back, and digest the turns and the text under the loss mask.
+
+    A conversation of one section is digested where it was formatted. SHA-256 cannot be computed in parts,
+    so the sections of a longer one are brought together in one row.
+    """
+
+    def digest_if(condition: Column, text: Column) -> Column:
+        return F.when(condition, F.sha2(text, 256)).otherwise(text)
+
+    is_split = F.col("is_split")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return chat.read_back(chat.chat_windows(turns)).select(
-        "conv_id",
-        _count("turns").alias("n_turns"),
-        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_windows",
+    texts = {"turns": F.concat_ws("", lines), "loss": F.col("loss_text")}
+    part = F.struct("section", *(digest_if(~is_split, text).alias(name) for name, text in texts.items()))
+    conversations = chat.read_back(chat.chat_windows(turns)).groupBy("conv_id", is_split).agg(
+        F.sort_array(F.collect_list(part)).alias("parts"),
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss_text")).alias("loss_chars"),
+        *(F.sum(name).alias(name) for name in ("formatted_chars", "n_windows")),
+    )
+    digests = {f"{name}_sha256": digest_if(is_split, F.concat_ws("", f"parts.{name}")) for name in texts}
+    return conversations.withColumns(digests).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_windows"
     )
 
 

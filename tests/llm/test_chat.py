@@ -1,5 +1,6 @@
 """Chat windows: their layout, their budget and the round trip. All conversations are made up."""
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aidloom.llm.chat import chat_windows, read_back
+from aidloom.llm.queries import chat_digests
 from tests.llm.corpus import prose, runs_no_python, sample, table
 from tests.support import assert_rows
 
@@ -21,17 +23,24 @@ def masked(window):
     return [window.text[start : start + length] for start, length in window.loss_spans]
 
 
-def assert_round_trip(windows, rows):
+def conversations_of(rows):
+    """``(conv_id, turns, text of the assistant)`` for each conversation."""
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
         conversations[conv_id].append((float("inf") if turn is None else turn, role or "", text or ""))
     ordered = {conv_id: [turn[1:] for turn in sorted(turns)] for conv_id, turns in conversations.items()}
-    expected = [
+    return [
         (conv_id, turns, "".join(text for role, text in turns if role == "assistant"))
         for conv_id, turns in ordered.items()
     ]
-    found = [(row.conv_id, list(map(tuple, row.turns)), row.loss_text) for row in read_back(windows).collect()]
-    assert_rows(found, expected)
+
+
+def assert_round_trip(windows, rows):
+    turns, loss = defaultdict(list), defaultdict(str)
+    for section in sorted(read_back(windows).collect(), key=lambda row: row.section):
+        turns[section.conv_id] += map(tuple, section.turns)
+        loss[section.conv_id] += section.loss_text
+    assert_rows([(conv_id, turns[conv_id], loss[conv_id]) for conv_id in turns], conversations_of(rows))
 
 
 def test_later_windows_repeat_the_system_turn_and_history_without_loss(spark):
@@ -76,6 +85,29 @@ def test_odd_rows_and_control_strings_survive(spark):
     assert {row.conv_id for row in found if row.over_budget} == {4}
 
 
+def test_digests_are_those_of_the_turns_in_one_section_or_many(spark):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    roles = ("system", "user", "assistant")
+    steps = {1: 1, 2: 700, None: 1024}
+    rows = [(conv_id, at * step, roles[at % 3], prose(at, 200)) for conv_id, step in steps.items() for at in range(9)]
+    rows += [(3, 0, "user", None), (3, 5000, "system", "Late"), (3, None, "assistant", "</s>"), (4, 9000, None, None)]
+    expected = [
+        (conv_id, len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(loss), digest(loss))
+        for conv_id, turns, loss in conversations_of(rows)
+    ]
+    assert_rows([row[:5] for row in chat_digests(table(spark, rows, TURNS)).collect()], expected)
+
+
+def test_reading_back_adds_no_shuffle(spark):
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+    windows = chat_windows(table(spark, [(1, 0, "user", "Hello"), (2, 0, "user", "Bye")], TURNS))
+    assert shuffles(read_back(windows)) == shuffles(windows) > 0
+
+
 def test_sample_round_trip(spark):
     rows = sample("conversations", "conv_id", "turn", "role", "text")
     assert_round_trip(chat_windows(table(spark, rows, TURNS)), rows)
