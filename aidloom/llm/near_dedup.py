@@ -142,21 +142,37 @@ def _skipped_candidates(members: DataFrame, roots: DataFrame, node_texts: DataFr
     listed = shuffle_join(node_texts, unsettled, "node")
     schema = "node long, root long, size long, shingle long"
     listed = materialize(listed.mapInArrow(partial(_list_shingles, forest=forest), schema))
-    return _pairs_across_components(materialize(_rare_passages(listed, *forest.ratio)), *forest.ratio)
+    rare = materialize(_rare_passages(materialize(_shared_passages(listed)), *forest.ratio))
+    return _pairs_across_components(rare, *forest.ratio)
 
 
-def _rare_passages(listed: DataFrame, above: int, below: int) -> DataFrame:
-    """Each set's prefix, as passages: groups of shingles that occur in exactly the same sets.
+def _shared_passages(listed: DataFrame) -> DataFrame:
+    """What each set has in common with other components, as passages: shingles that occur in the same sets."""
+    holders = F.bit_xor(F.xxhash64("node")).alias("passage")
+    shared = listed.groupBy("shingle").agg(holders, F.count("*").alias("n_sets"), _is_mixed()).where("is_mixed")
+    members = shuffle_join(listed, materialize(shared), "shingle")
+    return members.groupBy("node", "root", "size", "passage", "n_sets").count()
+
+
+def _representatives(passages: DataFrame) -> DataFrame:
+    """Of the nodes of one component that share the very same passages with others, the smallest.
+
+    They all overlap an outside set equally, so if any of them links to it, the smallest does.
+    """
+    profiles = passages.groupBy("node", "root", "size").agg(F.bit_xor(F.xxhash64("passage")).alias("profile"))
+    smallest = profiles.groupBy("root", "profile").agg(F.min(F.struct("size", "node")).alias("smallest"))
+    return smallest.select("smallest.node")
+
+
+def _rare_passages(passages: DataFrame, above: int, below: int) -> DataFrame:
+    """The passages in each representative's prefix.
 
     A passage's ``rank`` counts its shingles and the set's commoner ones. Two linked sets overlap in at least
     the threshold's share of each, so the rarest passage they share has at least that rank in both.
     """
-    holders = F.bit_xor(F.xxhash64("node")).alias("passage")
-    shared = listed.groupBy("shingle").agg(holders, F.count("*").alias("n_sets"), _is_mixed()).where("n_sets > 1")
-    members = shuffle_join(listed, materialize(shared), "shingle")
-    passages = members.groupBy("node", "root", "size", "passage", "n_sets", "is_mixed").count()
+    needed = shuffle_join(passages, _representatives(passages), "node", "left_semi")
     rank = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("n_sets"), "passage"))
-    return passages.withColumn("rank", rank).where(F.col("is_mixed") & (F.col("rank") * below >= F.col("size") * above))
+    return needed.withColumn("rank", rank).where(F.col("rank") * below >= F.col("size") * above)
 
 
 def _pairs_across_components(rare: DataFrame, above: int, below: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from aidloom.llm import queries
 from aidloom.llm.components import component_roots
-from aidloom.llm.near_dedup import Forest, drop_near_duplicates, near_duplicate_classes
+from aidloom.llm.near_dedup import Forest, _skipped_candidates, drop_near_duplicates, near_duplicate_classes
 from aidloom.sources.tables import inline_table
 from aidloom.storage.scratch import materialize
 from tests.llm.corpus import odd_rows, prose, sample, table, words
@@ -84,6 +84,16 @@ def test_edited_copies_around_the_threshold_lose_no_link(spark):
     assert_rows(near_duplicate_classes(table(spark, rows), Forest(max_depth=4, leaf_size=1)), expected)
 
 
+def test_an_outsider_meets_only_the_smallest_of_a_group_that_it_overlaps_equally(spark):
+    template, smallest, outsider = numbered(0, 104), 77, 500
+    texts = [(node, f"{template} a{node}" + ("" if node == smallest else f" b{node}")) for node in range(outsider)]
+    texts.append((outsider, f"{template} {numbered(900, 920)}"))
+    members = inline_table(spark, [(node, "crowd") for node, _ in texts], "node long, region string")
+    roots = inline_table(spark, [(node, 0) for node in range(1, outsider)], "node long, root long")
+    pairs = _skipped_candidates(members, roots, inline_table(spark, texts, "node long, text string"), Forest())
+    assert_rows(pairs, [(smallest, outsider)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_compare(spark, rows):
     assert_rows(near_duplicate_classes(table(spark, rows)), classes(rows, 5))
