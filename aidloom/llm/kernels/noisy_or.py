@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,24 +74,13 @@ class SentenceModel:
         return _noisy_or(logits, sentences.row, sentences.n_rows, 1)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, max_features: int, penalty: float) -> SentenceModel:
+def fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, penalty: float) -> SentenceModel:
     """Maximise the labels' likelihood, weighted by ``importance``, less ``penalty`` times the sum of weights."""
     sentences = Sentences(texts)
     if not len(sentences.of_word) or not toxic.any():
         return SentenceModel(_NOTHING_TOXIC, np.zeros(0, np.uint64), np.zeros(0))
-    features = _promising_features(sentences, toxic, max_features)
-    sentence, feature = _occurrences(sentences, features)
-
-    # A text's sentences without any of the features all score alike, and are fitted as one, with a count.
-    marked, instance = np.unique(sentence, return_inverse=True)
-    row = np.concatenate((sentences.row[marked], np.arange(len(texts))))
-    count = np.concatenate((np.ones(len(marked)), np.bincount(np.delete(sentences.row, marked), minlength=len(texts))))
-
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        logits = parameters[0] + np.bincount(instance, parameters[1:][feature], len(row))
-        of_sentence, of_text = _noisy_or(logits, row, len(texts), count)
-        pull = count * of_sentence * (importance * (toxic / np.maximum(of_text, 1e-300) - 1))[row]
-        return np.append(pull.sum(), np.bincount(feature, pull[instance], len(features)) - penalty)
+    features = promising_features(sentences, toxic)
+    gradient = likelihood_gradient(sentences, features, toxic, importance, penalty)
 
     # Adam with a shrinking step, kept within the bounds.
     parameters = np.append(-np.log(len(sentences.row)), np.ones(len(features)))
@@ -106,12 +95,27 @@ def fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, max_features
     return SentenceModel(float(parameters[0]), features[weights > 0], weights[weights > 0])
 
 
-def _noisy_or(logits: np.ndarray, row: np.ndarray, n_rows: int, count: np.ndarray | int) -> tuple[np.ndarray, ...]:
-    hazards = np.logaddexp(0.0, logits)
-    return 0.0 - np.expm1(-hazards), 0.0 - np.expm1(-np.bincount(row, count * hazards, n_rows))
+def likelihood_gradient(
+    sentences: Sentences, features: np.ndarray, toxic: np.ndarray, importance: np.ndarray, penalty: float
+) -> Callable[[np.ndarray], np.ndarray]:
+    """The gradient of what ``fit`` maximises, as a function of the bias followed by the features' weights."""
+    sentence, feature = _occurrences(sentences, features)
+    # A text's sentences without any of the features all score alike, and are fitted as one, with a count.
+    marked, instance = np.unique(sentence, return_inverse=True)
+    row = np.concatenate((sentences.row[marked], np.arange(len(toxic))))
+    count = np.concatenate((np.ones(len(marked)), np.bincount(np.delete(sentences.row, marked), minlength=len(toxic))))
+
+    def gradient(parameters: np.ndarray) -> np.ndarray:
+        logits = parameters[0] + np.bincount(instance, parameters[1:][feature], len(row))
+        of_sentence, of_text = _noisy_or(logits, row, len(toxic), count)
+        pull = count * of_sentence * (importance * (toxic / np.maximum(of_text, 1e-300) - 1))[row]
+        return np.append(pull.sum(), np.bincount(feature, pull[instance], len(features)) - penalty)
 
+    return gradient
 
-def _promising_features(sentences: Sentences, toxic: np.ndarray, limit: int) -> np.ndarray:
+
+def promising_features(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
+    """The ascending hashes of all features whose texts are toxic more often than chance."""
     n_rows, prior = len(toxic), (toxic.sum() + 1) / (len(toxic) + 2)
     entry_and_row = sentences.words.symbols * np.int64(n_rows) + sentences.row[sentences.of_word]
     entry, row = np.divmod(_distinct(entry_and_row), n_rows)
@@ -124,10 +128,13 @@ def _promising_features(sentences: Sentences, toxic: np.ndarray, limit: int) ->
         n_texts = np.bincount(feature, minlength=len(names))
         rate = np.clip(np.bincount(feature, toxic[holder], len(names)) / np.maximum(n_texts, 1), 1e-9, 1 - 1e-9)
         evidence = n_texts * (rate * np.log(rate / prior) + (1 - rate) * np.log((1 - rate) / (1 - prior)))
-        promising = (rate > prior) & (evidence >= _MIN_EVIDENCE)
-        found.append((names[promising], evidence[promising]))
-    names, evidence = map(np.concatenate, zip(*found))
-    return np.unique(names[np.argsort(-evidence, kind="stable")[:limit]])
+        found.append(names[(rate > prior) & (evidence >= _MIN_EVIDENCE)])
+    return np.unique(np.concatenate(found))
+
+
+def _noisy_or(logits: np.ndarray, row: np.ndarray, n_rows: int, count: np.ndarray | int) -> tuple[np.ndarray, ...]:
+    hazards = np.logaddexp(0.0, logits)
+    return 0.0 - np.expm1(-hazards), 0.0 - np.expm1(-np.bincount(row, count * hazards, n_rows))
 
 
 def _occurrences(sentences: Sentences, features: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidloom.functions.draws import uniform
-from aidloom.llm.documents import ROW_KEY, keyed_texts, or_empty
+from aidloom.llm.documents import or_empty
 from aidloom.llm.kernels.batches import list_array, small_batches
 from aidloom.llm.kernels.noisy_or import SentenceModel, Sentences, fit
-from aidloom.llm.steps import corpus_settings, shuffle_join
-from aidloom.sources.tables import inline_table
-from aidloom.storage.scratch import materialize, scratch_scope
+from aidloom.llm.samples import labelled_sample
 
 _VERDICT = "struct<score: double, offending: array<struct<sentence_no: int, score: double, text: string>>>"
 
@@ -33,7 +29,6 @@ def train_toxicity(
     labels: DataFrame,
     max_docs_per_class: int = 20_000,
     max_bytes_per_class: int = 8_000_000,
-    max_features: int = 5_000,
     penalty: float = 0.1,
 ) -> SentenceModel:
     """Fit the sentence model to ``labels`` (``doc_id``, ``toxic``), from the texts alone.
@@ -42,24 +37,7 @@ def train_toxicity(
     back to the classes' true sizes. Null labels and ids are ignored, an id labelled both ways is toxic, and
     copies of a text count once. Without toxic examples, the model scores everything as clean.
     """
-    spark, texts = docs.sparkSession, keyed_texts(docs)
-    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
-    sizes = texts.select("doc_id", *ROW_KEY, F.octet_length("text").alias("n_bytes"))
-    with corpus_settings(spark), scratch_scope(spark):
-        labelled = shuffle_join(sizes.where(F.col("n_bytes") <= max_bytes_per_class), known.distinct(), "doc_id")
-        copies = labelled.groupBy("text_key", "n_bytes")
-        distinct = copies.agg(F.min("doc_key").alias("doc_key"), F.max("toxic").alias("toxic"))
-        examples, chosen = materialize(distinct), []
-        for toxic, n_examples in examples.groupBy("toxic").count().collect():
-            drawn = examples.where(F.col("toxic") == toxic).orderBy(uniform(0, "text_key")).take(max_docs_per_class)
-            n_fitting = sum(total <= max_bytes_per_class for total in accumulate(row.n_bytes for row in drawn))
-            chosen += [(row.doc_key, row.text_key, toxic, n_examples / n_fitting) for row in drawn[:n_fitting]]
-        wanted = inline_table(spark, chosen, "doc_key long, text_key long, toxic boolean, importance double")
-        found = texts.join(F.broadcast(wanted), list(ROW_KEY)).withColumn("text", F.make_valid_utf8("text"))
-        sample = found.distinct().toArrow().sort_by("text_key")
-    importance = sample["importance"].to_numpy()
-    relative = importance / importance.min(initial=np.inf)
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), relative, max_features, penalty)
+    return fit(*labelled_sample(docs, labels, "toxic", max_docs_per_class, max_bytes_per_class), penalty)
 
 
 def toxicity(text: Column | str, model: SentenceModel, min_sentence_score: float = 0.25) -> Column:

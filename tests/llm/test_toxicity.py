@@ -1,12 +1,16 @@
 """The toxicity model: held-out accuracy, and finding sentences that no label pointed to."""
 
 import math
+import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aidloom.llm import queries
+from aidloom.llm.kernels.noisy_or import SentenceModel, Sentences, likelihood_gradient
 from aidloom.llm.toxicity import drop_toxic, score_toxicity, toxicity, train_toxicity
 from aidloom.sources.tables import source_path
 from tests.llm.corpus import odd_rows, prose, sample, table
@@ -46,6 +50,45 @@ def test_the_score_is_the_noisy_or_of_the_sentences(spark, model):
     assert verdict.score == pytest.approx(1 - math.prod(1 - sentence.score for sentence in verdict.offending))
 
 
+# Texts with made-up insults, and the word and the stems that a hand-built model weighs.
+TEXTS = ["Zorgs, zorg! Fine.So blat\nblatter zo?  ok", "Nothing here. Or here.", "BLAT blat zorgblat", "zor. g"]
+WEIGHED = [("blat", None), ("zor", 3), ("zorg", 4), ("blatt", 5)]
+
+
+def plain_score(text, parameters):
+    """One minus the chance that every sentence is harmless, from a bias and the weights of ``WEIGHED``."""
+    harmless = 1.0
+    for sentence in re.split(r"(?=\n)|(?<=[.!?])(?= )", text):
+        found = re.findall("[a-z0-9]+", sentence.lower())
+        counts = [sum(word[:length] == feature for word in found) for feature, length in WEIGHED]
+        harmless /= 1 + math.exp(parameters[0] + np.dot(counts, parameters[1:]))
+    return 1 - harmless
+
+
+def feature_hashes():
+    kinds = (list(Sentences(pa.array([feature])).features()) for feature, _ in WEIGHED)
+    return np.array([own[length - 2 if length else 0][1][0] for own, (_, length) in zip(kinds, WEIGHED)])
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark):
+    parameters = np.array([-4.0, 1.5, 0.25, 2.0, 3.0])
+    scored = score_toxicity(table(spark, list(enumerate(TEXTS))), SentenceModel(-4.0, feature_hashes(), parameters[1:]))
+    assert_rows(scored.select("doc_id", "score"), enumerate(plain_score(text, parameters) for text in TEXTS))
+
+
+def test_the_gradient_is_that_of_the_plain_likelihood():
+    toxic, importance = np.array([True, False, False, True]), np.array([1.0, 2.0, 3.0, 0.5])
+
+    def likelihood(parameters):
+        scores = np.array([plain_score(text, parameters) for text in TEXTS])
+        return importance @ np.log(np.where(toxic, scores, 1 - scores)) - 0.1 * parameters[1:].sum()
+
+    at = np.array([-3.0, 0.5, 1.0, 0.2, 2.0])
+    slopes = [(likelihood(at + step) - likelihood(at - step)) / 2e-6 for step in 1e-6 * np.eye(len(at))]
+    gradient = likelihood_gradient(Sentences(pa.array(TEXTS)), feature_hashes(), toxic, importance, penalty=0.1)
+    assert gradient(at) == pytest.approx(slopes, abs=1e-6)
+
+
 def test_odd_rows_stay_with_their_columns(spark, model):
     docs = table(spark, [*odd_rows(), (None, "zorgon")])
     kept = drop_toxic(docs, model)
