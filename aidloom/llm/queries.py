@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from aidloom.llm import chat, quality
 from aidloom.llm.decontamination import contamination
+from aidloom.llm.digests import id_list_digests
+from aidloom.llm.line_quality import score_quality, train_line_quality
 from aidloom.llm.main_text import extract_main_text
 from aidloom.llm.mixing import plan_mix, repeating_weights
 from aidloom.llm.near_dedup import Forest, near_duplicate_classes
-from aidloom.llm.steps import stored_step
+from aidloom.llm.periodic_runs import collapse_runs
+from aidloom.llm.prefix_trie import prefix_trie
+from aidloom.llm.steps import shuffle_join, stored_step
 from aidloom.llm.substring_dedup import remove_seen_passages
 from aidloom.llm.suffix_dedup import remove_repeated_bytes
 from aidloom.llm.token_files import read_token_files, write_token_files
@@ -85,9 +89,39 @@ def token_digests(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: st
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def is_held_out() -> Column:
-    """Whether a ``doc_id`` is in the fifth whose labels are kept back for measuring accuracy."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the longest of them, and digests of all and of the collapsed text.
+
+    Of equally long runs the first counts, and then that of the shortest period. Without a run its figures are null.
+    """
+    runs, figures = F.col("runs"), ("start", "length", "period")
+    longest = F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])).cast("int") - 1)
+    lines = F.transform(runs, lambda run: F.concat(F.concat_ws(",", *(run[name] for name in figures)), F.lit("\n")))
+    return collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id",
+        _count("runs").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+@stored_step
+def trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the ids of those that end there."""
+    trie = prefix_trie(turns, conversations)
+    digests = id_list_digests(trie.ends.toDF("id", "key")).toDF("node", "ends_sha256")
+    counts = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    of_ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return shuffle_join(trie.nodes, digests, "node", "left").select(*counts, of_ends)
+
+
+def is_held_out(n_folds: int = 5, fold: int = 0) -> Column:
+    """Whether a ``doc_id`` is in the fold whose labels are kept back for measuring accuracy."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +151,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality and the number of its bad lines. A third of the labels is kept back."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(n_folds=3, fold=1)
+    labels = read_declared(spark, source_path(data_dir, "labels"), {"doc_id": "bigint", "quality": "int"})
+    return score_quality(docs, train_line_quality(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        _count("lines").alias("n_lines"),
+        _count(F.filter("lines", lambda line: line["p_good"] < 0.5)).alias("n_bad_lines"),
+    )
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
     cut = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
@@ -166,5 +214,5 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_step(quality.rule_ledger)(read_corpus_table(spark, data_dir, "documents"))
 
 
-def _count(array: str) -> Column:
+def _count(array: Column | str) -> Column:
     return F.size(array).cast("bigint")
