@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidloom.functions.common import as_column
+from aidloom.operators.bloom import BloomFilter, can_filter
 from aidloom.operators.columns import stack
 from aidloom.operators.grouping import count_by, overall
 from aidloom.operators.sizing import fits_broadcast, shuffle_partitions, sized_for_broadcast, splits_skewed_joins
@@ -44,7 +45,7 @@ def join_lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
-    keys = _key_pairs(on)
+    keys = key_pairs(on)
     lookup, is_small = sized_for_broadcast(lookup)
     if is_small:
         return _join(facts, F.broadcast(lookup), keys, how, match_nulls, where)
@@ -57,13 +58,27 @@ def join_lookup(
 
 
 def semi_join(df: DataFrame, other: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:
-    """Keep the rows whose key occurs in another table. By default a null key matches a null key."""
-    return join_lookup(df, _keys_to_test(other, on), on, "left_semi", match_nulls)
+    """Keep the rows whose key occurs in another table. By default a null key matches a null key.
+
+    If the keys are too many to broadcast, a Bloom filter of them goes first, and few rows without a match move.
+    """
+    keys, bloom = _keys_to_test(df, other, key_pairs(on))
+    return join_lookup(bloom.possible(df, list(on)) if bloom else df, keys, on, "left_semi", match_nulls)
 
 
 def anti_join(df: DataFrame, other: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:
-    """Drop the rows whose key occurs in another table. Unlike ``NOT IN``, a null there drops no others."""
-    return join_lookup(df, _keys_to_test(other, on), on, "left_anti", match_nulls)
+    """Drop the rows whose key occurs in another table. Unlike ``NOT IN``, a null there drops no others.
+
+    If the keys are too many to broadcast, ``df`` is read twice, and the rows that a Bloom filter clears never move.
+    """
+    keys, bloom = _keys_to_test(df, other, key_pairs(on))
+    kept = join_lookup(bloom.possible(df, list(on)) if bloom else df, keys, on, "left_anti", match_nulls)
+    return kept.union(bloom.impossible(df, list(on))) if bloom else kept
+
+
+def key_pairs(on: Keys) -> dict[str, str]:
+    """Each key's name in the left table, and in the right one."""
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
 def join_all(spine: DataFrame, tables: Iterable[DataFrame], on: Sequence[str], how: str = "left") -> DataFrame:
@@ -85,7 +100,7 @@ def asof_join(
     Rows without one keep nulls. ``history`` must have one row per entity and ``since``. Each of them is
     valid until the next, so only the history is sorted and no row matches twice.
     """
-    keys = _key_pairs(by)
+    keys = key_pairs(by)
     in_order = Window.partitionBy(*keys.values()).orderBy(since)
     spans = history.where(F.col(since).isNotNull()).withColumn("_until", F.lead(since).over(in_order))
     moment, start, until = F.col(at), F.col(since), F.col("_until")
@@ -122,7 +137,7 @@ def _salt_hot_keys(
     # The partition number splits even identical rows.
     other_column = [as_column(name) for name, dtype in facts.dtypes if name not in keys and dtype in _EXACT_TYPES][:1]
     choice = F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *other_column).cast("bigint"), F.array_size("_salts"))
-    salted = _join(facts, hot, _key_pairs(list(keys)), "left", True)
+    salted = _join(facts, hot, key_pairs(list(keys)), "left", True)
     salted = salted.withColumn("_salt", F.coalesce(F.get("_salts", choice.cast("int")), F.lit(0))).drop("_salts")
     copies = _join(lookup, hot, {right: left for left, right in keys.items()}, "inner", True)
     copies = copies.withColumn("_salt", F.explode(F.array_remove("_salts", 0))).drop("_salts")
@@ -156,11 +171,10 @@ def _join(
     return left.join(right.withColumnsRenamed(hidden), tests, how).drop(*hidden.values())
 
 
-def _keys_to_test(other: DataFrame, on: Keys) -> DataFrame:
+def _keys_to_test(df: DataFrame, other: DataFrame, on: dict[str, str]) -> tuple[DataFrame, BloomFilter | None]:
     """Repeats do no harm in a test of membership, so they are dropped only where that may allow a broadcast."""
-    keys = other.select(*_key_pairs(on).values())
-    return keys if fits_broadcast(keys) else keys.distinct()
-
-
-def _key_pairs(on: Keys) -> dict[str, str]:
-    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    keys = other.select(*on.values())
+    if fits_broadcast(keys):
+        return keys, None
+    keys = materialize(keys.distinct())
+    return keys, BloomFilter(keys) if not fits_broadcast(keys) and can_filter(df, list(on), keys) else None

@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aidloom.session import get_session, temporary_settings
 
@@ -40,3 +41,16 @@ def join_strategy(request, configure):
     if request.param != "broadcast":
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
         configure("spark.sql.adaptive.forceOptimizeSkewedJoin", request.param == "adaptive")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written during a test, as text."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

@@ -72,6 +72,14 @@ def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, sql: str) -> N
     assert_rows(_tuples(found), _tuples(wanted.select(found.column_names)), tolerance=1e-7)
 
 
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    """Write texts under their paths in a folder, byte for byte, and return the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def file_times(folder: Path) -> dict[Path, int]:
     """Every file under a folder with the time it was last written."""
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
@@ -82,6 +90,20 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """The rows that were written to shuffles when this very DataFrame was collected."""
+
+    def beneath(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return beneath(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return beneath(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(beneath(node.children().apply(index)) for index in range(node.children().size()))
+
+    return beneath(df._jdf.queryExecution().executedPlan())
+
+
 def _tuples(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns))
 
