@@ -1,3 +1,3 @@
 """Spark jobs that weave raw aid, law, governance and shock data into a state-year panel."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

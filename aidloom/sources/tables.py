@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from aidloom.errors import SchemaError
 from aidloom.functions.common import quoted
+from aidloom.sources.absences import require_in_every_file
 from aidloom.sources.schemas import SCHEMAS, is_question
 
 # Other types that are accepted for a declared one, since exports rarely agree on widths and zones.
@@ -33,7 +34,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_declared(spark: SparkSession, path: str, declared: Mapping[str, str]) -> DataFrame:
-    """Read the declared columns of a Parquet table. Fails if one is absent or of another kind.
+    """Read the declared columns of a Parquet table. Fails if one is of another kind, or absent from any file.
 
     Handing the schema to Spark's reader instead would fill an absent column with nulls unnoticed.
     """
@@ -76,4 +77,7 @@ def _checked(table: DataFrame, path: str, declared: Mapping[str, str]) -> DataFr
     ]
     if problems:
         raise SchemaError(f"{path}: {'; '.join(problems)}")
+    # The schema that Spark infers is that of one file.
+    if len(table.inputFiles()) > 1:
+        require_in_every_file(table.sparkSession, path, StructType([table.schema[name] for name in declared]))
     return conform(table, declared)

@@ -10,11 +10,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from aidloom.errors import DataCheckError
 from aidloom.session import temporary_settings
-from aidloom.sources.schemas import SCHEMAS
+from aidloom.sources.absences import failing_if_absent, marked
+from aidloom.sources.schemas import SCHEMAS, schema_of
 from aidloom.sources.tables import conform
 from aidloom.storage.files import Folder, read_table
 from aidloom.storage.scratch import scratch_scope
@@ -29,15 +30,6 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Per type, a value that no source has, which Spark's reader gives to a column that a file lacks.
-_ABSENT = {
-    "int": "-2147483117",
-    "bigint": "-9223372036854775117L",
-    "double": "-1.797693134862117E308D",
-    "string": "'<absent from this file>'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:00.000117'",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -96,17 +88,12 @@ def fixed_setting(spark: SparkSession, folder: str, name: str, value: Any, defau
 def read_feed(spark: SparkSession, folder: str, source: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream with the source's declared schema.
 
-    A file that lacks a number, text or time which the job uses stops the stream, rather than passing as
-    nulls. The batch size also bounds what a single task can receive when one key floods the feed.
+    A file that lacks one of the columns stops the stream, rather than passing as nulls. The batch size also
+    bounds what a single task can receive when one key floods the feed.
     """
-    schema, guarded = StructType(), {}
-    for name, dtype in SCHEMAS[source].items():
-        absent = _ABSENT.get(dtype, "NULL")
-        schema.add(name, DataType.fromDDL(dtype), metadata={"EXISTS_DEFAULT": absent})
-        problem = F.raise_error(F.concat(F.col("_metadata.file_path"), F.lit(f" has no column {name}")))
-        guarded[name] = F.when(F.col(name) == F.expr(absent), problem).otherwise(F.col(name))
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return conform(reader.schema(schema).parquet(str(folder)).withColumns(guarded), SCHEMAS[source])
+    files = reader.schema(marked(StructType.fromDDL(schema_of(source)))).parquet(str(folder))
+    return conform(failing_if_absent(files), SCHEMAS[source])
 
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:

@@ -1,5 +1,6 @@
 """Streams under late, repeated and revised records, restarts, and repeated batches."""
 
+import re
 import shutil
 from math import inf
 
@@ -124,6 +125,17 @@ def test_a_file_without_a_needed_column_stops_the_stream(spark, feed, out, colum
         aid.fact_table(reports.stream(), out).catch_up()
 
 
+def test_the_filters_of_a_stream_reach_its_scan(feed, out, configure):
+    configure("spark.sql.maxMetadataStringLength", "5000")
+    reports = feed("aid_activities")
+    reports.land(report(1, "2020-01-01"))
+    query = aid.fact_table(reports.stream(), out).start("0 seconds")
+    query.processAllAvailable()
+    plan = query._jsq.explainInternal(False)
+    query.stop()
+    assert re.search(r"PushedFilters: [^\]]*EqualTo\(category,10\), EqualTo\(bi_multi,1\)", plan)
+
+
 @pytest.mark.parametrize("job", [aid.fact_table, aid.weekly_reporting])
 def test_a_table_whose_progress_is_lost_is_not_resumed(feed, out, tmp_path, job):
     reports = feed("aid_activities")
