@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 import threading
-import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from aidloom.functions.categories import recode
 from aidloom.functions.text import to_type, words
 from aidloom.operators.columns import stack
 from aidloom.operators.corrections import Corrections
 from aidloom.operators.joins import join_lookup
+from aidloom.operators.patterns import pattern_matches
 from aidloom.operators.phrases import as_phrase, longest_matches
 from aidloom.operators.sizing import fits_broadcast
 from aidloom.sources.tables import read_declared
-from aidloom.storage.files import write_table
-from aidloom.storage.scratch import materialize, scratch_folder
+from aidloom.storage.scratch import materialize
 
 # Sets a whole name apart from single words, which consist of letters only.
 _WHOLE_NAME = "="
 _WORDS = "name_words"
 _FIX = "struct(correction_id, new_value)"
 PHRASE_COLUMNS = {"phrase": "string", "gwn": "bigint", "iso3c": "string"}
+PATTERN_COLUMNS = {"pattern": "string", "gwn": "bigint", "iso3c": "string"}
 
 
 class Dictionary:
@@ -39,18 +41,37 @@ class Dictionary:
     ``status``, the name of an optional column with the status of the first target.
 
     With ``phrases``, a table of ``phrase`` and the schemes to be looked up, names are matched by their
-    longest phrases instead of by single words, which tells "South Sudan" from "Sudan".
+    longest phrases instead of by single words, which tells "South Sudan" from "Sudan". With ``patterns``, a
+    like table of ``pattern``, they are matched by every regular expression found in the lower-cased name, which
+    can express stems, optional parts and exclusions.
     """
 
-    def __init__(self, crosswalk: DataFrame, corrections: DataFrame, phrases: DataFrame | None = None):
+    def __init__(
+        self,
+        crosswalk: DataFrame,
+        corrections: DataFrame,
+        phrases: DataFrame | None = None,
+        patterns: DataFrame | None = None,
+    ):
+        if phrases is not None and patterns is not None:
+            raise ValueError("names are matched by phrases or by patterns, not by both")
         self.crosswalk = crosswalk
         self.corrections = Corrections(corrections)
         self.phrases = phrases
-        # Reserved now, so that the index lives as long as the dictionary even if a stream's batch builds it.
-        self._folder = scratch_folder(crosswalk.sparkSession)
+        self.patterns = patterns
         self._lock = threading.Lock()
         self._stored_index: DataFrame | None = None
 
+    def store_index(self) -> None:
+        """Work out the translations between all schemes in one pass, ahead of many lookups.
+
+        Otherwise each lookup works out just its own, from the few columns that it needs.
+        """
+        with self._lock:
+            if self._stored_index is None:
+                schemes = [name for name in self.crosswalk.columns if name != _WORDS]
+                self._stored_index = materialize(self._translations(self.crosswalk.columns, schemes))
+
     def by_code(
         self,
         df: DataFrame,
@@ -64,8 +85,11 @@ class Dictionary:
 
         ``fixed`` holds translations peculiar to one source. They take precedence for the first target.
         """
-        code = F.col("_key").try_cast(self.crosswalk.schema[scheme].dataType)
-        index = self._index().where((F.col("_origin") == scheme) & (code.cast("string") == F.col("_key")))
+        index, code = self._index([scheme], list(targets)), F.col("_key")
+        if (dtype := self.crosswalk.schema[scheme].dataType) != StringType():
+            # A correction matches a number only as it is usually written.
+            code = code.try_cast(dtype)
+            index = index.where(code.cast("string") == F.col("_key"))
         answers = index.select(code.alias("_key"), *self._verdicts(targets, status))
         translated = join_lookup(df, answers, {column: "_key"})
         if status:
@@ -86,52 +110,69 @@ class Dictionary:
         targets: Mapping[str, str],
         status: str | None = None,
         phrase: str | None = None,
+        n_matches: str | None = None,
     ) -> DataFrame:
         """Translate the names in a table without repeated rows, such as counts per name.
 
         A crosswalk row matches a name that has one of its ``name_words`` as a whole word. That makes
         matching an equi-join on words, with no name ever compared to every pattern. A dictionary with
-        phrases can also add a column ``phrase``: the longest match, and of those the lowest.
+        phrases can also add a column ``phrase``: the longest match, and of those the lowest. One with patterns
+        can add ``n_matches``: the distinct values of the first target that they lead to.
         """
         is_word = (F.col("_origin") == _WORDS) & ~F.col("_key").startswith(_WHOLE_NAME)
         ranges = (F.when(is_word, F.col(name)).alias(name) for name in _parts(targets, "low", "high"))
-        index = self._index().where(is_word | (F.col("_origin") == "name"))
+        index = self._index([_WORDS, "name"], list(targets)).where(is_word | (F.col("_origin") == "name"))
         key = F.when(is_word, F.col("_key")).otherwise(_whole_name("_key")).alias("_key")
         index = index.select(key, *ranges, *_parts(targets, "fix"))
-        if self.phrases is not None or not fits_broadcast(index):
+        by_words = self.phrases is None and self.patterns is None
+        if not by_words or not fits_broadcast(index):
             # The names are then read twice, and they are usually the digest of a large scan.
             names = materialize(names)
-        single_words = F.array_distinct(words(column)) if self.phrases is None else F.array()
+        single_words = F.array_distinct(words(column)) if by_words else F.array()
         keys = F.concat(single_words, F.array(_whole_name(column)))
         hits = join_lookup(names.withColumn("_key", F.explode_outer(keys)), index, ["_key"])
         if self.phrases is not None:
             hits = stack(hits, longest_matches(names, column, self._phrase_index(targets), "_phrase"))
-        longest = F.min(F.when(F.isnotnull("_phrase"), F.struct(-F.col("n_tokens"), "_phrase")))["_phrase"]
-        shown = [phrase] if phrase else []
-        candidates = hits.groupBy(*names.columns).agg(*_extremes(targets), *map(longest.alias, shown))
+        if self.patterns is not None:
+            hits = stack(hits, self._pattern_hits(names, column, list(targets)))
+        shown = {}
+        if phrase:
+            shown[phrase] = F.min(F.when(F.isnotnull("_phrase"), F.struct(-F.col("n_tokens"), "_phrase")))["_phrase"]
+        if n_matches:
+            shown[n_matches] = F.count_distinct(_parts(targets, "low")[0])
+        figures = (figure.alias(name) for name, figure in shown.items())
+        candidates = hits.groupBy(*names.columns).agg(*_extremes(targets), *figures)
         return candidates.select(*names.columns, *self._verdicts(targets, status), *shown)
 
-    def _index(self) -> DataFrame:
-        """Per ``_origin`` and ``_key`` as text, for every scheme: the lowest and highest value, and the correction.
-
-        It serves all translations, and is stored the first time that one needs it.
-        """
-        with self._lock:
-            if self._stored_index is None:
-                self._stored_index = write_table(self._translations(), f"{self._folder}/{uuid.uuid4().hex}")
-        return self._stored_index
-
-    def _translations(self) -> DataFrame:
-        schemes = [name for name in self.crosswalk.columns if name != _WORDS]
-        codes = ", ".join(f"struct('{name}' AS _origin, string(`{name}`) AS _key)" for name in schemes)
-        name_words = f"transform(coalesce({_WORDS}, array()), word -> struct('{_WORDS}' AS _origin, word AS _key))"
-        entries = self.crosswalk.selectExpr(f"inline(concat(array({codes}), {name_words}))", *_own_ranges(schemes))
-        overrides = self.corrections.rows.selectExpr(
+    def _index(self, origins: Sequence[str], schemes: Sequence[str]) -> DataFrame:
+        if self._stored_index is None:
+            return self._translations(origins, schemes)
+        return self._stored_index.where(F.col("_origin").isin(*origins))
+
+    def _translations(self, origins: Sequence[str], schemes: Sequence[str]) -> DataFrame:
+        """Per ``_origin`` and ``_key`` as text, for each scheme: the lowest and highest value, and the correction."""
+        keys = {name: f"array(string(`{name}`))" for name in origins} | {_WORDS: f"coalesce({_WORDS}, array())"}
+        tagged = (f"transform({keys[name]}, key -> struct('{name}' AS _origin, key AS _key))" for name in origins)
+        entries = self.crosswalk.selectExpr(f"inline(concat({', '.join(tagged)}))", *_own_ranges(schemes))
+        overrides = self.corrections.of_rule(*(f"{origin}_to_{name}" for origin in origins for name in schemes))
+        overrides = overrides.selectExpr(
             "substring_index(rule_name, '_to_', 1) AS _origin",
             "match_value AS _key",
             *(f"IF(rule_name = _origin || '_to_{name}', {_FIX}, NULL) AS `_fix_{name}`" for name in schemes),
         )
-        return stack(entries, overrides).groupBy("_origin", "_key").agg(*_extremes(schemes))
+        both = stack(entries, overrides)
+        # What one task could be sent whole, it can also group without a shuffle.
+        return (both.coalesce(1) if self._is_small else both).groupBy("_origin", "_key").agg(*_extremes(schemes))
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.crosswalk) and fits_broadcast(self.corrections.rows)
+
+    def _pattern_hits(self, names: DataFrame, column: str, schemes: Sequence[str]) -> DataFrame:
+        lowered = names.withColumn("_lowered", F.lower(column))
+        entries = materialize(self.patterns.selectExpr("pattern", *_own_ranges(schemes)).distinct())
+        found = join_lookup(pattern_matches(lowered, "_lowered", entries, "pattern"), entries, ["pattern"], "inner")
+        return join_lookup(found.drop("pattern"), lowered, ["_lowered"], "inner")
 
     def _phrase_index(self, schemes: Iterable[str]) -> DataFrame:
         entries = self.phrases.select(as_phrase("phrase").alias("_phrase"), *map(F.expr, _own_ranges(schemes)))
@@ -150,10 +191,15 @@ class Dictionary:
         return values + statuses
 
 
-def open_dictionary(crosswalk: DataFrame, corrections: DataFrame, phrases: str | None = None) -> Dictionary:
-    """A dictionary, which matches names by the phrases in a Parquet table of ``PHRASE_COLUMNS`` if given one."""
-    table = read_declared(crosswalk.sparkSession, phrases, PHRASE_COLUMNS) if phrases else None
-    return Dictionary(crosswalk, corrections, table)
+def open_dictionary(
+    crosswalk: DataFrame, corrections: DataFrame, phrases: str | None = None, patterns: str | None = None
+) -> Dictionary:
+    """A dictionary, which may match names by a Parquet table of ``PHRASE_COLUMNS`` or of ``PATTERN_COLUMNS``."""
+    tables = (
+        read_declared(crosswalk.sparkSession, path, columns) if path else None
+        for path, columns in ((phrases, PHRASE_COLUMNS), (patterns, PATTERN_COLUMNS))
+    )
+    return Dictionary(crosswalk, corrections, *tables)
 
 
 def _whole_name(column: str) -> Column:

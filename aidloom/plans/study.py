@@ -40,6 +40,13 @@ class Step(NamedTuple):
     inputs: tuple[str, ...]
     # An input whose reports are stored along with this step's own.
     reports_of: str | None = None
+    # Sources that the function opens by itself, to read only some of their files.
+    opens: tuple[str, ...] = ()
+
+    @property
+    def dependencies(self) -> tuple[str, ...]:
+        """All that the output follows from."""
+        return (*self.opens, *self.inputs)
 
 
 # The panel's groups of columns, in the order of `assemble_panel`, and the steps that supply them.
@@ -94,6 +101,9 @@ STEPS = {
     "analysis_panel": Step(panel.analysis_panel, ("assemble_panel",)),
 }
 
+# A table behind which so many steps translate codes or names is worth one stored index for all of them.
+_MANY_TRANSLATING_STEPS = 8
+
 
 class Study:
     """The raw sources in one folder, and every table that follows from them: ``study["real_gdp"]``.
@@ -168,6 +178,9 @@ class Study:
         if name in SCHEMAS:
             return self._open(name, str(self.paths[name]))
         step = self.steps[name]
+        behind = (self.steps[other] for other in self._upstream_of(name) if other in self.steps)
+        if sum("places" in other.inputs for other in behind) >= _MANY_TRANSLATING_STEPS:
+            self["places"].store_index()
         return step.make(*self.get(*step.inputs), **self.options.get(name, {}))
 
     def _open(self, source: str, path: str) -> Result | DataFrame:
@@ -191,5 +204,5 @@ class Study:
 
     def _upstream_of(self, name: str) -> set[str]:
         """A step together with all steps and sources that it depends on."""
-        inputs = () if name in SCHEMAS else self.steps[name].inputs
+        inputs = () if name in SCHEMAS else self.steps[name].dependencies
         return {name}.union(*map(self._upstream_of, inputs))

@@ -3,7 +3,6 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from aidloom.errors import DataCheckError
 from aidloom.jobs import all_jobs
@@ -64,17 +63,15 @@ def test_aid_filters_reach_the_scan_and_texts_are_not_read(spark, configure):
         ("analysis_panel", "crosswalk"),
     ],
 )
-def test_all_that_a_job_stores_and_returns_takes_one_scan_of_the_source(spark, configure, monkeypatch, name, source):
+def test_all_that_a_job_stores_and_returns_takes_one_scan_of_the_source(spark, configure, written_plans, name, source):
     configure("spark.sql.maxMetadataStringLength", "5000")
-    plans, write = [], DataFrameWriter.parquet
+    returned = physical_plan(JOBS[name](spark, data_dir("sf0.001")))
+    assert sum(plan.count(f"/{source}.parquet") for plan in (*written_plans, returned)) == 1
 
-    def record_and_write(writer, *args, **options):
-        plans.append(physical_plan(writer._df))
-        write(writer, *args, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    returned = physical_plan(JOBS[name](spark, data_dir("sf0.001")))
-    assert sum(plan.count(f"/{source}.parquet") for plan in (*plans, returned)) == 1
+def test_a_single_lookup_stores_no_index_and_reads_only_its_columns(spark, written_plans):
+    plan = physical_plan(JOBS["name_translations"](spark, data_dir("sf0.001")))
+    assert not written_plans and "name_words" in plan and "iso3c" not in plan
 
 
 def test_demography_reads_three_series_of_the_substituted_state_only(spark, configure):
