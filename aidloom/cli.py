@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aidloom.analysis.profiles import column_profile
 from aidloom.jobs import all_jobs
 from aidloom.plans.build import STAGES, Build
-from aidloom.plans.deliveries import load_csv_delivery
+from aidloom.plans.deliveries import load_csv_delivery, load_csv_stack
 from aidloom.plans.study import Study
 from aidloom.session import get_session
-from aidloom.sources.csv_files import STATUS
+from aidloom.sources.csv_files import STATUS, sound_records
 from aidloom.sources.downloads import download_history, land_downloads
 from aidloom.sources.schemas import SCHEMAS
 from aidloom.sources.tables import source_path
@@ -52,6 +53,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         download_history(land_downloads(spark, args.folder, source_path(args.data, "stored_files"))).show()
     elif args.command == "load":
         load_csv_delivery(spark, args.path, args.source, args.out).groupBy(STATUS).count().show()
+    elif args.command == "stack":
+        table = sound_records(load_csv_stack(spark, args.paths, args.name, args.out, multiline=not args.single_lines))
+        column_profile(table).show(len(table.columns), truncate=False)
     elif args.command == "run":
         _run_and_store(jobs[args.job], spark, args.data, args.out).show()
     elif args.every:
@@ -99,6 +103,10 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     load = commands.add_parser("load", parents=[out, master], help="store a CSV delivery of a source as a typed table")
     load.add_argument("source", choices=SCHEMAS)
     load.add_argument("path", help="a CSV file, or a folder of them")
+    stack = commands.add_parser("stack", parents=[out, master], help="store any CSV files as one table, guessing types")
+    stack.add_argument("name", help="the name of the table")
+    stack.add_argument("paths", nargs="+", help="CSV files, or folders of them")
+    stack.add_argument("--single-lines", action="store_true", help="no field spans lines, even after a stray quote")
     follow = commands.add_parser("follow", parents=shared, help="update a table from newly landed files")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

@@ -1,18 +1,4 @@
 -- The well-formed data lines of the current CSV files, each with its file's header.
-WITH lines AS (
-    SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-    FROM (
-        SELECT file_path, string_split(regexp_replace(body, '^\x{FEFF}', ''), chr(10)) AS lines
-        FROM current_files WHERE file_path LIKE '%.csv'
-    )
-), records AS (
-    SELECT file_path, line_no, [
-        nullif(nullif(trim(replace(regexp_replace(trim(field, $BLANKS), '^"|"$', '', 'g'), '""', '"'), $BLANKS), ''), 'NA')
-        FOR field IN regexp_extract_all(line || ',', '(\s*"(?:[^"]|"")*"\s*|[^",]*),', 1)
-    ] AS fields
-    FROM lines
-    WHERE trim(line, $BLANKS) <> '' AND regexp_full_match(line || ',', '((\s*"([^"]|"")*"\s*|[^",]*),)+')
-)
 SELECT file_path, r.line_no, h.fields AS header, r.fields
-FROM records r JOIN records h USING (file_path)
+FROM csv_fields r JOIN csv_fields h USING (file_path)
 WHERE h.line_no = 1 AND r.line_no > 1 AND len(r.fields) = len(h.fields)

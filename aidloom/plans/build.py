@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Iterable, Mapping
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +12,12 @@ from pyspark.sql import functions as F
 
 from aidloom import __version__
 from aidloom.operators.columns import stack
-from aidloom.plans.refresh import refreshed_flows
+from aidloom.operators.dictionary import Dictionary
+from aidloom.plans.refresh import csv_reports, parquet_reports, refreshed_flows
 from aidloom.plans.study import Step, Study
 from aidloom.session import concurrently
 from aidloom.sources.schemas import SCHEMAS
-from aidloom.storage.results import read_extras, read_result, store_result, stored_fingerprint
+from aidloom.storage.results import Result, read_extras, read_result, store_result, stored_fingerprint
 
 logger = logging.getLogger(__name__)
 
@@ -64,11 +64,10 @@ class Build(Study):
     ):
         super().__init__(spark, data_dir, paths, options, downloads)
         self.out_dir = str(out_dir)
-        facts = {"out_dir": self.out_dir, "name": "flows_tidy"}
         self.steps = {
             **self.steps,
-            "flows_tidy": Step(partial(refreshed_flows, **facts), ("aid_activities", "states", "places")),
-            "flow_digest": Step(lambda _: read_result(spark, **facts, table="digest"), ("flows_tidy",)),
+            "flows_tidy": Step(self._refreshed_flows, ("states", "places"), opens=("aid_activities",)),
+            "flow_digest": Step(lambda _: read_result(spark, self.out_dir, "flows_tidy", "digest"), ("flows_tidy",)),
         }
         self.reused: dict[str, bool] = {}
         self._fingerprints: dict[str, str] = {}
@@ -76,7 +75,7 @@ class Build(Study):
     def run(self, stages: Iterable[str] = STAGES) -> Build:
         """Bring the named stages, and those they need, up to date. Independent ones run side by side."""
         needed = {name for stage in stages for name in self._upstream_of(stage)}
-        # Every source is opened first, so that a wrong schema stops the run before any long job.
+        # Parquet sources are opened first, so that a wrong schema stops the run before any long job.
         concurrently(self.spark, self._inspect_source, [name for name in SCHEMAS if name in needed])
         self.prepare(*(stage for stage in STAGES if stage in needed))
         return self
@@ -107,7 +106,7 @@ class Build(Study):
                 parts = self._file_summary(name)
             else:
                 options = sorted(self.options.get(name, {}).items())
-                parts = [options, *map(self.fingerprint, self.steps[name].inputs)]
+                parts = [options, *map(self.fingerprint, self.steps[name].dependencies)]
             self._fingerprints[name] = hashlib.sha256(repr([__version__, name, *parts]).encode()).hexdigest()
         return self._fingerprints[name]
 
@@ -127,7 +126,14 @@ class Build(Study):
     def _inspect_source(self, name: str) -> None:
         # In this order, a file that arrives in between causes a needless rebuild, never a missed one.
         self.fingerprint(name)
-        self.prepare(name)
+        # Opening CSV files means reading them, which is left to a stage that needs it.
+        if not str(self.paths[name]).endswith(".csv"):
+            self.prepare(name)
+
+    def _refreshed_flows(self, states: DataFrame, places: Dictionary) -> Result:
+        path = str(self.paths["aid_activities"])
+        reports = csv_reports(self.spark, path) if path.endswith(".csv") else parquet_reports(self["aid_activities"])
+        return refreshed_flows(reports, states, places, self.out_dir, "flows_tidy")
 
     def _file_summary(self, name: str) -> list:
         """The number of a source's files and a hash of their paths, sizes and times. No content is read."""

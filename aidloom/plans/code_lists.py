@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,9 @@ from aidloom.operators.checks import require_count
 from aidloom.operators.grouping import first_per_key, summarize
 from aidloom.operators.joins import floor_join, join_lookup
 from aidloom.plans.aid import commitment
-from aidloom.sources.csv_text import csv_headers, csv_lines, field_value, malformed_lines
+from aidloom.sources.csv_text import csv_headers, csv_lines, field_values, malformed_lines
 from aidloom.sources.downloads import current_files
+from aidloom.sources.headers import column_names
 from aidloom.storage.files import safe_name, write_table
 from aidloom.storage.results import Result
 from aidloom.storage.scratch import materialize, scratch_folder
@@ -43,7 +42,7 @@ def list_files(stored_files: DataFrame) -> DataFrame:
 
 def list_lines(files: DataFrame) -> DataFrame:
     """The parsed lines of all lists, with the values of their fields as ``cells``, stored list by list."""
-    added = {"cells": F.transform("fields", field_value), "list_key": F.xxhash64("file_path")}
+    added = {"cells": field_values("fields"), "list_key": F.xxhash64("file_path")}
     lines = csv_lines(files).withColumns(added)
     return write_table(lines.drop("fields"), scratch_folder(files.sparkSession), "list_key", rebalance=False)
 
@@ -66,7 +65,7 @@ def code_lists(files: DataFrame, lines: DataFrame) -> Result:
     # Each list becomes a table with a schema of its own, so its header, and only that, is fetched.
     for path, header in csv_headers(files).collect():
         name = path.removeprefix(LISTS_FOLDER).removesuffix(".csv")
-        columns = (F.get("cells", index).alias(title) for index, title in enumerate(_column_names(header)))
+        columns = (F.get("cells", index).alias(title) for index, title in enumerate(column_names(header)))
         own_lines = lines.where((F.col("list_key") == F.xxhash64(F.lit(path))) & (F.col("file_path") == path))
         extras[f"lists/{safe_name(name)}"] = own_lines.where("well_formed").select(*columns)
     return Result(list_cells(lines), extras)
@@ -138,14 +137,3 @@ def totals_by_band(reports: DataFrame, cells: DataFrame) -> DataFrame:
         F.sum(F.when(is_unlisted, F.col("n_rows")).otherwise(0)).alias("n_unlisted"),
         sum_known("commitment").alias("commitment"),
     )
-
-
-def _column_names(header: Sequence[str | None]) -> list[str]:
-    """Column names from a header whose titles may be blank or repeat."""
-    names: list[str] = []
-    for position, title in enumerate(header, 1):
-        name = title or f"column_{position}"
-        while name.lower() in map(str.lower, names):
-            name = f"{name}_{position}"
-        names.append(name)
-    return names

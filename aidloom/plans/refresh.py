@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidloom import __version__
@@ -13,6 +15,9 @@ from aidloom.functions.categories import is_among
 from aidloom.operators.dictionary import Dictionary
 from aidloom.operators.grouping import summarize
 from aidloom.plans import aid
+from aidloom.sources.csv_files import read_csv
+from aidloom.sources.schemas import SCHEMAS, schema_of
+from aidloom.sources.tables import inline_table
 from aidloom.storage.files import literal_path
 from aidloom.storage.results import Result, read_extras, read_result
 from aidloom.storage.scratch import materialize
@@ -25,34 +30,58 @@ _CODE_AND_STATE = ["de_recipientcode", "gwcode"]
 _UNKEYED_COLUMNS = [name for name in aid.FLOW_COLUMNS if name != "recipient_gwcode"]
 
 
-def refreshed_flows(reports: DataFrame, states: DataFrame, places: Dictionary, out_dir: str, name: str) -> Result:
-    """The next version of the fact table ``out_dir/name``, for ``reports`` read straight from their files.
+class ReportFiles(NamedTuple):
+    """The files of aid reports as listed at one moment, and a way to read some of them."""
+
+    uris: list[str]
+    read: Callable[[list[str]], DataFrame]
+
+
+def parquet_reports(reports: DataFrame) -> ReportFiles:
+    """The files behind a table that is read straight from them."""
+    uris, path = reports.inputFiles(), F.col("_metadata.file_path")
+    return ReportFiles(uris, lambda some: reports if some == uris else reports.where(path.isin(some)))
+
+
+def csv_reports(spark: SparkSession, path: str) -> ReportFiles:
+    """The CSV files at a path, none of which is opened unless it is asked for."""
+    declared = SCHEMAS["aid_activities"]
+    empty = inline_table(spark, [], schema_of("aid_activities"))
+    uris = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return ReportFiles(uris, lambda some: read_csv(spark, _paths(some), declared) if some else empty)
+
+
+def refreshed_flows(reports: ReportFiles, states: DataFrame, places: Dictionary, out_dir: str, name: str) -> Result:
+    """The next version of the fact table ``out_dir/name``.
 
     Beside its rows, a version keeps the list of files behind them and their digest. If files were only
     added since, only those are read. Their names can change the state that a code stands for, and so can
     the dictionary; then the years in which that code occurs are keyed again from the stored rows.
     """
-    files = materialize(_listing(reports))
+    spark, new_files = states.sparkSession, reports.uris
+    files = materialize(_listing(spark, reports.uris))
     previous = _version_to_build_on(files, out_dir, name)
     if previous:
         new_files = [row.file_path for row in files.subtract(previous["source_files"]).collect()]
-        reports = reports.where(F.col("_metadata.file_path").isin(new_files))
-    flows, years = aid.flows(reports), None
+    flows, years = aid.flows(reports.read(new_files)), None
     digest = materialize(aid.flow_digest(flows, states, places, earlier=previous.get("digest")))
     if previous:
         rekeyed = digest.select(_CODE_AND_STATE).subtract(previous["digest"].select(_CODE_AND_STATE))
         affected = previous["digest"].join(rekeyed, "de_recipientcode", "left_semi")
         years = [row.year for row in affected.select("year").distinct().collect()]
-        restated = read_result(reports.sparkSession, out_dir, name).where(is_among("year", years))
+        restated = read_result(spark, out_dir, name).where(is_among("year", years))
         flows = flows.select(_UNKEYED_COLUMNS).union(restated.select(_UNKEYED_COLUMNS))
         flows = flows.withColumn("de_recipientcode", F.col("recipient_iso3"))
     tidy = aid.flows_tidy(flows, summarize(digest, _CODE_AND_STATE, ["n_rows"], F.sum))
     return replace(tidy, extras={"source_files": files, "digest": digest}, replaces=years)
 
 
-def _listing(reports: DataFrame) -> DataFrame:
-    paths = [literal_path(unquote(uri)) for uri in reports.inputFiles()]
-    files = reports.sparkSession.read.format("binaryFile").load(paths)
+def _paths(uris: list[str]) -> list[str]:
+    return [literal_path(unquote(uri)) for uri in uris]
+
+
+def _listing(spark: SparkSession, uris: list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").load(_paths(uris))
     return files.select("_metadata.file_path", "length", "modificationTime", F.lit(__version__).alias("read_by"))
 
 

@@ -1,4 +1,8 @@
-"""CSV files on disk, for sources that arrive as exports rather than as Parquet."""
+"""CSV files on disk, for sources that arrive as exports rather than as Parquet.
+
+Every file is read by its own header, so files may differ in the order of their columns. Nothing is repaired or
+passed over: each byte belongs to a record, and each record has a status.
+"""
 
 from __future__ import annotations
 
@@ -6,93 +10,139 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType
 
-from aidloom.errors import SchemaError
+from aidloom.errors import DataCheckError, SchemaError
+from aidloom.functions.categories import first_match
 from aidloom.functions.common import as_column
 from aidloom.functions.text import to_type, trim
+from aidloom.operators.guessing import guess_types, with_types
+from aidloom.operators.joins import join_lookup
 from aidloom.session import concurrently
-from aidloom.sources.csv_text import MISSING_TEXTS
+from aidloom.sources.csv_splits import OVERSIZED, UNCLOSED, Paths, split_records
+from aidloom.sources.csv_text import MISSING_TEXTS, covers, field_value, field_values, split_fields
+from aidloom.sources.headers import cell_at, column_names
 from aidloom.sources.schemas import SCHEMAS
 from aidloom.storage.files import Folder, literal_path
-
-FILE, STATUS, TEXT = "csv_file", "csv_status", "csv_text"
-OK, SHORT, LONG = "ok", "short", "long"
-
-_DIALECT = {
-    "header": True,
-    "enforceSchema": False,
-    "escape": '"',
-    # A fixed separator keeps a CR inside quotes as it is; one before a record's LF goes with the padding.
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": True,
-    "ignoreTrailingWhiteSpace": True,
-    # Fields can only be counted if all of them are parsed.
-    "columnPruning": False,
-    "columnNameOfCorruptRecord": TEXT,
+from aidloom.storage.scratch import materialize
+
+FILE, PLACE, STATUS, TEXT = RECORD_COLUMNS = ("csv_file", "csv_place", "csv_status", "csv_text")
+OK, HEADER, BLANK, SHORT, LONG, MISQUOTED, HEADLESS = "ok", "header", "blank", "short", "long", "misquoted", "headless"
+# The statuses of malformed records, and what is wrong with them.
+FAULTS = {
+    SHORT: "too short",
+    LONG: "too long",
+    MISQUOTED: "wrongly quoted",
+    HEADLESS: "without a readable header",
+    UNCLOSED: "cut off inside quotes",
+    OVERSIZED: "too large to hold",
 }
-_QUOTED_FIELD = r'(?<![^,])\s*+"(?:[^"]++|"")*+"?'
+
+_SHOWN_CHARACTERS = 200
 
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    paths: Paths,
     declared: Mapping[str, str] | None = None,
     missing: Sequence[str] = MISSING_TEXTS,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read headed CSV. Fields are trimmed, and those listed in ``missing`` are null.
-
-    With ``declared`` (name to type), columns are picked by header name and unreadable values become
-    null; without it all columns are text. Pass ``missing=[""]`` where ``NA`` is a country code. Reading
-    fails if the files of one folder differ in their header, or if a record has too few or too many fields.
+    """Read headed CSV files as one table. Fails if any record is malformed.
 
-    Quoted fields may hold line breaks, so each file is streamed through one task. For huge files that are
-    known to have none, ``multiline=False`` lets Spark split them.
+    With ``declared`` (name to type), columns are picked by header name and unreadable values become null.
+    Without it the table has the columns of all files, each in the narrowest type that all its values fit.
     """
-    records = csv_records(spark, path, declared, missing, multiline)
-    problem = F.format_string("%s has a record that is too %s: %s", FILE, STATUS, F.left(TEXT, F.lit(200)))
-    return records.where(F.when(F.col(STATUS) == OK, True).otherwise(F.raise_error(problem))).drop(FILE, STATUS, TEXT)
+    records = csv_records(spark, paths, declared, missing, multiline)
+    if bad := malformed_records(records).withColumn("text", F.left("text", F.lit(_SHOWN_CHARACTERS))).first():
+        raise DataCheckError(f"{bad.file} has a record that is {FAULTS[bad.reason]} in line {bad.line_no}: {bad.text}")
+    return sound_records(records if declared else with_guessed_types(records))
 
 
 def csv_records(
     spark: SparkSession,
-    path: str,
+    paths: Paths,
     declared: Mapping[str, str] | None = None,
     missing: Sequence[str] = MISSING_TEXTS,
     multiline: bool = True,
 ) -> DataFrame:
-    """Like ``read_csv``, but every record is returned, with its ``csv_file`` and ``csv_status``.
+    """Every record of some files, headers and blank lines too, with its values and the ``RECORD_COLUMNS``.
 
-    The status is ``short`` or ``long`` if there are fewer or more fields than in the header, an empty last
-    one included. Such a record also has its ``csv_text``, and its columns are filled by position.
+    Fields are trimmed, and those listed in ``missing`` are null; pass ``[""]`` where ``NA`` is a country code.
+    Every file must have the ``declared`` columns. Without those, all titles of all headers become text columns,
+    null in the files that lack them. Of equal titles the leftmost counts, and blank ones are left out. A column
+    whose name had to be changed for Spark keeps its ``title`` in its metadata, as all others do.
+
+    ``csv_place`` holds ``record_no`` (the header is 0), ``line_no``, ``byte_offset`` and ``n_bytes``. A record whose
+    status is one of ``FAULTS`` also has its ``csv_text``, and such values as can be found by position.
+    Without ``multiline`` no field spans lines, so a stray quote spoils only its own.
     """
-    header = spark.read.options(**_DIALECT).csv(path).columns
-    declared = declared or dict.fromkeys(header, "string")
-    absent = [name for name in declared if name not in header]
-    if absent or not header:
-        raise SchemaError(f"{path}: no column named {', '.join(absent)}" if absent else f"{path}: no header")
-    as_text = StructType([StructField(name, StringType()) for name in (*header, TEXT)])
-    table = spark.read.options(**_DIALECT, multiLine=multiline).csv(path, as_text)
-
-    # Spark refuses to read the text of bad records alone, so it is tied to the first column.
-    text = F.get(F.array(TEXT, as_column(header[0])), F.when(F.isnotnull(TEXT), 0))
-    n_fields = F.regexp_count(F.regexp_replace(text, _QUOTED_FIELD, ""), F.lit(",")) + 1
-    status = F.when(text.isNull(), OK).when(n_fields < len(header), SHORT).otherwise(LONG)
-    cells = {name: F.when(~trim(name).isin(*missing), trim(name)) for name in declared}
-    values = (to_type(cells[name], DataType.fromDDL(dtype)).alias(name) for name, dtype in declared.items())
-    records = table.select(*values, F.col("_metadata.file_path").alias(FILE), status.alias(STATUS), text.alias(TEXT))
-    return records.where(~trim(TEXT).eqNullSafe(""))
+    # As a generator's output the split runs once; as a projection it is repeated in later filters.
+    fields = F.explode(F.array(F.when(F.isnull("fault"), split_fields(F.col("text")))))
+    records = split_records(spark, paths, multiline).withColumn("fields", fields)
+    header = F.when(covers("fields", F.col("text")), field_values("fields", missing))
+    headers = materialize(records.where("record_no = 0").select("file", header.alias("header")).dropna())
+    titles = _required_titles(headers, list(declared), paths) if declared else _all_titles(headers)
+
+    positions = F.array(*(F.array_position("header", title).cast("int") for title in titles)).cast("array<int>")
+    layouts = headers.select("file", F.size("header").alias("n_titles"), positions.alias("positions"))
+    faults = [
+        (F.isnotnull("fault"), F.col("fault")),
+        (~covers("fields", F.col("text")), MISQUOTED),
+        (F.col("record_no") == 0, HEADER),
+        (trim("text") == "", BLANK),
+        (F.isnull("n_titles"), HEADLESS),
+        (F.size("fields") < F.col("n_titles"), SHORT),
+        (F.size("fields") > F.col("n_titles"), LONG),
+    ]
+    names = column_names(titles, RECORD_COLUMNS)
+    cells = (field_value(cell_at("fields", F.col("positions")[index]), missing) for index in range(len(titles)))
+    judged = join_lookup(records, layouts, ["file"]).withColumn("status", first_match(faults, OK))
+    table = judged.select(
+        *(cell.alias(name, metadata={"title": title}) for cell, name, title in zip(cells, names, titles)),
+        F.col("file").alias(FILE),
+        F.struct("record_no", "line_no", "byte_offset", "n_bytes").alias(PLACE),
+        F.col("status").alias(STATUS),
+        F.when(F.col("status").isin(*FAULTS), F.col("text")).alias(TEXT),
+    )
+    types = map(DataType.fromDDL, declared.values() if declared else ())
+    return table.withColumns({name: to_type(name, dtype) for name, dtype in zip(names, types)})
+
+
+def with_guessed_types(records: DataFrame) -> DataFrame:
+    """``csv_records`` read without a declaration, each column in the type that fits all sound records."""
+    sound = sound_records(records)
+    return with_types(records, guess_types(sound, sound.columns))
+
+
+def data_records(records: DataFrame) -> DataFrame:
+    """The ``csv_records`` that are neither headers nor blank."""
+    return records.where(~F.col(STATUS).isin(HEADER, BLANK))
 
 
 def sound_records(records: DataFrame) -> DataFrame:
-    """The values of those ``csv_records`` that have the right number of fields."""
-    return records.where(F.col(STATUS) == OK).drop(FILE, STATUS, TEXT)
+    """The values of the well-formed ``csv_records``."""
+    return records.where(F.col(STATUS) == OK).drop(*RECORD_COLUMNS)
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
-    """The other ``csv_records``, as ``file``, ``reason`` and ``text``."""
-    return records.where(F.col(STATUS) != OK).select(FILE, STATUS, TEXT).toDF("file", "reason", "text")
+    """The ``csv_records`` that have a fault, as ``file``, ``line_no``, ``reason`` and ``text``."""
+    malformed = records.where(F.col(STATUS).isin(*FAULTS))
+    return malformed.select(FILE, f"{PLACE}.line_no", STATUS, TEXT).toDF("file", "line_no", "reason", "text")
+
+
+def record_index(records: DataFrame) -> DataFrame:
+    """One row per data record: its ``file``, its place there, its ``status``, and its values if it is sound.
+
+    A record that came in parts is one row again, so its bytes can be cut out of the file and inspected.
+    """
+    values = [name for name in records.columns if name not in RECORD_COLUMNS]
+    located = F.col(FILE).alias("file"), f"{PLACE}.*", F.col(STATUS).alias("status")
+    sound = records.where(F.col(STATUS) == OK).select(*located, F.struct(*map(as_column, values)).alias("values"))
+    parts = records.where(F.col(STATUS).isin(*FAULTS)).select(*located).groupBy("file", "record_no", "status")
+    starts = (F.min(name).alias(name) for name in ("line_no", "byte_offset"))
+    whole = parts.agg(*starts, F.sum("n_bytes").alias("n_bytes"))
+    return sound.unionByName(whole, allowMissingColumns=True).select(*sound.columns[:-1], "values.*")
 
 
 def missing_texts(source: str) -> Sequence[str]:
@@ -107,6 +157,23 @@ def csv_files_in(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Each ``NAME.csv`` in a folder as a table of text columns, under the key ``NAME``."""
+    """Each ``NAME.csv`` in a folder as a table with guessed types, under the key ``NAME``."""
     paths = csv_files_in(spark, folder)
     return dict(zip(paths, concurrently(spark, lambda path: read_csv(spark, literal_path(path)), paths.values())))
+
+
+def _required_titles(headers: DataFrame, titles: list[str], paths: Paths) -> list[str]:
+    absent = F.array_except(F.lit(titles), "header").alias("absent")
+    worst = headers.select("file", absent).orderBy(F.size("absent").desc(), "file").first()
+    if not worst:
+        raise SchemaError(f"{paths}: no header")
+    if worst.absent:
+        raise SchemaError(f"{worst.file}: no column named {', '.join(worst.absent)}")
+    return titles
+
+
+def _all_titles(headers: DataFrame) -> list[str]:
+    """In the order of the first file that has each. They make the table's schema, so they have to be fetched."""
+    titles = headers.select("file", F.posexplode("header").alias("position", "title")).dropna()
+    firsts = titles.groupBy("title").agg(F.min(F.struct("file", "position")).alias("first")).collect()
+    return [row.title for row in sorted(firsts, key=lambda row: row.first)]

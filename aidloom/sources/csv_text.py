@@ -6,7 +6,7 @@ quoting silently. Downloads need the opposite on all three counts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,10 +33,8 @@ def csv_lines(files: DataFrame, titles: Mapping[str, str] | None = None) -> Data
     titles; each holds the value found under the leftmost such title.
     """
     header_line = F.col("header_line")
-    blocks = _line_blocks(files).withColumn("header", _split_fields(header_line))
-    blocks = blocks.withColumn(
-        "header", F.when(_covers("header", header_line), F.transform("header", field_value))
-    )
+    blocks = _line_blocks(files).withColumn("header", split_fields(header_line))
+    blocks = blocks.withColumn("header", F.when(covers("header", header_line), field_values("header")))
     if titles:
         blocks = blocks.withColumn("positions", header_positions("header", titles))
     lines = (
@@ -44,17 +42,17 @@ def csv_lines(files: DataFrame, titles: Mapping[str, str] | None = None) -> Data
         .withColumn("line_no", F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("offset") + 1)
         .where((F.col("line_no") > 1) & (trim("line") != ""))
         # As a generator's output the split runs once; as a projection it is repeated in later filters.
-        .withColumn("fields", F.explode(F.array(_split_fields(F.col("line")))))
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
     )
     fits = F.col("header").isNotNull() & (F.size("fields") == F.size("header"))
     values = [field_value(cell_at("fields", F.col("positions")[name])).alias(name) for name in titles or ()]
-    well_formed = (fits & _covers("fields", F.col("line"))).alias("well_formed")
+    well_formed = (fits & covers("fields", F.col("line"))).alias("well_formed")
     return lines.select("file_path", "line_no", "line", "header", "fields", well_formed, *values)
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
     """The ``header`` values of each document that has a body, also of those without data lines."""
-    header = F.transform(_split_fields(_header_line()), field_value)
+    header = field_values(split_fields(_header_line()))
     return files.where(F.col("body").isNotNull()).select("file_path", header.alias("header"))
 
 
@@ -70,13 +68,29 @@ def count_data_lines(files: DataFrame) -> int:
     return files.agg(F.sum(per_file)).first()[0] or 0
 
 
-def field_value(field: Column) -> Column:
-    """A field without its quotes and padding; null if it is empty or ``NA``."""
+def split_fields(record: Column) -> Column:
+    """The fields of a record as written, up to where its quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def covers(fields: str, record: Column) -> Column:
+    """Whether the ``split_fields`` of a record are all of it, so that its quoting is sound."""
+    return F.concat_ws(",", fields) == record
+
+
+def field_values(fields: Column | str, missing: Sequence[str] = MISSING_TEXTS) -> Column:
+    """The ``field_value`` of each of an array of fields."""
+    return F.transform(fields, lambda field: field_value(field, missing))
+
+
+def field_value(field: Column, missing: Sequence[str] = MISSING_TEXTS) -> Column:
+    """A field without its quotes and padding; null if it is then one of ``missing``."""
     padded = trim(field)
     unescaped = trim(F.replace(padded.substr(F.lit(2), F.length(padded) - 2), F.lit('""'), F.lit('"')))
     # Without a doubled quote, the only quotes are the outer ones, and they can go with the padding.
     value = F.when(field.contains('""'), unescaped).otherwise(F.btrim(field, F.lit(BLANKS + '"')))
-    return reduce(F.nullif, map(F.lit, MISSING_TEXTS), value)
+    return reduce(F.nullif, map(F.lit, missing), value)
 
 
 def _line_blocks(files: DataFrame) -> DataFrame:
@@ -92,11 +106,3 @@ def _line_blocks(files: DataFrame) -> DataFrame:
 
 def _header_line() -> Column:
     return F.regexp_replace(F.substring_index("body", "\n", 1), rf"\A{_BYTE_ORDER_MARK}", "")
-
-
-def _split_fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def _covers(fields: str, line: Column) -> Column:
-    return F.concat_ws(",", fields) == line

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +20,15 @@ def header_positions(header: ColumnLike, titles: Mapping[str, str]) -> Column:
 def cell_at(cells: ColumnLike, position: Column) -> Column:
     """The cell at a position from ``header_positions``; null if the title or the cell is absent."""
     return F.get(cells, position - 1)
+
+
+def column_names(header: Sequence[str | None], reserved: Sequence[str] = ()) -> list[str]:
+    """Column names from titles that may be blank, or equal in some case to another or to a reserved name."""
+    names, taken = [], {name.lower() for name in reserved}
+    for position, title in enumerate(header, 1):
+        name = title or f"column_{position}"
+        while name.lower() in taken:
+            name = f"{name}_{position}"
+        names.append(name)
+        taken.add(name.lower())
+    return names

@@ -18,7 +18,7 @@ from aidloom.sources.schemas import SCHEMAS
 from aidloom.sources.tables import source_path
 from aidloom.storage.files import safe_name
 from aidloom.storage.results import read_result
-from tests.support import assert_rows, at, data_dir, duck, file_times, source
+from tests.support import assert_rows, at, data_dir, duck, file_times, source, write_files
 
 CONFLICTS = (
     "year,conflict_id,type_of_conflict,gwno_a,gwno_b,intensity_level,location_name\n"
@@ -26,37 +26,30 @@ CONFLICTS = (
 )
 
 
-def write(folder, files):
-    for name, text in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
-    return str(folder)
-
-
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_quoted_fields_survive_exactly(spark, tmp_path, line_end):
     texts = ["one\ntwo", "a\r\nb\rc\n\nd", 'say ""hi"", then \\', "#é😀\\n", "x,\n" * 400_000 + "end"]
     records = (f'{no},"{text}"' for no, text in enumerate(texts))
     lines = ["\N{ZERO WIDTH NO-BREAK SPACE}no,text", *records, "", "9,bare", ""]
-    found = read_csv(spark, write(tmp_path, {"a.csv": line_end.join(lines)}), {"no": "int", "text": "string"})
+    found = read_csv(spark, write_files(tmp_path, {"a.csv": line_end.join(lines)}), {"no": "int", "text": "string"})
     assert_rows(found, [*((no, text.replace('""', '"')) for no, text in enumerate(texts)), (9, "bare")])
 
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_records_of_the_wrong_length_are_reported_or_refused(spark, tmp_path, multiline):
     short = f'2,"{"x," * 700_000}"'
-    folder = write(tmp_path, {"a.csv": f'a,b,c\n1,,\n{short}\n3,"x""",y,\n4\n'})
+    folder = write_files(tmp_path, {"a.csv": f'a,b,c\n1,,\n{short}\n3,"x""",y,\n4\n'})
     records = csv_records(spark, folder, multiline=multiline)
     assert_rows(sound_records(records).select("a"), [("1",)])
     malformed = malformed_records(records).collect()
-    found = [(os.path.basename(file), reason, text.strip()) for file, reason, text in malformed]
+    found = [(os.path.basename(file), reason, text.strip()) for file, _, reason, text in malformed]
     assert_rows(found, [("a.csv", "short", short), ("a.csv", "long", '3,"x""",y,'), ("a.csv", "short", "4")])
     with pytest.raises(Exception, match="a.csv has a record that is too short"):
         read_csv(spark, folder, multiline=multiline).count()
 
 
 def test_a_delivery_is_stored_with_its_quarantine(spark, tmp_path):
-    folder, out = write(tmp_path / "in", {"a.csv": CONFLICTS, "b.csv": CONFLICTS}), str(tmp_path / "out")
+    folder, out = write_files(tmp_path / "in", {"a.csv": CONFLICTS, "b.csv": CONFLICTS}), str(tmp_path / "out")
     cli.main(["load", "conflicts", folder, "--out", out])
     sound = [(1, 2000, 3, "1, 2", None, "Upper\n2,Valley", 1), (3, 2002, 3, "1", None, None, 1)]
     assert_rows(sound_records(read_result(spark, out, "conflicts_delivery")), sound * 2)
@@ -68,7 +61,8 @@ def test_a_delivery_is_stored_with_its_quarantine(spark, tmp_path):
 
 def test_a_build_takes_its_sources_from_a_folder_of_downloads(spark, tmp_path):
     files = {"conflicts.csv": CONFLICTS, "codes/a b+c.csv": "code\n7\n", "gdp/current/x.csv": "Year,Value\n2000,5\n1"}
-    build = Build(spark, str(tmp_path / "no tables"), tmp_path / "out", downloads=write(tmp_path / "in [1]", files))
+    downloads = write_files(tmp_path / "in [1]", files)
+    build = Build(spark, str(tmp_path / "no tables"), tmp_path / "out", downloads=downloads)
     build.run(["conflict_flags", "code_lists"])
     assert_rows(build["conflict_flags"], [(1, 2000, True), (2, 2000, True), (1, 2002, True)])
     assert_rows(build["code_lists"], [("a b+c", 2, 1, "code", "7")])
@@ -78,9 +72,10 @@ def test_a_build_takes_its_sources_from_a_folder_of_downloads(spark, tmp_path):
 
 def test_landing_adds_only_new_files_and_keeps_every_byte(spark, tmp_path):
     padded, table = "\N{ZERO WIDTH NO-BREAK SPACE} é\r\n", source_path(tmp_path, "stored_files")
-    folder = write(tmp_path / "in", {"20240101T000000/a/b.csv": padded, f"20240101T000000/{safe_name('_50% + x')}": ""})
+    first = {"20240101T000000/a/b.csv": padded, f"20240101T000000/{safe_name('_50% + x')}": ""}
+    folder = write_files(tmp_path / "in", first)
     cli.main(["land", folder, "--data", str(tmp_path)])
-    write(tmp_path / "in", {"20230312T023000.000001/a/b.csv": padded, "20250101T000000/a/b.csv": "new"})
+    write_files(tmp_path / "in", {"20230312T023000.000001/a/b.csv": padded, "20250101T000000/a/b.csv": "new"})
     history = download_history(land_downloads(spark, folder, table))
     expected = [
         ("a/b.csv", "2023-03-12 02:30:00.000001", padded, True, False),
@@ -131,7 +126,7 @@ def test_aid_delivered_as_csv_is_refreshed_too(spark, tmp_path):
         values = {"year": year, "category": 10, "bi_multi": 1, "de_recipientcode": "ARL", "recipient_name": "Arland"}
         columns = SCHEMAS["aid_activities"]
         text = ",".join(columns) + "\n" + ",".join(str(values.get(column, "")) for column in columns)
-        folder = write(tmp_path / "in", {f"aid_activities.csv/{name}": text})
+        folder = write_files(tmp_path / "in", {f"aid_activities.csv/{name}": text})
         return Build(spark, data_dir("sf0.001"), tmp_path / "out", downloads=folder).run(["flows_tidy"])["flows_tidy"]
 
     first, second = release("a.csv", 2000), release("b.csv", 2001)

@@ -35,6 +35,20 @@ def test_declared_columns_are_widened_and_nan_is_null(spark, tmp_path):
         read_declared(spark, path, {"year": "int", "note": "double"})
 
 
+@pytest.mark.parametrize("lost", [None, *"abcdefghij"])
+def test_a_folder_is_refused_if_any_file_lacks_a_declared_column(spark, tmp_path, lost):
+    values = ["1", "1Y", "double('NaN')", "1.5BD", "string(NULL)", "id % 2 = 0", "DATE '2000-01-01'", "X'00'"]
+    table = spark.range(2).selectExpr(*values, "array('x')", "TIMESTAMP_NTZ '2000-01-01'").toDF(*"abcdefghij")
+    for rows in (table, table.drop(str(lost)).limit(1), table, table):
+        rows.write.mode("append").parquet(f"{tmp_path}/year=2000")
+    declared = dict(table.dtypes) | {"b": "int", "d": "double", "year": "int"}
+    if lost:
+        with pytest.raises(SchemaError, match=f": {lost} is absent"):
+            read_declared(spark, str(tmp_path), declared)
+    else:
+        assert read_declared(spark, str(tmp_path), declared).count() == 7
+
+
 def test_the_latest_download_counts_even_without_a_body(spark):
     rows = [
         {"file_id": 9, "file_path": "a", "fetched_at": at("2024-01-01"), "body": "old"},
@@ -105,8 +119,7 @@ def test_csv_files_are_typed_by_header_name(spark, tmp_path):
 def test_csv_files_whose_headers_differ_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path)).collect()
+    assert_rows(read_csv(spark, str(tmp_path)), [(1, 2), (1, 2)])
 
 
 def test_a_cell_range_is_cut_from_every_workbook(spark):
