@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aidloom.operators.joins import join_lookup
+from aidloom.operators.joins import anti_join, join_lookup
 from aidloom.sources.schemas import schema_of
-from aidloom.sources.tables import inline_table
 from aidloom.storage.files import Folder, literal_path, read_table
+from aidloom.storage.scratch import materialize
 
 # How a folder of one moment's downloads is named, as in 20250131T235959.000000.
 MOMENT_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
@@ -39,19 +39,19 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
 def land_downloads(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Add the new files of ``folder/MOMENT/PATH`` to a Parquet table of ``stored_files``, and return the table.
 
-    Only new files are opened, and without any nothing is written. Texts are kept byte for byte. A file
-    outside a folder named in ``MOMENT_FORMAT`` is an error.
+    Only the moments from the first to the last that have a new file are opened, and without any nothing is
+    written. Texts are kept byte for byte. A file outside a folder named in ``MOMENT_FORMAT`` is an error.
     """
     schema = StructType.fromDDL(schema_of("stored_files"))
     Folder(spark, table).create()
     path = F.regexp_replace("name", r"\A[^/]*/", "")
-    fetched_at = F.to_timestamp_ntz(F.substring_index("name", "/", 1), F.lit(MOMENT_FORMAT))
+    moment = F.substring_index("name", "/", 1)
+    fetched_at = F.to_timestamp_ntz(moment, F.lit(MOMENT_FORMAT))
     files = _files(spark, folder).withColumns({"file_path": path, "fetched_at": fetched_at})
     landed = read_table(spark, schema, table).select("file_path", "fetched_at")
-    # No more names than Spark's own listing of the folder already holds here.
-    new = [row.name for row in files.join(landed, landed.columns, "left_anti").select("name").collect()]
-    if new:
-        arrivals = files.where(F.col("name").isin(new))
+    first, last = anti_join(files, landed, landed.columns).agg(F.min(moment), F.max(moment)).first()
+    if first:
+        arrivals = anti_join(files.where(moment.between(first, last)), landed, landed.columns)
         _as_stored_files(arrivals, path, fetched_at).hint("rebalance").write.mode("append").parquet(table)
     return read_table(spark, schema, table)
 
@@ -76,9 +76,12 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
     body = F.col("content").cast("string").alias("body")
     read = found.select(name("_metadata.file_path"), F.col("modificationTime").alias("modified_at"), body)
-    # Spark lists empty files but leaves them out of a scan.
-    listed = inline_table(spark, [(uri,) for uri in found.inputFiles()], "uri string").select(name("uri"))
-    empty = listed.join(read.select("name"), "name", "left_anti").withColumn("body", F.lit(""))
+    # Spark lists empty files but leaves them out of a scan. Their names are stored, to keep them out of the plan.
+    uris = found.inputFiles()
+    if len(uris) == found.count():
+        return read
+    listed = spark.createDataFrame(zip(uris), "uri string").select(name("uri"))
+    empty = materialize(join_lookup(listed, read.select("name"), ["name"], "left_anti")).withColumn("body", F.lit(""))
     return read.unionByName(empty, allowMissingColumns=True)
 
 
