@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidloom.operators.reshape import to_long
+from aidloom.operators.sizing import shuffle_partitions
 from aidloom.plans import panel
 from aidloom.plans.build import Build
 from aidloom.plans.laws import items_with_barrier_scores, question_catalog
+from aidloom.plans.panel_store import panel_of_parts, store_parts
 from aidloom.plans.spine import STATE_YEAR
 from aidloom.plans.study import Study
 from aidloom.plans.vintages import Vintage, changed_cells
@@ -29,6 +31,13 @@ def analysis_panel(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return Study(spark, data_dir).store("analysis_panel", out_dir)
 
 
+def bucketed_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The assembled panel, joined without a shuffle from parts that are first stored in buckets as ``panel_parts``."""
+    out_dir = output_folder(spark, out_dir)
+    store_parts(Study(spark, data_dir), f"{out_dir}/panel_parts", shuffle_partitions(spark))
+    return store_result(panel_of_parts(spark, f"{out_dir}/panel_parts"), "bucketed_panel", out_dir)
+
+
 def panel_vintage_diff(
     spark: SparkSession,
     data_dir: str,

@@ -1,10 +1,10 @@
-"""Assertions about tables. Each runs one Spark job and names a few offending rows when it fails."""
+"""Assertions about tables. Each runs at most one Spark job and names a few offending rows when it fails."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from aidloom.errors import DataCheckError
@@ -30,6 +30,24 @@ def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
     require_empty(repeated_keys(df, keys), f"more than one row per {', '.join(keys)}")
 
 
+def watching_for_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Callable[[], None]]:
+    """The table, and a function that fails if a key had several rows when the table was computed.
+
+    The repeats are counted as the rows go by, so this takes no job of its own, and straight after a join on the
+    keys no shuffle either. Run one action that computes all of the returned table, then call the function.
+    """
+    is_repeat = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) > 1
+    example, seen = F.max(F.when(F.col("_is_repeat"), F.to_json(F.struct(*keys)))), Observation()
+    metrics = F.count("*").alias("n_rows"), F.count_if("_is_repeat").alias("n_repeats"), example.alias("example")
+
+    def require_no_repeats() -> None:
+        if (found := seen.get).get("n_repeats"):
+            n_keys = found["n_rows"] - found["n_repeats"]
+            raise DataCheckError(f"expected {n_keys} rows, found {found['n_rows']}; one repeat is {found['example']}")
+
+    return df.withColumn("_is_repeat", is_repeat).observe(seen, *metrics).drop("_is_repeat"), require_no_repeats
+
+
 def require_count(found: int, expected: int, what: str) -> None:
     """Fail if rows were lost or multiplied."""
     if found != expected:

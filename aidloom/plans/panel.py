@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aidloom.functions.categories import recode
 from aidloom.functions.numeric import log, log1p, ratio
-from aidloom.operators.checks import repeated_keys, require_count
+from aidloom.operators.checks import repeated_keys
 from aidloom.operators.columns import map_columns, stack_tagged
 from aidloom.operators.grouping import overall
 from aidloom.operators.joins import join_all
@@ -57,14 +57,17 @@ def assemble_panel(
     conflicts: DataFrame | None = None,
     disasters: DataFrame | None = None,
     rules: PanelRules | None = None,
+    shocks: DataFrame | None = None,
 ) -> Result:
     """The spine with the columns of each given source, and all variables that these allow.
 
     An analysis passes only the sources it needs, so the others are never read. Aid, conflicts and
-    disasters record events, so their gaps mean zero; gaps of the other sources stay null.
+    disasters record events, so their gaps mean zero; gaps of the other sources stay null. ``shocks`` is a
+    ready ``shock_history``, in place of the two sources behind it.
     """
     rules = rules or PanelRules()
-    shocks = None if conflicts is None and disasters is None else shock_history(spine, conflicts, disasters)
+    if conflicts is not None or disasters is not None:
+        shocks = shock_history(spine, conflicts, disasters)
     sources = [gdp, demography, laws, aid, governance, shocks]
     panel = join_all(spine, (source for source in sources if source is not None), STATE_YEAR)
     panel = panel.withColumn("post_1989", F.col("year") >= FIRST_YEAR_AFTER_COLD_WAR)
@@ -83,10 +86,7 @@ def assemble_panel(
         panel = panel.withColumn("oda_per_capita", ratio("total_oda", "population"))
         panel = panel.withColumn("oda_per_capita_log", log1p("oda_per_capita"))
 
-    def no_rows_added(stored: Result) -> None:
-        require_count(stored.rows.count(), spine.where(rules.belongs_in_panel()).count(), "the joined panel")
-
-    return Result(panel.where(rules.belongs_in_panel()), check=no_rows_added)
+    return Result(panel.where(rules.belongs_in_panel()), key=STATE_YEAR)
 
 
 def shock_history(spine: DataFrame, conflicts: DataFrame | None, disasters: DataFrame | None) -> DataFrame:

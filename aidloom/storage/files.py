@@ -34,6 +34,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def absolute(self) -> str:
+        """The path with its file system, and without reference to a working folder."""
+        return self._fs.makeQualified(self._path).toString()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._fs.makeQualified(self._path).depth()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aidloom.functions.categories import is_among
+from aidloom.operators.checks import watching_for_repeats
 from aidloom.session import concurrently
 from aidloom.storage.files import read_table, write_table
 from aidloom.storage.scratch import output_folder
@@ -30,7 +31,8 @@ class Result:
     given as a function, which is applied to the stored rows so that they are not computed again.
     ``check`` receives the stored copy of this result and raises if it must not be published.
     ``model`` is the MLlib model behind the rows. With ``replaces``, the rows are added to the previous
-    version's, of which only the listed partitions are left out; nothing is copied.
+    version's, of which only the listed partitions are left out; nothing is copied. No two rows may agree in
+    the columns of ``key``, which is watched while they are written.
     """
 
     rows: DataFrame
@@ -40,6 +42,7 @@ class Result:
     model: PipelineModel | None = None
     rebalance: bool = True
     replaces: Sequence[int | None] | None = None
+    key: Sequence[str] = ()
 
 
 def store_result(
@@ -60,7 +63,10 @@ def store_result(
         return dict(zip(tables, concurrently(spark, write, tables)))
 
     ready = {table: extra for table, extra in result.extras.items() if isinstance(extra, DataFrame)}
-    stored = write_all({MAIN_TABLE: result.rows, **ready})
+    watched, require_no_repeats = watching_for_repeats(result.rows, result.key) if result.key else (result.rows, None)
+    stored = write_all({MAIN_TABLE: watched, **ready})
+    if require_no_repeats:
+        require_no_repeats()
     carried = {}
     if result.replaces is not None:
         earlier = previous["carried"] | {previous["subfolder"]: []}
