@@ -7,6 +7,7 @@ those before it: their last rows for a rolling frame, or one row that sums them
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,6 +51,15 @@ class LongSeries:
         counts = {number: F.row_number().over(in_order).cast("bigint"), length: F.count("*").over(whole)}
         self._short = df.withColumns(counts)
 
+    def with_overall(self, aggregates: Mapping[str, Column]) -> LongSeries:
+        """The same series with further columns: aggregates over all rows of the entity."""
+        whole, extended = Window.partitionBy(*self.entity), copy.copy(self)
+        extended._short = self._short.withColumns({name: total.over(whole) for name, total in aggregates.items()})
+        if self._long is not None:
+            totals = self._long.groupBy(*self.entity).agg(*(total.alias(name) for name, total in aggregates.items()))
+            extended._long = join_lookup(self._long, totals, self.entity, "inner", True)
+        return extended
+
     def numbered(self) -> DataFrame:
         """The rows with nothing else added."""
         return self._short if self._long is None else stack(self._short, self._long)

@@ -45,6 +45,12 @@ def test_running_totals_are_carried_across_pieces(reports, join_strategy):
         assert_rows(series.running(aggregate, {"all": F.col("amount"), "late": late}), expected)
 
 
+def test_overall_aggregates_cover_all_pieces(reports):
+    series = LongSeries(reports, ["donor"], ["id"], piece_rows=50).with_overall({"total": F.sum("amount")})
+    expected = reports.select("id", F.sum("amount").over(Window.partitionBy("donor")))
+    assert_rows(series.numbered().select("id", "total"), expected.collect())
+
+
 def test_one_long_series_is_shared_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(40_000).withColumn("donor", F.lit("only"))
