@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidloom.analysis import donors, sketches
+from aidloom.analysis import donors, ordinary_years, reporting, sketches
 from aidloom.operators.columns import stack
 from aidloom.plans.code_lists import list_cells, totals_by_band
 from aidloom.plans.panel import analysis_years
@@ -62,6 +62,22 @@ def disaster_aid_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return donors.relief_around_disasters(*Study(spark, data_dir).get("flows", "disasters"))
 
 
+def aid_in_ordinary_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aid between each donor and recipient outside, and inside, times of conflict, disaster and no statehood."""
+    flows, *events = Study(spark, data_dir).get("donor_digest", "conflict_flags", "disaster_totals", "states")
+    return ordinary_years.aid_outside_periods(flows, ordinary_years.exceptional_periods(*events))
+
+
+def provisional_aid_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of every activity ever reported as provisional, and whether the study loses its aid."""
+    return reporting.provisional_trail(read_source(spark, data_dir, "aid_activities"))
+
+
+def donor_rolling_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report with the total of its donor's last hundred, and flags for negative and unstated amounts."""
+    return reporting.rolling_history(read_source(spark, data_dir, "aid_activities"))
+
+
 def aid_network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each donor and recipient in the network of aid relations, by PageRank."""
     return donors.network_scores(Study(spark, data_dir)["flows"])

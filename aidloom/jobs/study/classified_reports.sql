@@ -19,7 +19,7 @@ SELECT *, de_donorcode AS donor_iso3, de_recipientcode AS recipient_iso3,
     END AS cso_channels,
     category = 10 AND bi_multi = 1 AND NOT ends_with(de_recipientcode, '_X')
         AND NOT regexp_matches(lower(recipient_name), 'unspecified|regional')
-        AND coalesce(initial_report, 0) NOT IN (5, 9)
         AND NOT regexp_matches(coalesce(aid_t, ''), '^[EGH]')
-        AND (purpose_code IN (91010, 99820) OR purpose_code BETWEEN 93010 AND 93018) IS NOT TRUE AS is_flow
+        AND (purpose_code IN (91010, 99820) OR purpose_code BETWEEN 93010 AND 93018) IS NOT TRUE AS passes_other_rules,
+    passes_other_rules AND coalesce(initial_report, 0) NOT IN (5, 9) AS is_flow
 FROM aid_activities
