@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidloom.llm.documents import count_of, or_empty
-from aidloom.llm.steps import shuffle_join
+from aidloom.operators.long_series import LongSeries
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
@@ -37,39 +37,35 @@ def chat_windows(
     budget: int = 1024,
     history: int = 256,
     n_tokens: Column | None = None,
-    section_turns: int = 1024,
+    section_turns: int = 10_000,
+    section_tokens: int = 250_000,
 ) -> DataFrame:
     """Cut conversations (``conv_id``, ``turn``, ``role``, ``text``) into windows of whole turns.
 
-    A conversation within ``budget`` tokens is one window. In a longer one, every later window starts with
-    the opening system turn, if there is one, and with the turns just before it that fit in ``history``
-    tokens. Those ``n_context`` turns carry no loss, so each assistant text is a target exactly once.
+    A conversation within ``budget`` tokens is one window. In a longer one, every later window starts with the
+    opening system turn, if there is one, and with the turns just before it that fit both in ``history`` tokens
+    and in the budget. Those ``n_context`` turns carry no loss, so each assistant text is a target exactly once.
 
-    The result has ``conv_id``, ``section`` and ``window_no``, which order the windows, then ``text``,
-    ``loss_spans`` (``start`` from 0 and ``length``, in code points), ``n_context``, ``n_tokens``,
-    ``over_budget`` and ``is_split``, whether the conversation has several sections. No turn is ever cut
-    or dropped: one that does not fit gets a window over budget.
+    The result has ``conv_id``; ``offset``, the tokens between the system turn and the window's first new one;
+    ``text``; ``loss_spans`` (``start`` from 0 and ``length``, in code points); ``n_context``; ``n_tokens``; and
+    ``over_budget``. No turn is ever cut or dropped: one that does not fit beside the system turn gets a window
+    of its own, and only such a window is over budget.
 
-    ``n_tokens`` gives a turn's tokens where they are known; by default they are estimated. Conversations
-    are processed in sections of ``section_turns`` turn numbers, so that an endless one is spread over
-    tasks; history does not reach across sections. Null roles and texts are empty, null turn numbers come
-    last, and a null ``conv_id`` is one conversation. Rows with the same number all count, ordered by role
-    and text.
+    ``n_tokens`` gives a turn's tokens where they are known; by default they are estimated. Null roles and texts
+    are empty, null turn numbers come last, and a null ``conv_id`` is one conversation. Rows with the same number
+    all count, ordered by role and text.
+
+    A conversation of more than ``section_turns`` rows is summed by several tasks, and any is rendered in sections
+    of about ``section_tokens``. Neither changes a window, but for its ``section`` and ``is_split``, which tells
+    whether the conversation is longer than one.
     """
-    if not 0 <= history < budget or section_turns < 1:
+    if not 0 <= history < budget or min(section_turns, section_tokens) < 1:
         raise ValueError("history must be shorter than the budget, and sections must not be empty")
     tokens = count_of("text", _TOKEN) if n_tokens is None else F.greatest(n_tokens.cast("bigint"), F.lit(0))
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
-    rows = turns.select(
-        "conv_id",
-        F.call_function("div", turn, F.lit(section_turns)).alias("section"),
-        turn.alias("turn"),
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-        (tokens + _MARKUP_TOKENS).alias("n_tokens"),
-    )
-    spans = _choose_spans(_with_system_turns(rows), budget, history)
-    return _render(_with_context(spans, history), budget)
+    texts = (or_empty(name).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", "turn", *texts, (tokens + _MARKUP_TOKENS).alias("n_tokens"))
+    sections = _in_sections(_with_prefix_sums(rows, section_turns), budget, history, section_tokens)
+    return _render(_with_context(_choose_spans(sections), history), budget)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -86,7 +82,7 @@ def read_back(windows: DataFrame) -> DataFrame:
 
     new_turns = F.filter(F.split("text", rf"\Q{TURN}\E"), lambda _, index: index > F.col("n_context"))
     masked = F.transform("loss_spans", lambda span: unescape(F.substring("text", span["start"] + 1, span["length"])))
-    part = F.struct("window_no", F.transform(new_turns, parse).alias("turns"), masked.alias("masked"))
+    part = F.struct("offset", F.transform(new_turns, parse).alias("turns"), masked.alias("masked"))
     sections = windows.groupBy(*_SECTION, "is_split").agg(
         F.sort_array(F.collect_list(part)).alias("parts"),
         F.sum(F.length("text")).alias("formatted_chars"),
@@ -102,70 +98,59 @@ def read_back(windows: DataFrame) -> DataFrame:
     )
 
 
-def _with_system_turns(rows: DataFrame) -> DataFrame:
-    """Number the turns of each section, and mark the opening system turn, which later sections repeat."""
-    section = Window.partitionBy(*_SECTION)
-    both = rows.unionByName(_section_headers(rows), allowMissingColumns=True)
-    both = both.withColumn("is_later", F.max("is_repeat").over(section)).where("text IS NOT NULL")
-    numbered = both.withColumn("position", F.row_number().over(section.orderBy("turn", "role", "text", "n_tokens")))
-    is_system = F.expr("is_repeat IS TRUE OR (position = 1 AND role = 'system' AND is_later IS NOT TRUE)")
-    return numbered.withColumns({"is_system": is_system, "is_split": F.isnotnull("is_later")})
+def _with_prefix_sums(rows: DataFrame, section_turns: int) -> DataFrame:
+    """Add each turn's ``start`` and ``end`` and the conversation's ``total``, all without the opening system turn."""
+    is_system = (F.col("position") == 1) & (F.col("role") == "system")
+    own_tokens = F.when(is_system, 0).otherwise(F.col("n_tokens"))
+    series = LongSeries(rows, ["conv_id"], ["turn", "role", "text", "n_tokens"], "position", piece_rows=section_turns)
+    sums = {"total": F.sum(own_tokens), "system_tokens": F.sum(F.col("n_tokens") - own_tokens)}
+    summed = series.with_overall(sums).running(F.sum, {"end": own_tokens})
+    return summed.withColumns({"start": F.col("end") - own_tokens, "is_system": is_system})
 
 
-def _section_headers(rows: DataFrame) -> DataFrame:
-    """A row for each section of the conversations that have several; ``is_repeat`` in all but the first.
+def _in_sections(rows: DataFrame, budget: int, history: int, section_tokens: int) -> DataFrame:
+    """Put each turn into the ``stride`` of the prefix sums in which it starts, and whole strides into sections.
 
-    Those hold the conversation's opening system turn. If there is none, and in the first, the text is null.
+    A stride is what the system turn and a full history leave of the budget, but at least half of what the system
+    turn does. A turn is also copied to the later sections that may show it; there it is not ``is_new``.
     """
-    conversation = F.struct("conv_id").alias("conversation")
-    system = F.when(F.col("role") == "system", F.struct("text", "n_tokens")).alias("system")
-    openings = rows.groupBy("conv_id").agg(
-        F.min(F.struct("turn", "role", system, "section")).alias("first"), F.max("section").alias("last_section")
-    )
-    split = openings.where("first.section < last_section").select(conversation, "first")
-    sections = shuffle_join(rows.select(*_SECTION).distinct().select("*", conversation), split, "conversation")
-    is_repeat = F.col("section") > F.col("first.section")
-    text = F.when(is_repeat, F.col("first.system.text")).alias("text")
-    opening = "first.turn", "first.role", text, "first.system.n_tokens"
-    return sections.select(*_SECTION, *opening, is_repeat.alias("is_repeat"))
+    room, start, total = budget - F.col("system_tokens"), F.col("start"), F.col("total")
+    stride_tokens = F.greatest(F.when(total <= room, room), room - history, F.ceil(room / 2), F.lit(1))
+    length = stride_tokens * F.ceil(section_tokens / stride_tokens)
+    own, last = _div(start, length), _div(F.greatest(total - 1, F.lit(0)), length)
+    furthest = F.when(F.col("is_system"), last).otherwise(F.least(_div(start + history, length), last))
+    copies = rows.withColumn("section", F.explode(F.sequence(own, furthest)))
+    places = {"stride": _div(start, stride_tokens), "is_new": F.col("section") == own, "is_split": last > 0}
+    return copies.withColumns(places | {"room": room})
 
 
-def _choose_spans(rows: DataFrame, budget: int, history: int) -> DataFrame:
-    """Give each turn the ``window_no`` in which it is new, from the tokens before it in its section.
+def _choose_spans(rows: DataFrame) -> DataFrame:
+    """Give each new turn the ``offset`` of its window and the tokens to ``spare`` there.
 
-    Turns share a window if they start in the same stride of the prefix sums. A stride is three quarters
-    of the room for new turns, so the last turn may run over; if it runs further, it stands alone.
+    The turns of a stride share a window. Only the last can overrun the budget, and then it stands alone.
     """
-    section, so_far = Window.partitionBy(*_SECTION), _in_order().rowsBetween(Window.unboundedPreceding, 0)
-    own_tokens = F.when(F.col("is_system"), 0).otherwise(F.col("n_tokens"))
-    system_tokens = F.sum(F.col("n_tokens") - own_tokens).over(section)
-    summed = rows.withColumns(
-        {
-            "start": F.sum(own_tokens).over(so_far) - own_tokens,
-            "room": F.greatest(budget - history - system_tokens, F.lit(1)),
-            "fits": F.sum("n_tokens").over(section) <= budget,
-        }
-    )
-    stride = F.ceil(F.col("room") * 0.75)
-    overruns = F.col("start") % stride + F.col("n_tokens") > F.col("room")
-    span = F.when(~F.col("is_system"), F.struct(F.call_function("div", F.col("start"), stride), overruns))
-    opens = F.coalesce(~F.col("fits") & (span != F.lag(span).over(_in_order())), F.lit(False))
-    return summed.withColumn("opens", opens).withColumn("window_no", F.count_if("opens").over(so_far))
+    stride = Window.partitionBy(*_SECTION, "stride")
+    firsts = rows.withColumn("first", F.min(F.when(F.col("is_new"), F.col("start"))).over(stride))
+    overruns = F.col("end") - F.col("first") > F.col("room")
+    offset = F.when(F.col("is_new"), F.when(overruns, F.col("start")).otherwise(F.col("first")))
+    span_end = F.when(overruns, F.col("end")).otherwise(F.max(F.when(~overruns, F.col("end"))).over(stride))
+    return firsts.withColumns({"offset": offset, "spare": F.col("room") - (span_end - offset)})
 
 
 def _with_context(spans: DataFrame, history: int) -> DataFrame:
     """One row per turn and window that shows it; ``is_context`` in all but the turn's own window."""
-    ahead = Window.partitionBy(*_SECTION).orderBy("start").rangeBetween(0, history)
-    every_window = F.sequence(F.lit(0), F.max("window_no").over(Window.partitionBy(*_SECTION)))
-    opening_soon = F.collect_set(F.when(F.col("opens"), F.col("window_no"))).over(ahead)
-    shown_in = F.when(F.col("is_system"), every_window).otherwise(F.array_union(F.array("window_no"), opening_soon))
-    shown = spans.withColumn("shown_in", shown_in).withColumn("shown_in", F.explode("shown_in"))
-    is_context = (F.col("shown_in") != F.col("window_no")) | F.col("is_repeat").eqNullSafe(True)
-    return shown.withColumns({"is_context": is_context, "window_no": F.col("shown_in")})
+    section, start = Window.partitionBy(*_SECTION), F.col("start")
+    opening = F.when(F.col("offset") == start, F.struct("offset", "spare"))
+    near = spans.withColumn("ahead", F.collect_list(opening).over(section.orderBy(start).rangeBetween(1, history)))
+    reaching_back = F.filter("ahead", lambda window: window["offset"] - window["spare"] <= start)["offset"]
+    own_and_later = F.array_compact(F.array_prepend(reaching_back, F.col("offset")))
+    shown_in = F.when(F.col("is_system"), F.collect_set("offset").over(section)).otherwise(own_and_later)
+    shown = near.withColumn("shown_in", shown_in).withColumn("shown_in", F.explode("shown_in"))
+    return shown.withColumns({"is_context": ~F.equal_null("shown_in", "offset"), "offset": F.col("shown_in")})
 
 
 def _render(shown: DataFrame, budget: int) -> DataFrame:
-    window = (*_SECTION, "window_no")
+    window = (*_SECTION, "offset")
     parts = shown.withColumns(
         {"head": F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT)), "body": escape(F.col("text"))}
     )
@@ -185,5 +170,5 @@ def _render(shown: DataFrame, budget: int) -> DataFrame:
     )
 
 
-def _in_order():
-    return Window.partitionBy(*_SECTION).orderBy("position")
+def _div(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

@@ -1,8 +1,10 @@
 """Chat windows: their layout, their budget and the round trip. All conversations are made up."""
 
 import hashlib
+import math
 import random
 from collections import defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,8 +48,8 @@ def assert_round_trip(windows, rows):
 def test_later_windows_repeat_the_system_turn_and_history_without_loss(spark):
     turns = [("system", "S"), *((("user", "assistant")[number % 2], f"t{number}") for number in range(6))]
     rows = [(1, number, *turn) for number, turn in enumerate(turns)]
-    windows = chat_windows(table(spark, rows, TURNS), budget=46, history=10, n_tokens=F.lit(6))
-    found = [(row.text, masked(row), row.n_context, row.n_tokens) for row in windows.orderBy("window_no").collect()]
+    windows = chat_windows(table(spark, rows, TURNS), budget=40, history=10, n_tokens=F.lit(6))
+    found = [(row.text, masked(row), row.n_context, row.n_tokens) for row in windows.orderBy("offset").collect()]
     assert found == [
         (written(*turns[:3]), ["t1"], 0, 30),
         (written(turns[0], *turns[2:5]), ["t3"], 2, 40),
@@ -56,17 +58,59 @@ def test_later_windows_repeat_the_system_turn_and_history_without_loss(spark):
     assert runs_no_python(windows)
 
 
+def plain_windows(turns, budget, history):
+    """``(text, masked texts, n_context, n_tokens)`` per window, counting a turn as its words and four of markup."""
+
+    def tokens(some):
+        return sum(len(text.split()) + 4 for _, text in some)
+
+    system = turns[:1] if turns[0][0] == "system" else []
+    rest, room, spans = turns[len(system) :], budget - tokens(system), []
+    stride = max(room if tokens(rest) <= room else 1, room - history, math.ceil(room / 2), 1)
+    for _, together in groupby(range(len(rest)), lambda at: tokens(rest[:at]) // stride):
+        first, *others = together
+        end = first + len(others) + 1
+        spans += [(first, end - 1), (end - 1, end)] if others and tokens(rest[first:end]) > room else [(first, end)]
+    for first, end in spans or [(0, 0)]:
+        back = first
+        while back and tokens(rest[back - 1 : first]) <= history and tokens(rest[back - 1 : end]) <= room:
+            back -= 1
+        shown, targets = system + rest[back:end], [text for role, text in rest[first:end] if role == "assistant"]
+        yield written(*shown), targets, first and len(system) + first - back, tokens(shown)
+
+
+@pytest.mark.parametrize(("section_turns", "section_tokens"), [(10_000, 250_000), (7, 1), (40, 333)])
+def test_windows_equal_a_plain_layout_whatever_the_sections(spark, section_turns, section_tokens):
+    draw, rows = random.Random(2), [(9, 1023, "user", "2 + 2"), (9, 1024, "assistant", "4"), (8, 0, "system", "alone")]
+    for conv_id, system_words in [(1, 5), (2, None), (None, 70), (4, 200)]:
+        rows += [(conv_id, -9, "system", prose(conv_id or 0, system_words))] if system_words else []
+        for seed in range(120):
+            turn, role = draw.choice([None, 7, draw.randrange(10**9)]), draw.choice(["user", "assistant"])
+            rows.append((conv_id, turn, role, prose(seed, draw.choice([0, 3, 3, 9, 9, 25, 80, 130]))))
+    n_words = F.size(F.array_remove(F.split("text", " "), ""))
+    found = chat_windows(table(spark, rows, TURNS), 100, 30, n_words, section_turns, section_tokens).collect()
+    expected = [(key, *window) for key, turns, _ in conversations_of(rows) for window in plain_windows(turns, 100, 30)]
+    assert_rows([(row.conv_id, row.text, masked(row), row.n_context, row.n_tokens) for row in found], expected)
+    assert all(row.text.count("<|turn|>") - row.text.count("<|turn|>system") == 1 for row in found if row.over_budget)
+    assert sum(row.conv_id == 9 for row in found) == 1
+
+
+def test_history_gives_way_to_a_long_turn(spark):
+    rows = [(1, turn, "assistant", "word " * n_words) for turn, n_words in enumerate([100, 100, 100, 900])]
+    assert_rows(chat_windows(table(spark, rows, TURNS)).select("n_context", "n_tokens"), [(0, 312), (1, 1008)])
+
+
 def test_long_conversations_keep_the_budget_and_spread_over_sections(spark):
     draw = random.Random(0)
     rows = [(0, 0, "system", "Be brief."), (1, 0, "user", "Hello"), (1, 1, "system", "Late"), (1, 99, "user", "Bye")]
     rows += [(0, turn, ("assistant", "user")[turn % 2], prose(turn, draw.randint(0, 30))) for turn in range(1, 300)]
     rows += [(2, turn, "assistant", "word " * 20) for turn in range(5)]
-    windows = chat_windows(table(spark, rows, TURNS), budget=128, history=32, section_turns=50)
+    windows = chat_windows(table(spark, rows, TURNS), budget=128, history=32, section_turns=50, section_tokens=1000)
     found = windows.collect()
     assert all(row.n_tokens <= 128 and not row.over_budget for row in found)
     assert all(row.text.startswith(written(("system", "Be brief."))) == (row.conv_id == 0) for row in found)
-    assert {row.section for row in found} == set(range(6))
-    assert [row.n_context for row in found if row.conv_id] == [0, 0, 0]
+    assert {row.section for row in found} >= set(range(6))
+    assert [row.n_context for row in found if row.conv_id] == [0, 0]
     assert_round_trip(windows, rows)
 
 
@@ -93,6 +137,7 @@ def test_digests_are_those_of_the_turns_in_one_section_or_many(spark):
     steps = {1: 1, 2: 700, None: 1024}
     rows = [(conv_id, at * step, roles[at % 3], prose(at, 200)) for conv_id, step in steps.items() for at in range(9)]
     rows += [(3, 0, "user", None), (3, 5000, "system", "Late"), (3, None, "assistant", "</s>"), (4, 9000, None, None)]
+    rows += [(5, at, roles[at % 3], f"{at} " + "long " * 100_000) for at in range(9)]
     expected = [
         (conv_id, len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(loss), digest(loss))
         for conv_id, turns, loss in conversations_of(rows)
