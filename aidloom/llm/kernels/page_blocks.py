@@ -10,8 +10,9 @@ from html.parser import HTMLParser
 _UNSEEN = frozenset("script style title noscript template svg canvas iframe object select textarea button".split())
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_BLOCKS = _FURNITURE | frozenset(
-    "html body main article section div center p pre blockquote address hr h1 h2 h3 h4 h5 h6 hgroup ul ol li "
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _FURNITURE | _HEADINGS | frozenset(
+    "html body main article section div center p pre blockquote address hr hgroup ul ol li "
     "dl dt dd table caption thead tbody tfoot tr th td figure figcaption details summary fieldset legend".split()
 )
 # Open elements that a start tag closes, where their end tag was left out.
@@ -23,35 +24,47 @@ _CLOSES = {
 }
 
 _NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop"))
-# Words in those attributes that name a page's furniture, its article, and the wider area around the article.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:nav|navbar|navigation|menu|breadcrumb|pagination|masthead|header|"
-    r"footer|contentinfo|sidebar|complementary|widget|related|share|social|notice|cookie|consent|alert|dialog|modal|"
-    r"popup|banner|ad|advert|advertisement|sponsor|sponsored|promo|newsletter|subscribe|comment|reply)s?(?![a-z])"
+# The words of which names for reader comments and for other furniture are made, and those that only qualify them.
+_COMMENT_WORDS = frozenset("comment comments reply replies".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "nav navbar navigation menu breadcrumb breadcrumbs pagination masthead header footer contentinfo sidebar "
+    "complementary widget widgets related share social notice notices cookie cookies consent alert dialog modal "
+    "popup banner ad ads advert adverts advertisement sponsor sponsored promo newsletter subscribe signup".split()
 )
+_QUALIFIERS = frozenset(
+    "site page main global primary secondary top bottom left right side inline user reader post posts stories "
+    "articles list item items links buttons bar box block area section slot unit form container wrap wrapper".split()
+)
+# Names for the article, and for the wider area around it.
 _ARTICLE_NAME = re.compile(r"(?<!\S)(?:article|(?:article|entry|post|story)[-_]?(?:body|content|text))(?!\S)")
 _MAIN_NAME = re.compile(r"(?<!\S)(?:main|(?:main[-_]?)?content|entry|post|story)(?!\S)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to read numbers of thousands of digits; any reference this long is invalid anyway.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
-FURNITURE, CONTENT, UNMARKED = "furniture", "content", "unmarked"
-_HIDDEN, _FRAME, _ARTICLE_HEAD, _MAIN = "hidden", "frame", "article head", "main"
+COMMENTS, FURNITURE, CONTENT, HEAD, UNMARKED = "comments", "furniture", "content", "head", "unmarked"
+_HIDDEN, _FORM, _FRAME, _MAIN = "hidden", "form", "frame", "main"
 
 
 def page_blocks(html: str) -> list[dict]:
     """The visible blocks in page order: ``text``, ``link_chars``, ``tag``, ``parent`` and ``zone``.
 
-    ``parent`` numbers the element around the block's own. ``zone`` says whether the markup calls the place
-    furniture (menus, adverts, comments and the like), calls it content, or leaves it unmarked. The main area
-    of a page is its content only if no article is marked.
+    ``parent`` numbers the element around the block's own. ``zone`` is what the markup hints at: reader comments,
+    other furniture such as menus and adverts, content, the head of an article, or nothing. The main area of a page
+    is its content only if no article is marked, and forms that hold most of an unmarked page are just its frame.
     """
     reader = _BlockReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
-    has_article = any(block["zone"] == CONTENT for block in reader.blocks)
-    settled = {_FRAME: FURNITURE, _ARTICLE_HEAD: FURNITURE, _MAIN: UNMARKED if has_article else CONTENT}
+    chars = Counter()
+    for block in reader.blocks:
+        chars[block["zone"]] += len(block["text"]) - block["link_chars"]
+    settled = {
+        _FORM: UNMARKED if chars[_FORM] > chars[UNMARKED] and not chars[CONTENT] + chars[_MAIN] else FURNITURE,
+        _FRAME: FURNITURE,
+        _MAIN: UNMARKED if chars[CONTENT] else CONTENT,
+    }
     return [block | {"zone": settled.get(block["zone"], block["zone"])} for block in reader.blocks]
 
 
@@ -60,19 +73,29 @@ def _zone_of(tag: str, attributes: dict, outer: str) -> str:
         return _HIDDEN
     if "style" in attributes and _HIDING_STYLE.search(attributes["style"] or ""):
         return _HIDDEN
+    if tag not in _BLOCKS or tag in ("html", "body") or outer == COMMENTS:
+        return outer
     if tag == "main" or attributes.get("role") == "main":
         return _MAIN
     names = " ".join(value for key, value in attributes.items() if value and key in _NAMING_ATTRIBUTES).lower()
+    # The id of a heading repeats its text, and says nothing about its role.
+    hints = set() if tag in _HEADINGS else set().union(*map(_furniture_words, names.split()))
+    if hints & _COMMENT_WORDS:
+        return COMMENTS
     # Some furniture may hold the real thing: a header the title, a form the whole page.
-    if (tag, outer) in (("header", CONTENT), ("header", _MAIN), ("form", UNMARKED)):
-        return _ARTICLE_HEAD if outer == CONTENT else _FRAME
-    if outer == FURNITURE or tag in _FURNITURE or (tag not in ("html", "body") and _FURNITURE_NAME.search(names)):
+    if holder := {("header", CONTENT): HEAD, ("header", _MAIN): _FRAME, ("form", UNMARKED): _FORM}.get((tag, outer)):
+        return holder
+    if outer == FURNITURE or tag in _FURNITURE or (hints and tag != "article"):
         return FURNITURE
     if outer == CONTENT or tag == "article" or _ARTICLE_NAME.search(names):
         return CONTENT
-    if tag == "h1" and outer in (_ARTICLE_HEAD, _FRAME):
-        return CONTENT if outer == _ARTICLE_HEAD else UNMARKED
-    return _MAIN if _MAIN_NAME.search(names) else outer
+    return _MAIN if _MAIN_NAME.search(names) or (tag, outer) == ("h1", _FRAME) else outer
+
+
+def _furniture_words(name: str) -> set[str]:
+    """Those of a name that has no other meaning, like "site-footer" but unlike "related-work"."""
+    words = set(re.findall("[a-z]+", name)) - _QUALIFIERS
+    return words if words <= _FURNITURE_WORDS else set()
 
 
 class _BlockReader(HTMLParser):

@@ -3,6 +3,10 @@
 The first pass judges each block alone, by its length, its share of link text and its share of stop words.
 That leaves short and middling blocks undecided, and in the second pass they take their label from the
 nearest decided blocks (after Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora", 2011).
+
+Markup only moves the thresholds, so pages without any are read nearly as well. The exception is reader comments:
+they are prose like the article, and no measure tells them apart.
+
 Python only reads the markup and counts words; the rules are expressions on a page's array of blocks.
 """
 
@@ -21,11 +25,16 @@ from pyspark.sql.types import StructType
 
 from aidloom.llm.documents import bind, or_empty
 from aidloom.llm.kernels.batches import small_batches
-from aidloom.llm.kernels.page_blocks import CONTENT, FURNITURE, UNMARKED, page_blocks
+from aidloom.llm.kernels.page_blocks import COMMENTS, CONTENT, FURNITURE, HEAD, UNMARKED, page_blocks
 from aidloom.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, LIKELY, SHORT = "good", "bad", "likely", "short"
 
+# Elements that say nothing about the kind of text inside them.
+_PLAIN_TAGS = ("", "html", "body", "div", "center", "form")
+_SENTENCE_END = r"[.!?…。！？؟।]\p{P}*\z"
+_NOTICE_START = r"(?i)\A(copyright )?©"
+
 _BLOCKS = pa.list_(
     pa.struct(
         {
@@ -45,8 +54,9 @@ _BLOCKS = pa.list_(
 class BlockRules:
     """Thresholds of the first pass. Lengths are in characters; densities are shares of characters or words.
 
-    What a page marks as its content rules out the rest only if it has the title or is ``min_content_ratio``
-    times as long, since some pages mark nothing but a teaser.
+    The length of a block that the markup speaks against counts only by ``suspect_weight``. That holds for
+    furniture, and for what lies outside the content that a page marks, if that content has the title or is
+    ``min_content_ratio`` times as long as the rest: some pages mark nothing but a teaser.
     """
 
     short_length: int = 70
@@ -55,6 +65,7 @@ class BlockRules:
     high_stop_density: float = 0.2
     max_link_density: float = 0.3
     max_link_density_in_content: float = 0.6
+    suspect_weight: float = 0.1
     min_content_ratio: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
@@ -91,33 +102,48 @@ def _measure_pages(batches: Iterator[pa.RecordBatch], stop_words: frozenset[str]
 
 
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:
-    """Number and label the blocks. If a page marks its content, only the title may come from elsewhere."""
-
-    def is_content(block: Column) -> Column:
-        return (block["zone"] == CONTENT) & (block["link_density"] <= rules.max_link_density_in_content)
-
-    def label(block: Column, has_content: Column) -> Column:
-        length, stops, links = block["length"], block["stop_density"], block["link_density"]
-        is_outside = has_content & (block["tag"] != "h1")
-        is_stray = is_outside | (links > rules.max_link_density) | block["text"].contains("©")
-        return (
-            F.when((block["zone"] == FURNITURE) | (is_stray & ~is_content(block)), BAD)
+    """Number and label the blocks, and note which of them the markup speaks against (``is_suspect``)."""
+
+    def in_content(block: Column) -> Column:
+        return block["zone"].isin(CONTENT, HEAD)
+
+    def is_links(block: Column) -> Column:
+        most = F.when(in_content(block), rules.max_link_density_in_content).otherwise(rules.max_link_density)
+        return block["link_density"] > most
+
+    def judged(block: Column, at: Column, page: Column) -> Column:
+        text, zone, tag = block["text"], block["zone"], block["tag"]
+        is_outside = (zone == UNMARKED) & page["has_content"] & (tag != "h1")
+        is_byline = (zone == HEAD) & (block["length"] < rules.short_length) & ~tag.rlike("^(p|h[1-6])$")
+        is_suspect = (zone == FURNITURE) | is_outside | is_byline
+        length = block["length"] * F.when(is_suspect, rules.suspect_weight).otherwise(1.0)
+        # In a language whose stop words are not known, the end of a sentence stands in for them.
+        is_foreign = ~page["has_stop_words"] | (F.octet_length(text) > 1.5 * block["length"])
+        stops = F.when(is_foreign & text.rlike(_SENTENCE_END), 1.0).otherwise(block["stop_density"])
+        is_notice = text.contains("©") & ~in_content(block) & ((length < rules.long_length) | text.rlike(_NOTICE_START))
+        label = (
+            F.when(is_links(block) | is_notice | (zone == COMMENTS), BAD)
+            .when((tag == "h1") & ~is_suspect, GOOD)
             .when(length < rules.short_length, SHORT)
             .when((length >= rules.long_length) & (stops >= rules.high_stop_density), GOOD)
             .when(stops >= rules.low_stop_density, LIKELY)
-            .when(is_content(block) | block["tag"].isin("p", "pre", "h1"), SHORT)
-            .otherwise(BAD)
+            .when(tag.isin(*_PLAIN_TAGS) & ~(in_content(block) & text.rlike(_SENTENCE_END)), BAD)
+            .otherwise(SHORT)
         )
-
-    def labelled(has_content: Column) -> Column:
-        return F.transform(blocks, lambda one, at: one.withField("at", at).withField("label", label(one, has_content)))
+        return block.withField("at", at).withField("is_suspect", is_suspect).withField("label", label)
 
     def chars(test: Callable[[Column], Column]) -> Column:
-        return F.aggregate(F.filter(blocks, test)["length"], F.lit(0.0), lambda total, length: total + length)
+        counted = F.filter(blocks, lambda block: test(block) & ~is_links(block))
+        return F.aggregate(counted["length"], F.lit(0.0), lambda total, length: total + length)
+
+    def is_known_prose(block: Column) -> Column:
+        is_prose = (block["length"] >= rules.short_length) & (block["stop_density"] >= rules.high_stop_density)
+        return is_prose & ~block["zone"].isin(FURNITURE, COMMENTS)
 
-    unmarked = chars(lambda block: (block["zone"] == UNMARKED) & (block["link_density"] <= rules.max_link_density))
-    has_title = F.exists(blocks, lambda block: is_content(block) & (block["tag"] == "h1"))
-    return bind(has_title | (chars(is_content) > rules.min_content_ratio * unmarked), labelled)
+    has_title = chars(lambda block: in_content(block) & (block["tag"] == "h1")) > 0
+    is_ample = chars(in_content) > rules.min_content_ratio * chars(lambda block: block["zone"] == UNMARKED)
+    facts = F.struct((has_title | is_ample).alias("has_content"), (chars(is_known_prose) > 0).alias("has_stop_words"))
+    return bind(facts, lambda page: F.transform(blocks, lambda block, at: judged(block, at, page)))
 
 
 def _second_pass(blocks: Column) -> Column:
@@ -141,19 +167,23 @@ def _second_pass(blocks: Column) -> Column:
 def _inherits(block: Column, before: Column, after: Column, has_good: Column) -> Column:
     """Whether a block is main text, given its nearest decided neighbours; null ones are the page's ends.
 
-    Inside marked content, only link lists on both sides pull a block out: an advert or the end of the
-    article says nothing against it. Elsewhere a likely block needs one good neighbour. A short one needs
-    two, or one that is its sibling or that it is the heading of. On a page without any good block, likely
-    blocks, paragraphs and the title stand.
+    A suspect block inherits nothing, and the title passes nothing to what stands above it. Inside marked content,
+    only bad blocks on both sides pull a block out. Elsewhere a likely block needs one good neighbour. A short one
+    needs two, or one that it is the heading of, or a sibling whose text it goes on with. On a page without any
+    good block, likely blocks and paragraphs stand.
     """
     good_before, good_after = (side["label"].eqNullSafe(GOOD) for side in (before, after))
-    links_before, links_after = (side["zone"].eqNullSafe(CONTENT) & (side["label"] == BAD) for side in (before, after))
-    follows = good_before & (before["parent"] == block["parent"])
-    leads = good_after & ((after["parent"] == block["parent"]) | block["tag"].rlike("^h[1-6]$"))
+    good_after &= after["tag"] != "h1"
+    bad_before, bad_after = (side["zone"].eqNullSafe(CONTENT) & (side["label"] == BAD) for side in (before, after))
+
+    def goes_with(side: Column) -> Column:
+        return (side["parent"] == block["parent"]) & (~block["tag"].isin(*_PLAIN_TAGS) | (side["tag"] == block["tag"]))
+
+    leads = good_after & (goes_with(after) | block["tag"].rlike("^h[1-6]$"))
     return (
-        F.when(block["label"].isin(GOOD, BAD), block["label"] == GOOD)
-        .when(block["zone"] == CONTENT, ~(links_before & links_after))
+        F.when(block["label"].isin(GOOD, BAD) | block["is_suspect"], block["label"] == GOOD)
+        .when(block["zone"].isin(CONTENT, HEAD), ~(bad_before & bad_after))
         .when(block["label"] == LIKELY, good_before | good_after | ~has_good)
-        .when(has_good, (good_before & good_after) | follows | leads)
-        .otherwise(block["tag"].isin("p", "h1"))
+        .when(has_good, (good_before & (good_after | goes_with(before))) | leads)
+        .otherwise(block["tag"] == "p")
     )

@@ -1,16 +1,19 @@
 """Main-text extraction on made-up pages and on the sample."""
 
 import html
+import random
 import re
 
 from aidloom.llm import queries
-from aidloom.llm.main_text import extract_main_text, labelled_blocks
+from aidloom.llm.main_text import BlockRules, extract_main_text, labelled_blocks
 from tests.llm.corpus import sample, table
 from tests.support import assert_rows, data_dir, physical_plan
 
 PAGES = "page_id long, url string, html string"
 LONG = " ".join(["The river rose in the night, and by morning it had reached the steps of the old mill."] * 3)
 MIDDLING = "It is not yet known when the road to the coast will be open to traffic again this year."
+RUSSIAN = " ".join(["Ночью река поднялась, и к утру вода дошла до ступеней старой мельницы."] * 3)
+FINNISH = " ".join(["Joki nousi yöllä, ja aamulla vesi ylsi vanhan myllyn portaille saakka."] * 3)
 LINKS = '<div><a href="/a">Home</a> <a href="/b">News</a></div>'
 KEYWORDS = "<div>" + "cheap flights hotels insurance " * 10 + "</div>"
 
@@ -41,6 +44,22 @@ CASES = [
         '<br>&#233;&#x1F600;<!-- <p>no --><span hidden>no</span><i style="display: none">no</i><![odd]> end',
         "A&B <i> bold é😀 end",
     ),
+    # Names are hints only if they mean nothing else, and only on block elements.
+    (f'<article class="post tag-social-media comments-open"><p>{LONG}</article>', LONG),
+    (f'<div class="content-sidebar-wrap"><article><p>{LONG}</article><div class="sidebar">{LONG}</div></div>', LONG),
+    (
+        f'<article><p>{LONG}<section id="related-work"><h2 id="social">Social</h2><p>{MIDDLING}</section></article>',
+        f"{LONG} Social {MIDDLING}",
+    ),
+    ('<article><p>At <span class="share">41 dollars</span> on Monday</article>', "At 41 dollars on Monday"),
+    (f"<article><header><h1>Flood</h1><p>{MIDDLING}</header><p>{LONG}</article>", f"Flood {MIDDLING} {LONG}"),
+    (f"<form>{LINKS}<div>{LONG}</div><div>{MIDDLING}</div></form>", f"{LONG} {MIDDLING}"),
+    (f"<div>{LONG}</div><form><p>{MIDDLING}</form>", LONG),
+    (f"{LINKS}<div>{RUSSIAN}</div><div>{RUSSIAN}</div><footer>{LONG}</footer>", f"{RUSSIAN} {RUSSIAN}"),
+    (f"{LINKS}<div>{FINNISH}</div>{KEYWORDS}", FINNISH),
+    (f"<div>{LONG} It bears a © sign.</div><div>Text © 2020 by the mill</div>", f"{LONG} It bears a © sign."),
+    (f"<article><p>{LONG}</p>{KEYWORDS}<p>Later.</article>", f"{LONG} Later."),
+    (f'<div>{LONG}</div><ol class="comment-list"><li>{LONG * 20}</ol>', LONG),
     (f"<article>&#{'9' * 5000};</nav></div>", "�"),
     ("<article>" + "<div>" * 5000 + "<p>x" * 20_000, " ".join("x" * 20_000)),
 ]
@@ -64,10 +83,80 @@ def test_empty_table(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
-def test_query_returns_the_articles_of_the_sample(spark):
-    def article(page):
-        inner = re.search("<article>(.*)</article>", page, re.DOTALL).group(1)
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+def plain_passes(blocks):
+    """``(label, is_main)`` per block under the default rules, for pages in English and without notices."""
+
+    def is_links(block):
+        return block.link_density > (0.6 if block.zone == "content" else 0.3)
+
+    content, rest = ([b for b in blocks if b.zone == zone and not is_links(b)] for zone in ("content", "unmarked"))
+    is_marked = "h1" in [b.tag for b in content] or sum(b.length for b in content) > 0.2 * sum(b.length for b in rest)
+    suspects = [b.zone == "furniture" or (b.zone == "unmarked" and is_marked and b.tag != "h1") for b in blocks]
+
+    def first(block, is_suspect):
+        length = block.length / (10 if is_suspect else 1)
+        if is_links(block) or block.zone == "comments":
+            return "bad"
+        if (block.tag == "h1" and not is_suspect) or (length >= 200 and block.stop_density >= 0.2):
+            return "good"
+        if length >= 70 and block.stop_density >= 0.1:
+            return "likely"
+        return "bad" if length >= 70 and block.tag == "div" else "short"
+
+    def second(at, block):
+        if labels[at] in ("good", "bad") or suspects[at]:
+            return labels[at] == "good"
+        before, after = max(no for no in decided if no < at), min(no for no in decided if no > at)
+        sides = [no for no in (before, after) if 0 <= no < len(blocks)]
+        good = [no for no in sides if labels[no] == "good" and (no == before or blocks[no].tag != "h1")]
+        if block.zone == "content":
+            return sum(labels[no] == "bad" and blocks[no].zone == "content" for no in sides) < 2
+        if "good" not in labels:
+            return labels[at] == "likely" or block.tag == "p"
+        kin = [no for no in good if blocks[no].parent == block.parent and block.tag in ("p", "h2", blocks[no].tag)]
+        return len(good) >= (1 if labels[at] == "likely" else 2) or bool(kin) or (block.tag == "h2" and after in good)
+
+    labels = list(map(first, blocks, suspects))
+    decided = [-1, *(at for at, label in enumerate(labels) if label in ("good", "bad")), len(blocks)]
+    return [(labels[at], second(at, block)) for at, block in enumerate(blocks)]
+
+
+def test_both_passes_equal_a_plain_version_on_random_pages(spark):
+    draw = random.Random(0)
+    texts = [LONG, LONG * 9, MIDDLING, "Top", "cheap flights " * 20, '<a href="/">Home page</a> of all']
+    wrappers = ["div", "div", "div", "div", "article", "aside", 'div id="comments"']
+
+    def part():
+        wrapper = draw.choice(wrappers)
+        tags = draw.choices(["p", "div", "h2", "h1"], [5, 5, 2, 1], k=draw.randint(1, 4))
+        return f"<{wrapper}>{''.join(f'<{tag}>{draw.choice(texts)}</{tag}>' for tag in tags)}</{wrapper.split()[0]}>"
 
+    pages = [(no, None, "".join(part() for _ in range(draw.randint(1, 4)))) for no in range(400)]
+    for page in labelled_blocks(table(spark, pages, PAGES)).collect():
+        assert [(block.label, block.is_main) for block in page.blocks] == plain_passes(page.blocks)
+
+
+def article(page):
+    inner = re.search("<article>(.*)</article>", page, re.DOTALL).group(1)
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
+
+def share_extracted_exactly(spark, rewrite, rules=BlockRules(), scale="sf0.01"):
+    pages = dict(sample("pages", "page_id", "html", scale=scale))
+    found = extract_main_text(table(spark, [(no, None, rewrite(page)) for no, page in pages.items()], PAGES), rules)
+    return sum(row.text == article(pages[row.page_id]) for row in found.collect()) / len(pages)
+
+
+def without_hints(page):
+    return re.sub(r'(</?)(?:article|nav|footer|div class="\w+")>', r"\1div>", page)
+
+
+def test_the_measures_find_the_articles_without_any_hint_and_hints_alone_do_not(spark):
+    assert share_extracted_exactly(spark, without_hints) >= 0.97
+    no_rules = BlockRules(0, 0, 0.0, 0.0, max_link_density=1.0, max_link_density_in_content=1.0)
+    assert share_extracted_exactly(spark, str, no_rules) == 0
+
+
+def test_query_returns_the_articles_of_the_sample(spark):
     expected = [(*key, article(page), len(article(page))) for *key, page in sample("pages", "page_id", "url", "html")]
     assert_rows(queries.page_texts(spark, data_dir("sf0.01")), expected)
