@@ -46,9 +46,9 @@ def row_key(*more: str) -> list[Column]:
     ]
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the row key and a ``text`` that is never null."""
-    return docs.select(F.col("doc_id").cast("bigint"), *row_key(), or_empty("text").alias("text"))
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, the row key, a ``text`` that is never null, and any further expressions."""
+    return docs.select(F.col("doc_id").cast("bigint"), *row_key(), or_empty("text").alias("text"), *more)
 
 
 def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
@@ -57,6 +57,11 @@ def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def distinct_rows(docs: DataFrame, *more: str) -> DataFrame:
-    """Like ``keyed_rows``, with one row per key. Each task drops its own repeats before the shuffle."""
+    """Like ``keyed_rows``, with one row per key."""
+    return one_per_key(keyed_rows(docs, *more))
+
+
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """Any one of the rows of each row key. Each task drops its own repeats before the shuffle."""
     copy_no = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
-    return keyed_rows(docs, *more).withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
+    return rows.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")

@@ -1,8 +1,8 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal blocks of words.
 
-The mix is a sequence of blocks, cut into shards. A source's k-th block has the quotient target / (2k - 1),
-and blocks are seated in order of their quotients. So the whole mix is an apportionment, and so is every
-run of shards from the first: training may stop after any shard and will have seen the right proportions.
+The mix is a sequence of blocks, cut into shards. If a source's target takes n blocks, the last perhaps partly
+filled, its k-th has the quotient n / (2k - 1), and blocks are seated in order of their quotients. So every run of
+shards from the first is an apportionment: training may stop after any shard and will have seen the right mix.
 
 The quotas are then filled. Each source's documents are laid end to end in a seeded order, repeated as
 often as allowed, and that stream is cut into the blocks.
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from aidloom.functions.draws import uniform
 from aidloom.llm.documents import ROW_KEY, count_of, distinct_rows, row_key
 from aidloom.llm.steps import corpus_settings, shuffle_join
+from aidloom.operators.grouping import overall
 from aidloom.operators.joins import join_lookup
+from aidloom.operators.long_series import LongSeries
 from aidloom.operators.ordering import sort_with_position
 from aidloom.operators.sizing import shuffle_partitions
 from aidloom.storage.scratch import materialize, materialize_and_measure
 
-# Blocks shrink until the smallest target spans this many, which keeps every source within 1% of its target.
-_MIN_BLOCKS_PER_SOURCE = 200
+BLOCK_WORDS, SHARD_WORDS = 1024, 10_000_000
+
 _SLICES_PER_PARTITION = 4
 
 
@@ -40,7 +42,6 @@ class Mix:
     ``taken`` with repeats counted, and ``n_epochs``, the number of passes that take any of them.
     """
 
-    block_words: int
     quotas: DataFrame
     spans: DataFrame
     documents: DataFrame
@@ -62,8 +63,8 @@ def plan_mix(
     weight: Column,
     share: float = 1.0,
     max_epochs: int = 3,
-    block_words: int = 1024,
-    shard_words: int = 50_000_000,
+    block_words: int = BLOCK_WORDS,
+    shard_words: int = SHARD_WORDS,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of ``share`` times the words of ``docs``, which has ``doc_id``, ``source`` and ``text``.
@@ -77,26 +78,13 @@ def plan_mix(
     if share < 0 or min(max_epochs, block_words, shard_words) < 1:
         raise ValueError("the share must not be negative, and epochs, blocks and shards must not be empty")
     with corpus_settings(docs.sparkSession):
-        row_no = F.monotonically_increasing_id().alias("row_no")
-        sized = materialize(docs.select(row_no, "doc_id", *row_key("source"), "source", count_of("text").alias("size")))
-        sources, found = materialize_and_measure(
-            _capped_targets(_sources(sized, weight), share, max_epochs),
-            total=F.coalesce(F.sum(F.col("target").cast("decimal(28, 6)")), F.lit(0)).cast("double"),
-            smallest=F.coalesce(F.min(F.nullif("target", F.lit(0.0))), F.lit(0.0)),
-            n_sources=F.count("*"),
-            n_docs=F.coalesce(F.sum("n_docs"), F.lit(1)),
-        )
-        block_words = max(1, min(block_words, int(found["smallest"] / _MIN_BLOCKS_PER_SOURCE)))
-        n_blocks, shard_blocks = round(found["total"] / block_words), max(1, shard_words // block_words)
-        shares = sources.withColumn("share", F.try_divide("target", F.lit(found["total"])))
-        quotas = materialize(apportion(shares, found["n_sources"], n_blocks, shard_blocks))
-        streams = materialize(_seeded_streams(sized, sources, found["n_docs"], seed))
-        spans = materialize(_fill(quotas, streams, block_words, max_epochs, max(1, n_blocks // shard_blocks)))
+        sized = materialize(_sized(docs, seed))
+        sources = _capped_targets(_sources(sized, weight), share, max_epochs)
+        quotas, streams, spans = _seated(sized, sources, max_epochs, block_words, shard_words)
 
     taken = spans.groupBy("row_no").agg(F.sum("n_words").alias("taken"), (F.max("epoch") + 1).alias("n_epochs"))
     documents = shuffle_join(streams, taken, "row_no", "left").fillna(0, ["taken", "n_epochs"])
     return Mix(
-        block_words,
         quotas.select("shard", "source", "n_blocks"),
         spans.select("shard", "source", "doc_id", "epoch", "first_word", "n_words"),
         documents.select("doc_id", *ROW_KEY, "source", "size", "source_size", "target", "taken", "n_epochs"),
@@ -114,6 +102,27 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "n_epochs"))).select("row.*")
 
 
+def in_mix_order(
+    mixed: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 0
+) -> DataFrame:
+    """Arrange ``mixed_documents`` for training: per ``row``, a struct of its columns, the ``shard`` and ``rank``.
+
+    Tables have no order, so it is worked out again from the rows, with the settings of the mix. A source's first
+    copies come before its second ones, each document goes to the shard whose quota its first word fills, and
+    ascending ranks interleave the sources inside a shard. Wordless rows open the first shard.
+    """
+    with corpus_settings(mixed.sparkSession):
+        copies = LongSeries(materialize(_sized(mixed, seed)), ROW_KEY, ["row_no"], "copy_no", "n_copies").numbered()
+        draw = (F.col("copy_no") - 1 + F.col("draw")) / overall(copies, F.max("n_copies"))
+        sized = materialize(copies.withColumn("draw", draw).drop("copy_no", "n_copies"))
+        sources = _sources(sized, F.col("source_size")).withColumn("target", F.col("weight"))
+        _, streams, spans = _seated(sized, sources, 1, block_words, shard_words)
+    rank = F.when(F.col("size") > 0, (F.col("start") + F.col("size") / 2) / F.col("source_size")).alias("rank")
+    opening = spans.where("first_word = 0").select("row_no", "shard")
+    places = shuffle_join(streams, opening, "row_no", "left").select(*ROW_KEY, "shard", rank).fillna(0)
+    return shuffle_join(distinct_rows(mixed, "source"), places, ROW_KEY).select("row", "shard", "rank")
+
+
 def apportion(sources: DataFrame, n_sources: int, n_blocks: int, shard_blocks: int) -> DataFrame:
     """Repeat each source (``source_no``, ``share``) per ``shard``, with its ``first_block`` and ``n_blocks``.
 
@@ -139,6 +148,29 @@ def apportion(sources: DataFrame, n_sources: int, n_blocks: int, shard_blocks: i
     return quotas.where("n_blocks > 0").drop("seats")
 
 
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    row_no, size = F.monotonically_increasing_id().alias("row_no"), count_of("text").alias("size")
+    return docs.select(row_no, "doc_id", *row_key("source"), "source", size).withColumn("draw", uniform(seed, *ROW_KEY))
+
+
+def _seated(
+    sized: DataFrame, sources: DataFrame, max_epochs: int, block_words: int, shard_words: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The quotas that meet the sources' targets, the streams of their documents, and the spans where both overlap."""
+    n_blocks = F.ceil(_target_words() / block_words)
+    counts = {"n_blocks": F.sum(n_blocks), "n_sources": F.count("*"), "n_docs": F.sum("n_docs")}
+    sources, found = materialize_and_measure(sources, **counts)
+    house, shard_blocks = found["n_blocks"] or 0, max(1, shard_words // block_words)
+    shares = sources.withColumn("share", F.try_divide(n_blocks, F.lit(house)))
+    quotas = materialize(apportion(shares, found["n_sources"], house, shard_blocks))
+    streams = materialize(_seeded_streams(sized, sources, found["n_docs"] or 1))
+    return quotas, streams, materialize(_fill(quotas, streams, block_words, max_epochs, max(1, house // shard_blocks)))
+
+
+def _target_words() -> Column:
+    return F.round("target").cast("bigint")
+
+
 def _sources(sized: DataFrame, weight: Column) -> DataFrame:
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     numbered = sort_with_position(materialize(totals), ["source"], "source_no")
@@ -159,14 +191,14 @@ def _capped_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFr
         level = higher
 
 
-def _seeded_streams(sized: DataFrame, sources: DataFrame, n_docs: int, seed: int) -> DataFrame:
-    """Add ``start``, the words of the source before each document in the seeded order.
+def _seeded_streams(sized: DataFrame, sources: DataFrame, n_docs: int) -> DataFrame:
+    """Add ``start``, the words of the source before each document in the order of their draws.
 
     A source is summed in slices of that order, more of them the more rows it has, so that no task sorts
     a whole source.
     """
     slices_per_doc = _SLICES_PER_PARTITION * shuffle_partitions(sized.sparkSession) / n_docs
-    drawn = join_lookup(sized, sources, ["source"], match_nulls=True).withColumn("draw", uniform(seed, *ROW_KEY))
+    drawn = join_lookup(sized, sources, ["source"], match_nulls=True)
     drawn = drawn.withColumn("slice", F.floor(F.col("draw") * F.ceil(F.col("n_docs") * slices_per_doc)))
     slices = drawn.groupBy("source_no", "slice").agg(F.sum("size").alias("size"))
 
@@ -191,7 +223,8 @@ def _fill(quotas: DataFrame, streams: DataFrame, block_words: int, max_epochs: i
         return ranges.where(F.col(low) < F.col(high)).withColumn("bin", F.explode(bins))
 
     first, last = F.col("first_block"), F.col("first_block") + F.col("n_blocks")
-    wanted = in_bins(quotas.withColumns({"low": first * block_words, "high": last * block_words}), "low", "high")
+    words = {"low": first * block_words, "high": F.least(last * block_words, _target_words())}
+    wanted = in_bins(quotas.withColumns(words), "low", "high")
     passes = streams.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     begin = F.col("epoch") * F.col("source_size") + F.col("start")
     offered = in_bins(passes.withColumns({"begin": begin, "end": begin + F.col("size")}), "begin", "end")

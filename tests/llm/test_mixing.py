@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
+from aidloom.functions.draws import uniform
 from aidloom.llm import queries
-from aidloom.llm.mixing import apportion, mixed_documents, named_weights, plan_mix, repeating_weights
+from aidloom.llm.mixing import apportion, in_mix_order, mixed_documents, named_weights, plan_mix, repeating_weights
 from aidloom.sources.tables import inline_table
 from tests.llm.corpus import odd_rows, prose, runs_no_python, sample, table, words
 from tests.support import assert_rows, data_dir
@@ -37,29 +38,76 @@ def test_capped_source_passes_its_excess_on_and_spans_fill_the_quotas(spark):
     sizes = {"B": 300, "a": 100, "é": 10, None: 90}
     sources = [source for source, n_docs in sizes.items() for _ in range(n_docs)]
     docs = table(spark, [(doc_id, prose(doc_id, 20), source) for doc_id, source in enumerate(sources)], DOCS)
-    mix = plan_mix(docs, repeating_weights([1, 2, 3]), shard_words=900)
+    mix = plan_mix(docs, repeating_weights([1, 2, 3]), block_words=50, shard_words=900)
     rows, spans = mix.documents.collect(), mix.spans.collect()
     # Of 10,000 words, the third source can give 600; the others share 9,400 as 1 : 2 : 1.
     targets = {"B": 2350, "a": 4700, "é": 600, None: 2350}
     assert {row.source: row.target for row in rows} == pytest.approx(targets)
-    assert totals(rows, "source", "taken") == pytest.approx(targets, abs=mix.block_words)
+    assert totals(rows, "source", "taken") == targets
     assert max(row.taken for row in rows) == 60
     assert totals(spans, "doc_id", "n_words") == +totals(rows, "doc_id", "taken")
     blocks = totals(mix.quotas.collect(), "shard", "n_blocks")
-    assert [blocks[shard] * mix.block_words for shard in range(12)] == [900] * 11 + [99]
-    assert totals(spans, "shard", "n_words") == {shard: n * mix.block_words for shard, n in blocks.items()}
+    assert [blocks[shard] for shard in range(12)] == [18] * 11 + [2]
+    assert totals(spans, "shard", "n_words") == {shard: n * 50 for shard, n in blocks.items()}
     assert runs_no_python(mix.documents)
 
-    again = plan_mix(docs.repartition(5), repeating_weights([1, 2, 3]), shard_words=900)
+    again = plan_mix(docs.repartition(5), repeating_weights([1, 2, 3]), block_words=50, shard_words=900)
     assert_rows(again.documents, rows)
     reseeded = plan_mix(docs, repeating_weights([1, 2, 3]), seed=1).documents.collect()
     assert totals(reseeded, "doc_id", "taken") != totals(rows, "doc_id", "taken")
 
 
+def plain_fill(mix, block_words, shard_blocks):
+    """The words of each ``(shard, doc_id, epoch)``, from seating blocks one by one and filling them word by word."""
+    ordered = mix.documents.orderBy(uniform(0, "doc_key", "text_key")).collect()
+    streams = {}
+    for source, target in sorted({(row.source, row.target) for row in ordered}):
+        own = [row for row in ordered if row.source == source]
+        stream = [(row.doc_id, epoch) for epoch in range(3) for row in own for _ in range(row.size)][: round(target)]
+        streams[source] = [stream[at : at + block_words] for at in range(0, len(stream), block_words)]
+    seats, filled, house = Counter(), Counter(), sum(map(len, streams.values()))
+    for seat in range(house):
+        source = max(streams, key=lambda name: len(streams[name]) / house / (2 * seats[name] + 1))
+        filled.update((seat // shard_blocks, *word) for word in streams[source][seats[source]])
+        seats[source] += 1
+    return filled
+
+
+@pytest.fixture(scope="module")
+def uneven(spark):
+    """Three sources and a tiny one, with their mix in blocks of 64 words and shards of ten blocks."""
+    draw = random.Random(3)
+    rows = [(doc_id, prose(doc_id, draw.randint(1, 30)), draw.choice("aaaaaabbc")) for doc_id in range(400)]
+    docs = table(spark, [*rows, (400, "just three words", "tiny")], DOCS)
+    return docs, plan_mix(docs, repeating_weights([1, 2, 3]), block_words=64, shard_words=640)
+
+
+def test_blocks_keep_their_size_beside_a_tiny_source_and_are_filled_in_seeded_order(uneven):
+    _, mix = uneven
+    filled = [(*key, n_words) for key, n_words in plain_fill(mix, 64, 10).items()]
+    assert_rows(mix.spans.select("shard", "doc_id", "epoch", "n_words"), filled)
+    rows = mix.documents.collect()
+    assert +totals(rows, "doc_id", "taken") == totals(filled, 1, 3)
+    assert totals(rows, "source", "taken") == pytest.approx({row.source: row.target for row in rows}, abs=0.5)
+
+
+def test_mixed_documents_are_arranged_as_the_mix_planned(uneven):
+    docs, mix = uneven
+    placed = in_mix_order(mixed_documents(docs, mix), 64, 640).orderBy("shard", "rank").collect()
+    planned, written = Counter(), Counter()
+    for span in mix.spans.collect():
+        planned[span.shard, span.source] += span.n_words
+    for row, shard, _ in placed:
+        written[shard, row.source] += len(words(row.text))
+    assert all(abs(planned[key] - written[key]) < 30 for key in planned | written)
+    repeated = [row.doc_id for row, *_ in placed if row.source == "c"]
+    assert repeated == 3 * repeated[: len(set(repeated))]
+
+
 def test_odd_rows_are_repeated_whole(spark):
     rows = [(*row, None) for row in odd_rows()] + [(1, prose(1, 200_000), "unwanted"), (2, None, "empty")]
     docs = table(spark, rows, DOCS)
-    mix = plan_mix(docs, named_weights({None: 1, "empty": 5}), max_epochs=2, block_words=1)
+    mix = plan_mix(docs, named_weights({None: 1, "empty": 5}), max_epochs=2)
     sizes = [(doc_id, len(words(text)), source) for doc_id, text, source in rows]
     expected = [(doc_id, size, 0 if source else 2 * size) for doc_id, size, source in sizes]
     assert_rows(mix.documents.select("doc_id", "size", "taken"), expected)
@@ -83,4 +131,4 @@ def test_query_meets_the_targets_of_the_sample(spark):
     targets = {source: weight * per_weight for source, weight in weights.items()}
     assert len(rows) == len(source_of)
     assert {row["source"]: row["target"] for row in rows} == pytest.approx(targets)
-    assert totals(rows, "source", "taken") == pytest.approx(targets, rel=0.005)
+    assert totals(rows, "source", "taken") == pytest.approx(targets, abs=0.5)
