@@ -8,8 +8,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from aidloom.llm.kernels.batches import Bytes, binary_array, list_array, offsets_of
 
@@ -23,10 +21,13 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        # Imported here, so that the other operators work without this library.
+        import tokenizers
+
+        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _never_crosses_word_ends(json.loads(definition))
+        self._by_word = _never_crosses_word_ends(json.loads(definition), tokenizers.pre_tokenizers.ByteLevel.alphabet())
         self._token_bytes = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, np.int64)
         for token, number in self._tokenizer.get_vocab(with_added_tokens=False).items():
             self._token_bytes[number] = len(token)
@@ -79,7 +80,7 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
 
-def _never_crosses_word_ends(definition: dict) -> bool:
+def _never_crosses_word_ends(definition: dict, byte_alphabet: list[str]) -> bool:
     """Whether this is a byte-level tokenizer with the usual split, in which white space only starts tokens."""
     splitter = definition["pre_tokenizer"] or {}
     is_byte_level = splitter.get("type") == "ByteLevel"
@@ -89,7 +90,7 @@ def _never_crosses_word_ends(definition: dict) -> bool:
     spans_ends = any(set(_WORD_ENDS) & set(token["content"]) for token in added)
     model = definition["model"]
     alters_text = any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-    spells_all = "merges" in model and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+    spells_all = "merges" in model and set(byte_alphabet) <= model["vocab"].keys()
     return is_usual and spells_all and not (looks_around or spans_ends or alters_text or definition["normalizer"])
 
 

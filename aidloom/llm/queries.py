@@ -76,15 +76,17 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def token_digests(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None, place: tuple[str, str] | None = None
+) -> DataFrame:
     """Write documents as token files, read those back, and give each document's place and checksum.
 
     Without ``out_dir`` the files last until the application ends. ``tokenizer_dir`` defaults to the
-    environment's ``TOKENIZER_DIR``.
+    environment's ``TOKENIZER_DIR``, and ``place`` is that of ``write_token_files``.
     """
     folder = out_dir or scratch_folder(docs.sparkSession)
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    write_token_files(docs, folder, tokenizer_file, END_OF_DOCUMENT)
+    write_token_files(docs, folder, tokenizer_file, END_OF_DOCUMENT, place=place)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -130,7 +132,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class under a similarity of 0.8 between sets of four-word shingles."""
+    """Each document's class under a similarity of 0.8 between sets of four-word shingles.
+
+    That is a wider net than the five words by which documents are dropped: an edit spoils fewer short shingles.
+    """
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), Forest(shingle_words=4))
 
 

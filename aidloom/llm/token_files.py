@@ -1,6 +1,6 @@
 """A corpus as one stream of token ids, stored in patched frame-of-reference blocks.
 
-``FOLDER/segments`` has one file per shard, a range of ``doc_id``. Each of its rows is a segment of whole
+``FOLDER/segments`` has one file per shard, by default a range of ``doc_id``. Each of its rows is a segment of whole
 documents: their ids and lengths, the packed ``blocks`` (see ``kernels.patched_blocks``) and the index
 ``block_starts``. ``FOLDER/shards`` says where each shard starts in the stream, and is written last.
 
@@ -23,18 +23,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidloom.functions.common import as_column
+from aidloom.functions.draws import uniform
 from aidloom.llm.documents import ROW_KEY, keyed_texts
 from aidloom.llm.kernels.batches import binary_array, list_array, offsets_of, small_batches
 from aidloom.llm.kernels.encoding import Encoder
 from aidloom.llm.kernels.patched_blocks import pack, unpack
 from aidloom.llm.steps import corpus_settings
+from aidloom.operators.grouping import overall
 from aidloom.operators.joins import join_lookup
+from aidloom.operators.ordering import sort_with_position
 from aidloom.sources.tables import inline_table
 from aidloom.storage.files import literal_path
+from aidloom.storage.scratch import materialize, materialize_and_measure, scratch_scope
 
 # Segments are large, so the writer must look at a row group's size after every one.
 _ENVELOPE = {"compression": "none", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 _SEGMENTS_PER_LOOKUP = 6
+_MARKS_PER_SHARD = 256
 _SEGMENT = "offset long, n_tokens long, doc_ids array<long>, lengths array<int>, block_starts array<int>, blocks binary"
 
 
@@ -45,26 +51,26 @@ def write_token_files(
     end_id: int,
     percentile: float = 0.97,
     shard_bytes: int = 160_000_000,
+    place: tuple[str, str] | None = None,
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids in ascending order of ``doc_id``.
 
     ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library. A block's width fits the
-    ``percentile`` of its values. Shards take ``shard_bytes`` of text on average, or less so that every
-    core has one. Existing files are never overwritten.
+    ``percentile`` of its values. Each shard takes about ``shard_bytes`` of text, or less so that every core
+    has one. ``place`` names two columns that arrange the rows instead: the shard, from 0, and the order
+    inside it. Existing files are never overwritten.
 
     A null or empty text is just the end id. Every row is written, and whole: null ids come last, and rows
     with the same id are ordered by a hash of their text.
     """
     if not 0 <= percentile <= 1 or not 0 <= end_id < 2**31:
         raise ValueError("the percentile must be from 0 to 1, and the end id a non-negative 32-bit integer")
-    spark, texts = docs.sparkSession, keyed_texts(docs)
+    spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    with corpus_settings(spark):
-        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_shards = max(math.ceil(n_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
-        # The input partition lets a shard boundary fall inside a long run of identical rows.
-        ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(n_shards, *ROW_KEY, "origin")
-        ordered = ranged.sortWithinPartitions(*ROW_KEY).select("doc_id", F.make_valid_utf8("text").alias("text"))
+    with corpus_settings(spark), scratch_scope(spark):
+        texts, n_shards = _as_placed(docs, *place) if place else _in_ranges_of_ids(keyed_texts(docs), shard_bytes)
+        ordered = texts.repartitionById(n_shards, "shard").sortWithinPartitions("rank", *ROW_KEY)
+        ordered = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
         encode = partial(_encode, definition=definition, end_id=end_id, percentile=percentile)
         segments = ordered.mapInArrow(encode, _SEGMENT)
         segments.withColumn("shard", F.spark_partition_id()).write.options(**_ENVELOPE).parquet(f"{folder}/segments")
@@ -91,6 +97,36 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
     return overlapping.mapInArrow(_decode_part, "start long, ids binary")
 
 
+def _as_placed(docs: DataFrame, shard: str, rank: str) -> tuple[DataFrame, int]:
+    number = F.greatest(as_column(shard).cast("int"), F.lit(0))
+    placed = keyed_texts(docs, number.alias("shard"), as_column(rank).alias("rank"))
+    return placed, (placed.agg(F.max("shard")).first()[0] or 0) + 1
+
+
+def _in_ranges_of_ids(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The texts with a ``shard``, cut so that shards are alike in bytes rather than in rows, and the number of shards.
+
+    Each row draws a mark for every so many of its bytes. Only the marks are sorted, and every 256th ends a shard,
+    so shards differ from the mean by about a sixteenth, plus their last document.
+    """
+    # The input partition lets a shard end inside a long run of identical rows.
+    key = F.struct(*ROW_KEY, F.spark_partition_id().alias("origin"))
+    sizes = texts.select(key.alias("key"), (F.octet_length("text") + 1).alias("size"))
+    sizes, found = materialize_and_measure(sizes, total=F.coalesce(F.sum("size"), F.lit(1)))
+    n_shards = max(math.ceil(found["total"] / shard_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+    expected = F.col("size") * (n_shards * _MARKS_PER_SHARD / found["total"])
+    drawn = sizes.withColumn("n_marks", F.floor(expected + uniform(0, F.monotonically_increasing_id())).cast("int"))
+    marks = materialize(drawn.select(F.explode(F.array_repeat("key", "n_marks")).alias("key")))
+    last_marks = sort_with_position(marks, ["key"], "mark_no").where(F.col("mark_no") % _MARKS_PER_SHARD == 0)
+    ends = overall(last_marks, F.sort_array(F.collect_list("key")))
+    searched, shard = texts.withColumns({"key": key, "ends": ends, "shard": F.lit(0)}), F.col("shard")
+    # A binary search for the number of ends below the row's key.
+    for step in (1 << power for power in reversed(range(n_shards.bit_length()))):
+        is_beyond = (shard + step < n_shards) & (F.get("ends", shard + (step - 1)) < F.col("key"))
+        searched = searched.withColumn("shard", F.when(is_beyond, shard + step).otherwise(shard))
+    return searched.drop("key", "ends").withColumn("rank", F.col("doc_key")), n_shards
+
+
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder}/{name}"))
 

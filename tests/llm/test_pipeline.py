@@ -1,6 +1,7 @@
 """The pipeline: each stage against brute force on its own input, and the run as a whole."""
 
 from collections import Counter
+from itertools import pairwise
 
 import corpus_pipeline
 from aidloom.sources.tables import source_path
@@ -38,7 +39,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert 1 < max(Counter(mixed).values()) <= 3
     n_unseen, n_mixed = (sum(len(words(text)) for _, text in rows) for rows in (unseen, mixed))
     assert 0.99 * n_unseen < n_mixed < 1.1 * n_unseen
-    assert_rows(tokens, digests(mixed))
+    texts = dict(mixed)
+    written = [(row.doc_id, texts[row.doc_id]) for row in sorted(tokens, key=lambda row: row.start)]
+    assert_rows(written, mixed)
+    assert_rows(tokens, digests(written))
+    assert all(one != other for one, other in pairwise(written))
     assert_rows(corpus_pipeline.run(spark, folder), tokens)
 
 

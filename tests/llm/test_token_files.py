@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -24,9 +25,9 @@ def encoded(rows, name=queries.TOKENIZER):
 
 
 def digests(rows):
-    """``(doc_id, start, n_tokens, ids_crc32)`` of rows whose equal ids have equal texts."""
+    """``(doc_id, start, n_tokens, ids_crc32)`` of rows that are written in this order."""
     start = 0
-    for doc_id, ids in sorted(encoded(rows)):
+    for doc_id, ids in encoded(rows):
         yield doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
 
@@ -45,8 +46,8 @@ def test_round_trip_of_odd_rows(spark, tmp_path, name):
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found])[:-1]]
 
     stream = as_ids(b"".join(row.ids for row in found))
-    pieces = read_token_range(spark, str(tmp_path), 131, 20_001).orderBy("start").collect()
-    assert len(pieces) > 1 and as_ids(b"".join(piece.ids for piece in pieces)) == stream[131:20_001]
+    pieces = read_token_range(spark, str(tmp_path), 131, len(stream) - 99).orderBy("start").collect()
+    assert len(pieces) > 1 and as_ids(b"".join(piece.ids for piece in pieces)) == stream[131:-99]
 
 
 def test_shards_of_many_segments_keep_their_offsets(spark, tmp_path):
@@ -61,6 +62,30 @@ def test_shards_of_many_segments_keep_their_offsets(spark, tmp_path):
     assert_rows(found, expected)
 
 
+def shards_of(spark, folder):
+    """The ids in each shard, in the order written."""
+    shards = defaultdict(list)
+    for segment in spark.read.parquet(f"{folder}/segments").orderBy("shard", "offset").drop("blocks").collect():
+        shards[segment.shard] += segment.doc_ids
+    return shards
+
+
+def test_shards_are_alike_in_bytes_when_the_long_documents_lie_together(spark, tmp_path):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat(' the', IF(id BETWEEN 500 AND 599, 2500, 3)) AS text")
+    write_token_files(docs, str(tmp_path), tokenizer_file(), end_id=2, shard_bytes=50_000)
+    shards = shards_of(spark, tmp_path).values()
+    assert sum(shards, []) == list(range(4000))
+    assert max(sum(10_000 if 500 <= doc_id < 600 else 12 for doc_id in shard) for shard in shards) < 62_000 + 10_000
+
+
+def test_rows_can_be_given_their_shard_and_order(spark, tmp_path):
+    rows = [(1, "a", 3, 0.5), (2, "b", 3, 0.25), (3, "c", 0, 9.0), (1, "a", 0, 1.0), (4, None, None, None)]
+    docs = table(spark, rows, "doc_id long, text string, part int, turn double")
+    write_token_files(docs, str(tmp_path), tokenizer_file(), end_id=2, place=("part", "turn"))
+    assert shards_of(spark, tmp_path) == {0: [4, 1, 3], 3: [2, 1]}
+    assert [row.doc_id for row in read_token_files(spark, str(tmp_path)).orderBy("start").collect()] == [4, 1, 3, 2, 1]
+
+
 def test_empty_table_and_no_overwriting(spark, tmp_path):
     write_token_files(table(spark, []), str(tmp_path), tokenizer_file(), end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
@@ -69,5 +94,5 @@ def test_empty_table_and_no_overwriting(spark, tmp_path):
 
 
 def test_query_on_the_sample(spark):
-    expected = digests(sample("documents", "doc_id", "text", scale="sf0.001"))
+    expected = digests(sorted(sample("documents", "doc_id", "text", scale="sf0.001")))
     assert_rows(queries.token_stream(spark, data_dir("sf0.001")), expected)
