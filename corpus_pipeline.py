@@ -3,6 +3,8 @@
     spark-submit corpus_pipeline.py DATA OUT
 
 ``DATA`` holds the tables ``documents``, ``labels`` and ``benchmark``; the token files go to ``OUT``.
+Every stage reads texts whole however long they are, turns an empty table into an empty one, and accepts further
+columns of any name, which all but the last pass on.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from aidloom.llm.decontamination import drop_contaminated
-from aidloom.llm.mixing import mixed_documents, plan_mix, repeating_weights
+from aidloom.llm.mixing import in_mix_order, mixed_documents, plan_mix, repeating_weights
 from aidloom.llm.near_dedup import drop_near_duplicates
 from aidloom.llm.queries import SOURCE_WEIGHTS, read_corpus_table, token_digests, training_labels
 from aidloom.llm.steps import corpus_settings
@@ -23,28 +25,44 @@ from aidloom.storage.scratch import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labels, and drop the documents that the model rejects."""
+    """Learn toxicity from the labels, and drop the documents that the model rejects.
+
+    Null and empty texts stay. Each row is judged by its own text, whether its id is null or repeated.
+    """
     return drop_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by a similarity of 0.8 between five-word shingles."""
+    """Keep one document of each group linked by a similarity of 0.8 between five-word shingles.
+
+    The lowest id stays, null counting as the highest, and a repeated row stays once. Wordless texts link to nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and wordless texts stay. Each row is judged by its own text, whether its id is null or repeated.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its target share of the words."""
+    """Leave out or repeat documents until every source has its target share of the words.
+
+    A null source is a source, null and wordless texts are left out, and every row counts whatever its id.
+    """
     return mixed_documents(docs, plan_mix(docs, repeating_weights(SOURCE_WEIGHTS)))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the token files, and return each document's place and checksum as read back from them."""
-    return token_digests(docs, out_dir)
+    """Write a token file per shard of the mix, and return each document's place and checksum as read back.
+
+    Every row is written, a null or empty text as just the end id. The copies of a document lie an epoch apart.
+    """
+    arranged = in_mix_order(docs).select("row.doc_id", "row.text", "shard", "rank")
+    return token_digests(arranged, out_dir, place=("shard", "rank"))
 
 
 STAGES = [
