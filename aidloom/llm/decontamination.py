@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidloom.llm.documents import ROW_KEY, bind, count_of, keyed_rows, keyed_texts, words_of
-from aidloom.llm.steps import shuffle_join, stored_step
+from aidloom.llm.steps import shuffle_join, sparse_join, stored_step
 from aidloom.storage.scratch import materialize
 
 # Everything but ASCII controls, white space and punctuation belongs to a word.
@@ -64,7 +64,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``contamination`` finds nothing."""
-    return shuffle_join(keyed_rows(docs), _hits(docs, benchmark, matching), ROW_KEY, "left_anti").select("row.*")
+    return sparse_join(keyed_rows(docs), _hits(docs, benchmark, matching), ROW_KEY, "left_anti").select("row.*")
 
 
 @stored_step
@@ -77,7 +77,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFram
     sets = materialize(sets.select("window_no", "length", "n_shingles", "n_needed", "offset", "shingle"))
 
     seen = materialize(_occurrences(texts, sets, widths, matching))
-    found = _verified(_candidates(seen, _prefixes(sets, seen)), texts, windows)
+    found = _verified(materialize(_candidates(seen, _prefixes(sets, seen))), texts, windows)
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     per_item = found.select(*ROW_KEY, span.alias("span"), F.explode_outer("item_ids").alias("item_id"))
     per_text = per_item.groupBy(*ROW_KEY).agg(
@@ -147,7 +147,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, windows: DataFrame) -> Da
     def in_place(offset: Column) -> Column:
         return F.slice("stretch", offset, "width") == F.slice("window", offset, "width")
 
-    tries = shuffle_join(texts, candidates, ROW_KEY).select(*ROW_KEY, F.inline(bind(_normal_words(), with_stretches)))
+    tries = sparse_join(texts, candidates, ROW_KEY).select(*ROW_KEY, F.inline(bind(_normal_words(), with_stretches)))
     n_in_place = F.size(F.filter(F.sequence(F.lit(1), "n_shingles"), in_place))
     return shuffle_join(tries, windows.drop("length"), "window_no").where(n_in_place >= F.col("n_needed"))
 

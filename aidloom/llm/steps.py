@@ -8,6 +8,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aidloom.operators.bloom import BloomFilter
 from aidloom.session import temporary_settings
 from aidloom.storage.scratch import keeping_only_result
 
@@ -47,3 +48,14 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how
     aggregate on the same keys. Store such a side first.
     """
     return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
+
+
+def sparse_join(rows: DataFrame, found: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``shuffle_join``, where few ``rows`` have a match in ``found``, a stored table.
+
+    A Bloom filter of its keys goes first, so that the other rows, often whole texts, are not shuffled.
+    """
+    bloom = BloomFilter(found.select(*on))
+    joined = shuffle_join(bloom.possible(rows, on), found, on, how)
+    keeps_unmatched = how in ("left", "left_anti")
+    return joined.unionByName(bloom.impossible(rows, on), allowMissingColumns=True) if keeps_unmatched else joined
