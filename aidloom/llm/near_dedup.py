@@ -3,12 +3,15 @@
 1. Documents with the same shingle set become one node.
 2. Each tree sorts the nodes by a label of MinHash digits. Candidates are the neighbours in that order: in a
    sparse region those sharing the minimum prefix, in a crowded one those sharing a longer prefix.
-3. Candidates are confirmed on their full sets, and the links are closed into components.
+3. Candidates whose parity bitmaps allow a link are confirmed on their full sets, and closed into components.
 4. Going deeper skipped pairs. Where a crowded region is now one component they cannot matter; the other
-   regions are settled exactly, by a prefix filter on rare shingles across components.
+   regions are settled exactly. Sets of different components that share a rare shingle meet in blocks, whose
+   bitmaps are compared inside a task, so that only the few pairs that may be links ever become rows.
 
 So two linked sets end in one class whenever they share the minimum prefix in any tree. With the default
 forest, a pair at exactly 0.8 fails to do so three times in a million, and one at 0.85 twice in 100 million.
+Candidates grow in proportion to the corpus and its links. Only the comparison of bitmaps in step 4 grows faster,
+with the square of the number of texts made from one template that are alike without being linked.
 """
 
 from __future__ import annotations
@@ -25,13 +28,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidloom.llm.components import component_roots
-from aidloom.llm.documents import ROW_KEY, distinct_rows, keyed_texts
+from aidloom.llm.documents import ROW_KEY, keyed_rows, keyed_texts, one_per_key
 from aidloom.llm.kernels.batches import Bytes, small_batches
+from aidloom.llm.kernels.bitmaps import Bitmaps, alike_across, alike_row_by_row, bitmap
 from aidloom.llm.kernels.minhash import hashed_sets, neighbours, shingle_set, signature
-from aidloom.llm.steps import shuffle_join, stored_step
+from aidloom.llm.steps import shuffle_join, sparse_join, stored_step
+from aidloom.operators.bloom import BloomFilter
 from aidloom.storage.scratch import materialize
 
 _DIGIT_BYTES = 2
+_BLOCK_SETS, _LANE_BLOCKS = 256, 16
 
 
 @dataclass(frozen=True)
@@ -76,8 +82,12 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row of each class, with all its columns: that with the lowest id, and only once if it is repeated."""
-    survivors = _classes(keyed_texts(docs), forest).where("is_first").select(*ROW_KEY).distinct()
-    return shuffle_join(distinct_rows(docs), survivors, ROW_KEY, "left_semi").select("row.*")
+    verdicts = _classes(keyed_texts(docs), forest).groupBy(*ROW_KEY, "is_first").count()
+    # Most rows are the only one of their class, or the first, and the filter lets those stay where they are.
+    doubtful = BloomFilter(materialize(verdicts.where("count > 1 OR NOT is_first").select(*ROW_KEY)))
+    rows, survivors = keyed_rows(docs), doubtful.possible(verdicts.where("is_first"), ROW_KEY)
+    settled = shuffle_join(one_per_key(doubtful.possible(rows, ROW_KEY)), survivors, ROW_KEY, "left_semi")
+    return settled.unionByName(doubtful.impossible(rows, ROW_KEY)).select("row.*")
 
 
 @stored_step
@@ -102,10 +112,10 @@ def _linked_roots(nodes: DataFrame, texts: DataFrame, forest: Forest) -> DataFra
     found = materialize(_scan_forest(nodes, forest))
     involved = found.select(F.explode(F.array("node", "other")).alias("node")).dropna().distinct()
     examples = shuffle_join(nodes, involved, "node", "left_semi").select("node", "first.doc_key", "first.text_key")
-    node_texts = materialize(shuffle_join(texts, examples, ROW_KEY).select("node", "text").distinct())
+    node_texts = _with_bitmaps(sparse_join(texts, materialize(examples), ROW_KEY), forest)
 
     candidates = found.where("other IS NOT NULL").select("node", "other").distinct()
-    roots = component_roots(_confirmed(candidates, node_texts, forest))
+    roots = component_roots(_confirmed(_plausible(candidates, node_texts, forest), node_texts, forest))
     skipped = _skipped_candidates(found.where("other IS NULL").select("node", "region"), roots, node_texts, forest)
     if skipped.isEmpty() or (more := _confirmed(skipped, node_texts, forest)).isEmpty():
         return roots
@@ -126,6 +136,19 @@ def _scan_forest(nodes: DataFrame, forest: Forest) -> DataFrame:
     return ordered.mapInArrow(partial(_scan, forest=forest), "node long, other long, region binary")
 
 
+def _with_bitmaps(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Per ``node``, one ``text``, the ``size`` of its set and the set's ``bitmap``."""
+    schema = "node long, text string, size long, bitmap binary"
+    return materialize(texts.select("node", "text").distinct().mapInArrow(partial(_summarise, forest=forest), schema))
+
+
+def _plausible(pairs: DataFrame, node_texts: DataFrame, forest: Forest) -> DataFrame:
+    """The pairs that their bitmaps, a fraction of the size of their texts, do not rule out."""
+    ours = node_texts.select("node", "size", "bitmap")
+    both = shuffle_join(shuffle_join(pairs, ours, "node"), ours.toDF("other", "other_size", "other_bitmap"), "other")
+    return both.mapInArrow(partial(_compare_rows, forest=forest), "node long, other long")
+
+
 @stored_step
 def _confirmed(pairs: DataFrame, node_texts: DataFrame, forest: Forest) -> DataFrame:
     texts = node_texts.select("node", F.col("text").cast("binary"))
@@ -139,11 +162,11 @@ def _skipped_candidates(members: DataFrame, roots: DataFrame, node_texts: DataFr
     members = materialize(_with_roots(members, roots))
     mixed = materialize(members.groupBy("region").agg(_is_mixed()).where("is_mixed"))
     unsettled = shuffle_join(members, mixed, "region", "left_semi").select("node", "root").distinct()
-    listed = shuffle_join(node_texts, unsettled, "node")
+    listed = shuffle_join(node_texts.select("node", "text"), unsettled, "node")
     schema = "node long, root long, size long, shingle long"
     listed = materialize(listed.mapInArrow(partial(_list_shingles, forest=forest), schema))
     rare = materialize(_rare_passages(materialize(_shared_passages(listed)), *forest.ratio))
-    return _pairs_across_components(rare, *forest.ratio)
+    return _pairs_across_components(rare, node_texts, forest)
 
 
 def _shared_passages(listed: DataFrame) -> DataFrame:
@@ -175,21 +198,42 @@ def _rare_passages(passages: DataFrame, above: int, below: int) -> DataFrame:
     return needed.withColumn("rank", rank).where(F.col("rank") * below >= F.col("size") * above)
 
 
-def _pairs_across_components(rare: DataFrame, above: int, below: int) -> DataFrame:
-    """Pair components before their members, so that no work is spent inside one."""
-    # A pair that first meets in a passage overlaps in at most its rank, which limits the partner's size.
-    reach = F.call_function("div", F.col("rank") * (above + below), F.lit(above)) - F.col("size")
-    ours = rare.select("passage", "root", "node", "size", reach.alias("reach"))
-    theirs = ours.toDF("passage", "other_root", "other", "other_size", "other_reach")
-    within_reach = F.expr("other_size <= reach AND size <= other_reach")
-    groups = ours.groupBy("passage", "root").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    # The smaller set of a linked pair is within its own reach, which rules out most that share a template.
-    smaller = groups.where("size <= reach").toDF("passage", "other_root", "other_size", "other_reach")
-    meeting = shuffle_join(groups, smaller, "passage").where((F.col("root") != F.col("other_root")) & within_reach)
-    halves = shuffle_join(ours, meeting.select("passage", "root", "other_root"), ["passage", "root"])
-    partners = theirs.where("other_size <= other_reach")
-    pairs = shuffle_join(halves, partners, ["passage", "other_root"]).where(within_reach).where("other_size <= size")
-    return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
+def _pairs_across_components(rare: DataFrame, node_texts: DataFrame, forest: Forest) -> DataFrame:
+    """Compare the sets of each passage block by block. Blocks of one and the same component never meet."""
+    above, below = forest.ratio
+    # The smaller set of a linked pair meets the other in a still shorter prefix, which rules out most templates.
+    may_be_smaller = F.col("rank") * (above + below) >= F.col("size") * (2 * above)
+    members = rare.select("passage", "root", "node", may_be_smaller.alias("may_be_smaller"))
+    members = shuffle_join(members, materialize(_bundles(members)), ["passage", "root"])
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+    described = shuffle_join(dealt, node_texts.select("node", "size", "bitmap"), "node")
+    own, blocks = F.struct("node", "root", "size", "bitmap"), described.groupBy("passage", "bundle", "block")
+    lists = {"sets": F.collect_list(own), "smaller": F.collect_list(F.when(F.col("may_be_smaller"), own))}
+    blocks = materialize(blocks.agg(*(sets.alias(name) for name, sets in lists.items())))
+
+    # Lanes of blocks are paired before any block moves, and the work of a large passage is shared by lane.
+    blocks = blocks.withColumn("lane", F.struct("bundle", F.expr(f"block DIV {_LANE_BLOCKS}").alias("number")))
+    ours = blocks.select("passage", "lane", "sets")
+    theirs = blocks.where(F.size("smaller") > 0).select("passage", F.col("lane").alias("other_lane"), "smaller")
+    meeting = shuffle_join(ours.drop("sets").distinct(), theirs.drop("smaller").distinct(), "passage")
+    meeting = meeting.where("lane.bundle != other_lane.bundle OR lane.bundle < 0")
+    halves = shuffle_join(ours, meeting, ["passage", "lane"])
+    paired = shuffle_join(halves, theirs, ["passage", "other_lane"]).select("sets", "smaller")
+    return paired.mapInArrow(partial(_compare_blocks, forest=forest), "node long, other long").distinct()
+
+
+def _bundles(members: DataFrame) -> DataFrame:
+    """Per ``passage`` in which two components can meet and per ``root``, its ``bundle`` and that one's ``n_blocks``.
+
+    A component that fills a block is a bundle of its own, named by its root. All others are bundle -1.
+    """
+    counts = F.count("*").alias("n_sets"), F.bool_or("may_be_smaller").alias("may_be_smaller")
+    bundle = F.when(F.col("n_sets") >= _BLOCK_SETS, F.col("root")).otherwise(-1)
+    groups = materialize(members.groupBy("passage", "root").agg(*counts).withColumn("bundle", bundle))
+    passages = groups.groupBy("passage").agg(_is_mixed(), counts[1]).where("is_mixed AND may_be_smaller")
+    sizes = groups.groupBy("passage", "bundle").agg(F.ceil(F.sum("n_sets") / _BLOCK_SETS).alias("n_blocks"))
+    needed = materialize(shuffle_join(sizes, materialize(passages), "passage", "left_semi"))
+    return shuffle_join(groups.select("passage", "root", "bundle"), needed, ["passage", "bundle"])
 
 
 def _is_mixed() -> Column:
@@ -232,6 +276,30 @@ def _scan(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.Reco
         yield pa.record_batch({"node": nodes[members], "other": pa.nulls(len(members), pa.int64()), "region": prefixes})
 
 
+def _summarise(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        sets = list(hashed_sets(batch["text"], forest.shingle_words))
+        summary = {"size": list(map(len, sets)), "bitmap": list(map(bitmap, sets))}
+        yield pa.record_batch({"node": batch["node"], "text": batch["text"]} | summary)
+
+
+def _compare_rows(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sides = (Bitmaps.of(batch[f"{side}size"], batch[f"{side}bitmap"]) for side in ("", "other_"))
+        yield batch.select(["node", "other"]).filter(alike_row_by_row(*sides, forest.ratio))
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = [np.zeros((2, 0), np.int64)]
+        for blocks in zip(batch["sets"], batch["smaller"]):
+            (nodes, roots, *ours), (others, other_roots, *theirs) = (block.values.flatten() for block in blocks)
+            for first, second in alike_across(Bitmaps.of(*ours), Bitmaps.of(*theirs), forest.ratio):
+                are_apart = roots.to_numpy()[first] != other_roots.to_numpy()[second]
+                pairs.append(np.sort([nodes.to_numpy()[first], others.to_numpy()[second]], axis=0)[:, are_apart])
+        yield pa.record_batch(dict(zip(("node", "other"), np.concatenate(pairs, axis=1))))
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     above, below = forest.ratio
     set_of = lru_cache(maxsize=4)(partial(shingle_set, size=forest.shingle_words))

@@ -3,11 +3,14 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from aidloom.llm import queries
+from aidloom.llm import near_dedup, queries
 from aidloom.llm.components import component_roots
-from aidloom.llm.near_dedup import Forest, _skipped_candidates, drop_near_duplicates, near_duplicate_classes
+from aidloom.llm.kernels.bitmaps import Bitmaps, alike_across, alike_row_by_row, bitmap
+from aidloom.llm.near_dedup import Forest, drop_near_duplicates, near_duplicate_classes
 from aidloom.sources.tables import inline_table
 from aidloom.storage.scratch import materialize
 from tests.llm.corpus import odd_rows, prose, sample, table, words
@@ -90,8 +93,58 @@ def test_an_outsider_meets_only_the_smallest_of_a_group_that_it_overlaps_equally
     texts.append((outsider, f"{template} {numbered(900, 920)}"))
     members = inline_table(spark, [(node, "crowd") for node, _ in texts], "node long, region string")
     roots = inline_table(spark, [(node, 0) for node in range(1, outsider)], "node long, root long")
-    pairs = _skipped_candidates(members, roots, inline_table(spark, texts, "node long, text string"), Forest())
-    assert_rows(pairs, [(smallest, outsider)])
+    node_texts = near_dedup._with_bitmaps(inline_table(spark, texts, "node long, text string"), Forest())
+    assert_rows(near_dedup._skipped_candidates(members, roots, node_texts, Forest()), [(smallest, outsider)])
+
+
+def filled_forms(n_docs):
+    """Texts of one template of 200 words, of which twelve are drawn from eight each, and their linked pairs."""
+    choices = np.random.default_rng(0).integers(8, size=(n_docs, 12))
+    texts = [" ".join(f"v{own[at // 17]}" if at % 17 == 8 else f"w{at}" for at in range(200)) for own in choices]
+    # A differing word spoils four of 197 shingles, so up to five may differ.
+    return list(enumerate(texts)), np.argwhere(np.triu((choices[:, None] != choices).sum(axis=2) <= 5, 1))
+
+
+def test_a_template_loses_no_link_and_only_plausible_pairs_carry_their_texts(spark, monkeypatch):
+    n_pairs, confirm = [], near_dedup._confirmed
+
+    def counting(pairs, *rest):
+        n_pairs.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    monkeypatch.setattr(near_dedup, "_BLOCK_SETS", 64)
+    rows, links = filled_forms(1500)
+    found = near_duplicate_classes(table(spark, rows), Forest(shingle_words=4)).collect()
+    first = {row.doc_id: row.component_id for row in found}
+    assert all(first[one] == first[other] for one, other in links)
+    assert {doc_id for doc_id in first if first[doc_id] != doc_id} <= set(links.ravel())
+    assert len(links) > 200 and sum(n_pairs) < 12 * len(links)
+
+
+def test_large_components_meet_each_other_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_BLOCK_SETS", 8)
+    monkeypatch.setattr(near_dedup, "_LANE_BLOCKS", 2)
+    rows, links = filled_forms(600)
+    root = {node: node % 3 if node < 450 else node for node, _ in rows}
+    members = inline_table(spark, [(node, "crowd") for node in root], "node long, region string")
+    forest, roots = Forest(shingle_words=4), inline_table(spark, list(root.items()), "node long, root long")
+    node_texts = near_dedup._with_bitmaps(inline_table(spark, rows, "node long, text string"), forest)
+    candidates = near_dedup._skipped_candidates(members, roots, node_texts, forest)
+    found = near_dedup._confirmed(candidates, node_texts, forest)
+    assert_rows(found, [(one, other) for one, other in links.tolist() if root[one] != root[other]])
+
+
+def test_bitmaps_of_any_widths_never_rule_out_a_link():
+    draw = np.random.default_rng(1)
+    pool = draw.integers(2**63, size=700, dtype=np.uint64)
+    sets = [set(pool[start : start + size]) for size in range(1, 600, 7) for start in (0, size // 9, size // 4)]
+    summary = Bitmaps.of(pa.array(map(len, sets)), pa.array(bitmap(np.array(list(each))) for each in sets))
+    passed = {pair for found in alike_across(summary, summary, (4, 5)) for pair in zip(*found)}
+    linked = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if 5 * len(a & b) >= 4 * len(a | b)}
+    assert linked <= passed and len(passed) < 1.2 * len(linked)
+    shifted = Bitmaps(*(part if part is summary.words else np.roll(part, -4) for part in summary))
+    assert alike_row_by_row(summary, shifted, (4, 5)).tolist() == [(no, no + 4) in passed for no in range(len(sets))]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
