@@ -1,34 +1,36 @@
-"""A compressed full-text index over integers (Ferragina and Manzini, "Indexing Compressed Text", 2005)."""
+"""A compressed full-text index over integers, and the matching statistics of texts streamed through it.
+
+See Ferragina and Manzini, "Indexing Compressed Text", 2005, and Ohlebusch, Gog and Kügel, "Computing Matching
+Statistics and Maximal Exact Matches on Compressed Full-Text Indexes", 2010.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
+from aidloom.llm.kernels.batches import run_starts
 from aidloom.llm.kernels.induced_sorting import suffix_array
 
-_QUERIES_AT_ONCE = 1 << 15
+_STREAMS_AT_ONCE = 1 << 15
+_SEPARATOR = 1
 
 
 class FMIndex:
-    """The Burrows-Wheeler transform of a text, held as a levelwise wavelet tree (a wavelet matrix).
+    """The Burrows-Wheeler transform of some texts, held as a levelwise wavelet tree (a wavelet matrix).
 
-    It takes two bits per symbol and level, one for the bit and one for the counts that make a rank a
-    single lookup. Neither the text nor its suffix array is kept.
+    It takes two bits per symbol and level, one for the bit and one for the counts that make a rank a single
+    lookup. Neither the texts nor their suffix array are kept. A string is an interval of sorted suffixes, and for
+    each such interval the index knows the lowest ``owner`` of a text that has it, and the next wider interval.
     """
 
-    def __init__(self, text: np.ndarray):
-        """Index a text of positive integers."""
-        text = np.append(text, 0).astype(np.int32)
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray, owners: np.ndarray):
+        """Index the texts of non-negative integers that begin at ``offsets``."""
+        text = np.append(np.insert(symbols + _SEPARATOR + 1, offsets[1:], _SEPARATOR), 0).astype(np.int32)
+        suffixes = suffix_array(text)
         self.size = len(text)
-        transformed = text.take(suffix_array(text) - 1)
-        self._levels = []
-        for bit in range(int(text.max()).bit_length()):
-            is_one = (transformed >> bit & 1).astype(bool)
-            words = np.packbits(np.pad(is_one, (0, 32 - self.size % 32)), bitorder="little").view("<u4")
-            ones = np.bitwise_count(words)
-            ones_before = np.cumsum(ones, dtype=np.uint32) - ones
-            self._levels.append((words, ones_before, np.uint32(self.size - np.count_nonzero(is_one))))
-            transformed = np.concatenate((transformed.compress(~is_one), transformed.compress(is_one)))
+        self._levels = _wavelet_levels(text.take(suffixes - 1))
+        owner = np.append(np.repeat(owners, np.diff(offsets) + 1), 0).astype(np.int32).take(suffixes)
+        self._nest_intervals(text, suffixes, owner)
 
     def extend(self, intervals: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """One step of backward search: from intervals of sorted suffixes to those with a symbol in front.
@@ -36,6 +38,7 @@ class FMIndex:
         ``intervals`` has a row of starts and a row of ends. The levels run from the lowest bit to the
         highest, so the position reached at the last one is already the place in the sorted text.
         """
+        symbols = (symbols + _SEPARATOR + 1).astype(np.uint32)
         for bit, (words, ones_before, n_zeros) in enumerate(self._levels):
             word = (intervals >> 5).astype(np.intp)
             below = (np.uint32(1) << (intervals & 31)) - 1
@@ -44,22 +47,69 @@ class FMIndex:
             intervals = zeros + (symbols >> bit & 1) * (n_zeros + ones - zeros)
         return intervals * (symbols >> len(self._levels) == 0)
 
-    def matching_statistics(
-        self, stream: np.ndarray, ends: np.ndarray, limit: int, min_occurrences: int = 1
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Per end position, how many of the ``limit`` symbols before it occur together in the index.
+    def matching_statistics(self, symbols: np.ndarray, offsets: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Per position of some texts, the longest stretch from there that an indexed text of a lower owner has.
 
-        A match must occur ``min_occurrences`` times. The second array is the start of
-        the match's interval, which is the same for two full-length matches only if they are equal.
+        Each text is streamed once, from its end, and the match is carried from one position to the next. Where it
+        cannot be extended, it is cut back to the next wider interval and tried again, so a text takes at most two
+        steps per symbol. Many texts advance side by side.
         """
-        stream = stream.astype(np.uint32)
-        lengths, interval_starts = np.zeros(len(ends), np.int32), np.zeros(len(ends), np.int64)
-        for begin in range(0, len(ends), _QUERIES_AT_ONCE):
-            alive = np.arange(begin, min(begin + _QUERIES_AT_ONCE, len(ends)))
-            intervals = np.repeat(np.array([[0], [self.size]], np.uint32), len(alive), axis=1)
-            for length in range(1, limit + 1):
-                intervals = self.extend(intervals, stream.take(ends.take(alive) - length))
-                found = intervals[1] - intervals[0] >= min_occurrences
-                alive, intervals = alive.compress(found), intervals.compress(found, axis=1)
-                lengths[alive], interval_starts[alive] = length, intervals[0]
-        return lengths, interval_starts
+        statistics, texts = np.zeros(len(symbols), np.int32), np.flatnonzero(np.diff(offsets))
+        for text in np.split(texts, range(_STREAMS_AT_ONCE, len(texts), _STREAMS_AT_ONCE)):
+            at, length = offsets[text + 1] - 1, np.zeros(len(text), np.int32)
+            match = np.repeat(np.array([[0], [self.size]], np.uint32), len(text), axis=1)
+            while len(text):
+                longer = self.extend(match, symbols.take(at))
+                is_found = (longer[0] < longer[1]) & (self._lowest_owner(longer) < owners.take(text))
+                statistics[at] = (length + 1) * is_found
+                at = at - (is_found | (length == 0))
+                wider, shorter = self._widen(match)
+                match, length = np.where(is_found, longer, wider), np.where(is_found, length + 1, shorter)
+                goes_on = at >= offsets.take(text)
+                text, at, length, match = (state.compress(goes_on, axis=-1) for state in (text, at, length, match))
+        return statistics
+
+    def _nest_intervals(self, text: np.ndarray, suffixes: np.ndarray, owner: np.ndarray) -> None:
+        """Per border between sorted suffixes, the symbols they share and the interval of all that share those."""
+        self._shared, self._owner = np.zeros(self.size + 1, np.int32), owner
+        self._around = np.repeat(np.array([[0], [self.size]], np.uint32), self.size + 1, axis=1)
+        found, inner, depth = [], np.arange(1, self.size, dtype=np.int32), 0
+        while len(inner):
+            following = text.take(suffixes.take(inner) + depth)
+            ends_here = (following != text.take(suffixes.take(inner - 1) + depth)) | (following == _SEPARATOR)
+            firsts = run_starts(inner - np.arange(len(inner), dtype=np.int32))
+            starts, ends = inner.take(firsts) - 1, inner.take(np.append(firsts[1:], 0) - 1) + 1
+            lowest = np.minimum(np.minimum.reduceat(owner.take(inner), firsts), owner.take(starts))
+            borders, run = inner.compress(ends_here), np.searchsorted(firsts, np.flatnonzero(ends_here), "right") - 1
+            self._shared[borders], self._around[:, borders] = depth, (starts.take(run), ends.take(run))
+            found.append(np.stack((starts, ends, lowest)).take(run[run_starts(run)], axis=1))
+            inner, depth = inner.compress(~ends_here), depth + 1
+        self._lowest = np.zeros(self.size + 1, np.int32)
+        for starts, ends, lowest in found[1:]:
+            self._lowest[self._slot(starts, ends)] = lowest
+
+    def _slot(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A place that no other interval of several suffixes has: its end, unless the next wider one ends there too."""
+        return np.where(self._shared.take(start) <= self._shared.take(end), end - 1, start)
+
+    def _lowest_owner(self, intervals: np.ndarray) -> np.ndarray:
+        start, end = intervals.astype(np.intp)
+        of_several = self._lowest.take(self._slot(start, end))
+        return np.where(end - start > 1, of_several, self._owner.take(start, mode="clip"))
+
+    def _widen(self, intervals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        start, end = intervals.astype(np.intp)
+        border = np.where(self._shared.take(start) <= self._shared.take(end), end, start)
+        return self._around.take(border, axis=1), self._shared.take(border)
+
+
+def _wavelet_levels(transformed: np.ndarray) -> list[tuple]:
+    levels = []
+    for bit in range(int(transformed.max()).bit_length()):
+        is_one = (transformed >> bit & 1).astype(bool)
+        words = np.packbits(np.pad(is_one, (0, 32 - len(is_one) % 32)), bitorder="little").view("<u4")
+        ones = np.bitwise_count(words)
+        ones_before = np.cumsum(ones, dtype=np.uint32) - ones
+        levels.append((words, ones_before, np.uint32(len(is_one) - np.count_nonzero(is_one))))
+        transformed = np.concatenate((transformed.compress(~is_one), transformed.compress(is_one)))
+    return levels

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from aidloom.llm.documents import ROW_KEY, keyed_texts
 from aidloom.llm.kernels.batches import Bytes, Words, list_array, offsets_of, ranges, run_starts, small_batches
 from aidloom.llm.kernels.minimizers import anchor_runs
-from aidloom.llm.steps import shuffle_join, stored_step
+from aidloom.llm.steps import shuffle_join, sparse_join, stored_step
 from aidloom.operators.joins import join_lookup
 from aidloom.operators.sizing import shuffle_partitions
 from aidloom.storage.scratch import materialize, materialize_and_measure
@@ -39,20 +39,26 @@ _SALTS_PER_SHARD = 3
 
 @dataclass(frozen=True)
 class Shard:
-    """The distinct excerpts of one shard, and per window its flat start and the excerpt that it is in."""
+    """The distinct excerpts of one shard with the ``n_copies`` and the earliest ``doc`` of each.
+
+    Per window, ``starts`` has its flat start and ``excerpt`` the one that it is in.
+    """
 
     units: Bytes | Words
     window: int
     starts: np.ndarray
     excerpt: np.ndarray
+    n_copies: np.ndarray
+    doc: np.ndarray
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
     """How to find repeats of ``window`` units.
 
-    ``group_windows`` gives a shard's windows small numbers, equal exactly for equal windows. ``anchor_lengths``
-    ascend to ``window``. A shard has about ``shard_units`` units, which bounds the memory of a task. With
+    ``judge_windows`` tells for each window of a shard whether it is repeated, and its ``earliest`` document: a
+    key below the excerpt's own if a lower one has the window, else that own key. ``anchor_lengths`` ascend to
+    ``window``. A shard has about ``shard_units`` units, which bounds the memory of a task. With
     ``spares_earliest``, the first document keeps its windows.
     """
 
@@ -60,7 +66,7 @@ class RepeatSearch:
     window: int
     anchor_lengths: tuple[int, ...]
     shard_units: int
-    group_windows: Callable[[Shard], np.ndarray]
+    judge_windows: Callable[[Shard], tuple[np.ndarray, np.ndarray]]
     spares_earliest: bool
 
     def __post_init__(self):
@@ -71,7 +77,7 @@ class RepeatSearch:
 def remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """Per row: ``doc_id``, ``n_units``, ``n_removed``, the maximal removed ``spans`` and the bytes ``kept``."""
     texts = keyed_texts(docs).withColumns({"text": F.col("text").cast("binary"), "n_copies": F.lit(1).cast("bigint")})
-    marked = shuffle_join(texts, _spans_per_text(texts, search), ROW_KEY, "left").select("doc_id", "text", "spans")
+    marked = sparse_join(texts, _spans_per_text(texts, search), ROW_KEY, "left").select("doc_id", "text", "spans")
     schema = "doc_id long, n_units long, n_removed long, spans array<struct<start: int, end: int>>, kept binary"
     return marked.mapInArrow(partial(_cut_spans, search=search), schema)
 
@@ -93,7 +99,7 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 
 @stored_step
 def _excerpts(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    wanted = shuffle_join(texts.select(*ROW_KEY, "n_copies", "text"), _shared_runs(texts, search), ROW_KEY)
+    wanted = sparse_join(texts.select(*ROW_KEY, "n_copies", "text"), _shared_runs(texts, search), ROW_KEY)
     schema = "doc_key long, text_key long, n_copies long, anchor long, offset int, n_units int, text binary"
     return wanted.mapInArrow(partial(_cut_runs, search=search), schema).withColumn("excerpt_key", F.xxhash64("text"))
 
@@ -105,7 +111,7 @@ def _shared_runs(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     runs = texts.select(*ROW_KEY, "n_copies", "text").mapInArrow(partial(_find_runs, search=search), schema)
     runs = materialize(runs)
     counted = runs.groupBy("anchor").agg(F.sum("n_places").alias("n_places"))
-    shared = shuffle_join(runs, materialize(counted.where("n_places > 1").select("anchor")), "anchor", "left_semi")
+    shared = sparse_join(runs, materialize(counted.where("n_places > 1").select("anchor")), ["anchor"], "left_semi")
     return shared.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end", "anchor")).alias("runs"))
 
 
@@ -146,16 +152,8 @@ def _search_shard(table: pa.Table, search: RepeatSearch) -> pa.Table:
     units = search.units(table["text"].combine_chunks())
     n_windows = np.diff(units.offsets) - search.window + 1
     starts, excerpt = ranges(units.offsets[:-1], n_windows), np.repeat(np.arange(len(table)), n_windows)
-    n_copies, doc = (table[name].to_numpy().repeat(n_windows) for name in ("n_copies", "doc_key"))
-    is_salted = (table["n_salts"].to_numpy() > 1).repeat(n_windows)
-
-    group = search.group_windows(Shard(units, search.window, starts, excerpt))
-    is_repeated = (np.bincount(group, n_copies) > 1).take(group)
-    earliest = doc
-    if search.spares_earliest or is_salted.any():
-        first_docs = np.full(group.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(first_docs, group, doc)
-        earliest = np.where(is_repeated, first_docs.take(group), doc)
+    shard = Shard(units, search.window, starts, excerpt, table["n_copies"].to_numpy(), table["doc_key"].to_numpy())
+    is_repeated, earliest = search.judge_windows(shard)
 
     def stretches(windows: np.ndarray, with_text: bool) -> pa.Table:
         heads = run_starts(excerpt[windows], earliest[windows], windows - np.arange(len(windows)))
@@ -165,10 +163,10 @@ def _search_shard(table: pa.Table, search: RepeatSearch) -> pa.Table:
         if with_text:
             text = units.pieces(starts[firsts], starts[firsts] + lengths)
         place = {"start": start.astype(np.int32), "end": (start + lengths).astype(np.int32)}
-        keys = {name: table[name].take(excerpt[firsts]) for name in _EXCERPT_KEY}
-        return pa.table(keys | place | {"earliest": earliest[firsts], "n_copies": n_copies[firsts], "text": text})
+        own = {name: table[name].take(excerpt[firsts]) for name in (*_EXCERPT_KEY, "n_copies")}
+        return pa.table(own | place | {"earliest": earliest[firsts], "text": text})
 
-    to_pass_on = np.flatnonzero(is_salted & (doc == earliest))
+    to_pass_on = np.flatnonzero((table["n_salts"].to_numpy() > 1).take(excerpt) & (shard.doc.take(excerpt) == earliest))
     return pa.concat_tables([stretches(np.flatnonzero(is_repeated), False), stretches(to_pass_on, True)])
 
 

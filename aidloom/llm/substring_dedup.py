@@ -1,4 +1,4 @@
-"""Removing passages that an earlier document already has, found by backward search in per-shard FM-indexes."""
+"""Removing passages that an earlier document already has, by matching statistics on per-shard FM-indexes."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from aidloom.llm.kernels.batches import Words
 from aidloom.llm.kernels.fm_index import FMIndex
 from aidloom.llm.repeats import RepeatSearch, Shard, remove_repeats
 
-_SEPARATOR = 1
-
 
 def remove_seen_passages(docs: DataFrame, min_words: int = 13, shard_words: int = 1_000_000) -> DataFrame:
     """Remove each word under ``min_words`` consecutive words that a document with a smaller id also has.
@@ -25,19 +23,19 @@ def remove_seen_passages(docs: DataFrame, min_words: int = 13, shard_words: int
     about 100 bytes of memory per word of ``shard_words`` while its index is built.
     """
     anchor_lengths = (max(1, min_words * 2 // 5), max(1, min_words * 3 // 4), min_words)
-    search = RepeatSearch(Words, min_words, anchor_lengths, shard_words, _group_windows, spares_earliest=True)
+    search = RepeatSearch(Words, min_words, anchor_lengths, shard_words, _judge_windows, spares_earliest=True)
     cut = remove_repeats(docs, search).withColumnsRenamed({"n_units": "n_words", "kept": "text"})
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
-def _group_windows(shard: Shard) -> np.ndarray:
-    """Stream the shard's excerpts through its index, and report the interval of each match as long as a window."""
+def _judge_windows(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+    """Stream the shard's excerpts through its index, each matching only what an earlier document has.
+
+    Consecutive positions whose match is as long as a window make up one maximal interval to remove. The later
+    copies of an excerpt, which were indexed as one, match as a whole.
+    """
     # Numbered in order of appearance, words would form long ascending runs, the slow case of induced sorting.
-    numbers = np.random.default_rng(0).permutation(len(shard.units.vocabulary)) + _SEPARATOR + 1
-    text = np.insert(numbers.take(shard.units.symbols), shard.units.offsets[1:], _SEPARATOR)
-    index = FMIndex(text)
-
-    # Every window finds itself in the index, so a match takes two occurrences. Without one it is a group alone.
-    ends = shard.starts + shard.excerpt + shard.window
-    lengths, intervals = index.matching_statistics(text, ends, shard.window, min_occurrences=2)
-    return np.where(lengths >= shard.window, intervals, index.size + np.arange(len(ends)))
+    symbols = np.random.default_rng(0).permutation(len(shard.units.vocabulary)).astype(np.int32)[shard.units.symbols]
+    excerpts = symbols, shard.units.offsets, np.unique(shard.doc, return_inverse=True)[1]
+    is_seen = FMIndex(*excerpts).matching_statistics(*excerpts).take(shard.starts) >= shard.window
+    return is_seen | (shard.n_copies > 1).take(shard.excerpt), shard.doc.take(shard.excerpt) - is_seen

@@ -26,16 +26,19 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
     other. Long texts are spread over shards, each of which takes about 70 times ``shard_bytes`` of memory.
     """
     anchor_lengths = (max(1, min_bytes // 8), max(1, min_bytes * 7 // 8), min_bytes)
-    search = RepeatSearch(Bytes, min_bytes, anchor_lengths, shard_bytes, _group_windows, spares_earliest=False)
+    search = RepeatSearch(Bytes, min_bytes, anchor_lengths, shard_bytes, _judge_windows, spares_earliest=False)
     cut = remove_repeats(docs, search).withColumnRenamed("n_units", "n_bytes")
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _group_windows(shard: Shard) -> np.ndarray:
+def _judge_windows(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
     """Neighbours in the suffix array start the same window as long as their common prefix reaches its length."""
     data = np.insert(shard.units.symbols, shard.units.offsets[1:], _SEPARATOR)
     suffixes = suffix_array(data)
     opens_group = permuted_lcp(data, suffixes) < shard.window
     group = np.empty(len(data), np.int32)
     group[suffixes] = np.cumsum(opens_group.take(suffixes), dtype=np.int32)
-    return group.take(shard.starts + shard.excerpt)
+    group = group.take(shard.starts + shard.excerpt)
+    first_docs = np.full(group.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first_docs, group, shard.doc.take(shard.excerpt))
+    return (np.bincount(group, shard.n_copies.take(shard.excerpt)) > 1).take(group), first_docs.take(group)

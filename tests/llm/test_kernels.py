@@ -28,6 +28,11 @@ VALUES = st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 9), min_size=1)
 TEXTS = st.lists(st.text("aAbé \n\t\x0b\x1c\x85\0", max_size=30), min_size=1, max_size=6)
 
 
+def owned_texts(*symbols):
+    texts = st.lists(st.sampled_from([chr(symbol) for symbol in symbols]), max_size=30).map("".join)
+    return st.lists(st.tuples(st.integers(0, 4), texts), min_size=1, max_size=8)
+
+
 @generated
 @given(REPETITIVE)
 def test_suffix_array_and_common_prefixes(pieces):
@@ -40,12 +45,27 @@ def test_suffix_array_and_common_prefixes(pieces):
 
 
 @generated
-@given(st.lists(st.sampled_from([1, 2, 3, 700]), min_size=1), st.lists(st.sampled_from([1, 2, 700, 1025]), min_size=4))
-def test_matching_statistics(text, stream):
-    indexed, streamed = ("".join(map(chr, symbols)) for symbols in (text, stream))
-    ends = np.arange(4, len(stream) + 1)
-    lengths, _ = FMIndex(np.array(text)).matching_statistics(np.array(stream), ends, 4)
-    assert lengths.tolist() == [max(n for n in range(5) if streamed[end - n : end] in indexed) for end in ends]
+@given(owned_texts(0, 1, 1, 1, 3, 700), owned_texts(0, 1, 1, 1, 700, 1025))
+def test_matching_statistics(indexed, others):
+    def as_arrays(texts):
+        owners, strings = zip(*texts)
+        symbols = np.array([ord(letter) for letter in "".join(strings)], int)
+        return symbols, np.cumsum([0, *map(len, strings)]), np.array(owners)
+
+    def longest(rest, owner):
+        earlier = [text for other, text in indexed if other < owner]
+        return max(size for size in range(len(rest) + 1) if not size or any(rest[:size] in text for text in earlier))
+
+    found = FMIndex(*as_arrays(indexed)).matching_statistics(*as_arrays(indexed + others))
+    assert found.tolist() == [longest(text[at:], owner) for owner, text in indexed + others for at in range(len(text))]
+
+
+def test_a_long_match_is_carried_along_and_not_searched_anew():
+    words = np.random.default_rng(0).integers(4, size=2000)
+    index, steps = FMIndex(words, np.array([0, 2000]), np.array([0])), []
+    index.extend = lambda intervals, symbols, extend=index.extend: steps.append(1) or extend(intervals, symbols)
+    found = index.matching_statistics(np.roll(words, 500), np.array([0, 2000]), np.array([1]))
+    assert (found[0], found[500]) == (500, 1500) and len(steps) < 2100
 
 
 def test_every_window_is_in_one_run_and_equal_windows_share_the_anchor():
