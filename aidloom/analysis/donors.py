@@ -37,7 +37,7 @@ def donor_recipient_panel(digest: DataFrame, panel: DataFrame) -> DataFrame:
     # A map with at most one entry per year lets one join both list the pairs and fill in their aid.
     by_year = F.map_from_entries(F.collect_list(F.struct("year", "aid"))).alias("by_year")
     pairs = yearly.groupBy("donor_iso3", "gwcode").agg(by_year)
-    rows = pairs.join(panel.select(*STATE_YEAR, "barriers_total"), "gwcode")
+    rows = pairs.join(panel.select(*STATE_YEAR, "barriers_total").hint("merge"), "gwcode")
     rows = rows.withColumn("aid", F.try_element_at("by_year", "year"))
     filled = (F.coalesce(F.col("aid")[name], F.lit(0)).alias(name) for name in measures)
     return rows.select("donor_iso3", *STATE_YEAR, *filled, "barriers_total")
@@ -121,7 +121,7 @@ def aid_by_rating(flows: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     ranks = ratings.groupBy(F.col("iso3").alias("recipient_iso3")).agg(F.min("rating_rank").alias("rating_rank"))
     return (
-        totals.join(ranks, "recipient_iso3", "left")
+        totals.join(ranks.hint("merge"), "recipient_iso3", "left")
         .groupBy("donor_iso3", "rating_rank")
         .agg(
             F.count("*").alias("n_recipients"),

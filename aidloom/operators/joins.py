@@ -108,7 +108,7 @@ def asof_join(
         valid = (start < moment) & (until.isNull() | (moment <= until))
     else:
         valid = (start <= moment) & (until.isNull() | (moment < until))
-    return _join(df, spans, keys, "left", False, valid).drop("_until")
+    return _join(df, spans.hint("merge"), keys, "left", False, valid).drop("_until")
 
 
 def floor_join(df: DataFrame, bounds: DataFrame, value: str, bound: str, by: Sequence[str] = ()) -> DataFrame:

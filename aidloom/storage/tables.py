@@ -13,6 +13,7 @@ from aidloom.functions.categories import is_in
 from aidloom.functions.common import ColumnLike, as_column
 from aidloom.operators.checks import require_empty
 from aidloom.operators.grouping import last_per_key
+from aidloom.operators.joins import semi_join
 from aidloom.storage.files import Folder, read_table, write_table
 from aidloom.storage.versions import Versions, new_subfolder, next_number
 
@@ -157,8 +158,8 @@ class KeyedTable:
         folders = (f"{root}/{name}/{_PART}={part}" for part, names in updates.items() for name in names)
         rows = read_table(self.spark, StructType(list(schema.fields)).add(_VERSION, "integer"), *folders)
         if keys_of is not None and updates:
-            wanted = keys_of.select(*(key for key in self.keys if key in keys_of.columns)).distinct()
-            rows = rows.join(wanted, [rows[key].eqNullSafe(wanted[key]) for key in wanted.columns], "left_semi")
+            wanted = keys_of.select(*(key for key in self.keys if key in keys_of.columns))
+            rows = semi_join(rows, wanted, wanted.columns)
         if any(len(names) > 1 for names in updates.values()):
             rows = last_per_key(rows, self.keys, [_VERSION])
         return rows.where(self._keep).select(schema.names)

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from aidloom.analysis.reporting import rolling_history
 from aidloom.errors import DataCheckError
 from aidloom.jobs import all_jobs
 from aidloom.jobs.definitions import sql_files, sql_for
@@ -85,3 +86,15 @@ def test_question_coverage_counts_answers(spark):
     coverage = {row.question: row.n_answers for row in JOBS["question_coverage"](spark, data_dir("sf0.001")).collect()}
     answers = JOBS["survey_answers_long"](spark, data_dir("sf0.001")).dropna().groupBy("question").count()
     assert coverage == {"q1a": 0, "q1b": 0, "q4b": 0} | dict(answers.collect())
+
+
+@pytest.mark.parametrize("join_strategy", ["adaptive"], indirect=True)
+@pytest.mark.parametrize("name", ["provisional_aid_trail", "aid_in_ordinary_years"])
+def test_keys_and_periods_too_many_to_broadcast_give_the_same_rows(spark, join_strategy, name):
+    compare_with_statement(spark, name)
+
+
+def test_rolling_histories_are_the_same_when_donors_are_cut_into_pieces(spark):
+    folder = data_dir("sf0.01")
+    in_pieces = rolling_history(Study(spark, folder)["aid_activities"], piece_rows=150)
+    assert_matches_sql(in_pieces, folder, sql_for("donor_rolling_history"))
