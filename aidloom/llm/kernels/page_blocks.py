@@ -32,8 +32,9 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     "popup banner ad ads advert adverts advertisement sponsor sponsored promo newsletter subscribe signup".split()
 )
 _QUALIFIERS = frozenset(
-    "site page main global primary secondary top bottom left right side inline user reader post posts stories "
-    "articles list item items links buttons bar box block area section slot unit form container wrap wrapper".split()
+    "site page main global primary secondary top middle bottom left right side inline inner outer user reader "
+    "post posts stories articles list item items thread links buttons icons tools bar box block panel area section "
+    "module slot unit leaderboard form container wrap wrapper".split()
 )
 # Names for the article, and for the wider area around it.
 _ARTICLE_NAME = re.compile(r"(?<!\S)(?:article|(?:article|entry|post|story)[-_]?(?:body|content|text))(?!\S)")
@@ -94,7 +95,7 @@ def _zone_of(tag: str, attributes: dict, outer: str) -> str:
 
 def _furniture_words(name: str) -> set[str]:
     """Those of a name that has no other meaning, like "site-footer" but unlike "related-work"."""
-    words = set(re.findall("[a-z]+", name)) - _QUALIFIERS
+    words = set(re.findall("[a-z]{2,}", name)) - _QUALIFIERS
     return words if words <= _FURNITURE_WORDS else set()
 
 

@@ -65,7 +65,7 @@ class BlockRules:
     high_stop_density: float = 0.2
     max_link_density: float = 0.3
     max_link_density_in_content: float = 0.6
-    suspect_weight: float = 0.1
+    suspect_weight: float = 0.05
     min_content_ratio: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
@@ -113,7 +113,7 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
 
     def judged(block: Column, at: Column, page: Column) -> Column:
         text, zone, tag = block["text"], block["zone"], block["tag"]
-        is_outside = (zone == UNMARKED) & page["has_content"] & (tag != "h1")
+        is_outside = (zone == UNMARKED) & page["has_content"] & ((tag != "h1") | page["has_title"])
         is_byline = (zone == HEAD) & (block["length"] < rules.short_length) & ~tag.rlike("^(p|h[1-6])$")
         is_suspect = (zone == FURNITURE) | is_outside | is_byline
         length = block["length"] * F.when(is_suspect, rules.suspect_weight).otherwise(1.0)
@@ -121,9 +121,11 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
         is_foreign = ~page["has_stop_words"] | (F.octet_length(text) > 1.5 * block["length"])
         stops = F.when(is_foreign & text.rlike(_SENTENCE_END), 1.0).otherwise(block["stop_density"])
         is_notice = text.contains("©") & ~in_content(block) & ((length < rules.long_length) | text.rlike(_NOTICE_START))
+        # The name of a site is also a first-rank heading, but a menu follows it.
+        is_title = (tag == "h1") & (in_content(block) | ~is_links(F.get(blocks, at + 1)).eqNullSafe(True))
         label = (
             F.when(is_links(block) | is_notice | (zone == COMMENTS), BAD)
-            .when((tag == "h1") & ~is_suspect, GOOD)
+            .when(is_title & ~is_suspect, GOOD)
             .when(length < rules.short_length, SHORT)
             .when((length >= rules.long_length) & (stops >= rules.high_stop_density), GOOD)
             .when(stops >= rules.low_stop_density, LIKELY)
@@ -142,8 +144,9 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
 
     has_title = chars(lambda block: in_content(block) & (block["tag"] == "h1")) > 0
     is_ample = chars(in_content) > rules.min_content_ratio * chars(lambda block: block["zone"] == UNMARKED)
-    facts = F.struct((has_title | is_ample).alias("has_content"), (chars(is_known_prose) > 0).alias("has_stop_words"))
-    return bind(facts, lambda page: F.transform(blocks, lambda block, at: judged(block, at, page)))
+    facts = {"has_title": has_title, "has_content": has_title | is_ample, "has_stop_words": chars(is_known_prose) > 0}
+    of_page = F.struct(*(fact.alias(name) for name, fact in facts.items()))
+    return bind(of_page, lambda page: F.transform(blocks, lambda block, at: judged(block, at, page)))
 
 
 def _second_pass(blocks: Column) -> Column:

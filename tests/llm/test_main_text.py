@@ -44,6 +44,8 @@ CASES = [
         '<br>&#233;&#x1F600;<!-- <p>no --><span hidden>no</span><i style="display: none">no</i><![odd]> end',
         "A&B <i> bold é😀 end",
     ),
+    (f"<h1>Site</h1>{LINKS}<div><h1>Flood</h1><p>{LONG}</div>", f"Flood {LONG}"),
+    (f"<h1>Site</h1><article><h1>Flood</h1><p>{LONG}</article>", f"Flood {LONG}"),
     # Names are hints only if they mean nothing else, and only on block elements.
     (f'<article class="post tag-social-media comments-open"><p>{LONG}</article>', LONG),
     (f'<div class="content-sidebar-wrap"><article><p>{LONG}</article><div class="sidebar">{LONG}</div></div>', LONG),
@@ -90,14 +92,17 @@ def plain_passes(blocks):
         return block.link_density > (0.6 if block.zone == "content" else 0.3)
 
     content, rest = ([b for b in blocks if b.zone == zone and not is_links(b)] for zone in ("content", "unmarked"))
-    is_marked = "h1" in [b.tag for b in content] or sum(b.length for b in content) > 0.2 * sum(b.length for b in rest)
-    suspects = [b.zone == "furniture" or (b.zone == "unmarked" and is_marked and b.tag != "h1") for b in blocks]
-
-    def first(block, is_suspect):
-        length = block.length / (10 if is_suspect else 1)
+    has_title = "h1" in [b.tag for b in content]
+    is_marked = has_title or sum(b.length for b in content) > 0.2 * sum(b.length for b in rest)
+    outside = [b.zone == "unmarked" and is_marked and (has_title or b.tag != "h1") for b in blocks]
+    suspects = [is_outside or b.zone == "furniture" for b, is_outside in zip(blocks, outside)]
+
+    def first(block, is_suspect, following):
+        length = block.length / (20 if is_suspect else 1)
+        is_title = block.tag == "h1" and (block.zone == "content" or not (following and is_links(following)))
         if is_links(block) or block.zone == "comments":
             return "bad"
-        if (block.tag == "h1" and not is_suspect) or (length >= 200 and block.stop_density >= 0.2):
+        if (is_title and not is_suspect) or (length >= 200 and block.stop_density >= 0.2):
             return "good"
         if length >= 70 and block.stop_density >= 0.1:
             return "likely"
@@ -113,17 +118,18 @@ def plain_passes(blocks):
             return sum(labels[no] == "bad" and blocks[no].zone == "content" for no in sides) < 2
         if "good" not in labels:
             return labels[at] == "likely" or block.tag == "p"
-        kin = [no for no in good if blocks[no].parent == block.parent and block.tag in ("p", "h2", blocks[no].tag)]
+        siblings = [blocks[no] for no in good if blocks[no].parent == block.parent]
+        kin = [sibling for sibling in siblings if block.tag != "div" or sibling.tag == "div"]
         return len(good) >= (1 if labels[at] == "likely" else 2) or bool(kin) or (block.tag == "h2" and after in good)
 
-    labels = list(map(first, blocks, suspects))
+    labels = list(map(first, blocks, suspects, [*blocks[1:], None]))
     decided = [-1, *(at for at, label in enumerate(labels) if label in ("good", "bad")), len(blocks)]
     return [(labels[at], second(at, block)) for at, block in enumerate(blocks)]
 
 
 def test_both_passes_equal_a_plain_version_on_random_pages(spark):
     draw = random.Random(0)
-    texts = [LONG, LONG * 9, MIDDLING, "Top", "cheap flights " * 20, '<a href="/">Home page</a> of all']
+    texts = [LONG, LONG * 18, MIDDLING, "Top", "cheap flights " * 20, '<a href="/">Home page</a> of all']
     wrappers = ["div", "div", "div", "div", "article", "aside", 'div id="comments"']
 
     def part():
