@@ -54,7 +54,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "load":
         load_csv_delivery(spark, args.path, args.source, args.out).groupBy(STATUS).count().show()
     elif args.command == "stack":
-        table = sound_records(load_csv_stack(spark, args.paths, args.name, args.out, multiline=not args.single_lines))
+        options = {"multiline": not args.single_lines, "as_text": args.as_text}
+        table = sound_records(load_csv_stack(spark, args.paths, args.name, args.out, **options))
         column_profile(table).show(len(table.columns), truncate=False)
     elif args.command == "run":
         _run_and_store(jobs[args.job], spark, args.data, args.out).show()
@@ -107,6 +108,7 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     stack.add_argument("name", help="the name of the table")
     stack.add_argument("paths", nargs="+", help="CSV files, or folders of them")
     stack.add_argument("--single-lines", action="store_true", help="no field spans lines, even after a stray quote")
+    stack.add_argument("--as-text", action="append", default=[], metavar="COLUMN", help="a column to leave as text")
     follow = commands.add_parser("follow", parents=shared, help="update a table from newly landed files")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

@@ -6,7 +6,7 @@ passed over: each byte belongs to a record, and each record has a status.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +81,7 @@ def csv_records(
     fields = F.explode(F.array(F.when(F.isnull("fault"), split_fields(F.col("text")))))
     records = split_records(spark, paths, multiline).withColumn("fields", fields)
     header = F.when(covers("fields", F.col("text")), field_values("fields", missing))
-    headers = materialize(records.where("record_no = 0").select("file", header.alias("header")).dropna())
+    headers = materialize(records.where("is_first").select("file", header.alias("header")).dropna())
     titles = _required_titles(headers, list(declared), paths) if declared else _all_titles(headers)
 
     positions = F.array(*(F.array_position("header", title).cast("int") for title in titles)).cast("array<int>")
@@ -89,7 +89,7 @@ def csv_records(
     faults = [
         (F.isnotnull("fault"), F.col("fault")),
         (~covers("fields", F.col("text")), MISQUOTED),
-        (F.col("record_no") == 0, HEADER),
+        (F.col("is_first"), HEADER),
         (trim("text") == "", BLANK),
         (F.isnull("n_titles"), HEADLESS),
         (F.size("fields") < F.col("n_titles"), SHORT),
@@ -109,9 +109,12 @@ def csv_records(
     return table.withColumns({name: to_type(name, dtype) for name, dtype in zip(names, types)})
 
 
-def with_guessed_types(records: DataFrame) -> DataFrame:
-    """``csv_records`` read without a declaration, each column in the type that fits all sound records."""
-    sound = sound_records(records)
+def with_guessed_types(records: DataFrame, as_text: Collection[str] = ()) -> DataFrame:
+    """``csv_records`` read without a declaration, each column in the type that fits all sound records.
+
+    Name in ``as_text`` the columns that only look like numbers, such as codes with leading zeros.
+    """
+    sound = sound_records(records).drop(*as_text)
     return with_types(records, guess_types(sound, sound.columns))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidloom.operators.joins import join_lookup
-from aidloom.storage.scratch import materialize
+from aidloom.storage.scratch import materialize, materialize_and_measure
 
 Paths = str | Sequence[str]
 
@@ -38,19 +38,25 @@ def split_records(
     """The records of files, or of all files under folders. The files are read once, and at once.
 
     The columns are ``file``, ``record_no`` from 0, the ``line_no`` from 1 and ``byte_offset`` at which the record
-    starts, its ``n_bytes``, its ``text`` without the final line feed, and ``fault``. Together the records cover each
-    file without gap or overlap; a byte order mark counts towards the first. Offsets in a compressed file are those
-    of its content. Without ``multiline``, every line is a record.
+    starts, its ``n_bytes``, its ``text`` without the final line feed, ``is_first`` and ``fault``. Together the
+    records cover each file without gap or overlap; a byte order mark counts towards the first. Offsets in a
+    compressed file are those of its content. Without ``multiline``, every line is a record. A filter on ``is_first``
+    finds the headers without reading the rest.
 
     ``fault`` is ``unclosed`` for the rest of a file from a record whose quote never closes, ``oversized`` for any
     other of several lines and more than ``max_record_bytes``, and else null. Records beyond that size are not
     put together. They come as several rows of one ``record_no``, each with its own place and part of the text.
     """
     lines = materialize(_counted_lines(spark, paths, multiline))
-    placed = _placed(join_lookup(lines, materialize(_split_starts(lines)), ["split"], "inner"))
+    facts = {name: F.bool_or(name) for name in ("has_odd_line", "has_odd_header")}
+    splits, found = materialize_and_measure(_split_starts(lines), **facts)
+    placed = _placed(join_lookup(lines, splits.drop(*facts), ["split"], "inner"))
     is_whole = F.col("opens") & F.col("closes")
     single = placed.where(is_whole).drop("opens", "closes").withColumn("fault", F.lit(None).cast("string"))
-    return single.unionByName(_joined(placed.where(~is_whole), max_record_bytes)) if multiline else single
+    if not found["has_odd_line"]:
+        return single
+    is_first = (F.col("record_no") == 0) & F.lit(found["has_odd_header"])
+    return single.unionByName(_joined(placed.where(~is_whole), max_record_bytes).withColumn("is_first", is_first))
 
 
 def unaccounted_files(records: DataFrame, paths: Paths) -> DataFrame:
@@ -114,9 +120,15 @@ def _counts_in_split(split: str, n_bytes: str, n_quotes: str) -> Column:
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per ``split``, whether it ``starts_quoted``, and the lines, bytes and records of its file ``before`` it."""
+    """Per ``split``, whether it ``starts_quoted``, and the lines, bytes and records of its file ``before`` it.
+
+    Two flags tell whether any of its lines, and whether a header, has an odd number of quotes.
+    """
     totals = (F.max(F.col("so_far")[name]).alias(name) for name in _COUNTS)
-    splits = lines.groupBy("file", "file_size", "split_start", "split").agg(*totals)
+    is_odd = F.col("own_quotes") % 2 == 1
+    facts = {"has_odd_line": is_odd, "has_odd_header": is_odd & _is_first_line()}
+    flags = (F.bool_or(fact).alias(name) for name, fact in facts.items())
+    splits = lines.groupBy("file", "file_size", "split_start", "split").agg(*totals, *flags)
     of_file = Window.partitionBy("file")
 
     def before(count: Column | str) -> Column:
@@ -131,7 +143,11 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         (before("n_bytes") + F.when(has_mark, _BYTE_ORDER_MARK_BYTES).otherwise(0)).alias("n_bytes"),
         before(_records_ended(F.col("n_lines"), F.col("n_even"))).alias("n_records"),
     )
-    return splits.select("split", "starts_quoted", counts.alias("before"))
+    return splits.select("split", "starts_quoted", counts.alias("before"), *facts)
+
+
+def _is_first_line() -> Column:
+    return (F.col("split_start") == 0) & (F.col("so_far.n_lines") == 1)
 
 
 def _records_ended(n_lines: Column, n_even: Column) -> Column:
@@ -152,6 +168,7 @@ def _placed(lines: DataFrame) -> DataFrame:
         start.alias("byte_offset"),
         (end - lacks_line_feed.cast("int") - start).alias("n_bytes"),
         "text",
+        _is_first_line().alias("is_first"),
         (closes == (F.col("own_quotes") % 2 == 0)).alias("opens"),
         closes.alias("closes"),
     )

@@ -19,7 +19,7 @@ from aidloom.sources.csv_files import csv_records, malformed_records, read_csv,
 from aidloom.sources.csv_splits import _counted_lines, split_records, unaccounted_files
 from aidloom.sources.tables import inline_table
 from aidloom.storage.results import read_result
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, physical_plan, write_files
 
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -49,7 +49,7 @@ def test_records_are_those_of_one_pass_wherever_the_splits_fall(spark, tmp_path,
     texts = {f"{no}.csv": text for no, text in enumerate(noise + odd)}
     records = split_records(spark, write_files(tmp_path, texts))
     expected = [(name, *record) for name, text in texts.items() for record in plain_records(text)]
-    assert_rows(records.withColumn("file", F.substring_index("file", "/", -1)), expected)
+    assert_rows(records.withColumn("file", F.substring_index("file", "/", -1)).drop("is_first"), expected)
     assert unaccounted_files(records, str(tmp_path)).isEmpty()
 
 
@@ -128,6 +128,21 @@ def test_files_are_stacked_by_column_name(spark, tmp_path):
         read_csv(spark, folder, {"a": "int", "b": "string"})
 
 
+def test_a_title_may_span_lines_and_a_column_may_stay_text(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": f'{MARK}"Total,\nall years",code\r\n007,007\r\n', "b.csv": "code\n1"})
+    table = sound_records(load_csv_stack(spark, folder, "totals", as_text=["code"]))
+    assert table.columns == ["Total,\nall years", "code"]
+    assert_rows(table, [(7, "007"), (None, "1")])
+
+
+def test_headers_are_found_without_reading_the_rest_and_single_lines_are_not_shuffled(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", "5000")
+    write_files(tmp_path, {"plain.csv": 'a\n"1"\n', "multiline.csv": 'a\n"1\n2"\n'})
+    headers = physical_plan(split_records(spark, f"{tmp_path}/multiline.csv").where("is_first"))
+    assert "EqualTo(split_start,0)" in headers
+    assert "hashpartitioning" not in headers + physical_plan(split_records(spark, f"{tmp_path}/plain.csv"))
+
+
 def test_tables_without_rows_or_columns_have_a_profile(spark, tmp_path):
     write_files(tmp_path, {"bare.csv": "a\n", "empty.csv": ""})
     bare, empty = (load_csv_stack(spark, f"{tmp_path}/{name}.csv", name) for name in ("bare", "empty"))
