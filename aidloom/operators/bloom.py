@@ -21,6 +21,7 @@ from aidloom.storage.scratch import materialize
 MAX_BYTES = 64 << 20
 
 _PAGE_WORDS = 64
+_KEYS_PER_TASK = 500_000
 # While there is room for so many bits per key, about one absent key in 200 passes.
 _BITS_PER_KEY, _MOST_BITS_SET = 16, 6
 # Types whose values hash alike whenever a join finds them equal.
@@ -40,7 +41,8 @@ class BloomFilter:
         self._types = _hashed_types(keys, keys.columns)
 
         page, slot, bits = self._address(keys.columns)
-        words = keys.groupBy(page.alias("_page"), slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+        tasks = keys.coalesce(math.ceil(n_keys / _KEYS_PER_TASK))
+        words = tasks.groupBy(page.alias("_page"), slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
         filled = words.groupBy("_page").agg(F.map_from_entries(F.collect_list(F.struct("slot", "bits"))).alias("set"))
         dense = F.transform(F.sequence(F.lit(0), F.lit(_PAGE_WORDS - 1)), lambda at: F.nvl(F.col("set")[at], F.lit(0)))
         self._pages = materialize(filled.select("_page", dense.alias("_words")))
