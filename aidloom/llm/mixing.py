@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from aidloom.functions.draws import uniform
 from aidloom.llm.documents import ROW_KEY, count_of, distinct_rows, row_key
 from aidloom.llm.steps import corpus_settings, shuffle_join
-from aidloom.operators.grouping import overall
 from aidloom.operators.joins import join_lookup
 from aidloom.operators.long_series import LongSeries
 from aidloom.operators.ordering import sort_with_position
@@ -104,8 +103,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def in_mix_order(
     mixed: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 0
-) -> DataFrame:
-    """Arrange ``mixed_documents`` for training: per ``row``, a struct of its columns, the ``shard`` and ``rank``.
+) -> tuple[DataFrame, int]:
+    """Arrange ``mixed_documents``: each ``row`` as a struct, with its ``shard`` and ``rank``; and the number of shards.
 
     Tables have no order, so it is worked out again from the rows, with the settings of the mix. A source's first
     copies come before its second ones, each document goes to the shard whose quota its first word fills, and
@@ -113,14 +112,16 @@ def in_mix_order(
     """
     with corpus_settings(mixed.sparkSession):
         copies = LongSeries(materialize(_sized(mixed, seed)), ROW_KEY, ["row_no"], "copy_no", "n_copies").numbered()
-        draw = (F.col("copy_no") - 1 + F.col("draw")) / overall(copies, F.max("n_copies"))
-        sized = materialize(copies.withColumn("draw", draw).drop("copy_no", "n_copies"))
+        copies, found = materialize_and_measure(copies, n_epochs=F.coalesce(F.max("n_copies"), F.lit(1)))
+        sized = copies.withColumn("draw", (F.col("copy_no") - 1 + F.col("draw")) / found["n_epochs"])
         sources = _sources(sized, F.col("source_size")).withColumn("target", F.col("weight"))
         _, streams, spans = _seated(sized, sources, 1, block_words, shard_words)
-    rank = F.when(F.col("size") > 0, (F.col("start") + F.col("size") / 2) / F.col("source_size")).alias("rank")
-    opening = spans.where("first_word = 0").select("row_no", "shard")
-    places = shuffle_join(streams, opening, "row_no", "left").select(*ROW_KEY, "shard", rank).fillna(0)
-    return shuffle_join(distinct_rows(mixed, "source"), places, ROW_KEY).select("row", "shard", "rank")
+        rank = F.when(F.col("size") > 0, (F.col("start") + F.col("size") / 2) / F.col("source_size")).alias("rank")
+        opening = spans.where("first_word = 0").select("row_no", "shard")
+        places = shuffle_join(streams, opening, "row_no", "left").select(*ROW_KEY, "shard", rank).fillna(0)
+        places, found = materialize_and_measure(places, last_shard=F.coalesce(F.max("shard"), F.lit(0)))
+    arranged = shuffle_join(distinct_rows(mixed, "source"), places, ROW_KEY)
+    return arranged.select("row", "shard", "rank"), found["last_shard"] + 1
 
 
 def apportion(sources: DataFrame, n_sources: int, n_blocks: int, shard_blocks: int) -> DataFrame:

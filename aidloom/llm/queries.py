@@ -24,7 +24,7 @@ from aidloom.llm.prefix_trie import prefix_trie
 from aidloom.llm.steps import shuffle_join, stored_step
 from aidloom.llm.substring_dedup import remove_seen_passages
 from aidloom.llm.suffix_dedup import remove_repeated_bytes
-from aidloom.llm.token_files import read_token_files, write_token_files
+from aidloom.llm.token_files import Placement, read_token_files, write_token_files
 from aidloom.llm.toxicity import score_toxicity, train_toxicity
 from aidloom.sources.tables import read_declared, source_path
 from aidloom.storage.scratch import scratch_folder
@@ -77,7 +77,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def token_digests(
-    docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None, place: tuple[str, str] | None = None
+    docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None, place: Placement | None = None
 ) -> DataFrame:
     """Write documents as token files, read those back, and give each document's place and checksum.
 

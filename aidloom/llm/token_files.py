@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import islice
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,14 @@ _MARKS_PER_SHARD = 256
 _SEGMENT = "offset long, n_tokens long, doc_ids array<long>, lengths array<int>, block_starts array<int>, blocks binary"
 
 
+class Placement(NamedTuple):
+    """Rows arranged by the caller: the columns with their ``shard``, from 0, and their ``rank`` inside it."""
+
+    shard: str
+    rank: str
+    n_shards: int
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -51,14 +60,13 @@ def write_token_files(
     end_id: int,
     percentile: float = 0.97,
     shard_bytes: int = 160_000_000,
-    place: tuple[str, str] | None = None,
+    place: Placement | None = None,
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids in ascending order of ``doc_id``.
 
     ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library. A block's width fits the
     ``percentile`` of its values. Each shard takes about ``shard_bytes`` of text, or less so that every core
-    has one. ``place`` names two columns that arrange the rows instead: the shard, from 0, and the order
-    inside it. Existing files are never overwritten.
+    has one. With ``place``, rows go where that says instead. Existing files are never overwritten.
 
     A null or empty text is just the end id. Every row is written, and whole: null ids come last, and rows
     with the same id are ordered by a hash of their text.
@@ -68,7 +76,7 @@ def write_token_files(
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     with corpus_settings(spark), scratch_scope(spark):
-        texts, n_shards = _as_placed(docs, *place) if place else _in_ranges_of_ids(keyed_texts(docs), shard_bytes)
+        texts, n_shards = _as_placed(docs, place) if place else _in_ranges_of_ids(keyed_texts(docs), shard_bytes)
         ordered = texts.repartitionById(n_shards, "shard").sortWithinPartitions("rank", *ROW_KEY)
         ordered = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
         encode = partial(_encode, definition=definition, end_id=end_id, percentile=percentile)
@@ -97,10 +105,9 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
     return overlapping.mapInArrow(_decode_part, "start long, ids binary")
 
 
-def _as_placed(docs: DataFrame, shard: str, rank: str) -> tuple[DataFrame, int]:
-    number = F.greatest(as_column(shard).cast("int"), F.lit(0))
-    placed = keyed_texts(docs, number.alias("shard"), as_column(rank).alias("rank"))
-    return placed, (placed.agg(F.max("shard")).first()[0] or 0) + 1
+def _as_placed(docs: DataFrame, place: Placement) -> tuple[DataFrame, int]:
+    shard = F.least(F.greatest(as_column(place.shard).cast("int"), F.lit(0)), F.lit(place.n_shards - 1))
+    return keyed_texts(docs, shard.alias("shard"), as_column(place.rank).alias("rank")), place.n_shards
 
 
 def _in_ranges_of_ids(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:

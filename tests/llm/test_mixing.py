@@ -93,7 +93,9 @@ def test_blocks_keep_their_size_beside_a_tiny_source_and_are_filled_in_seeded_or
 
 def test_mixed_documents_are_arranged_as_the_mix_planned(uneven):
     docs, mix = uneven
-    placed = in_mix_order(mixed_documents(docs, mix), 64, 640).orderBy("shard", "rank").collect()
+    arranged, n_shards = in_mix_order(mixed_documents(docs, mix), 64, 640)
+    placed = arranged.orderBy("shard", "rank").collect()
+    assert placed[-1].shard == n_shards - 1 > 5
     planned, written = Counter(), Counter()
     for span in mix.spans.collect():
         planned[span.shard, span.source] += span.n_words

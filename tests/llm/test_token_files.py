@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from aidloom.llm import queries
-from aidloom.llm.token_files import read_token_files, read_token_range, write_token_files
+from aidloom.llm.token_files import Placement, read_token_files, read_token_range, write_token_files
 from tests.llm.corpus import odd_rows, prose, sample, table
 from tests.support import assert_rows, data_dir
 
@@ -81,7 +81,7 @@ def test_shards_are_alike_in_bytes_when_the_long_documents_lie_together(spark, t
 def test_rows_can_be_given_their_shard_and_order(spark, tmp_path):
     rows = [(1, "a", 3, 0.5), (2, "b", 3, 0.25), (3, "c", 0, 9.0), (1, "a", 0, 1.0), (4, None, None, None)]
     docs = table(spark, rows, "doc_id long, text string, part int, turn double")
-    write_token_files(docs, str(tmp_path), tokenizer_file(), end_id=2, place=("part", "turn"))
+    write_token_files(docs, str(tmp_path), tokenizer_file(), end_id=2, place=Placement("part", "turn", 5))
     assert shards_of(spark, tmp_path) == {0: [4, 1, 3], 3: [2, 1]}
     assert [row.doc_id for row in read_token_files(spark, str(tmp_path)).orderBy("start").collect()] == [4, 1, 3, 2, 1]
 
