@@ -18,6 +18,7 @@ from aidloom.llm.mixing import in_mix_order, mixed_documents, plan_mix, repeatin
 from aidloom.llm.near_dedup import drop_near_duplicates
 from aidloom.llm.queries import SOURCE_WEIGHTS, read_corpus_table, token_digests, training_labels
 from aidloom.llm.steps import corpus_settings
+from aidloom.llm.token_files import Placement
 from aidloom.llm.toxicity import drop_toxic, train_toxicity
 from aidloom.session import get_session
 from aidloom.sources.tables import source_path
@@ -61,8 +62,9 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | No
 
     Every row is written, a null or empty text as just the end id. The copies of a document lie an epoch apart.
     """
-    arranged = in_mix_order(docs).select("row.doc_id", "row.text", "shard", "rank")
-    return token_digests(arranged, out_dir, place=("shard", "rank"))
+    arranged, n_shards = in_mix_order(docs)
+    texts = arranged.select("row.doc_id", "row.text", "shard", "rank")
+    return token_digests(texts, out_dir, place=Placement("shard", "rank", n_shards))
 
 
 STAGES = [
