@@ -109,7 +109,8 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
 
     def is_links(block: Column) -> Column:
         most = F.when(in_content(block), rules.max_link_density_in_content).otherwise(rules.max_link_density)
-        return block["link_density"] > most
+        # An article's title often links to the article itself.
+        return (block["link_density"] > most) & ~(in_content(block) & (block["tag"] == "h1"))
 
     def judged(block: Column, at: Column, page: Column) -> Column:
         text, zone, tag = block["text"], block["zone"], block["tag"]
@@ -123,13 +124,14 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
         is_notice = text.contains("©") & ~in_content(block) & ((length < rules.long_length) | text.rlike(_NOTICE_START))
         # The name of a site is also a first-rank heading, but a menu follows it.
         is_title = (tag == "h1") & (in_content(block) | ~is_links(F.get(blocks, at + 1)).eqNullSafe(True))
+        is_terse_sentence = in_content(block) & (stops > 0) & text.rlike(_SENTENCE_END)
         label = (
             F.when(is_links(block) | is_notice | (zone == COMMENTS), BAD)
             .when(is_title & ~is_suspect, GOOD)
             .when(length < rules.short_length, SHORT)
             .when((length >= rules.long_length) & (stops >= rules.high_stop_density), GOOD)
             .when(stops >= rules.low_stop_density, LIKELY)
-            .when(tag.isin(*_PLAIN_TAGS) & ~(in_content(block) & text.rlike(_SENTENCE_END)), BAD)
+            .when(tag.isin(*_PLAIN_TAGS) & ~is_terse_sentence, BAD)
             .otherwise(SHORT)
         )
         return block.withField("at", at).withField("is_suspect", is_suspect).withField("label", label)
@@ -171,7 +173,7 @@ def _inherits(block: Column, before: Column, after: Column, has_good: Column) ->
     """Whether a block is main text, given its nearest decided neighbours; null ones are the page's ends.
 
     A suspect block inherits nothing, and the title passes nothing to what stands above it. Inside marked content,
-    only bad blocks on both sides pull a block out. Elsewhere a likely block needs one good neighbour. A short one
+    only a short block between two bad ones is lost. Elsewhere a likely block needs one good neighbour. A short one
     needs two, or one that it is the heading of, or a sibling whose text it goes on with. On a page without any
     good block, likely blocks and paragraphs stand.
     """
@@ -185,7 +187,7 @@ def _inherits(block: Column, before: Column, after: Column, has_good: Column) ->
     leads = good_after & (goes_with(after) | block["tag"].rlike("^h[1-6]$"))
     return (
         F.when(block["label"].isin(GOOD, BAD) | block["is_suspect"], block["label"] == GOOD)
-        .when(block["zone"].isin(CONTENT, HEAD), ~(bad_before & bad_after))
+        .when(block["zone"].isin(CONTENT, HEAD), (block["label"] == LIKELY) | ~(bad_before & bad_after))
         .when(block["label"] == LIKELY, good_before | good_after | ~has_good)
         .when(has_good, (good_before & (good_after | goes_with(before))) | leads)
         .otherwise(block["tag"] == "p")

@@ -46,6 +46,7 @@ CASES = [
     ),
     (f"<h1>Site</h1>{LINKS}<div><h1>Flood</h1><p>{LONG}</div>", f"Flood {LONG}"),
     (f"<h1>Site</h1><article><h1>Flood</h1><p>{LONG}</article>", f"Flood {LONG}"),
+    (f'<article><h1><a href="/">Flood</a></h1>{LINKS}<p>{MIDDLING}</p>{KEYWORDS}</article>', f"Flood {MIDDLING}"),
     # Names are hints only if they mean nothing else, and only on block elements.
     (f'<article class="post tag-social-media comments-open"><p>{LONG}</article>', LONG),
     (f'<div class="content-sidebar-wrap"><article><p>{LONG}</article><div class="sidebar">{LONG}</div></div>', LONG),
@@ -89,7 +90,7 @@ def plain_passes(blocks):
     """``(label, is_main)`` per block under the default rules, for pages in English and without notices."""
 
     def is_links(block):
-        return block.link_density > (0.6 if block.zone == "content" else 0.3)
+        return block.link_density > (0.3 if block.zone != "content" else 1 if block.tag == "h1" else 0.6)
 
     content, rest = ([b for b in blocks if b.zone == zone and not is_links(b)] for zone in ("content", "unmarked"))
     has_title = "h1" in [b.tag for b in content]
@@ -115,7 +116,8 @@ def plain_passes(blocks):
         sides = [no for no in (before, after) if 0 <= no < len(blocks)]
         good = [no for no in sides if labels[no] == "good" and (no == before or blocks[no].tag != "h1")]
         if block.zone == "content":
-            return sum(labels[no] == "bad" and blocks[no].zone == "content" for no in sides) < 2
+            n_bad = sum(labels[no] == "bad" and blocks[no].zone == "content" for no in sides)
+            return labels[at] == "likely" or n_bad < 2
         if "good" not in labels:
             return labels[at] == "likely" or block.tag == "p"
         siblings = [blocks[no] for no in good if blocks[no].parent == block.parent]
