@@ -84,7 +84,7 @@ def real_gdp(cells: DataFrame, spine: DataFrame, places: Dictionary, price_year:
 
     by_state = join_lookup(cells, areas.select("area", "gwcode").dropna(), ["area"], "inner").groupBy(*STATE_YEAR)
     n_lines = F.struct(*(F.sum(count).alias(cell) for cell, count in zip(CELLS, line_counts)))
-    figures = materialize(by_state.agg(*(_first_amount(cell).alias(cell) for cell in CELLS), n_lines.alias("n_lines")))
+    figures = by_state.agg(*(_first_amount(cell).alias(cell) for cell in CELLS), n_lines.alias("n_lines"))
     rows = figures.select(
         *STATE_YEAR,
         ratio(F.col("current_imports") + F.col("current_exports"), "current_gdp").alias("un_trade_pct_gdp"),
