@@ -232,7 +232,8 @@ def _bundles(members: DataFrame) -> DataFrame:
     groups = materialize(members.groupBy("passage", "root").agg(*counts).withColumn("bundle", bundle))
     passages = groups.groupBy("passage").agg(_is_mixed(), counts[1]).where("is_mixed AND may_be_smaller")
     sizes = groups.groupBy("passage", "bundle").agg(F.ceil(F.sum("n_sets") / _BLOCK_SETS).alias("n_blocks"))
-    needed = materialize(shuffle_join(sizes, materialize(passages), "passage", "left_semi"))
+    # A semi-join would be moved ahead of the sum, and bring all components of a passage to one task.
+    needed = materialize(shuffle_join(sizes, materialize(passages.select("passage")), "passage"))
     return shuffle_join(groups.select("passage", "root", "bundle"), needed, ["passage", "bundle"])
 
 
