@@ -10,24 +10,31 @@ Branches = list[list[str]]
 _ANYTHING: Branches = [[]]
 # A choice that would multiply the branches beyond this is left to the pattern itself.
 _MAX_BRANCHES = 16
+_MEMBER = r"[^\\\[\]] | \\[^c]"
 _TOKEN = re.compile(
-    r"""(?: (?P<open> \( (?: \? (?: <?[=!] | <\w+> | > | [dmsuU-]*: ) | (?!\?) ) )
+    r"""(?: (?P<open> \( (?: \? (?: <?[=!] | <\w+> | > | [dimsuU-]*: ) | (?!\?) ) )
           | (?P<close> \) )
           | (?P<bar> \| )
           | (?P<char> [^\\()\[|.^$*+?{] | \\[^0-9A-Za-z] )
-          | \[ (?P<members> (?!\^?\]) (?: [^\\\[\]] | \\[^cQ] )+ ) \]
-          | (?P<other> [.^$] | \\[AbBdDfGhHnrRsStvVwWXzZ] | \\[pP]\{\w+\} | \(\?[dmsuU-]+\) )
-        ) (?P<repeat> (?: [*+?] | \{\d+(?:,\d*)?\} ) [?+]? )?""",
+          | \\ (?P<code> x[0-9A-Fa-f]{2} | x\{[0-9A-Fa-f]{1,5}\} | u[0-9A-Fa-f]{4} )
+          | \[ (?P<members> (?!\^?\]) (?: MEMBER | \[ (?!\^?\]) (?: MEMBER )+ \] )+ ) \]
+          | (?P<other> [.^$] | \\[aAbBdDefGhHnrRsStvVwWXzZ] | \\[pP] (?: \{[\w=]+\} | [A-Z] )
+                     | \\[0-9]+ | \\k<\w+> | \(\?[dimsuU-]+\) )
+        ) (?P<repeat> (?: [*+?] | \{\d+(?:,\d*)?\} ) [?+]? )?""".replace("MEMBER", _MEMBER),
     re.VERBOSE | re.DOTALL,
 )
+# Other escapes are matched as well, so that an escaped backslash before a Q starts no quotation.
+_QUOTATION = re.compile(r"\\Q(?P<quoted>.*?)(?:\\E|\Z)|\\.", re.DOTALL)
+_SURROGATES = range(0xD800, 0xE000)
 
 
 def required_literals(pattern: str) -> Branches:
     """Lists of strings, such that a text in which the pattern is found holds all strings of at least one list.
 
-    The answer errs only towards requiring less. Of a pattern with rarer syntax, such as nested classes, character
-    codes or flags that change what a letter means, it requires just the empty string.
+    Where the pattern ignores case, the text may hold them in another. The answer errs only towards requiring less.
+    Of a pattern with rare syntax, such as comments or deeply nested classes, it requires just the empty string.
     """
+    pattern = _QUOTATION.sub(lambda part: part[0] if part["quoted"] is None else _escaped(part["quoted"]), pattern)
     tokens = list(_TOKEN.finditer(pattern))
     is_understood = sum(len(token[0]) for token in tokens) == len(pattern)
     return [branch or [""] for branch in (_group(iter(tokens)) if is_understood else _ANYTHING)]
@@ -38,8 +45,8 @@ def _group(tokens: Iterator[re.Match]) -> Branches:
     finished, current, stretch = [], _ANYTHING, ""
     for token in tokens:
         is_optional = re.match(r"[*?]|\{0+\b", token["repeat"] or "")
-        if token["char"] and not is_optional:
-            stretch += token["char"][-1]
+        if (character := _character(token)) and not is_optional:
+            stretch += character
             if not token["repeat"]:
                 continue
         current, stretch = _both(current, [[stretch]] if stretch else _ANYTHING), ""
@@ -55,6 +62,18 @@ def _group(tokens: Iterator[re.Match]) -> Branches:
     return finished + _both(current, [[stretch]] if stretch else _ANYTHING)
 
 
+def _character(token: re.Match) -> str | None:
+    """The one character that a token stands for, if any. Half of a surrogate pair is none."""
+    if not token["code"]:
+        return token["char"] and token["char"][-1]
+    code = int(token["code"].strip("xu{}"), 16)
+    return None if code in _SURROGATES else chr(code)
+
+
+def _escaped(text: str) -> str:
+    return re.sub(r"[^0-9A-Za-z]", r"\\\g<0>", text)
+
+
 def _both(first: Branches, second: Branches) -> Branches:
     if [] in second or len(first) * len(second) > max(_MAX_BRANCHES, len(first), len(second)):
         return first

@@ -4,7 +4,7 @@ Nearly every pattern has stretches of plain characters that any match must conta
 gram, a few consecutive characters, of those stretches: the one that the fewest texts have. An equi-join on the
 texts' grams gives candidates, and only these are confirmed with the pattern itself. See Cox, "Regular Expression
 Matching with a Trigram Index", 2012. Grams may be longer than three here, since trigrams grow common as texts
-grow many.
+grow many. They are blind to case, so that one index serves patterns that ignore it and those that do not.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ def candidate_pairs(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     # Grams carry a hash in place of their text, which may be long. A collision only adds a candidate.
     keyed = materialize(texts.dropna().distinct().withColumn("key", F.xxhash64("text")))
     all_grams = F.flatten(F.transform(F.lit(lengths).cast("array<int>"), lambda size: _grams(F.col("text"), size)))
-    offered = spread(keyed, "key").select("key", F.explode(all_grams).alias("gram"))
+    caseless = spread(keyed, "key").withColumn("text", _caseless(F.col("text")))
+    offered = caseless.select("key", F.explode(all_grams).alias("gram"))
     offered = materialize(semi_join(offered, wanted, ["gram"]))
 
     counted = join_lookup(wanted, count_by(offered, "gram"), ["gram"]).fillna(0, ["n_rows"])
@@ -62,7 +63,14 @@ def _grams_of_branches(patterns: DataFrame) -> DataFrame:
     def grams_of(stretch: Column) -> Column:
         return _grams(stretch, F.array_max(F.filter(F.lit(list(GRAM_LENGTHS)), lambda size: size <= F.length(stretch))))
 
-    return branches.select("pattern", "branch", F.explode(F.flatten(F.transform("stretches", grams_of))).alias("gram"))
+    grams = F.flatten(F.transform(F.transform("stretches", _caseless), grams_of))
+    return branches.select("pattern", "branch", F.explode(grams).alias("gram"))
+
+
+def _caseless(text: Column) -> Column:
+    """One form for all that Java takes to differ in case only. The form of a part is a part of the text's form."""
+    # The dot comes from lowering İ. Removing it in between also keeps the optimizer from dropping the lowering.
+    return F.upper(F.replace(F.lower(text), F.lit("\N{COMBINING DOT ABOVE}")))
 
 
 def _grams(text: Column, size: Column) -> Column:

@@ -19,8 +19,8 @@ from tests.support import assert_rows, corrections, data_dir, physical_plan, sou
 SHORT_TEXTS = ["".join(letters) for size in range(6) for letters in product("ab.", repeat=size)]
 
 repeats = st.sampled_from(["", "", "", "?", "*", "+", "{0,2}", "{2}", "+?", "*+"])
-letters = st.sampled_from(["a", "a", "b", "b", ".", r"\.", "[ab]", "[^a]", "[a-b.]", r"\w"])
-atoms, groups = st.builds(str.__add__, letters, repeats), st.sampled_from(["(", "(?:", "(?=", "(?!"])
+letters = st.sampled_from(["a", "a", "b", "b", ".", r"\.", "[ab]", "[^a]", "[a-b.]", r"\w", r"\x61", r"\u002e"])
+atoms, groups = st.builds(str.__add__, letters, repeats), st.sampled_from(["(", "(?:", "(?i:", "(?=", "(?!"])
 expressions = st.recursive(
     st.lists(atoms | st.sampled_from(["^", "$", r"\b", "|"]), max_size=4).map("".join),
     lambda inner: st.builds("{}{}{}){}{}".format, inner, groups, inner, repeats, inner),
@@ -44,7 +44,11 @@ def test_every_match_holds_the_literals_of_some_branch(pattern):
         (r"st\. arl|arl.*(isles|free state)", [["st. arl"], ["arl", "isles"], ["arl", "free state"]]),
         (r"[cç]es+tan(ia)?", [["c", "es", "tan"], ["ç", "es", "tan"]]),
         (r"[1-3]{2}", [["1"], ["2"], ["3"]]),
-        *((pattern, [[""]]) for pattern in ("", r"\w+", "(?i)ARL", r"\x61rl", r"\Qa|b\E", "[a[b]]c", "[]a]b")),
+        ("(?i)ARL(?-i:and)", [["ARL", "and"]]),
+        (r"\x61r\u006c\x{1F600}\ud83d\ude00?s", [["arl😀", "s"]]),
+        (r"\Qa|b\E?c\\Q.\Q(d", [["a|", r"c\Q", "(d"]]),
+        (r"[a[b]]c\pL(?<x>ar)\1\k<x>l", [["c", "ar", "l"]]),
+        *((pattern, [[""]]) for pattern in ("", r"\w+", "(?x) a", "[a[b[c]]]d", "[]a]b")),
     ],
 )
 def test_required_literals(pattern, expected):
@@ -58,6 +62,8 @@ def test_matches_equal_trying_every_pattern_on_every_text(spark, join_strategy,
     syntax = [*pieces, ".", ".*", "a?", "^", "$", "|", "(?!.*rep)", "(?<=r)", "(bor|é)+", "[0-9]{2}", r"\b", r"\p{L}"]
     patterns = [None, "(?i)ArLaNd", r"\x61rl", "[a-z&&[^a]]or", "[]x]", r"\Q12\E", "(?x) bor via"]
     patterns += ["".join(draw.choices(syntax, k=draw.randint(1, 4))) for _ in range(200)]
+    syntax += 3 * ["(?i)AR", "(?iu)É", "(?i:BOR)", r"\Q.\E?", r"\u00e9", r"\x{1F600}", r"\ud83d\ude00?", "[a[é]]"]
+    patterns += ["".join(draw.choices(syntax, k=draw.randint(1, 4))) for _ in range(200)]
     names = inline_table(spark, list(zip(texts)), "name string")
     rules = inline_table(spark, list(zip(patterns)), "rule string")
     found = pattern_matches(names, "name", rules, "rule")
@@ -66,13 +72,24 @@ def test_matches_equal_trying_every_pattern_on_every_text(spark, join_strategy,
     assert not re.search("NestedLoop|Cartesian", " ".join([*written_plans, physical_plan(found)]))
 
 
-def test_a_pattern_is_tried_only_on_texts_with_its_rarest_gram(spark):
+@pytest.mark.parametrize("form", ["republic of.*%1$s|^%1$s", r"(?i)REPUBLIC OF.*\Q%S\E"])
+def test_a_pattern_is_tried_only_on_texts_with_its_rarest_gram(spark, form):
     places = spark.range(3000).select(F.translate(F.left(F.md5(F.col("id").cast("string")), F.lit(10)), "0123", "wxyz"))
     names = places.toDF("place").selectExpr("'the republic of ' || place AS text")
-    patterns = places.toDF("place").selectExpr("'republic of.*' || place || '|^' || place AS pattern")
+    patterns = places.toDF("place").select(F.format_string(form, "place").alias("pattern"))
     assert 3000 <= candidate_pairs(names, patterns).distinct().count() < 3100
 
 
+def test_every_letter_is_found_in_all_the_cases_that_java_knows(spark):
+    cased = [letter for letter in map(chr, range(0x20000)) if letter.lower() != letter.upper()]
+    # A sigma changes its lower case at the end of a word, where the pattern has it but the text does not.
+    names = inline_table(spark, [(f"a{letter}a",) for letter in cased], "name string")
+    rules = inline_table(spark, [(f"(?iu)^a{letter}",) for letter in cased], "rule string")
+    lines = F.lit("\n".join(f"a{letter}a" for letter in cased))
+    tried = rules.select(F.explode(F.regexp_extract_all(lines, F.format_string("(?m)%sa", "rule"), 0)), "rule")
+    assert_rows(pattern_matches(names, "name", rules, "rule"), tried.collect())
+
+
 def test_an_invalid_pattern_is_an_error_even_without_candidates(spark):
     names = inline_table(spark, [("arland",)], "name string")
     assert pattern_matches(names, "name", inline_table(spark, [], "rule string"), "rule").isEmpty()
