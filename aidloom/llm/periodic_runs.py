@@ -6,6 +6,7 @@ same. Loops of every period are found exactly, nested and overlapping ones too.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,16 +18,17 @@ from pyspark.sql import functions as F
 from aidloom.functions.common import ColumnLike
 from aidloom.llm.documents import or_empty
 from aidloom.llm.kernels.basic_factors import MIN_EXPONENT, find_runs, repeated_symbols
-from aidloom.llm.kernels.batches import Words, list_array, offsets_of, small_batches
+from aidloom.llm.kernels.batches import Bytes, Words, list_array, offsets_of, small_batches
 
 _FINDINGS = "n_words long, n_dropped long, runs array<struct<start: long, length: long, period: long>>, kept binary"
 
 
-def periodic_runs(text: ColumnLike, min_words: int = 6, min_exponent: int = 4) -> Column:
+def periodic_runs(text: ColumnLike, min_words: int = 6, min_exponent: int = 4, keep_layout: bool = False) -> Column:
     """A text's ``n_words``, its ``runs``, and the ``n_dropped`` words and ``kept`` bytes of collapsing them.
 
     A run is a stretch of at least ``min_words`` words and ``min_exponent`` times its smallest ``period``, which
     no neighbouring word extends. Its ``start`` counts words from 0, and runs come by start, then period.
+    Kept words are joined by single spaces, or with ``keep_layout`` by the white space that stood before each.
     """
     if min_exponent < MIN_EXPONENT:
         raise ValueError(f"a run must repeat at least {MIN_EXPONENT} times")
@@ -35,7 +37,7 @@ def periodic_runs(text: ColumnLike, min_words: int = 6, min_exponent: int = 4) -
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parts = small_batches([pa.record_batch({"text": texts})])
-            yield pa.concat_arrays([_search(part["text"], min_words, min_exponent) for part in parts])
+            yield pa.concat_arrays([_search(part["text"], min_words, min_exponent, keep_layout) for part in parts])
 
     return search(or_empty(text).cast("binary"))
 
@@ -52,7 +54,17 @@ def collapse_runs(docs: DataFrame, min_words: int = 6, min_exponent: int = 4) ->
     return found.select("doc_id", *counts, F.col("found.kept").cast("string").alias("text"))
 
 
-def _search(texts: pa.Array, min_words: int, min_exponent: int) -> pa.Array:
+def cut_loops(docs: DataFrame, min_words: int = 6, min_exponent: int = 4) -> DataFrame:
+    """All rows and columns, with the words that ``collapse_runs`` drops cut out of ``text``.
+
+    Line breaks and indentation stay, as filters that judge lines need them. So a text without a loop, also a null
+    or blank one, comes back unchanged.
+    """
+    kept = periodic_runs("text", min_words, min_exponent, keep_layout=True)["kept"]
+    return docs.withColumn("text", F.when(F.isnotnull("text"), kept.cast("string")))
+
+
+def _search(texts: pa.Array, min_words: int, min_exponent: int, keep_layout: bool) -> pa.Array:
     words = Words(texts)
     runs = find_runs(words.symbols, words.offsets, min_words, min_exponent)
     first_run = np.searchsorted(runs.start, words.offsets)
@@ -63,6 +75,19 @@ def _search(texts: pa.Array, min_words: int, min_exponent: int) -> pa.Array:
         "n_words": np.diff(words.offsets),
         "n_dropped": np.diff(words.offsets - first_kept),
         "runs": list_array(pa.record_batch(in_text._asdict()).to_struct_array(), first_run),
-        "kept": words.rows(keep, first_kept),
+        "kept": _without_words(Bytes(texts), np.flatnonzero(~keep)) if keep_layout else words.rows(keep, first_kept),
     }
     return pa.record_batch(findings).to_struct_array()
+
+
+def _without_words(texts: Bytes, dropped: np.ndarray) -> pa.Array:
+    """Cut out words, none the first of its text, each from the end of the word before it."""
+    is_blank = np.isin(texts.symbols, list(string.whitespace.encode()))
+    is_break = np.append(is_blank, True)
+    is_break[texts.offsets] = True
+    word_ends = np.flatnonzero(~is_blank & is_break[1:]) + 1
+    toggles = np.zeros(len(is_break), bool)
+    toggles[word_ends[dropped - 1]] = True
+    toggles[word_ends[dropped]] ^= True
+    stays = ~np.logical_xor.accumulate(toggles[:-1])
+    return texts.rows(stays, offsets_of(stays)[texts.offsets])

@@ -1,6 +1,7 @@
 """Periodic runs against trying every period at every word."""
 
 import random
+import re
 from itertools import groupby
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from aidloom.llm.kernels.basic_factors import find_runs
 from aidloom.llm.kernels.batches import offsets_of
-from aidloom.llm.periodic_runs import collapse_runs
+from aidloom.llm.periodic_runs import collapse_runs, cut_loops
 from aidloom.llm.queries import run_digests
 from tests.llm.corpus import odd_rows, prose, sha256, table, words
 from tests.support import assert_rows, physical_plan
@@ -89,6 +90,21 @@ def test_runs_and_collapsed_texts(spark):
     assert "Exchange" not in plan and plan.count("search(") == 1
 
 
+def test_cutting_loops_keeps_the_layout_and_all_columns(spark):
+    def plain_cut(text):
+        runs, spaced = plain_runs(words(text)), re.findall(r"\s*\S+|\s+", text, re.ASCII)
+        dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+        return "".join(piece for at, piece in enumerate(spaced) if at not in dropped)
+
+    rows = [*ROWS, (50, "Title\n\n" + "  buy it now\r\n" * 5 + "\tThe end\n")]
+    cut = cut_loops(docs := table(spark, rows))
+    assert cut.columns == docs.columns and "Exchange" not in physical_plan(cut)
+    found = cut.select("doc_id", "text").collect()
+    assert_rows(found, [(doc_id, text and plain_cut(text)) for doc_id, text in rows])
+    assert dict(found)[50] == "Title\n\n  buy it now\r\n\tThe end\n"
+    assert_rows(cut_loops(table(spark, [(1, ""), (2, None)])).select("text"), [("",), (None,)])
+
+
 def test_digests_and_the_longest_run(spark):
     assert_rows(run_digests(table(spark, ROWS)), [(doc_id, *plain_digests(text)) for doc_id, text in ROWS])
 
