@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidloom.functions.common import ColumnLike
-from aidloom.llm.documents import or_empty
+from aidloom.llm.documents import bind, or_empty
 from aidloom.llm.kernels.batches import list_array, offsets_of, small_batches
 from aidloom.llm.kernels.chain_crf import UNKNOWN, ChainModel, Chains, fit
 from aidloom.llm.kernels.line_features import FEATURES, Lines
@@ -75,6 +75,22 @@ def drop_poor(docs: DataFrame, model: ChainModel, threshold: float = 0.5) -> Dat
     return docs.where(line_quality("text", model)["score"] >= threshold)
 
 
+def cut_bad_lines(docs: DataFrame, model: ChainModel, threshold: float = 0.5) -> DataFrame:
+    """All rows and columns, with the lines whose ``p_good`` is below the threshold cut out of ``text``.
+
+    This saves the article inside a poor page. All other lines stay as they are, blank ones too. A null text stays
+    null, and one of only bad lines becomes empty.
+    """
+
+    def joined(text: Column) -> Column:
+        kept = F.array_except(F.transform(text["lines"], lambda _, line_no: line_no), text["bad"])
+        return F.array_join(F.transform(kept, lambda line_no: text["lines"][line_no]), "\n")
+
+    bad = F.filter(line_quality("text", model)["lines"], lambda line: line["p_good"] < threshold)["line_no"]
+    judged = F.struct(F.split("text", "\n").alias("lines"), bad.cast("array<int>").alias("bad"))
+    return docs.withColumn("text", bind(judged, joined))
+
+
 def _among_longest(lines: Lines, share: float) -> np.ndarray:
     order = np.lexsort((-lines.length, lines.row))
     totals = np.bincount(lines.row, lines.length, lines.n_rows)

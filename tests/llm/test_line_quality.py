@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aidloom.llm import queries
 from aidloom.llm.kernels.chain_crf import UNKNOWN, ChainModel, Chains, objective
 from aidloom.llm.kernels.line_features import FEATURES, Lines
-from aidloom.llm.line_quality import drop_poor, score_quality, train_line_quality
+from aidloom.llm.line_quality import cut_bad_lines, drop_poor, score_quality, train_line_quality
 from aidloom.sources.tables import source_path
 from tests.llm.corpus import odd_rows, prose, sample, table
 from tests.support import assert_rows, data_dir, physical_plan
@@ -92,6 +92,15 @@ def test_lines_are_told_apart_and_weighted_by_length(spark, model):
     assert "Exchange" not in physical_plan(scored)
 
 
+def test_bad_lines_are_cut_out_and_the_others_stay_as_they_are(spark, model):
+    page = [f"  {sentence(1, 6)}\r", spam(2, 200), spam(3, 200), "", sentence(4, 6), ""]
+    sound = [(None, sentence(5, 60)), (3, None), (4, ""), (4, " \n")]
+    docs = table(spark, [(1, "\n".join(page)), (2, f"{spam(6)}\n{spam(7)}"), *sound])
+    cut = cut_bad_lines(docs, model)
+    assert cut.columns == docs.columns and physical_plan(cut).count("judge(") == 1
+    assert_rows(cut.select("doc_id", "text"), [(1, "\n".join(page[:1] + page[3:])), (2, ""), *sound])
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = "\n".join([*(sentence(seed, 60) for seed in range(3000)), *(spam(seed) for seed in range(9000))])
     (row,) = score_quality(table(spark, [(1, text)]), model).collect()
