@@ -65,6 +65,33 @@ def prefix_trie(
     return Trie(_nodes(prefixes, ends, local_nodes), prefixes.select("conv_id", "depth", "node"), ends)
 
 
+def shared_openings(trie: Trie) -> DataFrame:
+    """Per ``conv_id`` of a trie, what need not be trained on again because another conversation has it.
+
+    Of its ``n_turns``, the first ``n_shared_turns``, with ``n_shared_words``, also open a conversation with a smaller
+    id. The smallest such is ``shared_with``, null if nothing is shared. With those turns masked, every node of the
+    trie counts once. A conversation ``is_redundant`` if it is the beginning of a longer one or a copy of one with a
+    smaller id. The others are one per leaf, and together still hold every node.
+    """
+    turnless = trie.ends.where(F.col("node") == F.lit(ROOT)).withColumn("depth", F.lit(0))
+    return _shared_openings(stack(trie.paths, turnless), trie.nodes)
+
+
+@stored_step
+def _shared_openings(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    common = nodes.where("n_convs > 1").select("node", F.col("conv_id").alias("owner"), "n_words", "n_children")
+    is_repeat = F.col("owner") < F.col("conv_id")
+    is_shared = is_repeat & (F.col("depth") > 0)
+    return shuffle_join(paths, common, "node", "left").groupBy("conv_id").agg(
+        F.max("depth").alias("n_turns"),
+        F.count_if(is_shared).alias("n_shared_turns"),
+        F.sum(F.when(is_shared, F.col("n_words")).otherwise(0)).alias("n_shared_words"),
+        # Members only leave on the way down, so the deepest node has the greatest owner.
+        F.max(F.when(is_shared, F.col("owner"))).alias("shared_with"),
+        F.max_by(F.coalesce(is_repeat | (F.col("n_children") > 0), F.lit(False)), "depth").alias("is_redundant"),
+    )
+
+
 @stored_step
 def _prefixes(turns: DataFrame, piece_turns: int) -> DataFrame:
     """Per turn, the ``node`` that ends with it, that node's ``parent``, and as ``top`` the node of the first turn.

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from aidloom.llm import centroids
 from aidloom.llm.digests import id_list_digests
-from aidloom.llm.prefix_trie import ROOT, prefix_trie
+from aidloom.llm.prefix_trie import ROOT, prefix_trie, shared_openings
 from aidloom.llm.queries import trie_digests
 from aidloom.sources.tables import inline_table
 from tests.llm.corpus import prose, sha256, table, words
@@ -76,6 +76,24 @@ def test_splitting_components_and_conversations_over_tasks_changes_nothing(spark
     assert trie.paths.count() == sum(map(len, made.values())) and trie.ends.count() == len(made)
 
 
+def test_shared_openings_equal_comparing_all_conversations_and_add_up_to_the_root(spark):
+    made, expected = branching(80, 3) | {-1: []}, []
+    for conv_id, turns in made.items():
+        earlier = [other for other in made if other < conv_id]
+        alike = [(-n, other) for other in earlier for n in range(1, len(turns) + 1) if made[other][:n] == turns[:n]]
+        fewest, shared_with = min(alike, default=(0, None))
+        n_words = sum(len(words(text)) for _, text in turns[:-fewest])
+        holders = [other for other in made if made[other][: len(turns)] == turns]
+        is_redundant = any(other < conv_id or len(made[other]) > len(turns) for other in holders)
+        expected.append((conv_id, len(turns), -fewest, n_words, shared_with, is_redundant))
+
+    trie = prefix_trie(as_table(spark, made), inline_table(spark, list(zip(made)), "conv_id long"))
+    found, root = shared_openings(trie).collect(), trie.nodes.where("depth = 0").first()
+    assert_rows(found, expected)
+    assert sum(row.n_shared_words for row in found) == root.saved_tokens
+    assert sum(not row.is_redundant for row in found) == root.n_leaves
+
+
 def test_a_deep_chain_takes_a_logarithmic_number_of_levels(spark, monkeypatch):
     levels, split = [], centroids._split_at_centroids
     monkeypatch.setattr(centroids, "_split_at_centroids", lambda *given: levels.append(1) or split(*given))
