@@ -15,6 +15,7 @@ from aidloom.plans.build import STAGES, Build
 from aidloom.plans.deliveries import load_csv_delivery, load_csv_stack
 from aidloom.plans.study import Study
 from aidloom.session import get_session
+from aidloom.sources.csv_dialect import MISSING_TEXTS, Dialect
 from aidloom.sources.csv_files import STATUS, sound_records
 from aidloom.sources.downloads import download_history, land_downloads
 from aidloom.sources.schemas import SCHEMAS
@@ -52,9 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "land":
         download_history(land_downloads(spark, args.folder, source_path(args.data, "stored_files"))).show()
     elif args.command == "load":
-        load_csv_delivery(spark, args.path, args.source, args.out).groupBy(STATUS).count().show()
+        load_csv_delivery(spark, args.path, args.source, args.out, _dialect(args)).groupBy(STATUS).count().show()
     elif args.command == "stack":
-        options = {"multiline": not args.single_lines, "as_text": args.as_text}
+        missing = ["", *args.missing] if args.missing else MISSING_TEXTS
+        options = {"missing": missing, "dialect": _dialect(args), "as_text": args.as_text}
         table = sound_records(load_csv_stack(spark, args.paths, args.name, args.out, **options))
         column_profile(table).show(len(table.columns), truncate=False)
     elif args.command == "run":
@@ -71,6 +73,11 @@ def _describe(build: Build) -> None:
         print(f"{size:12,} rows in {report}")
 
 
+def _dialect(args: argparse.Namespace) -> Dialect:
+    separator = "\t" if args.separator == "tab" else args.separator
+    return Dialect(separator, args.encoding, not args.single_lines, args.bare_quotes)
+
+
 def _run_and_store(job, spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     if "out_dir" in inspect.signature(job).parameters:
         return job(spark, data_dir, out_dir)
@@ -85,11 +92,15 @@ def _stream_job(name: str, spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def _parser(job_names: list[str]) -> argparse.ArgumentParser:
-    master, data, out = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    master, data, out, dialect = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     master.add_argument("--master", help="Spark master; by default what spark-submit was given")
     data.add_argument("--data", required=True, help="folder with one NAME.parquet per raw source")
     out.add_argument("--out", required=True, help="folder for the results")
-    shared = [data, out, master]
+    dialect.add_argument("--separator", default=",", help="the character between fields, or 'tab'")
+    dialect.add_argument("--encoding", default="utf-8", help="utf-8, or one of single bytes such as cp1252")
+    dialect.add_argument("--single-lines", action="store_true", help="no field spans lines, even after a stray quote")
+    dialect.add_argument("--bare-quotes", action="store_true", help="a quote inside an unquoted field is plain text")
+    shared, of_csv = [data, out, master], [out, master, dialect]
 
     parser = argparse.ArgumentParser(prog="aidloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -101,13 +112,13 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     build.add_argument("--downloads", help="folder of downloaded files to read in place of the tables it covers")
     land = commands.add_parser("land", parents=[data, master], help="add new downloads to stored_files")
     land.add_argument("folder", help="folder with one subfolder per moment of download, such as 20250131T120000")
-    load = commands.add_parser("load", parents=[out, master], help="store a CSV delivery of a source as a typed table")
+    load = commands.add_parser("load", parents=of_csv, help="store a CSV delivery of a source as a typed table")
     load.add_argument("source", choices=SCHEMAS)
     load.add_argument("path", help="a CSV file, or a folder of them")
-    stack = commands.add_parser("stack", parents=[out, master], help="store any CSV files as one table, guessing types")
+    stack = commands.add_parser("stack", parents=of_csv, help="store any CSV files as one table, guessing types")
     stack.add_argument("name", help="the name of the table")
     stack.add_argument("paths", nargs="+", help="CSV files, or folders of them")
-    stack.add_argument("--single-lines", action="store_true", help="no field spans lines, even after a stray quote")
+    stack.add_argument("--missing", action="append", metavar="TEXT", help="a text that means null, in place of NA")
     stack.add_argument("--as-text", action="append", default=[], metavar="COLUMN", help="a column to leave as text")
     follow = commands.add_parser("follow", parents=shared, help="update a table from newly landed files")
     follow.add_argument("stream", choices=STREAMS)

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aidloom.functions.categories import first_match
 from aidloom.functions.common import as_column
 from aidloom.functions.text import to_number
 
 # In order of preference. Every value fits the last, and a column without values gets the first.
 TYPES = ("boolean", "bigint", "double", "date", "string")
+MISSING = "missing"
 
 
 def fitting_types(text: Column) -> Column:
@@ -44,6 +46,24 @@ def guess_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {name: next(dtype for dtype in TYPES if bits & _bits(dtype)) for name, bits in zip(columns, evidence)}
 
 
+def type_evidence(cells: DataFrame, column: Sequence[str]) -> DataFrame:
+    """Why each column gets its type, from ``cells``: the keys of a ``column``, ``text``, ``file`` and ``line_no``.
+
+    There is a row per column and ``value_type``, the first of ``TYPES`` that a value fits, or ``missing``. It has
+    ``n_values``, the ``file`` and ``line_no`` of the first of them, and the ``column_type`` that all values fit.
+    So the one word that made text of a column of numbers has a row of its own, which says where to find it.
+    """
+    fitted = cells.withColumn("_fits", fitting_types(F.col("text")))
+    # With the file among the keys only numbers are aggregated, which needs no sort of the cells.
+    per_file = fitted.groupBy(*column, "_fits", "file").agg(F.count("*").alias("_n"), F.min("line_no").alias("line_no"))
+    first = F.min(F.struct("file", "line_no")).alias("_first")
+    kinds = per_file.groupBy(*column, "_fits").agg(F.sum("_n").alias("n_values"), first)
+    value_type = F.when(F.col("_fits") == _bits(*TYPES), MISSING).otherwise(_first_type(F.col("_fits")))
+    merged = kinds.withColumn("_all_fit", F.bit_and("_fits").over(Window.partitionBy(*column)))
+    column_type = _first_type(F.col("_all_fit")).alias("column_type")
+    return merged.select(*column, column_type, value_type.alias("value_type"), "n_values", "_first.*")
+
+
 def with_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Read text columns as their guessed types, keeping their metadata. What does not fit becomes null."""
     typed = (
@@ -55,5 +75,9 @@ def with_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.select(*typed)
 
 
+def _first_type(bits: Column) -> Column:
+    return first_match((bits.bitwiseAND(_bits(dtype)) != 0, dtype) for dtype in TYPES)
+
+
 def _bits(*types: str) -> int:
     return sum(1 << TYPES.index(dtype) for dtype in types)

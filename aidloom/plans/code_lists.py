@@ -11,7 +11,8 @@ from aidloom.operators.checks import require_count
 from aidloom.operators.grouping import first_per_key, summarize
 from aidloom.operators.joins import floor_join, join_lookup
 from aidloom.plans.aid import commitment
-from aidloom.sources.csv_text import csv_headers, csv_lines, field_values, malformed_lines
+from aidloom.sources.csv_dialect import STANDARD
+from aidloom.sources.csv_text import csv_headers, csv_lines, malformed_lines
 from aidloom.sources.downloads import current_files
 from aidloom.sources.headers import column_names
 from aidloom.storage.files import safe_name, write_table
@@ -42,7 +43,7 @@ def list_files(stored_files: DataFrame) -> DataFrame:
 
 def list_lines(files: DataFrame) -> DataFrame:
     """The parsed lines of all lists, with the values of their fields as ``cells``, stored list by list."""
-    added = {"cells": field_values("fields"), "list_key": F.xxhash64("file_path")}
+    added = {"cells": STANDARD.values("fields"), "list_key": F.xxhash64("file_path")}
     lines = csv_lines(files).withColumns(added)
     return write_table(lines.drop("fields"), scratch_folder(files.sparkSession), "list_key", rebalance=False)
 

@@ -16,11 +16,11 @@ from aidloom.errors import DataCheckError, SchemaError
 from aidloom.functions.categories import first_match
 from aidloom.functions.common import as_column
 from aidloom.functions.text import to_type, trim
-from aidloom.operators.guessing import guess_types, with_types
+from aidloom.operators.guessing import guess_types, type_evidence, with_types
 from aidloom.operators.joins import join_lookup
 from aidloom.session import concurrently
+from aidloom.sources.csv_dialect import MISSING_TEXTS, STANDARD, Dialect
 from aidloom.sources.csv_splits import OVERSIZED, UNCLOSED, Paths, split_records
-from aidloom.sources.csv_text import MISSING_TEXTS, covers, field_value, field_values, split_fields
 from aidloom.sources.headers import cell_at, column_names
 from aidloom.sources.schemas import SCHEMAS
 from aidloom.storage.files import Folder, literal_path
@@ -28,11 +28,13 @@ from aidloom.storage.scratch import materialize
 
 FILE, PLACE, STATUS, TEXT = RECORD_COLUMNS = ("csv_file", "csv_place", "csv_status", "csv_text")
 OK, HEADER, BLANK, SHORT, LONG, MISQUOTED, HEADLESS = "ok", "header", "blank", "short", "long", "misquoted", "headless"
+UNDECODABLE = "undecodable"
 # The statuses of malformed records, and what is wrong with them.
 FAULTS = {
     SHORT: "too short",
     LONG: "too long",
     MISQUOTED: "wrongly quoted",
+    UNDECODABLE: "not in the stated encoding",
     HEADLESS: "without a readable header",
     UNCLOSED: "cut off inside quotes",
     OVERSIZED: "too large to hold",
@@ -46,17 +48,18 @@ def read_csv(
     paths: Paths,
     declared: Mapping[str, str] | None = None,
     missing: Sequence[str] = MISSING_TEXTS,
-    multiline: bool = True,
+    dialect: Dialect = STANDARD,
 ) -> DataFrame:
     """Read headed CSV files as one table. Fails if any record is malformed.
 
     With ``declared`` (name to type), columns are picked by header name and unreadable values become null.
     Without it the table has the columns of all files, each in the narrowest type that all its values fit.
     """
-    records = csv_records(spark, paths, declared, missing, multiline)
+    records = csv_records(spark, paths, declared, missing, dialect)
     if bad := malformed_records(records).withColumn("text", F.left("text", F.lit(_SHOWN_CHARACTERS))).first():
         raise DataCheckError(f"{bad.file} has a record that is {FAULTS[bad.reason]} in line {bad.line_no}: {bad.text}")
-    return sound_records(records if declared else with_guessed_types(records))
+    table = sound_records(records)
+    return table if declared else with_types(table, guess_types(table, table.columns))
 
 
 def csv_records(
@@ -64,7 +67,7 @@ def csv_records(
     paths: Paths,
     declared: Mapping[str, str] | None = None,
     missing: Sequence[str] = MISSING_TEXTS,
-    multiline: bool = True,
+    dialect: Dialect = STANDARD,
 ) -> DataFrame:
     """Every record of some files, headers and blank lines too, with its values and the ``RECORD_COLUMNS``.
 
@@ -75,12 +78,14 @@ def csv_records(
 
     ``csv_place`` holds ``record_no`` (the header is 0), ``line_no``, ``byte_offset`` and ``n_bytes``. A record whose
     status is one of ``FAULTS`` also has its ``csv_text``, and such values as can be found by position.
-    Without ``multiline`` no field spans lines, so a stray quote spoils only its own.
+    In the standard ``dialect``, a stray quote takes all lines up to the next one into its record.
     """
+    text = F.col("text")
+    fault = F.coalesce("fault", F.when(~dialect.is_decodable(text), UNDECODABLE))
+    records = split_records(spark, paths, dialect).withColumns({"fault": fault, "text": dialect.decoded(text)})
     # As a generator's output the split runs once; as a projection it is repeated in later filters.
-    fields = F.explode(F.array(F.when(F.isnull("fault"), split_fields(F.col("text")))))
-    records = split_records(spark, paths, multiline).withColumn("fields", fields)
-    header = F.when(covers("fields", F.col("text")), field_values("fields", missing))
+    records = records.withColumn("fields", F.explode(F.array(F.when(F.isnull("fault"), dialect.split(text)))))
+    header = F.when(dialect.covers("fields", text), dialect.values("fields", missing))
     headers = materialize(records.where("is_first").select("file", header.alias("header")).dropna())
     titles = _required_titles(headers, list(declared), paths) if declared else _all_titles(headers)
 
@@ -88,34 +93,37 @@ def csv_records(
     layouts = headers.select("file", F.size("header").alias("n_titles"), positions.alias("positions"))
     faults = [
         (F.isnotnull("fault"), F.col("fault")),
-        (~covers("fields", F.col("text")), MISQUOTED),
+        (~dialect.covers("fields", text), MISQUOTED),
         (F.col("is_first"), HEADER),
-        (trim("text") == "", BLANK),
+        ((trim(text) == "") & (F.size("fields") == 1), BLANK),
         (F.isnull("n_titles"), HEADLESS),
         (F.size("fields") < F.col("n_titles"), SHORT),
         (F.size("fields") > F.col("n_titles"), LONG),
     ]
     names = column_names(titles, RECORD_COLUMNS)
-    cells = (field_value(cell_at("fields", F.col("positions")[index]), missing) for index in range(len(titles)))
+    cells = (dialect.value(cell_at("fields", F.col("positions")[index]), missing) for index in range(len(titles)))
     judged = join_lookup(records, layouts, ["file"]).withColumn("status", first_match(faults, OK))
     table = judged.select(
         *(cell.alias(name, metadata={"title": title}) for cell, name, title in zip(cells, names, titles)),
         F.col("file").alias(FILE),
         F.struct("record_no", "line_no", "byte_offset", "n_bytes").alias(PLACE),
         F.col("status").alias(STATUS),
-        F.when(F.col("status").isin(*FAULTS), F.col("text")).alias(TEXT),
+        F.when(F.col("status").isin(*FAULTS), text).alias(TEXT),
     )
     types = map(DataType.fromDDL, declared.values() if declared else ())
     return table.withColumns({name: to_type(name, dtype) for name, dtype in zip(names, types)})
 
 
-def with_guessed_types(records: DataFrame, as_text: Collection[str] = ()) -> DataFrame:
-    """``csv_records`` read without a declaration, each column in the type that fits all sound records.
+def value_types(records: DataFrame) -> DataFrame:
+    """The ``type_evidence`` of each ``column_name`` of ``csv_records`` that were read without a declaration.
 
-    Name in ``as_text`` the columns that only look like numbers, such as codes with leading zeros.
+    Only sound records count, so without any there is no row.
     """
-    sound = sound_records(records).drop(*as_text)
-    return with_types(records, guess_types(sound, sound.columns))
+    names = [name for name in records.columns if name not in RECORD_COLUMNS]
+    values = F.posexplode(F.array(*map(as_column, names)).cast("array<string>")).alias("position", "text")
+    cells = records.where(F.col(STATUS) == OK).select(F.col(FILE).alias("file"), f"{PLACE}.line_no", values)
+    column_name = F.get(F.lit(names).cast("array<string>"), "position").alias("column_name")
+    return type_evidence(cells, ["position"]).select(column_name, "*").drop("position")
 
 
 def data_records(records: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Finding the records of CSV files whose quoted fields span lines, with many tasks per file.
 
-A line feed ends a record if an even number of quotes stands before it in the file. A task that starts in the
-middle of a file cannot know that number, which is why Spark's own reader gives such a file to a single task.
-Here each task counts lines, bytes and quotes from the start of its split. A prefix sum over the splits' totals
-then tells each split what came before it, and with that every line knows its place and its record. Only the
-lines of records that have several are shuffled.
+A line feed ends a record unless it stands inside a quoted field. A task that starts in the middle of a file
+cannot know whether it does, which is why Spark's own reader gives such a file to a single task. Here each task
+follows both cases through its split. Whether the split ends inside quotes is then a function of whether it
+starts there, and a prefix scan that composes these functions tells each split which case is true. With that
+every line knows its place and its record. Only the lines of records that have several are shuffled.
+
+There are just four such functions: a line or split keeps the state, flips it, or sets it to one of its two
+values. So the state after any number of them is the last one set, flipped as often as it has been since.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidloom.operators.joins import join_lookup
+from aidloom.sources.csv_dialect import STANDARD, Dialect
 from aidloom.storage.scratch import materialize, materialize_and_measure
 
 Paths = str | Sequence[str]
@@ -29,33 +33,36 @@ MAX_RECORD_BYTES = 64 << 20
 _BYTE_ORDER_MARK_BYTES = 3
 # The endings of files that Spark decompresses as it reads.
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
-_COUNTS = ("n_lines", "n_bytes", "n_quotes", "n_even")
+# A split starts outside or inside quotes. In each case a line opens a record or not, and closes one or not.
+_CASES = ("if_outside", "if_inside")
+_COURSE = "struct<opens: boolean, closes: boolean, n_ended: long>"
+_SO_FAR = f"n_lines long, n_bytes long, if_outside {_COURSE}, if_inside {_COURSE}"
 
 
 def split_records(
-    spark: SparkSession, paths: Paths, multiline: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession, paths: Paths, dialect: Dialect = STANDARD, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
     """The records of files, or of all files under folders. The files are read once, and at once.
 
     The columns are ``file``, ``record_no`` from 0, the ``line_no`` from 1 and ``byte_offset`` at which the record
     starts, its ``n_bytes``, its ``text`` without the final line feed, ``is_first`` and ``fault``. Together the
     records cover each file without gap or overlap; a byte order mark counts towards the first. Offsets in a
-    compressed file are those of its content. Without ``multiline``, every line is a record. A filter on ``is_first``
+    compressed file are those of its content. The text is not decoded yet. A filter on ``is_first``
     finds the headers without reading the rest.
 
     ``fault`` is ``unclosed`` for the rest of a file from a record whose quote never closes, ``oversized`` for any
     other of several lines and more than ``max_record_bytes``, and else null. Records beyond that size are not
     put together. They come as several rows of one ``record_no``, each with its own place and part of the text.
     """
-    lines = materialize(_counted_lines(spark, paths, multiline))
-    facts = {name: F.bool_or(name) for name in ("has_odd_line", "has_odd_header")}
+    lines = materialize(_counted_lines(spark, paths, dialect))
+    facts = {name: F.bool_or(name) for name in ("has_open_line", "has_open_header")}
     splits, found = materialize_and_measure(_split_starts(lines), **facts)
     placed = _placed(join_lookup(lines, splits.drop(*facts), ["split"], "inner"))
     is_whole = F.col("opens") & F.col("closes")
     single = placed.where(is_whole).drop("opens", "closes").withColumn("fault", F.lit(None).cast("string"))
-    if not found["has_odd_line"]:
+    if not found["has_open_line"]:
         return single
-    is_first = (F.col("record_no") == 0) & F.lit(found["has_odd_header"])
+    is_first = (F.col("record_no") == 0) & F.lit(found["has_open_header"])
     return single.unionByName(_joined(placed.where(~is_whole), max_record_bytes).withColumn("is_first", is_first))
 
 
@@ -78,70 +85,87 @@ def unaccounted_files(records: DataFrame, paths: Paths) -> DataFrame:
     return sizes.where(~(F.equal_null("n_bytes", "end") & (is_covered | F.col("file").rlike(_COMPRESSED))))
 
 
-def _counted_lines(spark: SparkSession, paths: Paths, multiline: bool) -> DataFrame:
+def _counted_lines(spark: SparkSession, paths: Paths, dialect: Dialect) -> DataFrame:
     lines = spark.read.text(_as_list(paths), lineSep="\n", recursiveFileLookup=True)
-    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    size = F.octet_length("value").cast("bigint")
-    n_quotes = size - F.octet_length(F.replace("value", F.lit('"'))) if multiline else F.lit(0)
+    file, start, text = F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.col("value")
     counted = lines.select(
         file.alias("file"),
         F.when(~file.rlike(_COMPRESSED), F.col("_metadata.file_size")).alias("file_size"),
         start.alias("split_start"),
         F.xxhash64(file, start).alias("split"),
-        F.col("value").alias("text"),
-        (size + 1).alias("own_bytes"),
-        n_quotes.alias("own_quotes"),
+        text.alias("text"),
+        (F.octet_length(text).cast("bigint") + 1).alias("own_bytes"),
+        dialect.ends_quoted(text, starts_quoted=False).alias("leaves_open"),
+        dialect.ends_quoted(text, starts_quoted=True).alias("keeps_open"),
     )
-    return counted.withColumn("so_far", _counts_in_split("split", "own_bytes", "own_quotes"))
+    so_far = _scan_of_split("split", "own_bytes", "leaves_open", "keeps_open")
+    return counted.withColumn("so_far", so_far).drop("keeps_open")
 
 
-def _counts_in_split(split: str, n_bytes: str, n_quotes: str) -> Column:
-    """The lines, bytes and quotes of a split up to and including each line; ``n_even`` lines ended on an even count.
+def _scan_of_split(split: str, n_bytes: str, leaves_open: str, keeps_open: str) -> Column:
+    """The lines and bytes of a split up to and including each line, and that line's ``_COURSE`` in both ``_CASES``.
 
-    This must come straight after the scan, which hands a task each of its splits whole and in order. Only the
-    three numbers pass through Python, not the text.
+    This must come straight after the scan, which hands a task each of its splits whole and in order. Only two
+    numbers and two flags pass through Python, not the text.
     """
 
-    @partial(F.arrow_udf, returnType=", ".join(f"{name} long" for name in _COUNTS))
-    def count(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        carried = {}
+    def follow(from_outside: np.ndarray, from_inside: np.ndarray, starts_quoted: np.ndarray) -> np.ndarray:
+        """Per case, whether the text is inside quotes before the first line and after each."""
+        flipped = np.r_[False, np.logical_xor.accumulate(from_outside & ~from_inside)]
+        last_set = np.maximum.accumulate(np.arange(len(flipped)) * np.r_[True, from_outside == from_inside])
+        was_set = (np.r_[False, from_outside] ^ flipped)[last_set]
+        return np.where(last_set > 0, was_set, starts_quoted[:, None]) ^ flipped
+
+    @partial(F.arrow_udf, returnType=_SO_FAR)
+    def scan(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current = None
         for batch in batches:
-            splits, sizes, quotes = (column.to_numpy() for column in batch)
-            totals = np.empty((len(_COUNTS), len(splits)), np.int64)
+            (splits, sizes, *flags), parts = (column.to_numpy(zero_copy_only=False) for column in batch), []
             for start, end in pairwise([0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(splits)]):
-                before, own = carried.get(splits[start], np.zeros(len(_COUNTS), np.int64)), slice(start, end)
-                is_even = (before[_COUNTS.index("n_quotes")] + quotes[own].cumsum()) % 2 == 0
-                counts = np.stack((np.ones(end - start, np.int64), sizes[own], quotes[own], is_even))
-                totals[:, own] = before[:, None] + counts.cumsum(axis=1)
-                carried = {splits[start]: totals[:, end - 1]}
-            yield pa.StructArray.from_arrays(list(totals), _COUNTS)
-
-    return count.asNondeterministic()(split, n_bytes, n_quotes)
+                if splits[start] != current:
+                    current, before, is_quoted = splits[start], np.zeros((4, 1), np.int64), np.array([False, True])
+                quoted = follow(*(flag[start:end] for flag in flags), is_quoted)
+                counts = np.vstack((np.ones(end - start, np.int64), sizes[start:end], ~quoted[:, 1:]))
+                totals = before + counts.cumsum(axis=1)
+                courses = (
+                    pa.StructArray.from_arrays([~inside[:-1], ~inside[1:], n_ended], ["opens", "closes", "n_ended"])
+                    for inside, n_ended in zip(quoted, totals[2:])
+                )
+                parts.append(pa.StructArray.from_arrays([*totals[:2], *courses], ["n_lines", "n_bytes", *_CASES]))
+                before, is_quoted = totals[:, -1:], quoted[:, -1]
+            yield pa.concat_arrays(parts)
+
+    return scan.asNondeterministic()(split, n_bytes, leaves_open, keeps_open)
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
     """Per ``split``, whether it ``starts_quoted``, and the lines, bytes and records of its file ``before`` it.
 
-    Two flags tell whether any of its lines, and whether a header, has an odd number of quotes.
+    Two flags tell whether any of its lines, and whether a header, would leave a quote open.
     """
-    totals = (F.max(F.col("so_far")[name]).alias(name) for name in _COUNTS)
-    is_odd = F.col("own_quotes") % 2 == 1
-    facts = {"has_odd_line": is_odd, "has_odd_header": is_odd & _is_first_line()}
+    totals = [F.max(f"so_far.{name}").alias(name) for name in ("n_lines", "n_bytes")]
+    for case in _CASES:
+        last = (F.max_by(f"so_far.{case}.{name}", "so_far.n_lines").alias(name) for name in ("closes", "n_ended"))
+        totals.append(F.struct(*last).alias(case))
+    facts = {"has_open_line": F.col("leaves_open"), "has_open_header": F.col("leaves_open") & _is_first_line()}
     flags = (F.bool_or(fact).alias(name) for name, fact in facts.items())
     splits = lines.groupBy("file", "file_size", "split_start", "split").agg(*totals, *flags)
     of_file = Window.partitionBy("file")
+    earlier = of_file.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
 
     def before(count: Column | str) -> Column:
-        earlier = of_file.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(count).over(earlier), F.lit(0))
 
+    from_outside, from_inside = (~F.col(case)["closes"] for case in _CASES)
+    splits = splits.withColumn("flipped", before((from_outside & ~from_inside).cast("int")) % 2 == 1)
+    was_set = F.last(F.when(from_outside == from_inside, from_outside != F.col("flipped")), True).over(earlier)
+    splits = splits.withColumn("starts_quoted", F.coalesce(was_set, F.lit(False)) != F.col("flipped"))
     # Spark drops a byte order mark unseen, and every line was counted with a line feed, which the last may lack.
     has_mark = F.col("file_size") - F.sum("n_bytes").over(of_file) >= _BYTE_ORDER_MARK_BYTES - 1
-    splits = splits.withColumn("starts_quoted", before("n_quotes") % 2 == 1)
     counts = F.struct(
         before("n_lines").alias("n_lines"),
         (before("n_bytes") + F.when(has_mark, _BYTE_ORDER_MARK_BYTES).otherwise(0)).alias("n_bytes"),
-        before(_records_ended(F.col("n_lines"), F.col("n_even"))).alias("n_records"),
+        before(_in_true_case("{}.n_ended")).alias("n_records"),
     )
     return splits.select("split", "starts_quoted", counts.alias("before"), *facts)
 
@@ -150,26 +174,26 @@ def _is_first_line() -> Column:
     return (F.col("split_start") == 0) & (F.col("so_far.n_lines") == 1)
 
 
-def _records_ended(n_lines: Column, n_even: Column) -> Column:
-    return F.when(F.col("starts_quoted"), n_lines - n_even).otherwise(n_even)
+def _in_true_case(path: str) -> Column:
+    outside, inside = (F.col(path.format(case)) for case in _CASES)
+    return F.when(F.col("starts_quoted"), inside).otherwise(outside)
 
 
 def _placed(lines: DataFrame) -> DataFrame:
     before, so_far = F.col("before"), F.col("so_far")
-    closes = (so_far["n_quotes"] % 2 == 1) == F.col("starts_quoted")
-    n_ended = before["n_records"] + _records_ended(so_far["n_lines"], so_far["n_even"])
+    opens, closes, n_ended = (_in_true_case(f"so_far.{{}}.{name}") for name in ("opens", "closes", "n_ended"))
     line_no, end = before["n_lines"] + so_far["n_lines"], before["n_bytes"] + so_far["n_bytes"]
     start = F.when(line_no == 1, 0).otherwise(end - F.col("own_bytes"))
     lacks_line_feed = (end - 1).eqNullSafe(F.col("file_size"))
     return lines.select(
         "file",
-        (n_ended - closes.cast("int")).alias("record_no"),
+        (before["n_records"] + n_ended - closes.cast("int")).alias("record_no"),
         line_no.alias("line_no"),
         start.alias("byte_offset"),
         (end - lacks_line_feed.cast("int") - start).alias("n_bytes"),
         "text",
         _is_first_line().alias("is_first"),
-        (closes == (F.col("own_quotes") % 2 == 0)).alias("opens"),
+        opens.alias("opens"),
         closes.alias("closes"),
     )
 

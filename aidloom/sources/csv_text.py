@@ -6,35 +6,32 @@ quoting silently. Downloads need the opposite on all three counts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidloom.functions.text import BLANKS, trim
+from aidloom.functions.text import trim
 from aidloom.operators.sizing import spread
+from aidloom.sources.csv_dialect import STANDARD
 from aidloom.sources.headers import cell_at, header_positions
 
 LINES_PER_BLOCK = 2000
-MISSING_TEXTS = ("", "NA")
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# One quoted or bare field and its comma. \G chains the matches, so they stop at broken quoting.
-_FIELD = r'\G([ \t\r]*+"(?:[^"]++|"")*+"[ \t\r]*+|[^",]*+),'
 
 
 def csv_lines(files: DataFrame, titles: Mapping[str, str] | None = None) -> DataFrame:
     """One row per non-blank data line of the documents in ``files`` (``file_path``, ``body``).
 
     The columns are ``file_path``, ``line_no`` (the header is 1), ``line``, ``header`` (its values),
-    ``fields`` (as written; see ``field_value``) and ``well_formed``, which is false if the quoting is
+    ``fields`` (as written; see ``Dialect.value``) and ``well_formed``, which is false if the quoting is
     broken or the field count differs from the header's. ``titles`` maps further column names to header
     titles; each holds the value found under the leftmost such title.
     """
     header_line = F.col("header_line")
-    blocks = _line_blocks(files).withColumn("header", split_fields(header_line))
-    blocks = blocks.withColumn("header", F.when(covers("header", header_line), field_values("header")))
+    blocks = _line_blocks(files).withColumn("header", STANDARD.split(header_line))
+    blocks = blocks.withColumn("header", F.when(STANDARD.covers("header", header_line), STANDARD.values("header")))
     if titles:
         blocks = blocks.withColumn("positions", header_positions("header", titles))
     lines = (
@@ -42,20 +39,30 @@ def csv_lines(files: DataFrame, titles: Mapping[str, str] | None = None) -> Data
         .withColumn("line_no", F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("offset") + 1)
         .where((F.col("line_no") > 1) & (trim("line") != ""))
         # As a generator's output the split runs once; as a projection it is repeated in later filters.
-        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
+        .withColumn("fields", F.explode(F.array(STANDARD.split(F.col("line")))))
     )
     fits = F.col("header").isNotNull() & (F.size("fields") == F.size("header"))
-    values = [field_value(cell_at("fields", F.col("positions")[name])).alias(name) for name in titles or ()]
-    well_formed = (fits & covers("fields", F.col("line"))).alias("well_formed")
+    values = [STANDARD.value(cell_at("fields", F.col("positions")[name])).alias(name) for name in titles or ()]
+    well_formed = (fits & STANDARD.covers("fields", F.col("line"))).alias("well_formed")
     return lines.select("file_path", "line_no", "line", "header", "fields", well_formed, *values)
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
     """The ``header`` values of each document that has a body, also of those without data lines."""
-    header = field_values(split_fields(_header_line()))
+    header = STANDARD.values(STANDARD.split(_header_line()))
     return files.where(F.col("body").isNotNull()).select("file_path", header.alias("header"))
 
 
+def csv_cells(lines: DataFrame) -> DataFrame:
+    """The well-formed ``csv_lines`` in long form: ``file_path``, ``line_no``, a ``title`` and the ``text`` under it.
+
+    Of equal titles the leftmost counts, and blank ones are left out.
+    """
+    titled = lines.where("well_formed").select("*", F.posexplode("header").alias("position", "title"))
+    leftmost = titled.where(F.array_position("header", F.col("title")) == F.col("position") + 1)
+    return leftmost.select("file_path", "line_no", "title", STANDARD.value(F.get("fields", "position")).alias("text"))
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines to set aside, with path, line number and text."""
     text = F.regexp_replace("line", r"\r\z", "").alias("line")
@@ -68,31 +75,6 @@ def count_data_lines(files: DataFrame) -> int:
     return files.agg(F.sum(per_file)).first()[0] or 0
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record as written, up to where its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def covers(fields: str, record: Column) -> Column:
-    """Whether the ``split_fields`` of a record are all of it, so that its quoting is sound."""
-    return F.concat_ws(",", fields) == record
-
-
-def field_values(fields: Column | str, missing: Sequence[str] = MISSING_TEXTS) -> Column:
-    """The ``field_value`` of each of an array of fields."""
-    return F.transform(fields, lambda field: field_value(field, missing))
-
-
-def field_value(field: Column, missing: Sequence[str] = MISSING_TEXTS) -> Column:
-    """A field without its quotes and padding; null if it is then one of ``missing``."""
-    padded = trim(field)
-    unescaped = trim(F.replace(padded.substr(F.lit(2), F.length(padded) - 2), F.lit('""'), F.lit('"')))
-    # Without a doubled quote, the only quotes are the outer ones, and they can go with the padding.
-    value = F.when(field.contains('""'), unescaped).otherwise(F.btrim(field, F.lit(BLANKS + '"')))
-    return reduce(F.nullif, map(F.lit, missing), value)
-
-
 def _line_blocks(files: DataFrame) -> DataFrame:
     """Cut documents into blocks of lines, so that several tasks can share a long one."""
     split = files.select(

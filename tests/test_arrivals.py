@@ -12,6 +12,7 @@ from aidloom.jobs.study.panel import panel_vintage_diff
 from aidloom.plans.build import Build
 from aidloom.plans.deliveries import load_csv_delivery
 from aidloom.plans.study import Study
+from aidloom.sources.csv_dialect import Dialect
 from aidloom.sources.csv_files import csv_records, malformed_records, read_csv, sound_records
 from aidloom.sources.downloads import download_history, land_downloads
 from aidloom.sources.schemas import SCHEMAS
@@ -39,13 +40,13 @@ def test_quoted_fields_survive_exactly(spark, tmp_path, line_end):
 def test_records_of_the_wrong_length_are_reported_or_refused(spark, tmp_path, multiline):
     short = f'2,"{"x," * 700_000}"'
     folder = write_files(tmp_path, {"a.csv": f'a,b,c\n1,,\n{short}\n3,"x""",y,\n4\n'})
-    records = csv_records(spark, folder, multiline=multiline)
+    records = csv_records(spark, folder, dialect=Dialect(multiline=multiline))
     assert_rows(sound_records(records).select("a"), [("1",)])
     malformed = malformed_records(records).collect()
     found = [(os.path.basename(file), reason, text.strip()) for file, _, reason, text in malformed]
     assert_rows(found, [("a.csv", "short", short), ("a.csv", "long", '3,"x""",y,'), ("a.csv", "short", "4")])
     with pytest.raises(Exception, match="a.csv has a record that is too short"):
-        read_csv(spark, folder, multiline=multiline).count()
+        read_csv(spark, folder, dialect=Dialect(multiline=multiline)).count()
 
 
 def test_a_delivery_is_stored_with_its_quarantine(spark, tmp_path):

@@ -15,6 +15,7 @@ from aidloom.analysis.profiles import column_profile
 from aidloom.errors import DataCheckError, SchemaError
 from aidloom.operators.guessing import guess_types
 from aidloom.plans.deliveries import load_csv_stack, store_records
+from aidloom.sources.csv_dialect import STANDARD, Dialect
 from aidloom.sources.csv_files import csv_records, malformed_records, read_csv, record_index, sound_records
 from aidloom.sources.csv_splits import _counted_lines, split_records, unaccounted_files
 from aidloom.sources.tables import inline_table
@@ -34,12 +35,6 @@ def plain_records(text):
             yield no, data.count(b"\n", 0, start) + 1, start, end - start, record.removesuffix("\n"), fault
 
 
-@pytest.fixture
-def split_bytes(configure):
-    """Make Spark cut files into splits of so many bytes."""
-    return lambda size: configure("spark.sql.files.maxPartitionBytes", str(size))
-
-
 @pytest.mark.parametrize("size", [199, 1 << 20])
 def test_records_are_those_of_one_pass_wherever_the_splits_fall(spark, tmp_path, split_bytes, size):
     split_bytes(size)
@@ -59,7 +54,7 @@ def test_one_file_of_multiline_records_is_read_by_many_tasks(spark, tmp_path, sp
     rows = [(no, "<" + "".join(draw.choices('ab\n\r",\\\x0c', k=draw.randrange(40))) + ">") for no in range(1500)]
     csv.writer(text).writerows([("no", "text"), *rows])
     folder = write_files(tmp_path, {"one.csv": text.getvalue()})
-    assert _counted_lines(spark, folder, True).select(F.spark_partition_id()).distinct().count() > 20
+    assert _counted_lines(spark, folder, STANDARD).select(F.spark_partition_id()).distinct().count() > 20
     assert_rows(read_csv(spark, folder), rows)
 
 
@@ -110,7 +105,7 @@ def test_broken_quoting_and_headers_are_reported(spark, tmp_path):
         (False, ["2", "4"], [*misquoted, ("b", 2, "headless")]),
         (True, ["4"], [("a", 2, "misquoted"), ("b", 1, "unclosed")]),
     ]:
-        records = csv_records(spark, folder, multiline=multiline)
+        records = csv_records(spark, folder, dialect=Dialect(multiline=multiline))
         assert_rows(sound_records(records).select("x"), zip(sound))
         assert_rows([(Path(row.file).stem, *row[1:3]) for row in malformed_records(records).collect()], faults)
 
@@ -153,11 +148,16 @@ def test_tables_without_rows_or_columns_have_a_profile(spark, tmp_path):
 def test_one_late_value_widens_its_column_but_a_malformed_record_does_not(spark, tmp_path, split_bytes):
     split_bytes(20_000)
     many = "".join(f"{no},{no},{no}\n" for no in range(9000))
-    folder = write_files(tmp_path, {"1.csv": f"a,b,c\n{many}", "2.csv": f"a,b,c\n{many}word,word\nNA,0.5,word"})
-    table = sound_records(load_csv_stack(spark, folder, "numbers"))
+    files = {"1.csv": f"a,b,c\n{many}", "2.csv": f"a,b,c\n{many}word,word\nNA,0.5,word"}
+    table = sound_records(load_csv_stack(spark, write_files(tmp_path / "in", files), "numbers", tmp_path / "out"))
     assert table.dtypes == [("a", "bigint"), ("b", "double"), ("c", "string")]
     assert_rows(table.where("a IS NULL"), [(None, 0.5, "word")])
 
+    report = read_result(spark, tmp_path / "out", "numbers", "value_types")
+    usual = [(*column, "bigint", 18_000, "1.csv", 2) for column in table.dtypes]
+    late = [(*column, kind, 1, "2.csv", 9003) for column, kind in zip(table.dtypes, ("missing", "double", "string"))]
+    assert_rows(report.withColumn("file", F.substring_index("file", "/", -1)), usual + late)
+
 
 def test_each_column_gets_the_first_type_that_fits_all_its_values(spark):
     cases = {
