@@ -19,6 +19,8 @@ from aidloom.functions.common import as_column
 from aidloom.storage.scratch import materialize
 
 MAX_BYTES = 64 << 20
+# At two bits per key, two absent keys in five pass, and the filter saves little more than it costs.
+MAX_USEFUL_KEYS = 8 * MAX_BYTES // 2
 
 _PAGE_WORDS = 64
 _KEYS_PER_TASK = 500_000

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidloom.functions.common import as_column
-from aidloom.operators.bloom import BloomFilter, can_filter
+from aidloom.operators.bloom import MAX_USEFUL_KEYS, BloomFilter, can_filter
 from aidloom.operators.columns import stack
 from aidloom.operators.grouping import count_by, overall
 from aidloom.operators.sizing import fits_broadcast, shuffle_partitions, sized_for_broadcast, splits_skewed_joins
@@ -61,6 +61,7 @@ def semi_join(df: DataFrame, other: DataFrame, on: Keys, match_nulls: bool = Tru
     """Keep the rows whose key occurs in another table. By default a null key matches a null key.
 
     If the keys are too many to broadcast, a Bloom filter of them goes first, and few rows without a match move.
+    Beyond ``MAX_USEFUL_KEYS`` it would pass most rows and is left out, here and in ``anti_join``.
     """
     keys, bloom = _keys_to_test(df, other, key_pairs(on))
     return join_lookup(bloom.possible(df, list(on)) if bloom else df, keys, on, "left_semi", match_nulls)
@@ -177,4 +178,5 @@ def _keys_to_test(df: DataFrame, other: DataFrame, on: dict[str, str]) -> tuple[
     if fits_broadcast(keys):
         return keys, None
     keys = materialize(keys.distinct())
-    return keys, BloomFilter(keys) if not fits_broadcast(keys) and can_filter(df, list(on), keys) else None
+    is_useful = not fits_broadcast(keys) and can_filter(df, list(on), keys) and keys.count() <= MAX_USEFUL_KEYS
+    return keys, BloomFilter(keys) if is_useful else None

@@ -39,6 +39,13 @@ def test_few_rows_without_a_match_are_shuffled(spark, no_broadcasts, join, n_kep
     assert 4_000 <= shuffled_rows(kept) < 4_000 + 1_980
 
 
+def test_keys_that_would_fill_the_filter_are_joined_without_one(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("aidloom.operators.joins.MAX_USEFUL_KEYS", 49)
+    kept = anti_join(spark.range(100), spark.range(0, 100, 2), ["id"])
+    assert "_words" not in physical_plan(kept)
+    assert_rows(kept, zip(range(1, 100, 2)))
+
+
 @pytest.mark.parametrize("match_nulls", [True, False])
 def test_keys_of_several_columns_with_nulls_and_repeats(spark, no_broadcasts, match_nulls):
     rows = [(code, year) for code in ("a", "b", None) for year in (1, 2, None)] * 2
