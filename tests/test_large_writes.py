@@ -1,11 +1,29 @@
 """Writing tables at a cost per task that does not grow with them."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aidloom.session import shared_setting
 from aidloom.storage.files import write_table
+from aidloom.storage.results import Result, store_result
 from tests.support import assert_rows
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
+
+@pytest.fixture
+def method_limits(spark, monkeypatch):
+    """The longest generated method that was allowed at each write of a table during a test."""
+    limits, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        limits.append(int(spark.conf.get(METHOD_LIMIT)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return limits
+
 
 def last_executed_plan(spark) -> str:
     """The plan of the latest action, with what a writer has added to it."""
@@ -30,3 +48,11 @@ def test_a_shared_setting_lasts_until_its_last_holder_leaves(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "3"
     assert spark.conf.get(name) == before
+
+
+def test_a_wide_result_is_stored_by_code_that_the_jvm_compiles(spark, tmp_path, method_limits):
+    before = spark.conf.get(METHOD_LIMIT)
+    wide = spark.range(3).select(*((F.col("id") / no).alias(f"c{no}") for no in range(1, 96)))
+    stored = store_result(Result(wide), "wide", str(tmp_path))
+    assert_rows(stored, [[row / no for no in range(1, 96)] for row in range(3)])
+    assert method_limits == [8000] and spark.conf.get(METHOD_LIMIT) == before
