@@ -15,7 +15,7 @@ from aidloom.operators.columns import stack
 from aidloom.operators.dictionary import Dictionary
 from aidloom.plans.refresh import csv_reports, parquet_reports, refreshed_flows
 from aidloom.plans.study import Step, Study
-from aidloom.session import concurrently
+from aidloom.session import compilable_code, concurrently
 from aidloom.sources.schemas import SCHEMAS
 from aidloom.storage.results import Result, read_extras, read_result, store_result, stored_fingerprint
 
@@ -77,7 +77,8 @@ class Build(Study):
         needed = {name for stage in stages for name in self._upstream_of(stage)}
         # Parquet sources are opened first, so that a wrong schema stops the run before any long job.
         concurrently(self.spark, self._inspect_source, [name for name in SCHEMAS if name in needed])
-        self.prepare(*(stage for stage in STAGES if stage in needed))
+        with compilable_code(self.spark):
+            self.prepare(*(stage for stage in STAGES if stage in needed))
         return self
 
     def summary(self) -> DataFrame:

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from aidloom.plans.build import Build
 from aidloom.session import shared_setting
 from aidloom.storage.files import write_table
 from aidloom.storage.results import Result, store_result
-from tests.support import assert_rows
+from tests.support import assert_rows, write_files
 
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
@@ -56,3 +57,10 @@ def test_a_wide_result_is_stored_by_code_that_the_jvm_compiles(spark, tmp_path,
     stored = store_result(Result(wide), "wide", str(tmp_path))
     assert_rows(stored, [[row / no for no in range(1, 96)] for row in range(3)])
     assert method_limits == [8000] and spark.conf.get(METHOD_LIMIT) == before
+
+
+def test_a_build_also_makes_its_intermediate_tables_by_compiled_code(spark, tmp_path, method_limits):
+    downloads = write_files(tmp_path / "in", {"codes/a.csv": "code\n7\n"})
+    build = Build(spark, str(tmp_path / "no tables"), tmp_path / "out", downloads=downloads).run(["code_lists"])
+    assert_rows(build["code_lists"], [("a", 2, 1, "code", "7")])
+    assert set(method_limits) == {8000}
