@@ -36,3 +36,12 @@ def test_landing_keeps_the_listing_off_the_driver(spark, tmp_path, monkeypatch,
 def test_absent_folders_and_unknown_file_systems_are_left_to_spark(tmp_path):
     assert file_trees.can_list(tmp_path.as_uri())
     assert not file_trees.can_list((tmp_path / "absent").as_uri()) and not file_trees.can_list("viewfs://store/in")
+
+
+def test_downloads_read_inside_tasks_equal_those_that_spark_scans(spark, tmp_path, monkeypatch, driver_listings):
+    folder = write_files(tmp_path / "in", VISIBLE | HIDDEN | {"%5Fj%2B50%25": "7", "k%zz": "8"})
+    found = downloads.read_downloads(spark, folder).collect()
+    assert driver_listings == []
+    assert {row.file_path: row.body for row in found} == VISIBLE | {"_j+50%": "7", "k%zz": "8"}
+    monkeypatch.setattr(downloads, "can_list", lambda uri: False)
+    assert_rows(downloads.read_downloads(spark, folder), found)
